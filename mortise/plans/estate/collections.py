@@ -1,0 +1,60 @@
+"""Reading, judging and storing the documents that INSERT requests bring for a collection."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mortise.operators import admission
+from mortise.operators.documents import MALFORMED, sound_documents
+from mortise.operators.keys import assign_object_ids, object_id
+from mortise.plans.writing import quarantine_of, refused_requests
+from mortise.schemas.documents import Collection
+from mortise.schemas.estate import RAW
+from mortise.sources.scratch import materialize
+from mortise.sources.source import Source
+from mortise.sources.store import Store
+
+
+def read_documents(source: Source, collection: Collection) -> DataFrame:
+    """Return the INSERT requests whose document keeps its rules, with its fields as columns."""
+    return sound_documents(source.requests(collection.name, "INSERT"), collection.fields)
+
+
+def screen_documents(requests: DataFrame, collection: Collection) -> DataFrame:
+    """Judge each request, from a batch or a stream, as malformed, invalid or accepted."""
+    return admission.judge_payloads(requests, collection.fields, malformed=MALFORMED).drop("sent")
+
+
+def as_stored(requests: DataFrame, collection: Collection, *extra: str) -> DataFrame:
+    """Shape accepted requests as stored documents: an ``_id``, the typed fields and the raw JSON.
+
+    A document without an ``_id`` gets one made from its request's number. Only collections that
+    declare the field can be given one by the sender.
+    """
+    generated = object_id(F.col("request_id"))
+    key = F.coalesce("_id", generated) if "_id" in requests.columns else generated
+    fields = (field.name for field in collection.fields if field.name != "_id")
+    return requests.select(key.alias("_id"), *fields, F.col("payload").alias(RAW), *extra)
+
+
+def ingest_collection(
+    source: Source, store: Store, collection: Collection, stored: DataFrame | None = None
+) -> DataFrame:
+    """Write the collection as ``stored`` plus the documents that pass; quarantine the others.
+
+    Each document passes or fails alone. Returns the judged requests.
+    """
+    judged = materialize(screen_documents(source.requests(collection.name, "INSERT"), collection))
+    unique_keys = [(name,) for name in collection.unique]
+    judged = admission.refuse_duplicates(judged, unique_keys, "request_id", stored)
+
+    accepted = admission.accepted(judged)
+    if "_id" in accepted.columns:
+        accepted = assign_object_ids(accepted, "request_id", stored)
+    documents = as_stored(accepted, collection)
+    store.write_all(
+        {
+            collection.name: documents if stored is None else stored.unionByName(documents),
+            quarantine_of(collection.name): refused_requests(judged),
+        }
+    )
+    return judged
