@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from mortise.operators.joins import union_all
 
 
-def latest_values(edits: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Reduce partial edits, from a batch or a stream, to the last value sent per key and column.
+def latest_values(
+    edits: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order_by: Sequence[str] = ("sent_at", "request_id"),
+) -> DataFrame:
+    """Reduce partial edits, from a batch or a stream, to the last value per key and column.
 
-    ``edits`` has the key, ``sent_at``, ``request_id``, the columns and a struct ``sent`` that says
-    which of them each edit has. In the result each column is a struct of ``sent_at``,
-    ``request_id`` and ``value``, or null if no edit had it; ``edited_at`` is the time of the last
-    edit and ``n_edits`` their number. As a maximum, the values depend neither on the order of
+    ``edits`` has the key, ``sent_at``, ``order_by``, the columns and a struct ``sent`` that says
+    which of them each edit has. In the result each column is a struct of the winning edit's
+    ``order_by`` and ``value``, or null if no edit had it; ``edited_at`` is the latest ``sent_at``
+    and ``n_edits`` the number of edits. As a maximum, the values depend neither on the order of
     arrival nor on repeats, and a much edited key is reduced before the shuffle.
     """
     last_sent = (
-        f"max(IF(sent.`{name}`, struct(sent_at, request_id, `{name}` AS value), NULL)) AS `{name}`"
+        f"max(IF(sent.`{name}`, struct({', '.join(order_by)}, `{name}` AS value), NULL)) AS `{name}`"
         for name in columns
     )
     summary = (*last_sent, "max(sent_at) AS edited_at", "count(*) AS n_edits")

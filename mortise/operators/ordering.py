@@ -47,10 +47,11 @@ def _running(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    others = [column for column in rows.columns if column != name]
     return (
-        sliced.select(*rows.columns, piece, aggregate(name).over(own_slice).alias(name))
+        sliced.select(*others, piece, aggregate(name).over(own_slice).alias(name))
         .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, merge(F.col(name), F.col("_carried")).alias(name))
+        .select(*others, merge(F.col(name), F.col("_carried")).alias(name))
     )
 
 

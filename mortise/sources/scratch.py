@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mortise.session import in_parallel
 from mortise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, files.folder_until_exit(spark, _scratch_folder(spark)), spark)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    actions = {number: partial(materialize, rows) for number, rows in enumerate(tables)}
+    return list(in_parallel(tables[0].sparkSession, actions).values()) if tables else []
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of the block, and hand them over to the session ``spark``."""
