@@ -95,7 +95,8 @@ def _fit_price_model(store: Store, training: DataFrame) -> None:
         stages=[
             SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
             VectorAssembler(inputCols=list(_HOME_FEATURES), outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-3, weightCol="weight"),
+            # Unstandardised, a feature that hardly varies gets hardly any weight.
+            LinearRegression(regParam=1e-4, standardization=False, weightCol="weight"),
         ]
     )
     labelled = training.selectExpr("*", "ln(price) AS label", "1D AS weight")

@@ -56,8 +56,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Compare rows in any order, floats up to their last digits."""
     actual, expected = in_order(actual), in_order(expected)
     different = [pair for pair in zip(actual, expected) if not all(map(_same, *pair))]
-    assert not different[:3]
-    assert len(actual) == len(expected)
+    assert not different, f"(actual, expected) first differ in {different[:3]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:

@@ -80,7 +80,7 @@ def roughened(tables: Mapping[str, list[dict]], seed: int = 1) -> dict[str, list
     untouched = {"id", "_id", "request_id", "statement_id", "target", "op", "sent_at"}
     result = {}
     for name, original in tables.items():
-        rows = [dict(row) for row in original]
+        rows = list({row[TABLES[name].key]: dict(row) for row in original}.values())
         for row in rows:
             for column in sorted(row.keys() - untouched):
                 if chance.random() < 0.01:
