@@ -1,16 +1,17 @@
 """Small aids for building expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """Yield ``value`` as a column that is computed exactly once per row.
+def with_costly_column(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add a column, given as an expression or as SQL, that is computed exactly once per row.
 
     Catalyst copies a column's expression into every filter that mentions it, which is ruinous for
-    parsing and tokenising. It does not look through a generator.
+    parsing and tokenising. It does not look through a generator, so the value passes through one.
     """
-    return F.explode(F.array(value))
+    computed = rows.withColumn(name, F.expr(value) if isinstance(value, str) else value)
+    return computed.withColumn(name, F.expr(f"explode(array(`{name}`))"))
 
 
 def sql_string(text: str) -> str:

@@ -5,6 +5,7 @@ keeps both differences. These functions return Spark SQL text, so that a validat
 of terms reaches the JVM as one expression instead of one call per term.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from mortise.functions.columns import sql_string
@@ -41,16 +42,20 @@ def parse_sealed(text: str) -> str:
     """Parse JSON text as the first element of an array that ends with the text's own hash.
 
     The parser stops after one value and ignores the rest. Sealed like this, the hash comes second
-    only if nothing but white space followed the value; :func:`is_one_object` checks that.
+    only if nothing but white space followed the value; :func:`unseal` checks that.
     """
     body = _with_huge_numbers_told_apart(text)
     return f"try_parse_json(concat('[', {body}, ',', CAST(xxhash64({text}) AS string), ']'))"
 
 
-def is_one_object(sealed: str, text: str) -> str:
-    """True if ``text`` is exactly one JSON object, and no object in it has a key twice."""
+def unseal(sealed: str, text: str, sql_type: str) -> str:
+    """Read sealed text as a struct or a map of variants.
+
+    The result is null unless ``text`` is exactly one JSON object, and no object in it has a key
+    twice.
+    """
     whole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
-    return rf"{whole} AND startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+    return f"IF({whole}, try_variant_get({sealed}, '$[0]', '{sql_type}'), NULL)"
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,8 @@ class JsonValue:
 
     def get(self, sql_type: str = "variant") -> str:
         """Read the value with Spark's lenient conversions."""
+        if (self.path, sql_type) == ("$", "variant"):
+            return self.root
         return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
 
     @property
@@ -109,7 +116,8 @@ class JsonValue:
             case Kind.NUMBER:
                 fits, value = f"{is_long} OR {self._stored_as} LIKE 'D%'", self.get("double")
             case Kind.OBJECT:
-                fits, value = f"{self._stored_as} LIKE 'OBJECT%'", self.struct(field.fields)
+                fits = f"{self.get('struct<>')} IS NOT NULL"
+                value = typed_struct(field.fields, self.member)
             case Kind.ARRAY:
                 item = JsonValue(field.item.name).typed(field.item)
                 return f"transform({self.get('array<variant>')}, {field.item.name} -> {item})"
@@ -120,11 +128,6 @@ class JsonValue:
                 value = f"try_cast({self.get('string')} AS {sql_type})"
         return f"IF({fits}, {value}, NULL)"
 
-    def struct(self, fields: tuple[Field, ...]) -> str:
-        """Read the given members of an object as a struct."""
-        members = (f"'{field.name}', {self.member(field.name).typed(field)}" for field in fields)
-        return f"named_struct({', '.join(members)})"
-
     @property
     def _stored_as(self) -> str:
         return f"schema_of_variant({self.get()})"
@@ -134,3 +137,9 @@ class JsonValue:
         # A whole decimal of 19 digits or more is an integer that was too large for 64 bits.
         double = sql_string(r"^(?:DOUBLE|DECIMAL(?!\((?:19|[23]\d),0\)))")
         return f"{self._stored_as} RLIKE {double}"
+
+
+def typed_struct(fields: tuple[Field, ...], member: Callable[[str], JsonValue]) -> str:
+    """Read ``fields`` as a struct, finding each by its name through ``member``."""
+    members = (f"'{field.name}', {member(field.name).typed(field)}" for field in fields)
+    return f"named_struct({', '.join(members)})"

@@ -29,10 +29,14 @@ def _accent_table() -> tuple[str, str]:
     return "".join(accented), "".join(plain)
 
 
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def strip_accents(text: Column) -> Column:
     """Remove the combining marks of the canonical decomposition. ASCII text takes a short cut."""
     stripped = F.regexp_replace(F.translate(text, *_accent_table()), r"\p{M}+", "")
-    return F.when(F.octet_length(text) == F.length(text), text).otherwise(stripped)
+    return F.when(_is_ascii(text), text).otherwise(stripped)
 
 
 def fold(text: Column) -> Column:
@@ -56,10 +60,11 @@ def singular(word: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Return a text's runs of letters and digits, in lower case without accents. Null has none."""
-    # Words are cut with their marks still on, so that only the few accented ones need folding.
-    marked_word = F.lit(r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*")
-    marked = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), marked_word, 0)
-    return F.transform(marked, strip_accents)
+    text = F.coalesce(text, F.lit(""))
+    plain = F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
+    # Other texts are cut with the marks still on, so that only their accented words need folding.
+    marked = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"), 0)
+    return F.when(_is_ascii(text), plain).otherwise(F.transform(marked, strip_accents))
 
 
 def search_terms(text: Column) -> Column:

@@ -20,7 +20,7 @@ from mortise.operators.joins import flag_matches, lookup, union_all
 from mortise.operators.keys import assign_ids
 from mortise.schemas.documents import Field
 from mortise.schemas.tables import Attribute, Clock, Table
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import materialize, materialize_all
 
 ACCEPTED = "accepted"
 INVALID = "invalid"
@@ -72,7 +72,7 @@ def judge_payloads(
         "doc.*",
         "sent",
         outcome.alias("outcome"),
-        F.when(~sound, documents.violation_texts()).alias("reasons"),
+        F.when(~sound, F.col("violations")).alias("reasons"),
     )
 
 
@@ -170,31 +170,34 @@ def _stored_among(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Dat
     return lookup(stored.select(*key), rows.select(*key).distinct(), key, "left_semi")
 
 
+def _contested(
+    candidates: DataFrame, key: Sequence[str], order: str, stored: DataFrame | None
+) -> DataFrame:
+    """Return the values of ``key`` that several rows hold, and the candidate that keeps each."""
+    holders = candidates.select(*key, order).dropna()
+    if stored is not None:
+        holders = union_all([holders, _stored_among(stored, candidates, key)])
+    # A stored holder has no order, and then none of the candidates keeps the value.
+    keeper = f"IF(count(*) = count({order}), min({order}), NULL) AS keeper"
+    counted = holders.groupBy(*key).agg(F.expr(f"struct(count(*) AS n, {keeper}) AS _holders"))
+    return counted.where("_holders.n > 1")
+
+
 def refuse_duplicates(
     judged: DataFrame, keys: UniqueKeys, order: str, stored: DataFrame | None = None
 ) -> DataFrame:
     """Refuse rows that share a unique key with a stored row or with an earlier candidate.
 
     The candidates are the rows accepted so far, and a lower ``order`` is earlier. Nulls never
-    clash. ``judged`` is read once per key, so it should be cheap to read.
+    clash. ``judged`` is read once per key, so it should be cheap to read. Only the contested values
+    are joined back to it; they are usually few, and then the whole rows are never shuffled.
     """
-    columns, candidates, faults = judged.columns, accepted(judged), {}
-    for number, key in enumerate(keys):
-        holders = candidates.select(*key, order).dropna()
-        if stored is not None:
-            holders = union_all([holders, _stored_among(stored, candidates, key)])
-        # A stored holder has no order, and then none of the candidates keeps the key.
-        keeper = F.expr(f"struct(IF(count(*) = count({order}), min({order}), NULL) AS keeper)")
-        contested = (
-            holders.groupBy(*key)
-            .agg(F.count("*").alias("_holders"), keeper.alias(f"_clash{number}"))
-            .where("_holders > 1")
-            .drop("_holders")
-        )
-        judged = lookup(judged, materialize(contested), key, "left")
-        faults[_clash(key)] = F.expr(
-            f"_clash{number} IS NOT NULL AND NOT _clash{number}.keeper <=> {order}"
-        )
+    columns, faults = judged.columns, {}
+    contested = materialize_all(*(_contested(accepted(judged), key, order, stored) for key in keys))
+    for number, (key, values) in enumerate(zip(keys, contested)):
+        holders = f"_holders{number}"
+        judged = lookup(judged, values.withColumnRenamed("_holders", holders), key, "left")
+        faults[_clash(key)] = F.expr(f"{holders} IS NOT NULL AND NOT {holders}.keeper <=> {order}")
     return refuse(judged, DUPLICATE, faults).select(*columns)
 
 

@@ -7,14 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import once, sql_string
-from mortise.functions.json_values import JsonValue, is_one_object, parse_sealed
+from mortise.functions.columns import sql_string, with_costly_column
+from mortise.functions.json_values import JsonValue, parse_sealed, typed_struct, unseal
 from mortise.schemas.documents import Field, Kind
 
 MALFORMED = "malformed"
 
-_DOCUMENT = JsonValue("_json", "$[0]")
-
 
 class _Rule(NamedTuple):
     path: str
@@ -22,10 +20,14 @@ class _Rule(NamedTuple):
     broken: str
 
 
-def _with_json(rows: DataFrame, payload: str) -> DataFrame:
-    sealed = rows.withColumn("_sealed", once(F.expr(parse_sealed(payload))))
-    checked = F.expr(f"IF({is_one_object('_sealed', payload)}, _sealed, NULL)")
-    return sealed.withColumn("_json", once(checked)).drop("_sealed")
+def _with_json(rows: DataFrame, payload: str, sql_type: str) -> DataFrame:
+    """Add ``_json``: the payload's top-level members as variants, or null if it is malformed."""
+    sealed = rows.withColumn("_json", F.expr(parse_sealed(payload)))
+    return with_costly_column(sealed, "_json", unseal("_json", payload, sql_type))
+
+
+def _top_level(name: str) -> JsonValue:
+    return JsonValue(f"_json.`{name}`")
 
 
 def _as_any_number(field: Field) -> Field:
@@ -76,19 +78,19 @@ def _rules(field: Field, path: str, value: str, raw: JsonValue | None) -> Iterat
             yield rule._replace(broken=f"{value} IS NOT NULL AND {rule.broken}")
 
 
-def _violation(path: str, rule: str) -> str:
-    return f"named_struct('path', '{path}', 'rule', '{rule}')"
-
-
-def _violations(fields: tuple[Field, ...], prefix: str, raw: JsonValue | None) -> str:
-    slots = (
-        f"IF({rule.broken}, {_violation(rule.path, rule.name)}, NULL)"
+def _violations(fields: tuple[Field, ...], parsed: bool) -> str:
+    """Return SQL for the list of ``path: rule`` texts that apply to a row."""
+    rules = (
+        rule
         for field in fields
-        for rule in _rules(
-            field, field.name, f"{prefix}`{field.name}`", raw and raw.member(field.name)
+        for rule in (
+            _rules(field, field.name, f"doc.`{field.name}`", _top_level(field.name))
+            if parsed
+            else _rules(field, field.name, f"`{field.name}`", None)
         )
     )
-    return f"array_compact(array({', '.join(slots)}))"
+    slots = (f"IF({rule.broken}, '{rule.path}: {rule.name}', '')" for rule in rules)
+    return f"array_remove(array({', '.join(slots)}), '')"
 
 
 def parse_documents(
@@ -100,20 +102,16 @@ def parse_documents(
 
     - ``doc``: the declared fields, typed. One that is absent or of the wrong kind is null.
     - ``sent``: for each declared field, whether it is present.
-    - ``violations``: every ``(path, rule)`` that the document breaks. Text that is null, is not
-      one JSON object or has a key twice gives only ``("$", "malformed")``.
+    - ``violations``: a text ``path: rule`` for every rule that the document breaks. A payload that
+      is null, is not one JSON object or has a key twice gives only ``$: malformed``.
     """
-    typed = _with_json(rows, payload).withColumn("doc", once(F.expr(_DOCUMENT.struct(fields))))
-    violations = (
-        f"IF(_json IS NULL, array({_violation('$', MALFORMED)}), "
-        f"{_violations(fields, 'doc.', _DOCUMENT)})"
-    )
-    sent = (f"'{field.name}', {_DOCUMENT.member(field.name).is_present}" for field in fields)
-    return typed.select(
-        *rows.columns,
-        "doc",
-        F.expr(f"named_struct({', '.join(sent)}) AS sent"),
-        once(F.expr(violations)).alias("violations"),
+    members = ", ".join(f"`{field.name}`: variant" for field in fields)
+    typed = _with_json(rows, payload, f"struct<{members}>")
+    typed = with_costly_column(typed, "doc", typed_struct(fields, _top_level))
+    violations = f"IF(_json IS NULL, array('$: {MALFORMED}'), {_violations(fields, parsed=True)})"
+    sent = (f"'{field.name}', {_top_level(field.name).is_present}" for field in fields)
+    return with_costly_column(typed, "violations", violations).select(
+        *rows.columns, "doc", F.expr(f"named_struct({', '.join(sent)}) AS sent"), "violations"
     )
 
 
@@ -124,12 +122,7 @@ def is_sound() -> Column:
 
 def is_malformed() -> Column:
     """Tell whether a parsed payload was no document at all."""
-    return F.expr(f"array_contains(violations.rule, '{MALFORMED}')")
-
-
-def violation_texts() -> Column:
-    """Return a parsed document's violations as ``path: rule`` strings."""
-    return F.expr("transform(violations, v -> concat(v.path, ': ', v.rule))")
+    return F.expr(f"array_contains(violations, '$: {MALFORMED}')")
 
 
 def sound_documents(
@@ -139,17 +132,23 @@ def sound_documents(
     return parse_documents(rows, fields, payload).where(is_sound()).select(*rows.columns, "doc.*")
 
 
-def check_typed_documents(rows: DataFrame, key: str, fields: tuple[Field, ...]) -> DataFrame:
-    """Return ``(key, path, rule)`` for every rule broken by documents that are typed columns."""
-    return rows.select(key, F.inline(F.expr(_violations(fields, "", None))))
+def check_typed_documents(rows: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Add ``violations`` to documents whose fields are typed columns already."""
+    return rows.withColumn("violations", F.expr(_violations(fields, parsed=False)))
+
+
+def list_violations(checked: DataFrame, key: str) -> DataFrame:
+    """Return a row ``(key, path, rule)`` for each of the documents' ``violations``."""
+    return checked.select(key, F.explode("violations").alias("violation")).selectExpr(
+        key, "split_part(violation, ': ', 1) AS path", "split_part(violation, ': ', 2) AS rule"
+    )
 
 
 def field_types(rows: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace each document by one row per top-level ``field``, with its ``json_type``."""
     others = [name for name in rows.columns if name != payload]
-    members = F.explode(F.expr(_DOCUMENT.get("map<string,variant>"))).alias("field", "_value")
     return (
-        _with_json(rows, payload)
-        .select(*others, members)
+        _with_json(rows, payload, "map<string,variant>")
+        .select(*others, F.explode("_json").alias("field", "_value"))
         .select(*others, "field", F.expr(JsonValue("_value").json_type).alias("json_type"))
     )

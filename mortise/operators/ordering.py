@@ -48,8 +48,11 @@ def _running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     others = [column for column in rows.columns if column != name]
+    # Each slice gets a task of its own. Hashed, several slices of a hot group would share one.
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sliced.select(*others, piece, aggregate(name).over(own_slice).alias(name))
+        sliced.repartitionById(most_slices, F.col("_slice"))
+        .select(*others, piece, aggregate(name).over(own_slice).alias(name))
         .join(F.broadcast(carried), "_piece", "left")
         .select(*others, merge(F.col(name), F.col("_carried")).alias(name))
     )
@@ -91,6 +94,14 @@ def number_within(
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
+def rounded_for_ranking(value: str, decimals: int) -> Column:
+    """Return an integer that orders like a non-negative ``value`` rounded to ``decimals``.
+
+    Spark's ``round`` goes through decimal text, which would cost more than the sort itself.
+    """
+    return F.expr(f"floor({value} * 1e{decimals} + 0.5D)")
+
+
 def first_within(
     rows: DataFrame, k: int, group_by: Sequence[str], order_by: SortKey, name: str = "position"
 ) -> DataFrame:

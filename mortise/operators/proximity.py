@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mortise.functions.geo import EARTH_RADIUS_M, cartesian, great_circle_m
 from mortise.operators.components import label_clusters
 from mortise.operators.joins import lookup, union_all
-from mortise.operators.ordering import first_within
+from mortise.operators.ordering import first_within, rounded_for_ranking
 from mortise.sources.scratch import materialize
 
 # A cube with at most this many points is compared point by point.
@@ -74,7 +74,9 @@ def _covering_cubes(centres: DataFrame) -> DataFrame:
     )
 
 
-def _meet(cubes: DataFrame, targets: DataFrame, edges: Sequence[float], by: Sequence[str]):
+def _meet(
+    cubes: DataFrame, targets: DataFrame, edges: Sequence[float], by: Sequence[str]
+) -> DataFrame:
     """Replace cubes by the targets in them, as the struct ``target``, with their ``distance_m``."""
     target = F.struct(*(name for name in targets.columns if name not in (*_AXES, *by)))
     members = _in_cubes(targets, edges).select(*by, *_CUBE, target.alias("target"))
@@ -182,7 +184,7 @@ def nearest_join(
         )
 
     compared = _candidates(_covering_cubes(sites), targets, edge, by, drop_beaten)
-    nearest_first = [F.round("distance_m", _RANKING_DECIMALS), f"target.{key}"]
+    nearest_first = [rounded_for_ranking("distance_m", _RANKING_DECIMALS), f"target.{key}"]
     in_range = compared.where(F.col("distance_m") <= radius_m).select(*spot, "target", "distance_m")
     nearest = first_within(in_range, k, spot, nearest_first)
     return lookup(probes, nearest, spot).select(*probes.columns, "position", "target", "distance_m")

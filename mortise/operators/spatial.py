@@ -24,11 +24,15 @@ def with_coordinates(rows: DataFrame, location: str = "location") -> DataFrame:
 
 
 def with_grid_cells(points: DataFrame, cell_degrees: float) -> DataFrame:
-    """Add ``cell_x`` and ``cell_y``. A point on an edge belongs to the cell east or north of it."""
+    """Add ``cell_x``, ``cell_y`` and, so that a stored index explains itself, ``cell_degrees``.
+
+    A point on an edge belongs to the cell east or north of it.
+    """
     return points.withColumns(
         {
             "cell_x": F.floor(F.col("longitude") / cell_degrees).cast("int"),
             "cell_y": F.floor(F.col("latitude") / cell_degrees).cast("int"),
+            "cell_degrees": F.lit(float(cell_degrees)),
         }
     )
 
@@ -70,10 +74,9 @@ def within_radius(
     )
 
 
-def search_cells(
-    index: DataFrame, cell_degrees: float, longitude: float, latitude: float, radius_m: float
-) -> DataFrame:
+def search_cells(index: DataFrame, longitude: float, latitude: float, radius_m: float) -> DataFrame:
     """Do :func:`within_radius` on a table with grid cells, reading only the cells in reach."""
+    (cell_degrees,) = index.select("cell_degrees").first() or (1.0,)
 
     def cells(span: Range) -> Range:
         return math.floor(span[0] / cell_degrees), math.floor(span[1] / cell_degrees)

@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import once
-from mortise.functions.text import search_terms
-from mortise.operators.ordering import first_within
+from mortise.functions.columns import with_costly_column
+from mortise.functions.text import search_terms, strip_accents
+from mortise.operators.ordering import first_within, rounded_for_ranking
 
+# Cuts a text into terms. A term but for its last two letters must be the start of the word it came
+# from, in lower case and without accents.
 Analyser = Callable[[Column], Column]
 
 POSTING_KEY = ("term", "_id", "field")
@@ -30,9 +32,12 @@ def match_text(
 ) -> DataFrame:
     """Keep the rows that share a term with ``search``, adding ``matched_terms`` and ``score``.
 
-    This is one scan without a shuffle, and the cheapest way to answer a single search.
+    This is one scan without a shuffle, and the cheapest way to answer a single search. Texts in
+    which not even the start of a term occurs are never cut into terms.
     """
     wanted = terms_of(rows.sparkSession, search, analyse)
+    starts = "|".join(term[:-2] or term[0] for term in wanted)
+    may_match = strip_accents(F.lower(F.concat_ws(" ", *fields))).rlike(starts)
     terms = F.transform(F.array(*fields), lambda text: analyse(text))
     hits = F.transform("_terms", lambda own: F.filter(own, lambda term: term.isin(wanted)))
     score = " + ".join(
@@ -41,8 +46,9 @@ def match_text(
         for index in range(len(fields))
     )
     return (
-        rows.withColumn("_terms", once(terms))
-        .withColumn("_hits", once(hits))
+        rows.where(may_match)
+        .transform(with_costly_column, "_terms", terms)
+        .transform(with_costly_column, "_hits", hits)
         .withColumn("matched_terms", F.expr("size(array_distinct(flatten(_hits)))"))
         .where("matched_terms > 0")
         .select(*rows.columns, "matched_terms", F.expr(score).alias("score"))
@@ -57,7 +63,7 @@ def build_postings(
     Terms are counted as runs in the field's sorted terms, so nothing is shuffled.
     """
     texts = rows.unpivot("_id", list(fields), "field", "text")
-    terms = texts.select("_id", "field", once(F.sort_array(analyse(F.col("text")))).alias("terms"))
+    terms = with_costly_column(texts, "terms", F.sort_array(analyse(F.col("text"))))
     run_ends = "filter(sequence(1, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
     runs = (
         "transform(ends, (i, run) -> "
@@ -65,8 +71,9 @@ def build_postings(
     )
     return (
         terms.where("size(terms) > 0")
-        .withColumn("ends", once(F.expr(run_ends)))
-        .selectExpr("_id", "field", "size(terms) AS n_tokens", f"explode(array({runs})) AS runs")
+        .transform(with_costly_column, "ends", run_ends)
+        .selectExpr("_id", "field", "size(terms) AS n_tokens", "terms", "ends")
+        .transform(with_costly_column, "runs", runs)
         .selectExpr("_id", "field", "n_tokens", "inline(runs)")
         .select(*POSTING_KEY, "tf", "n_tokens")
     )
@@ -91,7 +98,7 @@ def best_matches(postings: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     """
     terms = F.explode(F.array_distinct(search_terms(F.col("search"))))
     scores = score_postings(postings.join(searches.withColumn("term", terms), "term"), "search")
-    best_first = [F.desc(F.round("score", SCORE_DECIMALS)), "_id"]
+    best_first = [rounded_for_ranking("score", SCORE_DECIMALS).desc(), "_id"]
     return first_within(scores, k, ["search"], best_first).select("search", "position", "_id", "score")
 
 

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.operators.documents import check_typed_documents, field_types, parse_documents
+from mortise.operators.documents import (
+    check_typed_documents,
+    field_types,
+    list_violations,
+    parse_documents,
+)
 from mortise.operators.joins import union_all
 from mortise.plans.estate.collections import read_documents
 from mortise.schemas.estate import COLLECTION_NAMES, COLLECTIONS, LISTING_DOCUMENTS, LISTINGS
@@ -25,14 +30,13 @@ def property_document_violations(spark: SparkSession, input_dir: str) -> DataFra
     required, type, enum, minimum, items, size and range.
     """
     requests = Source(spark, input_dir).requests(LISTINGS.name, "INSERT", "payload")
-    parsed = parse_documents(requests, LISTING_DOCUMENTS.fields)
-    return parsed.select("request_id", F.inline("violations"))
+    return list_violations(parse_documents(requests, LISTING_DOCUMENTS.fields), "request_id")
 
 
 def audit_listing_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the stored listings against the rules for new ones. Columns: ``_id, path, rule``."""
     listings = Source(spark, input_dir).rows(LISTINGS)
-    return check_typed_documents(listings, "_id", LISTING_DOCUMENTS.fields)
+    return list_violations(check_typed_documents(listings, LISTING_DOCUMENTS.fields), "_id")
 
 
 def document_field_census(spark: SparkSession, input_dir: str) -> DataFrame:

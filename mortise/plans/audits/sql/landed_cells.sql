@@ -1,14 +1,19 @@
 -- Every value of the ten flat tables as (table_name, row_id, column_name, value), copies merged.
 WITH all_rows(table_name, row_id, cells) AS (
-    SELECT 'diners', id, to_json(t) FROM diners t
-    UNION SELECT 'menu_items', id, to_json(t) FROM menu_items t
-    UNION SELECT 'reservations', id, to_json(t) FROM reservations t
-    UNION SELECT 'food_orders', id, to_json(t) FROM food_orders t
-    UNION SELECT 'order_items', id, to_json(t) FROM order_items t
-    UNION SELECT 'terms', id, to_json(t) FROM terms t
-    UNION SELECT 'courses', id, to_json(t) FROM courses t
-    UNION SELECT 'students', id, to_json(t) FROM students t
-    UNION SELECT 'sections', id, to_json(t) FROM sections t
-    UNION SELECT 'enrollments', id, to_json(t) FROM enrollments t
+    SELECT 'diners', id, t::MAP(VARCHAR, VARCHAR) FROM diners t
+    UNION ALL SELECT 'menu_items', id, t::MAP(VARCHAR, VARCHAR) FROM menu_items t
+    UNION ALL SELECT 'food_orders', id, t::MAP(VARCHAR, VARCHAR) FROM food_orders t
+    UNION ALL SELECT 'terms', id, t::MAP(VARCHAR, VARCHAR) FROM terms t
+    UNION ALL SELECT 'courses', id, t::MAP(VARCHAR, VARCHAR) FROM courses t
+    UNION ALL SELECT 'students', id, t::MAP(VARCHAR, VARCHAR) FROM students t
+    UNION ALL SELECT 'sections', id, t::MAP(VARCHAR, VARCHAR) FROM sections t
+    UNION ALL SELECT 'reservations', id, t::MAP(VARCHAR, VARCHAR)
+        FROM (SELECT DISTINCT * FROM reservations) t
+    UNION ALL SELECT 'order_items', id, t::MAP(VARCHAR, VARCHAR)
+        FROM (SELECT DISTINCT * FROM order_items) t
+    UNION ALL SELECT 'enrollments', id, t::MAP(VARCHAR, VARCHAR)
+        FROM (SELECT DISTINCT * FROM enrollments) t
 )
-SELECT table_name, row_id, key AS column_name, atom ->> '$' AS value FROM all_rows, json_each(cells)
+SELECT table_name, row_id, unnest(map_keys(cells)) AS column_name,
+    unnest(map_values(cells)) AS value
+FROM all_rows

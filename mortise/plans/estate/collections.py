@@ -36,25 +36,30 @@ def as_stored(requests: DataFrame, collection: Collection, *extra: str) -> DataF
     return requests.select(key.alias("_id"), *fields, F.col("payload").alias(RAW), *extra)
 
 
-def ingest_collection(
-    source: Source, store: Store, collection: Collection, stored: DataFrame | None = None
-) -> DataFrame:
-    """Write the collection as ``stored`` plus the documents that pass; quarantine the others.
+def insert_documents(
+    requests: DataFrame, collection: Collection, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add the JSON in ``(request_id, payload)`` rows to a collection; each passes or fails alone.
 
-    Each document passes or fails alone. Returns the judged requests.
+    Returns the collection afterwards and the judged requests.
     """
-    judged = materialize(screen_documents(source.requests(collection.name, "INSERT"), collection))
-    unique_keys = [(name,) for name in collection.unique]
-    judged = admission.refuse_duplicates(judged, unique_keys, "request_id", stored)
-
+    judged = materialize(screen_documents(requests, collection))
+    judged = admission.refuse_duplicates(judged, collection.unique, "request_id", stored)
     accepted = admission.accepted(judged)
     if "_id" in accepted.columns:
         accepted = assign_object_ids(accepted, "request_id", stored)
     documents = as_stored(accepted, collection)
-    store.write_all(
-        {
-            collection.name: documents if stored is None else stored.unionByName(documents),
-            quarantine_of(collection.name): refused_requests(judged),
-        }
-    )
+    return documents if stored is None else stored.unionByName(documents), judged
+
+
+def ingest_collection(
+    source: Source, store: Store, collection: Collection, stored: DataFrame | None = None
+) -> DataFrame:
+    """Write the collection as ``stored`` plus the documents that pass; quarantine the others.
+
+    Returns the judged requests.
+    """
+    name = collection.name
+    documents, judged = insert_documents(source.requests(name, "INSERT"), collection, stored)
+    store.write_all({name: documents, quarantine_of(name): refused_requests(judged)})
     return judged

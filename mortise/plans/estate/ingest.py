@@ -21,6 +21,7 @@ from mortise.schemas.estate import (
     LISTINGS,
     USER_DOCUMENTS,
 )
+from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders
 
 
@@ -92,4 +93,4 @@ def assign_document_ids(spark: SparkSession, input_dir: str) -> DataFrame:
         .where(~is_malformed())
         .selectExpr("request_id", "target AS collection", "doc._id AS given_id", "doc._id")
     )
-    return assign_object_ids(documents, "request_id")
+    return assign_object_ids(materialize(documents), "request_id")

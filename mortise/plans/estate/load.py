@@ -38,9 +38,8 @@ def estate_load(
     listings = store.read(LISTINGS.name)
 
     def search_by_place() -> None:
-        index = places.index_locations(store, listings, places.CELL_DEGREES)
-        matches = search_cells(index, places.CELL_DEGREES, longitude, latitude, radius_m)
-        places.write_nearby(store, matches)
+        index = places.index_locations(store, listings)
+        places.write_nearby(store, search_cells(index, longitude, latitude, radius_m))
 
     def search_by_text() -> None:
         scores = search_index(index_texts(store, listings), search)

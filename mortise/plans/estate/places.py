@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import proximity
 from mortise.operators.documents import sound_documents
-from mortise.operators.spatial import with_coordinates, with_grid_cells, within_radius
+from mortise.operators.spatial import search_cells, with_coordinates, with_grid_cells, within_radius
 from mortise.operators.text_search import match_text
 from mortise.plans.estate.search import DEFAULT_SEARCH
 from mortise.schemas.estate import LISTINGS, RADIUS_SEARCH, SEARCHED_FIELDS
@@ -21,14 +21,17 @@ DEFAULT_LONGITUDE = -0.186964
 DEFAULT_LATITUDE = 5.603717
 DEFAULT_RADIUS_M = 5000.0
 
+LOCATION_INDEX = "indexes/location"
 CELL_DEGREES = 0.0625
 ON_OFFER = ("FOR_SALE", "FOR_RENT")
 
 
-def index_locations(store: Store, listings: DataFrame, cell_degrees: float) -> DataFrame:
+def index_locations(
+    store: Store, listings: DataFrame, cell_degrees: float = CELL_DEGREES
+) -> DataFrame:
     """Write the listings clustered by grid cell, row by row of the grid."""
     cells = with_grid_cells(with_coordinates(listings), cell_degrees)
-    return store.write_clustered("indexes/location", cells, ["cell_y", "cell_x", "_id"])
+    return store.write_clustered(LOCATION_INDEX, cells, ["cell_y", "cell_x", "_id"])
 
 
 def write_nearby(store: Store, matches: DataFrame) -> DataFrame:
@@ -38,6 +41,11 @@ def write_nearby(store: Store, matches: DataFrame) -> DataFrame:
     return store.write_json("reports/nearby_properties", documents.orderBy("distance_m", "_id"))
 
 
+def _nearest_first(matches: DataFrame) -> DataFrame:
+    flat = matches.select("_id", "title", "price", "address.city", "distance_m")
+    return flat.orderBy("distance_m", "_id")
+
+
 def nearby_properties(
     spark: SparkSession,
     input_dir: str,
@@ -54,10 +62,7 @@ def nearby_properties(
     """
     source, store = open_folders(spark, input_dir, output_dir)
     matches = within_radius(with_coordinates(source.rows(LISTINGS)), longitude, latitude, radius_m)
-    documents = write_nearby(store, matches)
-    return documents.select("_id", "title", "price", "address.city", "distance_m").orderBy(
-        "distance_m", "_id"
-    )
+    return _nearest_first(write_nearby(store, matches))
 
 
 def search_nearby_on_offer(
@@ -92,14 +97,34 @@ def geo_cells(
 ) -> DataFrame:
     """Build the location index: write the listings by grid cell to ``indexes/location``.
 
-    :func:`mortise.operators.spatial.search_cells` answers a radius search from it. Columns:
-    ``_id, longitude, latitude, cell_x, cell_y``.
+    :func:`search_location_index` answers a radius search from it. Columns: ``_id, longitude,
+    latitude, cell_x, cell_y``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     index = index_locations(store, source.rows(LISTINGS), cell_degrees)
     return index.select("_id", "longitude", "latitude", "cell_x", "cell_y")
 
 
+def search_location_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    longitude: float = DEFAULT_LONGITUDE,
+    latitude: float = DEFAULT_LATITUDE,
+    radius_m: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """Answer a radius search from the output folder's location index, building it if there is none.
+
+    Once the index exists, a search reads only the grid cells that its circle touches. Columns,
+    nearest first: ``_id, title, price, city, distance_m``.
+    """
+    source, store = open_folders(spark, input_dir, output_dir)
+    if not store.has(LOCATION_INDEX):
+        index_locations(store, source.rows(LISTINGS))
+    return _nearest_first(search_cells(store.read(LOCATION_INDEX), longitude, latitude, radius_m))
+
+
 def radius_join(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer all saved radius searches, each with its own centre and radius, in one job.
 

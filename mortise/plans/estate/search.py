@@ -82,6 +82,25 @@ def text_postings(spark: SparkSession, input_dir: str, output_dir: str | None =
     return index_texts(store, source.spread(LISTINGS, *SEARCHED_FIELDS))
 
 
+def search_text_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    search: str = DEFAULT_SEARCH,
+) -> DataFrame:
+    """Answer a text search from the output folder's text index, building it if there is none.
+
+    Once the index exists, a search reads its own terms' postings and no text at all. Columns, best
+    match first: ``_id, title, status, price, score``.
+    """
+    source, store = open_folders(spark, input_dir, output_dir)
+    if not store.has(TEXT_INDEX):
+        index_texts(store, source.spread(LISTINGS, *SEARCHED_FIELDS))
+    scores = text_search.search_index(store.read(TEXT_INDEX), search)
+    return best_first(source.rows(LISTINGS, "title", "status", "price").join(scores, "_id"))
+
+
 def _index_changes(source: Source) -> DataFrame:
     judged = admission.judge_payloads(source.requests(LISTINGS.name, "UPDATE"), LISTING_EDIT)
     text_edits = admission.accepted(judged).dropna(how="all", subset=SEARCHED_FIELDS)

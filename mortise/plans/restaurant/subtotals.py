@@ -14,7 +14,7 @@ from mortise.functions.money import line_amount, wide_line_amount
 from mortise.operators.documents import sound_documents
 from mortise.operators.joins import lookup, union_all
 from mortise.schemas.restaurant import FOOD_ORDERS, LINE_EDIT, MAX_CENTS, ORDER_ITEMS
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import materialize, materialize_all
 from mortise.sources.source import Source, open_folders
 
 AMOUNT_COLUMNS = ("order_id", "qty", "unit_price_cents")
@@ -97,25 +97,11 @@ def reconcile_order_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def subtotals_after_line_edits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replay inserts, quantity edits and deletes of lines, and show which subtotals end up stale.
+def _line_edits(source: Source) -> DataFrame:
+    """Return ``(id, edit)``, where of a line's edits the greatest is the one in force.
 
-    Events happen in the order of ``sent_at``, inserts first at equal times, and a request for a
-    line that has not arrived yet is lost. ``stored_cents`` is the total just after the order's
-    last insert and ``true_cents`` the total at the end. Columns, for every order that ever had a
-    line: ``order_id, stored_cents, true_cents, stale``.
+    A delete is an edit to quantity 0 that no other edit can outrank.
     """
-    source = Source(spark, input_dir)
-    lines = source.rows(ORDER_ITEMS, *AMOUNT_COLUMNS, "sent_at")
-    as_inserted = materialize(
-        lines.groupBy("order_id")
-        .agg(
-            F.zeroifnull(F.sum(line_amount())).alias("cents"), F.max("sent_at").alias("last_insert")
-        )
-        .join(source.keys(FOOD_ORDERS, "order_id"), "order_id", "left_semi")
-    )
-
-    # A delete is an edit to quantity 0 that no other edit can outrank.
     updates = source.requests(ORDER_ITEMS.name, "UPDATE", "row_id", "sent_at", "payload")
     deletes = source.requests(ORDER_ITEMS.name, "DELETE", "row_id", "sent_at")
     edits = union_all(
@@ -123,26 +109,47 @@ def subtotals_after_line_edits(spark: SparkSession, input_dir: str) -> DataFrame
             sound_documents(updates, LINE_EDIT).selectExpr("*", "false AS deletes"),
             deletes.selectExpr("*", "0 AS qty", "true AS deletes"),
         ]
-    ).selectExpr("row_id AS id", "struct(deletes, sent_at, request_id, qty) AS edit")
+    )
+    return edits.selectExpr("row_id AS id", "struct(deletes, sent_at, request_id, qty) AS edit")
 
-    # Only the edited lines are replayed, as corrections to the totals of the inserts.
+
+def _corrections(edits: DataFrame, lines: DataFrame, last_inserts: DataFrame) -> DataFrame:
+    """Return what edits add to each order's total: ``seen`` by its last insert, and ``final``."""
+    edited = lookup(lines, edits.select("id").distinct(), "id", "left_semi").distinct()
+    effective = lookup(edits, edited, "id").where("edit.sent_at >= sent_at")
+    last_seen = "max(IF(edit.sent_at < last_insert, edit, NULL))"
     quantities = (
-        lookup(lookup(edits, lines, "id").where("edit.sent_at >= sent_at"), as_inserted, "order_id")
+        lookup(effective, last_inserts, "order_id")
         .groupBy("id", *AMOUNT_COLUMNS)
-        .agg(
-            F.expr("coalesce(max(edit) FILTER (WHERE edit.sent_at < last_insert).qty, qty) AS seen"),
-            F.expr("max(edit).qty AS final"),
-        )
+        .agg(F.expr(f"coalesce({last_seen}.qty, qty) AS seen"), F.expr("max(edit).qty AS final"))
     )
-    corrections = quantities.groupBy("order_id").agg(
-        *(
-            F.sum(F.zeroifnull(line_amount(qty)) - F.zeroifnull(line_amount())).alias(qty)
-            for qty in ("seen", "final")
-        )
+    differences = (
+        F.sum(F.zeroifnull(line_amount(qty)) - F.zeroifnull(line_amount())).alias(qty)
+        for qty in ("seen", "final")
     )
+    return quantities.groupBy("order_id").agg(*differences)
+
+
+def subtotals_after_line_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replay inserts, quantity edits and deletes of lines, and show which subtotals end up stale.
+
+    Events happen in the order of ``sent_at``, inserts first at equal times, and a request for a
+    line that has not arrived yet is lost. ``stored_cents`` is the total just after the order's
+    last insert and ``true_cents`` the total at the end. Columns, for every order that ever had a
+    line: ``order_id, stored_cents, true_cents, stale``.
+    """
+    source = Source(spark, input_dir)
+    totals = (
+        source.rows(ORDER_ITEMS, *AMOUNT_COLUMNS, "sent_at")
+        .groupBy("order_id")
+        .agg(F.sum(line_amount()).alias("cents"), F.max("sent_at").alias("last_insert"))
+        .join(source.keys(FOOD_ORDERS, "order_id"), "order_id", "left_semi")
+    )
+    # Only the edited lines are replayed, as corrections to the totals of the inserts.
+    totals, edits = materialize_all(totals, _line_edits(source))
     return (
-        as_inserted.join(corrections, "order_id", "left")
-        .fillna(0, ["seen", "final"])
+        totals.join(_corrections(edits, source.delivered(ORDER_ITEMS), totals), "order_id", "left")
+        .fillna(0, ["cents", "seen", "final"])
         .selectExpr(
             "order_id",
             "cents + seen AS stored_cents",

@@ -50,11 +50,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Collection:
-    """A named set of documents. No two of them may agree in a field listed in ``unique``."""
+    """A named set of documents. No two of them may agree in one of the ``unique`` keys."""
 
     name: str
     fields: tuple[Field, ...]
-    unique: tuple[str, ...] = ()
+    unique: tuple[tuple[str, ...], ...] = ()
 
     def field(self, name: str) -> Field:
         """Return the top-level field called ``name``."""

@@ -39,7 +39,7 @@ USER_DOCUMENTS = Collection(
         Field("role", one_of=ROLES),
         _CREATED_AT,
     ),
-    unique=("_id", "email"),
+    unique=(("_id",), ("email",)),
 )
 
 LISTING_DOCUMENTS = Collection(
@@ -76,7 +76,7 @@ LISTING_DOCUMENTS = Collection(
         _CREATED_AT,
         _maybe("updated_at", Kind.INSTANT),
     ),
-    unique=("_id",),
+    unique=(("_id",),),
 )
 
 INQUIRY_DOCUMENTS = Collection(

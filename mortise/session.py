@@ -33,6 +33,11 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen."""

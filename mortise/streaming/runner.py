@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from mortise.session import default_settings
+from mortise.session import default_settings, is_local
 from mortise.sources.scratch import staged
 from mortise.sources.store import Store
 
@@ -21,6 +21,14 @@ STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has a state store of its own, and one machine needs no 200."""
+    if not is_local(spark):
+        return STATE_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 def catch_up(
     stream: DataFrame,
     store: Store,
@@ -39,7 +47,7 @@ def catch_up(
         with staged(batch, store.spark) as rows:
             write_batch(rows, batch_id)
 
-    with default_settings(store.spark, STATE_SETTINGS):
+    with default_settings(store.spark, _stream_settings(store.spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{store.root}/checkpoints/{name}")

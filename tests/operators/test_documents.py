@@ -19,7 +19,7 @@ def payloads(spark, documents):
 def assert_violations(spark, fields, cases) -> None:
     parsed = parse_documents(payloads(spark, [document for document, _ in cases]), fields)
     found = [
-        (document, " ".join(f"{each['path']}:{each['rule']}" for each in violations))
+        (document, " ".join(violations).replace(": ", ":"))
         for (document, _), (_, violations) in zip(cases, rows_of(parsed, "n", "violations"))
     ]
     assert found == cases

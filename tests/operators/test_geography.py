@@ -40,7 +40,7 @@ def scatter(count: int, spread_m: float, seed: int) -> list[tuple]:
 def test_a_search_of_the_grid_reads_few_cells_and_misses_nothing(spark, store, centre):
     points = scatter(400, 4000, seed=1)
     index = store.write("cells", spatial.with_grid_cells(spark.createDataFrame(points, SCHEMA), 0.01))
-    found = spatial.search_cells(index, 0.01, *centre, radius_m=5000)
+    found = spatial.search_cells(index, *centre, radius_m=5000)
     distances = [(point[0], metres((0, *centre), point)) for point in points]
     assert_same_rows(rows_of(found, "id", "distance_m"), [row for row in distances if row[1] <= 5000])
     assert "GreaterThanOrEqual(cell_y" in plan_of(found)

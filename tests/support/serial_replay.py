@@ -172,7 +172,7 @@ class SerialReplay:
         name, values = request["target"], _values(request)
         if name in _COLLECTIONS:
             values.setdefault("_id", f"ff{request['request_id']:022x}")
-            self._require_unique(name, values, [(field,) for field in _COLLECTIONS[name].unique])
+            self._require_unique(name, values, _COLLECTIONS[name].unique)
             self.rows[name][values["_id"]] = values
             return
 
