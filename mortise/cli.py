@@ -30,7 +30,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder with the input tables")
-        command.add_argument("output_dir", nargs="?", help="where tables and the result are written")
+        command.add_argument(
+            "output_dir", nargs="?", help="where tables and the result are written"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(

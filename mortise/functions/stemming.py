@@ -112,13 +112,21 @@ _DOUBLE_SUFFIXES = _longest_suffix_step(
 _DERIVATIONS = _longest_suffix_step(
     _suffixes(
         _IN_R1,
-        {"tional": "tion", "ational": "ate", "alize": "al", "icate iciti ical": "ic", "ful ness": ""},
+        {
+            "tional": "tion",
+            "ational": "ate",
+            "alize": "al",
+            "icate iciti ical": "ic",
+            "ful ness": "",
+        },
     )
     + _suffixes(_IN_R2, {"ative": ""})
 )
 
 _LAST_SUFFIXES = _longest_suffix_step(
-    _suffixes(_IN_R2, {"al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize": ""})
+    _suffixes(
+        _IN_R2, {"al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize": ""}
+    )
     + _suffixes(f"{_IN_R2}(?<=[st])", {"ion": ""})
 )
 

@@ -54,7 +54,9 @@ def if_accepted(*columns: str) -> list[Column]:
 
 def accept_all(rows: DataFrame) -> DataFrame:
     """Start judging typed rows."""
-    return rows.selectExpr("*", f"'{ACCEPTED}' AS outcome", "CAST(NULL AS array<string>) AS reasons")
+    return rows.selectExpr(
+        "*", f"'{ACCEPTED}' AS outcome", "CAST(NULL AS array<string>) AS reasons"
+    )
 
 
 def judge_payloads(
@@ -146,7 +148,7 @@ def refuse_orphans(
 
 
 def refuse_missing(judged: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Refuse changes whose ``column`` names no row, a null included, among the distinct ``keys``."""
+    """Refuse changes whose ``column`` is null or not among the distinct ``keys``."""
     flagged = flag_matches(judged, column, keys, "_found")
     return refuse(flagged, MISSING, {f"{column}: no such row": ~F.col("_found")}).drop("_found")
 
@@ -220,7 +222,8 @@ def refuse_duplicates_in_turn(
     """
     if stored is not None:
         judged = materialize(refuse_stored_keys(judged, keys, stored))
-    claims = accepted(judged).select(order, F.explode(unique_tokens(keys))).toDF("claimant", "token")
+    tokens = F.explode(unique_tokens(keys))
+    claims = accepted(judged).select(order, tokens).toDF("claimant", "token")
     flagged = flag_matches(judged, order, losing_claimants(claims.dropna()), "_lost")
     reason = " or ".join(map(_clash, keys))
     return refuse(flagged, DUPLICATE, {reason: F.col("_lost")}).drop("_lost")

@@ -43,7 +43,9 @@ def count_together(contents: DataFrame, items: DataFrame) -> DataFrame:
         )
     return (
         union_all(tiles)
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .groupBy(
+            F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+        )
         .agg(F.sum("count").alias("n_baskets"))
     )
 

@@ -41,7 +41,9 @@ def insert_rows(
     stored = db[table]
     judged = admission.accept_all(admission.apply_defaults(batch, table, now))
     judged = admission.refuse_invalid(judged, table, table.names[1:])
-    parent_keys = {link.column: db[link.parent].select(link.parent.key) for link in table.foreign_keys}
+    parent_keys = {
+        link.column: db[link.parent].select(link.parent.key) for link in table.foreign_keys
+    }
     judged = materialize(admission.refuse_orphans(judged, parent_keys))
     # With fewer than two keys a refused row blocks nothing that is not taken anyway.
     in_turn = len(table.unique) > 1

@@ -11,20 +11,21 @@ A row keeps a name, ``row``, through all changes of its key. A ``(target, id)``
 which different rows can occupy in turn. See :mod:`mortise.operators.lifetimes` for histories.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.joins import lookup, union_all
-from mortise.operators.lifetimes import ALWAYS, held_at, same_rows
+from mortise.operators.lifetimes import ALWAYS, INSERTED, STORED, held_at, same_rows
 from mortise.operators.ordering import running_max
-from mortise.operators.referential import BLOCKED
+from mortise.operators.referential import BLOCKED, Database, references_to
 from mortise.schemas.tables import OnDelete, Table
 from mortise.sources.scratch import materialize, materialize_all
 
 _SLOT = ["target", "id"]
+_LIFETIME = ["request_id", "born", "died"]
 _VERDICT = ["request_id", "outcome", "row"]
 _ROW_NAME = "IF(request_id IS NULL, target || '/' || id, '#' || request_id)"
 
@@ -42,6 +43,47 @@ def _named(history: DataFrame, table: Table) -> DataFrame:
     return history.withColumn("target", F.lit(table.name)).withColumn("row", F.expr(_ROW_NAME))
 
 
+def _references(db: Database, parents: Collection[Table]) -> DataFrame:
+    """List the slots that rows point at. ``holder`` names the row if this log can delete it."""
+    references = (
+        _named(db[table], table).selectExpr(
+            *_LIFETIME,
+            "row AS holder" if table in parents else "CAST(NULL AS string) AS holder",
+            f"'{link.parent.name}' AS target",
+            f"{link.column} AS id",
+            f"{link.on_delete is OnDelete.RESTRICT} AS restricts",
+        )
+        for parent in parents
+        for table, link in references_to(db, parent)
+    )
+    return union_all(references).where("id IS NOT NULL")
+
+
+def _claims(db: Database, parents: Collection[Table]) -> DataFrame:
+    """List the unique keys of the parents' rows, each as a ``token`` with its ``holder``."""
+    claims = (
+        _named(db[table], table)
+        .withColumn("token", F.explode(admission.unique_tokens(table.unique)))
+        .selectExpr(*_LIFETIME, "row AS holder", "target || token AS token")
+        for table in parents
+    )
+    return union_all(claims).where("token IS NOT NULL")
+
+
+def _probes(requests: DataFrame, references: DataFrame, parents: Collection[Table]) -> DataFrame:
+    """List the slots that each request looks at: its ``own``, a ``new`` one and its ``parent``s."""
+    named = requests.where(F.col("target").isin([table.name for table in parents])).selectExpr(
+        "request_id", "at", "op", "target", "stack(2, 'own', id, 'new', new_id) AS (role, id)"
+    )
+    referred = references.where(INSERTED).selectExpr("*", "born AS at", "'parent' AS role")
+    return union_all([named.where("id IS NOT NULL"), referred])
+
+
+def _first_occupants(writes: DataFrame) -> DataFrame:
+    """A stored reference means the first row to have that key, even one that is inserted later."""
+    return writes.where("row IS NOT NULL").groupBy(*_SLOT).agg(F.min_by("row", "at").alias("row"))
+
+
 class KeyLog:
     """The requests of one database that compete for keys, and what they do to its rows.
 
@@ -51,52 +93,22 @@ class KeyLog:
     other tables must have their time of death already.
     """
 
-    def __init__(
-        self, requests: DataFrame, db: Mapping[Table, DataFrame], parents: Collection[Table]
-    ):
-        self.requests = requests
-        self.parents = parents
-        rows = {table: _named(history, table) for table, history in db.items()}
-        references = union_all(
-            rows[table].selectExpr(
-                *("request_id", "born", "died"),
-                "row AS holder" if table in parents else "CAST(NULL AS string) AS holder",
-                f"'{link.parent.name}' AS target",
-                f"{link.column} AS id",
-                f"{link.on_delete is OnDelete.RESTRICT} AS restricts",
-            )
-            for table in db
-            for link in table.foreign_keys
-            if link.parent in parents
-        ).where("id IS NOT NULL")
-        own_slots = requests.selectExpr(
-            "request_id", "at", "op", "target", "stack(2, 'own', id, 'new', new_id) AS (role, id)"
-        ).where(F.col("id").isNotNull() & F.col("target").isin([table.name for table in parents]))
-        parent_slots = references.where("request_id IS NOT NULL").withColumnRenamed("born", "at")
-        self.probes = materialize(
-            union_all([own_slots, parent_slots.withColumn("role", F.lit("parent"))])
-        )
+    def __init__(self, requests: DataFrame, db: Database, parents: Collection[Table]):
+        references, claims = _references(db, parents), _claims(db, parents)
+        self.requests = materialize(requests)
+        self.probes = materialize(_probes(self.requests, references, parents))
 
         # The stored tables are cut down, once, to what the log can notice of them.
-        stored_slots = union_all(
-            rows[table].where("request_id IS NULL").select(*_SLOT, "row") for table in parents
+        slots = union_all(
+            _named(db[table], table).where(STORED).select(*_SLOT, "row") for table in parents
         )
+        probed = self.probes.select(*_SLOT).distinct()
         changing = self.probes.where("op <> 'INSERT'").select(*_SLOT).distinct()
-        claims = union_all(
-            rows[table].select(
-                *("request_id", "born", "died", F.col("row").alias("holder")),
-                F.explode(admission.unique_tokens(table.unique)).alias("token"),
-                "target",
-            )
-            for table in parents
-        )
-        claims = claims.withColumn("token", F.concat("target", "token")).dropna(subset="token")
-        wanted = claims.where("request_id IS NOT NULL").select("token").distinct()
+        children = lookup(references.where(f"{STORED} AND restricts"), changing, _SLOT, "left_semi")
+        wanted = claims.where(INSERTED).select("token").distinct()
         self.stored_slots, self.stored_children, self.claims = materialize_all(
-            lookup(stored_slots, self.probes.select(*_SLOT).distinct(), _SLOT, "left_semi"),
-            lookup(references.where("request_id IS NULL AND restricts"), changing, _SLOT, "left_semi")
-            .groupBy(*_SLOT, "holder", "born")
-            .agg(F.max("died").alias("died")),
+            lookup(slots, probed, _SLOT, "left_semi"),
+            children.groupBy(*_SLOT, "holder", "born").agg(F.max("died").alias("died")),
             lookup(claims, wanted, "token", "left_semi"),
         )
 
@@ -118,7 +130,7 @@ class KeyLog:
             seen = self._look(writes)
             assumed, verdicts = verdicts, save(self._judge(applied, writes, seen))
             if same_rows(assumed, verdicts, _VERDICT):
-                return Settlement(self.parents, verdicts, _first_occupants(writes), seen)
+                return Settlement(verdicts, _first_occupants(writes), seen)
 
     def _writes(self, applied: DataFrame) -> DataFrame:
         """List who comes to occupy each slot, and when; a null ``row`` leaves it empty."""
@@ -132,7 +144,8 @@ class KeyLog:
 
     def _look(self, writes: DataFrame) -> DataFrame:
         """Give each probe the ``row`` that occupied its slot just before it."""
-        timeline = union_all([self.probes, writes.selectExpr(*_SLOT, "at", "struct(at, row) AS write")])
+        writes = writes.selectExpr(*_SLOT, "at", "struct(at, row) AS write")
+        timeline = union_all([self.probes, writes])
         order = ["at", F.asc_nulls_last("request_id")]
         timeline = running_max(timeline, "write", F.col("write"), _SLOT, order)
         return materialize(
@@ -141,11 +154,11 @@ class KeyLog:
 
     def _held(self, applied: DataFrame, writes: DataFrame, seen: DataFrame) -> DataFrame:
         """Find the inserts whose unique key, and the deletes whose row, some live row holds."""
-        new_children = seen.where("restricts").withColumnRenamed("at", "born")
+        new_children = seen.where("restricts")
         stored_children = lookup(self.stored_children, _first_occupants(writes), _SLOT)
         children = union_all([new_children, stored_children]).withColumnRenamed("row", "token")
         holds = union_all([children, self.claims]).dropna(subset="token")
-        holds = holds.where("request_id IS NULL").unionByName(
+        holds = holds.where(STORED).unionByName(
             holds.join(applied.select("request_id"), "request_id", "left_semi")
         )
         deaths = applied.where("op = 'DELETE'").groupBy("row").agg(F.min("at"))
@@ -176,39 +189,24 @@ class KeyLog:
         )
         # Only an orphan can fail a statement, as statements insert nothing with a unique key.
         failed = seen.where("role = 'parent' AND row IS NULL").selectExpr("at", "true AS failed")
-        rolled_back = f"IF(failed AND outcome = '{admission.ACCEPTED}', '{admission.ROLLED_BACK}', outcome)"
+        rolled_back = F.when(F.col("failed") & admission.is_accepted(), admission.ROLLED_BACK)
         return (
             lookup(judged, failed.distinct(), "at", "left")
-            .withColumn("outcome", F.expr(rolled_back))
+            .withColumn("outcome", F.coalesce(rolled_back, "outcome"))
             .drop("failed")
         )
 
 
-def _first_occupants(writes: DataFrame) -> DataFrame:
-    """A stored reference means the first row to have that key, even one that is inserted later."""
-    return writes.dropna(subset="row").groupBy(*_SLOT).agg(F.min_by("row", "at").alias("row"))
-
-
 class Settlement:
     """The final ``verdicts`` of a :class:`KeyLog`, and where they leave each row."""
 
-    def __init__(
-        self,
-        parents: Collection[Table],
-        verdicts: DataFrame,
-        first_occupants: DataFrame,
-        seen: DataFrame,
-    ):
-        self.parents = parents
+    def __init__(self, verdicts: DataFrame, first_occupants: DataFrame, seen: DataFrame):
         self.verdicts = verdicts
-        fates = (
-            admission.accepted(verdicts)
-            .where("op <> 'INSERT'")
-            .groupBy("row")
-            .agg(
-                F.expr("max_by(new_id, at) FILTER (WHERE op = 'REKEY') AS new_id"),
-                F.expr("min(at) FILTER (WHERE op = 'DELETE') AS deleted"),
-            )
+        changes = admission.accepted(verdicts).where("op <> 'INSERT'")
+        self._kinds_of_change = set(changes.select("target", "op").distinct().collect())
+        fates = changes.groupBy("row").agg(
+            F.expr("max_by(new_id, at) FILTER (WHERE op = 'REKEY') AS new_id"),
+            F.expr("min(at) FILTER (WHERE op = 'DELETE') AS deleted"),
         )
         meant = seen.where("role = 'parent' OR op = 'INSERT'").selectExpr(
             "request_id", *_SLOT, "IF(role = 'own', '#' || request_id, row) AS row"
@@ -220,31 +218,31 @@ class Settlement:
         )
 
     def with_fate(self, history: DataFrame, column: str, parent: Table) -> DataFrame:
-        """Add ``fate``: the ``row`` that ``column`` meant, its ``new_id`` and when it was ``deleted``.
+        """Add ``fate``: the ``row`` that ``column`` meant, its ``new_id`` and time ``deleted``.
 
         It is null where the log has nothing to do with that key.
         """
-        of_stored, of_inserted = (
-            fates.where(F.col("target") == parent.name).drop("target").withColumnRenamed("id", column)
-            for fates in (self._of_stored, self._of_inserted)
-        )
-        stored, inserted = (history.where(f"request_id IS {test}") for test in ("NULL", "NOT NULL"))
-        return lookup(stored, of_stored, column, "left").unionByName(
-            inserted.join(of_inserted, ["request_id", column], "left")
+        of_parent = F.col("target") == parent.name
+        of_stored = self._of_stored.where(of_parent).selectExpr(f"id AS {column}", "fate")
+        of_inserted = self._of_inserted.where(of_parent).drop("target")
+        inserted = history.where(INSERTED).join(
+            of_inserted.withColumnRenamed("id", column), ["request_id", column], "left"
         )
+        return lookup(history.where(STORED), of_stored, column, "left").unionByName(inserted)
 
     def without_refused(self, history: DataFrame) -> DataFrame:
         """Drop the rows whose insert failed."""
         refused = admission.refused(self.verdicts).select("request_id")
-        inserted = history.where("request_id IS NOT NULL").join(refused, "request_id", "left_anti")
-        return history.where("request_id IS NULL").unionByName(inserted)
+        inserted = history.where(INSERTED).join(refused, "request_id", "left_anti")
+        return history.where(STORED).unionByName(inserted)
 
     def apply(self, table: Table, history: DataFrame) -> DataFrame:
         """Return the history that really came about, with every key as it is at the end."""
         keys = [(link.column, link.parent, link.on_delete) for link in table.foreign_keys]
         rows = self.without_refused(history)
         for column, parent, on_delete in [(table.key, table, OnDelete.CASCADE), *keys]:
-            if parent not in self.parents:
+            felt = ["REKEY"] if on_delete is OnDelete.RESTRICT else ["REKEY", "DELETE"]
+            if self._kinds_of_change.isdisjoint((parent.name, op) for op in felt):
                 continue
             changes = {column: F.coalesce("fate.new_id", column)}
             if on_delete is OnDelete.CASCADE:

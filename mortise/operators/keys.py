@@ -6,10 +6,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import lookup
+from mortise.operators.joins import lookup, union_all
 from mortise.sources.scratch import materialize
 
-# monotonically_increasing_id() holds the partition above, and the row's place in it below, this bit.
+# monotonically_increasing_id() holds the partition above, and the row's place in it below, this
+# bit.
 _PLACE_BITS = 33
 
 # A generated document id: this prefix, an attempt number (6 hex digits) and a serial (16).
@@ -59,7 +60,7 @@ def assign_object_ids(rows: DataFrame, serial: str, stored: DataFrame | None = N
     If that id is already in use, in ``rows`` or in ``stored``, the row gets its lowest free attempt
     instead. No other row's id changes because of it.
     """
-    in_use = rows.select("_id") if stored is None else rows.select("_id").union(stored.select("_id"))
+    in_use = union_all(part.select("_id") for part in (rows, stored) if part is not None)
     taken = in_use.where(F.col("_id").startswith(_ID_PREFIX) & F.col("_id").rlike(_GENERATED_ID))
     attempt = F.conv(F.regexp_extract("_id", _GENERATED_ID, 1), 16, 10).cast("bigint")
     # The lowest free attempt is either the first or follows a taken one.
@@ -75,6 +76,8 @@ def assign_object_ids(rows: DataFrame, serial: str, stored: DataFrame | None = N
         .groupBy("_serial")
         .agg(F.min("_attempt").alias("_attempt"))
     )
-    keyed = lookup(rows.withColumn("_serial", _hex(F.col(serial), 16)), lowest_free, "_serial", "left")
+    keyed = lookup(
+        rows.withColumn("_serial", _hex(F.col(serial), 16)), lowest_free, "_serial", "left"
+    )
     generated = object_id(F.col(serial), F.coalesce("_attempt", F.lit(0)))
     return keyed.withColumn("_id", F.coalesce("_id", generated)).select(*rows.columns)

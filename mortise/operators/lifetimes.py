@@ -19,6 +19,10 @@ from mortise.sources.scratch import materialize
 ALWAYS = -(2**63) + 1
 NEVER = 2**63 - 1
 
+# The two kinds of row in a history.
+STORED = "request_id IS NULL"
+INSERTED = "request_id IS NOT NULL"
+
 
 def history_of(stored: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
     """Combine stored rows with ``inserted`` ones, which also have ``request_id`` and ``at``."""
@@ -34,13 +38,13 @@ def survivors(history: DataFrame) -> DataFrame:
 
 
 def end_at(history: DataFrame, column: str, deaths: DataFrame) -> DataFrame:
-    """End rows no later than the time that ``deaths``, pairs of key and time, has for ``column``."""
+    """End rows no later than ``deaths``, pairs of key and time, says for their ``column``."""
     ended = lookup(history, deaths.toDF(column, "_end"), column, "left")
     return ended.withColumn("died", F.least("died", "_end")).select(*history.columns)
 
 
 def judge_by_lifetime(requests: DataFrame, history: DataFrame, key: str = "id") -> DataFrame:
-    """Turn the ``outcome`` of accepted requests to missing if their row did not exist at the time."""
+    """Turn the ``outcome`` of accepted requests to missing if their row did not exist then."""
     found = lookup(requests, history.select(key, "born", "died"), key, "left")
     exists = "coalesce(born < request_id AND request_id < died, false)"
     outcome = F.expr(f"IF(outcome = '{ACCEPTED}' AND NOT {exists}, '{MISSING}', outcome)")
@@ -96,10 +100,10 @@ def clashing_inserts(history: DataFrame, keys: UniqueKeys) -> DataFrame:
     Whether that happens depends on whether the row got in, so the two are worked out in turns
     until they agree. Without such deletes one turn is enough.
     """
-    claims = history.select("request_id", "born", "died", F.explode(unique_tokens(keys)).alias("token"))
-    claims = claims.where("token IS NOT NULL")
-    stored = claims.where("request_id IS NULL").groupBy("token").agg(F.max("died").alias("freed"))
-    claims = claims.where("request_id IS NOT NULL")
+    token = F.explode(unique_tokens(keys)).alias("token")
+    claims = history.select("request_id", "born", "died", token).where("token IS NOT NULL")
+    stored = claims.where(STORED).groupBy("token").agg(F.max("died").alias("freed"))
+    claims = claims.where(INSERTED)
     too_early = lookup(claims, stored, "token").where("born < freed").select("request_id")
     too_early = materialize(too_early.distinct())
     claims = materialize(claims.join(too_early, "request_id", "left_anti"))
@@ -112,10 +116,12 @@ def clashing_inserts(history: DataFrame, keys: UniqueKeys) -> DataFrame:
         assumed, releases = releases, materialize(deleted.select("token", "died"))
         if same_rows(assumed, releases, releases.columns):
             return losers.union(too_early)
-        timeline = union_all([claims, releases.selectExpr("token", "died AS born", "died AS since")])
+        timeline = union_all(
+            [claims, releases.selectExpr("token", "died AS born", "died AS since")]
+        )
         renewed = (
             running_max(timeline, "since", F.col("since"), ["token"], ["born"])
-            .where("request_id IS NOT NULL")
+            .where(INSERTED)
             .withColumn("token", F.concat_ws(" since ", "token", "since"))
         )
 

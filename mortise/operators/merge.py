@@ -22,8 +22,9 @@ def latest_values(
     and ``n_edits`` the number of edits. As a maximum, the values depend neither on the order of
     arrival nor on repeats, and a much edited key is reduced before the shuffle.
     """
+    order = ", ".join(order_by)
     last_sent = (
-        f"max(IF(sent.`{name}`, struct({', '.join(order_by)}, `{name}` AS value), NULL)) AS `{name}`"
+        f"max(IF(sent.`{name}`, struct({order}, `{name}` AS value), NULL)) AS `{name}`"
         for name in columns
     )
     summary = (*last_sent, "max(sent_at) AS edited_at", "count(*) AS n_edits")

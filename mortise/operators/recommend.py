@@ -60,7 +60,9 @@ def _suggest_by_matrix(
                 everyone = np.arange(len(users))
                 for position in range(1, k + 1):
                     best = scores.argmax(axis=1)
-                    picks = pd.DataFrame({"user": users["user"], "position": position, "rank": best})
+                    picks = pd.DataFrame(
+                        {"user": users["user"], "position": position, "rank": best}
+                    )
                     yield picks[scores[everyone, best] >= 0]
                     scores[everyone, best] = -1
 

@@ -81,7 +81,9 @@ def build_postings(
 
 def score_postings(postings: DataFrame, *group_by: str) -> DataFrame:
     """Add up matching postings to one ``score`` per ``_id`` and further ``group_by`` columns."""
-    return postings.groupBy(*group_by, "_id").agg(F.expr("sum(0.5D + 0.5D * tf / n_tokens) AS score"))
+    return postings.groupBy(*group_by, "_id").agg(
+        F.expr("sum(0.5D + 0.5D * tf / n_tokens) AS score")
+    )
 
 
 def search_index(postings: DataFrame, search: str, analyse: Analyser = search_terms) -> DataFrame:
@@ -99,7 +101,9 @@ def best_matches(postings: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     terms = F.explode(F.array_distinct(search_terms(F.col("search"))))
     scores = score_postings(postings.join(searches.withColumn("term", terms), "term"), "search")
     best_first = [rounded_for_ranking("score", SCORE_DECIMALS).desc(), "_id"]
-    return first_within(scores, k, ["search"], best_first).select("search", "position", "_id", "score")
+    return first_within(scores, k, ["search"], best_first).select(
+        "search", "position", "_id", "score"
+    )
 
 
 def diff_postings(old: DataFrame, new: DataFrame) -> DataFrame:

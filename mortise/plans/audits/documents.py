@@ -26,8 +26,8 @@ DOCUMENT_REFERENCES = {
 def property_document_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report every rule that each arriving listing breaks, by field, so its sender can repair it.
 
-    Columns: ``request_id, path`` (such as ``address.city``) and ``rule``, which is one of malformed,
-    required, type, enum, minimum, items, size and range.
+    Columns: ``request_id, path`` (such as ``address.city``) and ``rule``, which is one of
+    malformed, required, type, enum, minimum, items, size and range.
     """
     requests = Source(spark, input_dir).requests(LISTINGS.name, "INSERT", "payload")
     return list_violations(parse_documents(requests, LISTING_DOCUMENTS.fields), "request_id")

@@ -22,7 +22,9 @@ def _labelled(table: Table, findings: DataFrame) -> DataFrame:
     return findings.selectExpr(f"'{table.name}' AS table_name", "*")
 
 
-def _broken_rows(source: Source, rules_of: Callable[[Table], list[constraints.RowRule]]) -> DataFrame:
+def _broken_rows(
+    source: Source, rules_of: Callable[[Table], list[constraints.RowRule]]
+) -> DataFrame:
     return union_all(
         _labelled(table, constraints.check_rows(source.delivered(table), table.key, rules))
         for table in LANDED_TABLES
@@ -92,7 +94,10 @@ def audit_enum_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the ids that a feed delivered more than once. Columns: ``table_name, row_id, n_copies``."""
+    """Find the ids that a feed delivered more than once, which a primary key would refuse.
+
+    Columns: ``table_name, row_id, n_copies``.
+    """
     source = Source(spark, input_dir)
     return union_all(
         _labelled(table, constraints.check_primary_key(source.delivered(table), table.key))

@@ -86,8 +86,10 @@ def delete_students_sections_cascade(
     seats = source.delivered(ENROLLMENTS).select("id", "student_id", "section_id")
     seats = flag_matches(seats, "student_id", deleted[STUDENTS], "student")
     seats = flag_matches(seats, "section_id", deleted[SECTIONS], "section")
-    cause = "CASE WHEN student AND section THEN 'both' WHEN student THEN 'student' ELSE 'section' END"
-    removed = {table: keys.withColumn("cause", F.lit("requested")) for table, keys in deleted.items()}
+    cause = "CASE WHEN NOT section THEN 'student' WHEN NOT student THEN 'section' ELSE 'both' END"
+    removed = {
+        table: keys.withColumn("cause", F.lit("requested")) for table, keys in deleted.items()
+    }
     removed[ENROLLMENTS] = (
         seats.where("student OR section").selectExpr("id", f"{cause} AS cause").distinct()
     )
@@ -106,7 +108,9 @@ def delete_instructors_set_null(
     course_id, term_id, instructor_id, cleared``; the last is true where this job blanked it.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    db = {INSTRUCTORS: materialize(read_staff(source, INSTRUCTORS)), SECTIONS: source.rows(SECTIONS)}
+    db = {
+        INSTRUCTORS: materialize(read_staff(source, INSTRUCTORS)), SECTIONS: source.rows(SECTIONS)
+    }
     deleted = referential.deleted_keys(requested_deletes(source, db, INSTRUCTORS)[INSTRUCTORS])
     write_database(store, referential.apply_deletes(db, {INSTRUCTORS: deleted}))
     return flag_matches(db[SECTIONS], "instructor_id", deleted, "cleared").selectExpr(

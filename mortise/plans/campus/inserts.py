@@ -35,7 +35,9 @@ def _append_students(source: Source, store: Store) -> DataFrame:
     return append_accepted(source, store, STUDENTS, judged)
 
 
-def insert_students(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_students(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append new students with the same result as inserting them one by one.
 
     Registry number and email are both unique. A request is a ``duplicate`` only of a stored student
@@ -49,7 +51,9 @@ def insert_students(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
-def insert_sections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_sections(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append new sections, with a capacity of 30 where none is given.
 
     Course, term and any instructor must exist, or the request is an ``orphan``; the section code

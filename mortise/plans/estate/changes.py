@@ -19,7 +19,9 @@ def apply_listing_edits(listings: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.withColumn("updated_at", F.coalesce("edited_at", "updated_at"))
 
 
-def update_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_listings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply edits of title, description, status and price; per field, the last value sent wins.
 
     An edit with a value that a new listing could not have is refused whole. Writes ``listings``
@@ -42,7 +44,9 @@ def update_listings(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
-def upsert_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_listings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge whole listing documents by ``_id``: replace those that exist, and add the others.
 
     A document must keep every rule and have an ``_id``; of several, the last one received wins.

@@ -16,7 +16,11 @@ from mortise.sources.source import Source, open_folders
 
 
 def book_viewings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, notice_hours: float = 72.0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    notice_hours: float = 72.0,
 ) -> DataFrame:
     """Turn each NEW inquiry into a viewing with the listing's agent, ``notice_hours`` later.
 
@@ -41,7 +45,7 @@ def book_viewings(
 
 
 def listing_lead_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how many inquiries and viewings each listing drew, and how many inquirers went on to book.
+    """Show how many inquiries and viewings each listing drew, and how many inquirers booked.
 
     People are told apart by their email in lower case. An inquirer has booked if a viewing of that
     listing was created for them at or after their first inquiry about it. Columns: ``_id,
@@ -81,7 +85,9 @@ def agent_double_bookings(
     No rule forbids that. Columns: ``request_id, agent_id, scheduled_at, n_clashes``.
     """
     appointments = read_documents(Source(spark, input_dir), APPOINTMENT_DOCUMENTS)
-    starts = appointments.selectExpr("request_id AS id", "agent_id", "unix_micros(scheduled_at) AS time")
+    starts = appointments.selectExpr(
+        "request_id AS id", "agent_id", "unix_micros(scheduled_at) AS time"
+    )
     length = micros(timedelta(minutes=viewing_minutes))
     return (
         count_overlaps(materialize(starts), "agent_id", length)

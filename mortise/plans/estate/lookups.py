@@ -46,7 +46,9 @@ def listings_by_facets(
     """
     source, store = open_folders(spark, input_dir, output_dir)
     facets = {"status": (status, LISTING_STATUSES), "type": (listing_type, LISTING_TYPES)}
-    folders = {f"{name}_folder": _folder(F.col(name), members) for name, (_, members) in facets.items()}
+    folders = {
+        f"{name}_folder": _folder(F.col(name), members) for name, (_, members) in facets.items()
+    }
     listings = source.rows(LISTINGS).withColumns(folders)
     found = store.write_clustered(LISTINGS.name, listings, ["price", "_id"], list(folders))
     for name, (wanted, members) in facets.items():

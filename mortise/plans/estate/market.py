@@ -25,7 +25,9 @@ _QUARTILE_ACCURACY = 1000
 _HOME_FEATURES = {
     "log_area": "ln(area_sqft)",
     **{f"is_{kind.lower()}": f"type <=> '{kind}'" for kind in LISTING_TYPES},
-    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in ("bedrooms", "bathrooms", "extras")},
+    **{
+        f"log_{name}": f"log1p(greatest({name}, 0))" for name in ("bedrooms", "bathrooms", "extras")
+    },
 }
 
 # A place's price level is pulled towards that of the area around it, as if by this many listings.
@@ -150,7 +152,9 @@ def listing_price_model(
     )
     sales = (
         source.rows(LISTINGS)
-        .where(f"status IN ('FOR_SALE', 'SOLD') AND price > 0 AND {_FINITE_PRICE} AND area_sqft > 0")
+        .where(
+            f"status IN ('FOR_SALE', 'SOLD') AND price > 0 AND {_FINITE_PRICE} AND area_sqft > 0"
+        )
         .select(
             *("_id", "price", "type", "area_sqft", "bedrooms", "bathrooms", "created_at"),
             F.array_size("amenities").alias("extras"),

@@ -1,7 +1,8 @@
 """Searching listings by the words in their title and description.
 
 Texts are cut into terms by :func:`mortise.functions.text.search_terms`, so case, accents, plurals
-and the order of the search words do not matter. See :mod:`mortise.operators.text_search` for scores.
+and the order of the search words do not matter. See :mod:`mortise.operators.text_search` for
+scores.
 """
 
 from functools import partial
@@ -143,5 +144,7 @@ def batch_text_search(spark: SparkSession, input_dir: str, *, k: int = 10) -> Da
     source = Source(spark, input_dir)
     saved = sound_documents(source.requests(LISTINGS.name, "FIND", "payload"), TEXT_SEARCH)
     searches = materialize(saved.select("search").distinct())
-    postings = text_search.build_postings(source.spread(LISTINGS, *SEARCHED_FIELDS), SEARCHED_FIELDS)
+    postings = text_search.build_postings(
+        source.spread(LISTINGS, *SEARCHED_FIELDS), SEARCHED_FIELDS
+    )
     return text_search.best_matches(postings, searches, k)

@@ -11,7 +11,8 @@ changes AS (
         AND coalesce(kind['description'], 'string') LIKE 'string%'
         AND (kind['status'] IS NULL OR text['status'] IN ('FOR_SALE', 'SOLD', 'FOR_RENT', 'RENTED'))
         AND (kind['price'] IS NULL
-            OR kind['price'] IN ('int', 'long', 'double') AND TRY_CAST(text['price'] AS DOUBLE) >= 0)
+            OR kind['price'] IN ('int', 'long', 'double')
+            AND TRY_CAST(text['price'] AS DOUBLE) >= 0)
     GROUP BY ALL
 )
 SELECT _id, coalesce(new_title, title) AS title,

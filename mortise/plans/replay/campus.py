@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from mortise.operators import admission
 from mortise.operators.joins import flag_matches
 from mortise.operators.key_log import Settlement
-from mortise.operators.lifetimes import NEVER, clashing_inserts, end_at, history_of, lowest_id_alive
+from mortise.operators.lifetimes import (
+    INSERTED,
+    NEVER,
+    STORED,
+    clashing_inserts,
+    end_at,
+    history_of,
+    lowest_id_alive,
+)
 from mortise.operators.merge import update_by_key
 from mortise.plans.campus.staff import STAFF_PAYLOADS, screen_staff
 from mortise.plans.replay.steps import Replay
@@ -29,7 +37,7 @@ from mortise.schemas.campus import (
 )
 from mortise.schemas.tables import Table
 from mortise.session import in_parallel
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import materialize, materialize_all
 
 _PARENTS = (DEPARTMENTS, INSTRUCTORS, TERMS, COURSES, SECTIONS)
 _PAYLOADS = {STUDENTS: NEW_STUDENT, SECTIONS: NEW_SECTION, ENROLLMENTS: NEW_ENROLLMENT}
@@ -39,7 +47,9 @@ def _admit(replay: Replay, table: Table) -> DataFrame:
     if table in STAFF_PAYLOADS:
         judged = admission.refuse_invalid(screen_staff(replay.source, table), table, [table.key])
     else:
-        judged = screen_inserts(replay.source.requests(table.name, "INSERT"), table, _PAYLOADS[table])
+        judged = screen_inserts(
+            replay.source.requests(table.name, "INSERT"), table, _PAYLOADS[table]
+        )
     return replay.admit(table, judged)
 
 
@@ -47,14 +57,16 @@ def _keep_accepted(replay: Replay, history: DataFrame, judged: DataFrame) -> Dat
     """Record the last word on a table's inserts, and leave only the accepted in its history."""
     judged = materialize(judged)
     replay.record(judged)
-    stored = history.where("request_id IS NULL")
+    stored = history.where(STORED)
     return stored.unionByName(admission.accepted(judged).select(*history.columns))
 
 
 def _replay_students(replay: Replay, students: DataFrame) -> DataFrame:
     students = end_at(students, "id", replay.deaths(STUDENTS, students))
-    inserts = admission.accept_all(students.where("request_id IS NOT NULL"))
-    inserts = flag_matches(inserts, "request_id", clashing_inserts(students, STUDENTS.unique), "clash")
+    inserts = admission.accept_all(students.where(INSERTED))
+    inserts = flag_matches(
+        inserts, "request_id", clashing_inserts(students, STUDENTS.unique), "clash"
+    )
     inserts = admission.refuse(inserts, admission.DUPLICATE, {"not unique": F.col("clash")})
     students = _keep_accepted(replay, students, inserts)
     replay.record_deletes(STUDENTS, students)
@@ -65,19 +77,19 @@ def _replay_enrollments(
     replay: Replay, inserts: DataFrame, students: DataFrame, settlement: Settlement
 ) -> DataFrame:
     inserts = lowest_id_alive(inserts.drop("student_id"), students, "student_no", "student_id")
-    history = history_of(replay.source.rows(ENROLLMENTS), materialize(inserts))
+    history = history_of(*materialize_all(replay.source.rows(ENROLLMENTS), inserts))
 
     # A seat is only ever freed with its student or section, so the first to take it keeps it. The
     # section is compared by its row, which stays the same when its id changes.
     seats = settlement.with_fate(settlement.without_refused(history), "section_id", SECTIONS)
     seats = seats.withColumn("section", F.col("fate.row"))
     judged = admission.refuse(
-        admission.accept_all(seats.where("request_id IS NOT NULL")),
+        admission.accept_all(seats.where(INSERTED)),
         admission.ORPHAN,
         {"student_no: unknown": F.isnull("student_id")},
     )
     judged = admission.refuse_duplicates(
-        materialize(judged), [("student_id", "section")], "request_id", seats.where("request_id IS NULL")
+        materialize(judged), [("student_id", "section")], "request_id", seats.where(STORED)
     )
     history = settlement.apply(ENROLLMENTS, _keep_accepted(replay, history, judged))
     history = end_at(history, "student_id", students.where(f"died < {NEVER}L").select("id", "died"))
@@ -90,7 +102,9 @@ def replay_campus(replay: Replay) -> dict[Table, DataFrame]:
     """Return the histories of the seven tables. Departments and instructors start out empty."""
     source = replay.source
     inserts = in_parallel(
-        source.spark, {table: partial(_admit, replay, table) for table in (*STAFF_PAYLOADS, *_PAYLOADS)}
+        source.spark, {
+            table: partial(_admit, replay, table) for table in (*STAFF_PAYLOADS, *_PAYLOADS)
+        }
     )
 
     def stored(table: Table) -> DataFrame:

@@ -22,7 +22,9 @@ def _insert(replay: Replay, collection: Collection) -> DataFrame:
     judged = materialize(screen_documents(source.requests(collection.name, "INSERT"), collection))
     documents = admission.accepted(judged)
     if collection.unique:
-        judged = admission.refuse_duplicates_in_turn(judged, collection.unique, "request_id", stored)
+        judged = admission.refuse_duplicates_in_turn(
+            judged, collection.unique, "request_id", stored
+        )
         documents = materialize(assign_object_ids(admission.accepted(judged), "request_id", stored))
     documents = as_stored(documents, collection, "request_id", "outcome")
     replay.record(admission.refused(judged), key=None)

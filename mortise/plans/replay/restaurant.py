@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mortise.operators import admission
 from mortise.operators.joins import lookup
 from mortise.operators.keys import assign_ids, highest_id
-from mortise.operators.lifetimes import end_at, history_of
+from mortise.operators.lifetimes import INSERTED, STORED, end_at, history_of
 from mortise.operators.merge import update_by_key
 from mortise.plans.replay.steps import Replay
 from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edits
@@ -56,18 +56,31 @@ def _end_orders_and_lines(replay: Replay, db: dict[Table, DataFrame]) -> None:
     db[FOOD_ORDERS] = end_at(db[FOOD_ORDERS], "id", order_deaths)
 
     # A stored line of an unknown order does not belong to a new order that happens to get that id.
-    stored_deaths = order_deaths.where(F.col("id") <= highest_id(replay.source.delivered(FOOD_ORDERS)))
-    lines = db[ORDER_ITEMS]
-    lines = end_at(lines.where("request_id IS NULL"), "order_id", stored_deaths).unionByName(
-        end_at(lines.where("request_id IS NOT NULL"), "order_id", order_deaths)
-    )
+    last_stored_order = highest_id(replay.source.delivered(FOOD_ORDERS))
+    stored_deaths = order_deaths.where(F.col("id") <= last_stored_order)
+    stored_lines = end_at(db[ORDER_ITEMS].where(STORED), "order_id", stored_deaths)
+    new_lines = end_at(db[ORDER_ITEMS].where(INSERTED), "order_id", order_deaths)
+    lines = materialize(stored_lines.unionByName(new_lines))
     db[ORDER_ITEMS] = end_at(lines, "id", replay.deaths(ORDER_ITEMS, lines))
 
 
+def _edit(replay: Replay, table: Table, history: DataFrame) -> DataFrame:
+    """Apply the updates of orders or lines. Only inserts set a subtotal; edits leave it stale."""
+    requests = replay.requests(table, "UPDATE")
+    if table is FOOD_ORDERS:
+        judged, columns = screen_order_edits(requests), EDITABLE_COLUMNS
+    else:
+        judged, columns = admission.judge_payloads(requests, LINE_EDIT), ("qty",)
+    replay.record_deletes(table, history)
+    return update_by_key(history, replay.edits(judged, history, columns), "id", columns)
+
+
 def replay_restaurant(replay: Replay) -> dict[Table, DataFrame]:
     """Return the histories of the five tables."""
     source = replay.source
-    inserts = in_parallel(source.spark, {table: partial(_admit, replay, table) for table in _SCREENS})
+    inserts = in_parallel(
+        source.spark, {table: partial(_admit, replay, table) for table in _SCREENS}
+    )
     last_line = highest_id(source.delivered(ORDER_ITEMS))
     lines = assign_ids(
         lines_of(inserts[FOOD_ORDERS].withColumnRenamed("id", "order_id"), "order_id", "at"),
@@ -78,17 +91,12 @@ def replay_restaurant(replay: Replay) -> dict[Table, DataFrame]:
     db = {table: history_of(source.rows(table), new_rows.get(table)) for table in RESTAURANT_TABLES}
     _end_orders_and_lines(replay, db)
 
-    settlement = replay.settle([*inserts.values(), replay.key_requests(_PARENTS, DINERS)], db, _PARENTS)
+    settlement = replay.settle(
+        [*inserts.values(), replay.key_requests(_PARENTS, DINERS)], db, _PARENTS
+    )
     replay.record(settlement.verdicts)
     db = {table: settlement.apply(table, history) for table, history in db.items()}
-
-    # A subtotal is set when the order's lines are inserted, and edits of lines leave it as it is.
-    order_edits = screen_order_edits(source.requests(FOOD_ORDERS.name, "UPDATE"))
-    line_edits = admission.judge_payloads(replay.requests(ORDER_ITEMS, "UPDATE"), LINE_EDIT)
-    for table, edits, columns in (
-        (FOOD_ORDERS, order_edits, EDITABLE_COLUMNS),
-        (ORDER_ITEMS, line_edits, ["qty"]),
-    ):
-        replay.record_deletes(table, db[table])
-        db[table] = update_by_key(db[table], replay.edits(edits, db[table], columns), "id", columns)
-    return db
+    edits = {
+        table: partial(_edit, replay, table, db[table]) for table in (FOOD_ORDERS, ORDER_ITEMS)
+    }
+    return {**db, **in_parallel(source.spark, edits)}

@@ -30,7 +30,7 @@ class Replay:
         self._outcomes: list[DataFrame] = []
 
     def record(self, requests: DataFrame, key: str | None = "id") -> None:
-        """Note the final ``outcome`` of some requests, and the ``key`` of the accepted ones' rows."""
+        """Note the final ``outcome`` of some requests and, if accepted, their row's ``key``."""
         row_key = f"CAST(IF(outcome = '{admission.ACCEPTED}', {key or 'NULL'}, NULL) AS string)"
         self._outcomes.append(requests.selectExpr("request_id", "outcome", f"{row_key} AS row_key"))
 
@@ -60,7 +60,9 @@ class Replay:
         """Read the deletes and key changes that go into a :class:`KeyLog`."""
         columns = ("target", "op", "row_id")
         deletes = self.source.requests([table.name for table in deleted], "DELETE", *columns)
-        rekeys = admission.accept_all(self.source.requests(rekeyed.name, "REKEY", *columns, "new_id"))
+        rekeys = admission.accept_all(
+            self.source.requests(rekeyed.name, "REKEY", *columns, "new_id")
+        )
         rekeys = admission.refuse_invalid(rekeys.withColumn("id", F.col("new_id")), rekeyed, ["id"])
         self.record(admission.refused(rekeys), key=None)
         return union_all([deletes, admission.accepted(rekeys)]).withColumns(
@@ -71,7 +73,7 @@ class Replay:
         self, requests: Sequence[DataFrame], db: dict[Table, DataFrame], parents: Sequence[Table]
     ) -> Settlement:
         """Settle a :class:`KeyLog`, going on from the last pass that was saved."""
-        log = KeyLog(materialize(union_all(part.select(*_KEY_REQUEST) for part in requests)), db, parents)
+        log = KeyLog(union_all(part.select(*_KEY_REQUEST) for part in requests), db, parents)
         saved = self.progress.read("verdicts") if self.progress.has("verdicts") else None
         return log.settle(lambda verdicts: self.progress.write("verdicts", verdicts), saved)
 
@@ -80,7 +82,7 @@ class Replay:
         return lifetimes.first_deletes(self.requests(table, "DELETE"), history)
 
     def record_deletes(self, table: Table, history: DataFrame) -> None:
-        """Record the DELETE requests at which a row of ``history`` died, and the rest as missing."""
+        """Accept the DELETE requests at which a row of ``history`` died; the rest are missing."""
         fatal = history.where(f"died < {lifetimes.NEVER}L").selectExpr(
             "id", "died AS request_id", f"'{admission.ACCEPTED}' AS outcome"
         )

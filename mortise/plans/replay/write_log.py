@@ -38,7 +38,7 @@ _DOMAINS = {
 
 
 def _fingerprint(source: Source) -> str:
-    """Identify the input, so that saved progress is only ever used for the input it was made from."""
+    """Identify the input, so that saved progress is used only for the input it was made from."""
     log = source.delivered(APP_REQUESTS).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
     size = files.size_in_bytes(source.spark, source.folder)
     return hashlib.sha256(repr((source.folder, size, *log)).encode()).hexdigest()[:16]
@@ -53,7 +53,9 @@ def _replay_domain(source: Source, store: Store, progress: Store, domain: _Domai
     return progress.read("outcomes")
 
 
-def replay_write_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_write_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply all inserts, updates, deletes and key changes, as if one by one in order of receipt.
 
     Each request meets the tables as the earlier ones left them, under every rule: references must

@@ -91,7 +91,9 @@ def rekey_diners_cascade(
     key_map = rekey_table(source, store, DINERS, RESERVATIONS, FOOD_ORDERS)
     db = {table: source.delivered(table) for table in (DINERS, RESERVATIONS, FOOD_ORDERS)}
     holders = union_all(
-        db[table].selectExpr(f"'{table.name}' AS table_name", "id AS row_id", f"{column} AS old_key")
+        db[table].selectExpr(
+            f"'{table.name}' AS table_name", "id AS row_id", f"{column} AS old_key"
+        )
         for table, column in referential.key_columns(db, DINERS)
     )
     changed = lookup(holders, key_map, "old_key")

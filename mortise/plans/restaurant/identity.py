@@ -54,7 +54,9 @@ def merge_duplicate_diners(
     source, store = open_folders(spark, input_dir, output_dir)
     db = read_database(source, DINERS, RESERVATIONS, FOOD_ORDERS)
     merges = identity_clusters(db[DINERS]).where("id <> cluster_id")
-    key_map = store.write("merged_diners", merges.selectExpr("id AS old_id", "cluster_id AS new_id"))
+    key_map = store.write(
+        "merged_diners", merges.selectExpr("id AS old_id", "cluster_id AS new_id")
+    )
 
     changed = {
         child: referential.replace_keys(db[child], link.column, key_map)
@@ -69,7 +71,8 @@ def merge_duplicate_diners(
         "n_orders_moved": source.rows(FOOD_ORDERS, "customer_id"),
     }
     holders = union_all(
-        rows.selectExpr("customer_id AS old_id", f"true AS {name}") for name, rows in counted.items()
+        rows.selectExpr("customer_id AS old_id", f"true AS {name}")
+        for name, rows in counted.items()
     )
     return (
         lookup(holders, key_map, "old_id")

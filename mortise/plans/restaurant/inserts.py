@@ -38,7 +38,9 @@ def insert_diners(spark: SparkSession, input_dir: str, output_dir: str | None =
     source, store = open_folders(spark, input_dir, output_dir)
     judged = screen_inserts(source.requests(DINERS.name, "INSERT"), DINERS, NEW_DINER)
     numbered = append_accepted(source, store, DINERS, materialize(judged))
-    return numbered.select("request_id", is_accepted().alias("accepted"), *if_accepted(*DINERS.names))
+    return numbered.select(
+        "request_id", is_accepted().alias("accepted"), *if_accepted(*DINERS.names)
+    )
 
 
 def insert_reservation_statements(
@@ -115,8 +117,12 @@ def insert_orders_with_items(
     judged = materialize(screen_orders(source.requests(FOOD_ORDERS.name, "INSERT")))
     dishes = source.keys(MENU_ITEMS, "menu_item_id")
     off_menu = lookup(lines_of(admission.accepted(judged)), dishes, "menu_item_id", "left_anti")
-    judged = flag_matches(judged, "request_id", off_menu.select("request_id").distinct(), "off_menu")
-    judged = admission.refuse(judged, admission.ORPHAN, {"menu_item_id: unknown": F.col("off_menu")})
+    judged = flag_matches(
+        judged, "request_id", off_menu.select("request_id").distinct(), "off_menu"
+    )
+    judged = admission.refuse(
+        judged, admission.ORPHAN, {"menu_item_id: unknown": F.col("off_menu")}
+    )
     judged = materialize(admission.refuse_orphans(judged, {"customer_id": source.keys(DINERS)}))
 
     orders = admission.number_accepted(

@@ -73,14 +73,18 @@ def customer_orders(
     return _customer_history(source, store, FOOD_ORDERS, "created_at", period, details)
 
 
-def menu_item_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def menu_item_sales(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Look up all order lines of the requested dishes.
 
     Writes ``order_items`` clustered by dish, and answers from it. Columns: ``id, menu_item_id,
     order_id, qty, unit_price_cents, amount_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    stored = store.write_clustered(ORDER_ITEMS.name, source.rows(ORDER_ITEMS), ["menu_item_id", "id"])
+    stored = store.write_clustered(
+        ORDER_ITEMS.name, source.rows(ORDER_ITEMS), ["menu_item_id", "id"]
+    )
     sales = rows_for_keys(stored, "menu_item_id", source.requested_keys(MENU_ITEMS, "FIND"))
     return sales.select("id", "menu_item_id", "order_id", "qty", "unit_price_cents").withColumn(
         "amount_cents", line_amount()

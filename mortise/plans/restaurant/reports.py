@@ -27,7 +27,9 @@ def reservations_on(reservations: DataFrame, diners: DataFrame, day: date) -> Da
     return named.select("id", "name", "reserved_at", "party_size", "status")
 
 
-def reservations_on_day(spark: SparkSession, input_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
+def reservations_on_day(
+    spark: SparkSession, input_dir: str, *, day: date = REPORT_DAY
+) -> DataFrame:
     """List one day's reservations, of every status, with each customer's name.
 
     The day runs from midnight to midnight on the restaurant's own clock. Reservations of unknown
@@ -168,7 +170,9 @@ def approx_diners_per_dish(spark: SparkSession, input_dir: str) -> DataFrame:
     orders = (
         source.rows(FOOD_ORDERS, "customer_id", "created_at")
         .dropna()
-        .select(F.col("id").alias("order_id"), "customer_id", utc_month("created_at").alias("month"))
+        .select(
+            F.col("id").alias("order_id"), "customer_id", utc_month("created_at").alias("month")
+        )
     )
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", _SKETCH_BITS))
     return (

@@ -1,5 +1,7 @@
 -- The REKEY requests for diners and sections that are applied.
-WITH ids AS (SELECT 'diners' AS target, id FROM diners UNION ALL SELECT 'sections', id FROM sections),
+WITH ids(target, id) AS (
+    SELECT 'diners', id FROM diners UNION ALL SELECT 'sections', id FROM sections
+),
 counted AS (
     SELECT DISTINCT request_id, r.target, row_id, new_id
     FROM app_requests r SEMI JOIN ids ON ids.target = r.target AND id = row_id

@@ -14,7 +14,8 @@ EMAIL_PATTERN = r"^.+@.+\..+$"
 
 SEARCHED_FIELDS = ("title", "description")
 
-# A stored document keeps the JSON that it was sent as in this column, and with it all unknown fields.
+# A stored document keeps the JSON that it was sent as in this column, and with it all unknown
+# fields.
 RAW = "_raw"
 
 _GIVEN_ID = Field("_id", Kind.OBJECT_ID, optional=True)

@@ -56,6 +56,6 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Materialize ``rows`` for the length of the block, and hand them over to the session ``spark``."""
+    """Materialize ``rows`` for the length of the block, as a table of the session ``spark``."""
     with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
         yield _write_and_read(rows, folder, spark)

@@ -52,7 +52,9 @@ def ingest_stream(
             {table: partial(table.write, rows, batch_id) for table, rows in routes(batch).items()}
         )
 
-    store.side_by_side({table: partial(table.create, rows) for table, rows in routes(judged).items()})
+    store.side_by_side(
+        {table: partial(table.create, rows) for table, rows in routes(judged).items()}
+    )
     catch_up(judged, store, collection.name, route)
     return stored.read(), quarantine.read()
 
@@ -118,9 +120,14 @@ def stream_inquiry_viewings(
     limit = micros(timedelta(hours=within_hours))
 
     def leads(collection: Collection, email: str) -> DataFrame:
-        documents = sound_documents(_arrivals(source, collection, files_per_batch), collection.fields)
+        documents = sound_documents(
+            _arrivals(source, collection, files_per_batch), collection.fields
+        )
         narrow = documents.selectExpr(
-            "request_id", "property_id", f"lower({email}) AS person", "unix_micros(created_at) AS at"
+            "request_id",
+            "property_id",
+            f"lower({email}) AS person",
+            "unix_micros(created_at) AS at",
         )
         return first_deliveries(narrow.dropna(), ["request_id"]).withColumn(
             "period", F.expr(f"at DIV {max(limit, 1)}")

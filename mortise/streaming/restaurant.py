@@ -60,7 +60,9 @@ def stream_hourly_revenue(
     totals = (
         lines.join(dish_categories(source.rows(MENU_ITEMS)), "menu_item_id")
         .groupBy(utc_hour("sent_at").alias("hour_start"), "category")
-        .agg(F.count("*").alias("n_lines"), F.zeroifnull(F.sum(line_amount())).alias("revenue_cents"))
+        .agg(
+            F.count("*").alias("n_lines"), F.zeroifnull(F.sum(line_amount())).alias("revenue_cents")
+        )
     )
     revenue = BatchTable(store, "hourly_revenue", key=["hour_start", "category"]).create(totals)
     catch_up(totals, store, revenue.name, revenue.write, "update")
@@ -94,4 +96,6 @@ def stream_order_updates(
         orders.write(updated.withColumnRenamed("edited_at", "updated_at"), batch_id)
 
     catch_up(changes, store, orders.name, merge, "update")
-    return orders.read().where("updated_at IS NOT NULL").select("id", *EDITABLE_COLUMNS, "updated_at")
+    return orders.read().where("updated_at IS NOT NULL").select(
+        "id", *EDITABLE_COLUMNS, "updated_at"
+    )

@@ -59,8 +59,9 @@ class BatchTable:
         changes = self.store.spark.read.parquet(*batches)
         if not self.key:
             return snapshot.unionByName(changes.drop("_batch"))
-        latest = first_within(changes, 1, self.key, [F.desc("_batch")], "_newest")
-        return upsert(snapshot, latest.drop("_batch", "_newest"), self.key)
+        if len(batches) > 1:
+            changes = first_within(changes, 1, self.key, [F.desc("_batch")], "_newest")
+        return upsert(snapshot, changes.select(*snapshot.columns), self.key)
 
     def _run(self, start: int | str) -> str:
         return f"{self.name}/from-{start}"

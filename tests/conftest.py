@@ -39,7 +39,7 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows behave like many: shuffles are not merged into one task, nor joins broadcast."""
+    """Make a few rows behave like many: no shuffle ends in one task and no join is broadcast."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -38,8 +38,12 @@ def test_accents_are_the_marks_of_the_canonical_decomposition(spark):
 
 
 def test_a_set_ignores_case_and_accents_but_not_white_space(spark):
-    expected = {"PAID": "PAID", "Paíd": "PAID", "paíd": "PAID", "PAID ": None, "": None, None: None}
-    assert applied(spark, lambda text: declared_spelling(text, ["OPEN", "PAID"]), expected) == expected
+    expected = {
+        "PAID": "PAID", "Paíd": "PAID", "paíd": "PAID", "PAID ": None, "": None, None: None
+    }
+    assert applied(
+        spark, lambda text: declared_spelling(text, ["OPEN", "PAID"]), expected
+    ) == expected
 
 
 def test_search_terms(spark):
@@ -63,4 +67,5 @@ def test_english_stems(spark):
 def test_english_terms_stem_only_words_with_the_initials_asked_for(spark):
     text = "We were gardening between the houses"
     assert applied(spark, english_terms, [text])[text] == ["garden", "hous"]
-    assert applied(spark, lambda each: english_terms(each, "g"), [text])[text] == ["garden", "houses"]
+    partly_stemmed = applied(spark, lambda each: english_terms(each, "g"), [text])
+    assert partly_stemmed[text] == ["garden", "houses"]

@@ -31,7 +31,9 @@ def test_frequent_pairs_however_baskets_are_cut(spark, monkeypatch, items_per_sh
     alone = Counter(item for items in grouped for item in items)
     together = Counter(pair for items in grouped for pair in combinations(sorted(items), 2))
     expected = [
-        (a, b, n, n * len(grouped) / alone[a] / alone[b]) for (a, b), n in together.items() if n >= 3
+        (a, b, n, n * len(grouped) / alone[a] / alone[b])
+        for (a, b), n in together.items()
+        if n >= 3
     ]
     rows = spark.createDataFrame([*contents, (None, 1), (99, None)], "basket bigint, item bigint")
     assert_same_rows(rows_of(baskets.frequent_pairs(rows, 3)), expected)

@@ -119,7 +119,9 @@ def test_a_number_is_an_integer_by_its_spelling_however_large(spark):
 
 def test_huge_numbers_inside_strings_are_left_alone(spark):
     message = f'say \\" {"1" * 25}.5, "{"2" * 45}" \\'
-    documents = sound_documents(payloads(spark, [inquiry(message=message)]), INQUIRY_DOCUMENTS.fields)
+    documents = sound_documents(
+        payloads(spark, [inquiry(message=message)]), INQUIRY_DOCUMENTS.fields
+    )
     assert rows_of(documents, "message") == [(message,)]
 
 

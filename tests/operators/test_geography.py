@@ -30,7 +30,9 @@ def scatter(count: int, spread_m: float, seed: int) -> list[tuple]:
     places = [*AWKWARD_PLACES, (-180.0, 10.0), (-77.0, 90.0)]
     while len(places) < count:
         sigma = chance.choice([spread_m, spread_m, spread_m / 100]) / EARTH_RADIUS_M
-        x, y, z = (chance.gauss(each, sigma) for each in unit_vector(*chance.choice(AWKWARD_PLACES)))
+        x, y, z = (
+            chance.gauss(each, sigma) for each in unit_vector(*chance.choice(AWKWARD_PLACES))
+        )
         place = math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y)))
         places += [place] * chance.choice([1] * 20 + [6])
     return [(n, *place) for n, place in enumerate(places)]
@@ -39,10 +41,14 @@ def scatter(count: int, spread_m: float, seed: int) -> list[tuple]:
 @pytest.mark.parametrize("centre", AWKWARD_PLACES)
 def test_a_search_of_the_grid_reads_few_cells_and_misses_nothing(spark, store, centre):
     points = scatter(400, 4000, seed=1)
-    index = store.write("cells", spatial.with_grid_cells(spark.createDataFrame(points, SCHEMA), 0.01))
+    index = store.write(
+        "cells", spatial.with_grid_cells(spark.createDataFrame(points, SCHEMA), 0.01)
+    )
     found = spatial.search_cells(index, *centre, radius_m=5000)
     distances = [(point[0], metres((0, *centre), point)) for point in points]
-    assert_same_rows(rows_of(found, "id", "distance_m"), [row for row in distances if row[1] <= 5000])
+    assert_same_rows(
+        rows_of(found, "id", "distance_m"), [row for row in distances if row[1] <= 5000]
+    )
     assert "GreaterThanOrEqual(cell_y" in plan_of(found)
 
 

@@ -25,12 +25,16 @@ def test_clusters_equal_those_of_a_union_find(spark, monkeypatch):
     sizes = Counter(label)
 
     members = spark.range(620).selectExpr("id", "id AS node")
-    clusters = components.label_clusters(members, spark.createDataFrame(edges, "a bigint, b bigint"))
+    clusters = components.label_clusters(
+        members, spark.createDataFrame(edges, "a bigint, b bigint")
+    )
     assert rows_of(clusters) == [(n, each, sizes[each]) for n, each in enumerate(label)]
 
 
 def test_a_graph_without_edges_has_no_components(spark):
-    assert components.connected_components(spark.createDataFrame([], "a string, b string")).isEmpty()
+    assert components.connected_components(
+        spark.createDataFrame([], "a string, b string")
+    ).isEmpty()
 
 
 def assert_served_in_turn(spark, wishes: list[tuple[str, ...]]) -> None:
@@ -41,16 +45,22 @@ def assert_served_in_turn(spark, wishes: list[tuple[str, ...]]) -> None:
         else:
             losers.append((claimant,))
     claims = [(claimant, token) for claimant, tokens in enumerate(wishes) for token in tokens]
-    found = first_come.losing_claimants(spark.createDataFrame(claims, "claimant bigint, token string"))
+    found = first_come.losing_claimants(
+        spark.createDataFrame(claims, "claimant bigint, token string")
+    )
     assert rows_of(found) == losers
 
 
 def test_acceptance_alternates_along_a_long_chain(spark):
-    assert_served_in_turn(spark, [(f"number {n // 2}", f"mail {(n + 1) // 2}") for n in range(3001)])
+    assert_served_in_turn(
+        spark, [(f"number {n // 2}", f"mail {(n + 1) // 2}") for n in range(3001)]
+    )
 
 
 def test_tangles_and_hot_tokens_are_served_in_turn(spark):
     chance = random.Random(2)
     ladder = [(f"number {n // 3 + chance.randrange(2)}", f"mail {n // 4}") for n in range(200)]
-    crowd = [(f"number {chance.randrange(90)}", chance.choice(["hot", f"own {n}"])) for n in range(99)]
+    crowd = [
+        (f"number {chance.randrange(90)}", chance.choice(["hot", f"own {n}"])) for n in range(99)
+    ]
     assert_served_in_turn(spark, ladder + crowd + [("alone",)])

@@ -36,7 +36,9 @@ def test_a_restaurant_from_empty_tables_to_its_reports(spark):
 
     orders = refresh_subtotals(db[FOOD_ORDERS], order_totals(db[ORDER_ITEMS]))
     assert rows_of(orders, "id", "status", "subtotal_cents") == [(1, "OPEN", 2700)]
-    assert tuples(category_revenue(db[ORDER_ITEMS], db[MENU_ITEMS])) == [("MAIN", 2200), ("DRINK", 500)]
+    assert tuples(category_revenue(db[ORDER_ITEMS], db[MENU_ITEMS])) == [
+        ("MAIN", 2200), ("DRINK", 500)
+    ]
     booked = reservations_on(db[RESERVATIONS], db[DINERS], date(2025, 8, 22))
     assert tuples(booked) == [(1, "Obi", datetime(2025, 8, 22, 19), 4, "BOOKED")]
 

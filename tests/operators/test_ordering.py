@@ -18,7 +18,9 @@ SCHEMA = "id bigint, owner string, time bigint"
 def random_events(count: int, seed: int) -> list[tuple]:
     chance = random.Random(seed)
     owners = ["hot"] * 6 + [None] * 4 + ["a", "b"]
-    return [(n, chance.choice(owners), chance.choice([None, *range(-40, 40)])) for n in range(count)]
+    return [
+        (n, chance.choice(owners), chance.choice([None, *range(-40, 40)])) for n in range(count)
+    ]
 
 
 def test_positions_run_on_across_slices(spark):
@@ -39,7 +41,9 @@ def test_running_values_skip_nulls(spark, operator, reduce):
     for key, owner, time in events:
         so_far[owner] += [] if time is None else [time]
         expected.append((key, reduce(so_far[owner]) if so_far[owner] else None))
-    rows = operator(spark.createDataFrame(events, SCHEMA), "so_far", F.col("time"), ["owner"], ["id"])
+    rows = operator(
+        spark.createDataFrame(events, SCHEMA), "so_far", F.col("time"), ["owner"], ["id"]
+    )
     assert rows_of(rows, "id", "so_far") == expected
 
 

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that statement, on roughened sample data."""
+"""Every job whose result SQL can state is compared with that statement, on damaged sample data."""
 
 import pytest
 

@@ -17,7 +17,9 @@ TABLES = {
         request(2, "departments INSERT", {"code": "AR", "name": "Art"}, row_id=2),
         request(3, "instructors INSERT", {"full_name": "Vale", "department_id": 1}, row_id=1),
         request(
-            4, "instructors INSERT", {"full_name": "Moss", "department_id": 2, "hired_at": None}, row_id=2
+            4, "instructors INSERT", {
+                "full_name": "Moss", "department_id": 2, "hired_at": None
+            }, row_id=2
         ),
     ],
     "students": [(1, "S1", "Obi", "obi@example.test", DAY), (2, "S2", "Ida", None, DAY)],
@@ -55,7 +57,9 @@ def test_the_load_passes_a_refusal_down_to_all_descendants(spark, store, campus)
         ("CS2", "R2"),
     ]
     assert rows_of(store.read("reports/section_roster"), "full_name") == [("Ida",), ("Obi",)]
-    assert rows_of(store.read("reports/credits_per_student")) == [("S1", "Obi", 7), ("S2", "Ida", 3)]
+    assert rows_of(store.read("reports/credits_per_student")) == [
+        ("S1", "Obi", 7), ("S2", "Ida", 3)
+    ]
 
 
 def test_an_enrollment_finds_a_student_who_was_only_just_inserted(spark, store, campus):

@@ -38,14 +38,23 @@ def test_the_load_stores_indexes_and_searches(spark, store, tmp_path):
 
 @pytest.mark.parametrize(
     ("words", "matches"),
-    [("GARDENS", 2), ("garden castle garden", 2), ("with and", 0), ("parking", 0), ("", 0), ("é", 1)],
+    [
+        ("GARDENS", 2),
+        ("garden castle garden", 2),
+        ("with and", 0),
+        ("parking", 0),
+        ("", 0),
+        ("é", 1),
+    ],
 )
 def test_scanning_and_the_index_give_the_same_scores(spark, tmp_path, words, matches):
     rows = [stored_listing(1), stored_listing(2, title="Garden, garden e", description=None)]
     listings = Source(spark, make_input(tmp_path, listings=rows)).rows(LISTINGS)
     scanned = rows_of(match_text(listings, SEARCHED_FIELDS, words), "_id", "score")
     assert len(scanned) == matches
-    assert_same_rows(scanned, rows_of(search_index(build_postings(listings, SEARCHED_FIELDS), words)))
+    assert_same_rows(
+        scanned, rows_of(search_index(build_postings(listings, SEARCHED_FIELDS), words))
+    )
 
 
 def test_stemming_finds_other_forms_of_a_word_at_the_very_end_of_a_text(spark, tmp_path):
@@ -67,7 +76,8 @@ def test_a_refreshed_index_equals_one_built_from_the_edited_listings(spark, stor
     changes.update_listings(spark, folder, store.root)
     edited = store.read("listings")
     assert rows_of(store.read("indexes/text")) == rows_of(build_postings(edited, SEARCHED_FIELDS))
-    assert rows_of(edited, "address.city", "updated_at") == [("Elmby", NOON)] * 2 + [("Elmby", None)]
+    stamps = rows_of(edited, "address.city", "updated_at")
+    assert stamps == [("Elmby", NOON), ("Elmby", NOON), ("Elmby", None)]
 
 
 def test_an_upsert_replaces_whole_documents_and_changes_nothing_the_second_time(
@@ -75,7 +85,9 @@ def test_an_upsert_replaces_whole_documents_and_changes_nothing_the_second_time(
 ):
     documents = [listing(_id=oid(1), bedrooms=ABSENT, view="sea"), listing(_id=oid(3)), listing()]
     sent = [request(n, "listings INSERT", each) for n, each in enumerate(documents)]
-    folder = make_input(tmp_path, listings=[stored_listing(1), stored_listing(2)], app_requests=sent)
+    folder = make_input(
+        tmp_path, listings=[stored_listing(1), stored_listing(2)], app_requests=sent
+    )
     changes.upsert_listings(spark, folder, store.root)
     merged = store.read("listings")
     assert rows_of(merged, "_id", "bedrooms") == [(oid(1), None), (oid(2), 3), (oid(3), 3)]
@@ -87,7 +99,9 @@ def test_an_upsert_replaces_whole_documents_and_changes_nothing_the_second_time(
 
 
 def test_new_listings_join_the_stored_ones(spark, store, tmp_path):
-    sent = [request(1, "listings INSERT", listing(_id=oid(1))), request(2, "listings INSERT", listing())]
+    sent = [
+        request(1, "listings INSERT", listing(_id=oid(1))), request(2, "listings INSERT", listing())
+    ]
     folder = make_input(tmp_path, listings=[stored_listing(1)], app_requests=sent)
     for _ in range(2):
         ingest.ingest_properties(spark, folder, store.root)

@@ -25,7 +25,9 @@ def test_distinct_diners_are_close_and_unmoved_by_repeats(spark, tmp_path):
     orders = [(n, n, None, None, None, NOON) for n in range(30000)] + [(-1, None), (-2, 1)]
     lines = [(n, n, 1 if n >= 9 else 2) for n in range(-3, 30000)] + [(-4, 5, None)]
     once, twice = (
-        rows_of(approx_diners_per_dish(spark, make_input(folder, food_orders=orders, order_items=rows)))
+        rows_of(
+            approx_diners_per_dish(spark, make_input(folder, food_orders=orders, order_items=rows))
+        )
         for folder, rows in ((tmp_path / "once", lines), (tmp_path / "twice", lines[::-1] + lines))
     )
     assert once == twice
@@ -55,11 +57,15 @@ def test_predicted_prices_halve_the_error_of_the_median(spark, store, sample):
 
 
 def test_a_price_prediction_ignores_the_price_and_copes_with_missing_fields(spark, store, tmp_path):
-    past = [stored_listing(n, area_sqft=n, price=n * 90, created_at=LAST_YEAR) for n in range(50, 99)]
+    past = [
+        stored_listing(n, area_sqft=n, price=n * 90, created_at=LAST_YEAR) for n in range(50, 99)
+    ]
 
     def predictions(price: int) -> list[tuple]:
         blank = dict.fromkeys(["address", "type", "bedrooms", "amenities"])
-        new = [stored_listing(n, area_sqft=70, price=price, **odd) for n, odd in enumerate([{}, blank])]
+        new = [
+            stored_listing(n, area_sqft=70, price=price, **odd) for n, odd in enumerate([{}, blank])
+        ]
         folder = make_input(tmp_path / str(price), listings=past + new)
         return rows_of(listing_price_model(spark, folder, store.root), "_id", "predicted_price")
 
@@ -79,7 +85,9 @@ def test_cancellations_are_ranked_and_calibrated(spark, store, sample):
 def test_without_history_a_cancellation_is_an_even_bet(spark, store, tmp_path):
     visit = datetime(2025, 7, 1)
     rows = [(1, None, visit, -5, "cancélled", NOON)] * 2 + [(2, 1, visit, 2, "BOOKED", NOON), (3,)]
-    scored = reservation_cancellation_model(spark, make_input(tmp_path, reservations=rows), store.root)
+    scored = reservation_cancellation_model(
+        spark, make_input(tmp_path, reservations=rows), store.root
+    )
     assert rows_of(scored) == [(1, True, 0.5)]
 
 

@@ -49,12 +49,18 @@ def entangled_tables(seed: int, n_requests: int) -> dict[str, list[dict]]:
             "reserved_at": "2025-08-01 19:00:00",
             "party_size": chance.choice([2] * 9 + ["two"]),
         },
-        "food_orders INSERT": lambda: {"customer_id": key(), "items": [item() for _ in range(key(2))]},
+        "food_orders INSERT": lambda: {
+            "customer_id": key(), "items": [item() for _ in range(key(2))]
+        },
         "food_orders UPDATE": lambda: chance.choice([{"status": "paid"}, {"table_number": key()}]),
         "order_items UPDATE": lambda: {"qty": key()},
         "departments INSERT": lambda: {"code": f"D{key(9)}", "name": "D"},
-        "instructors INSERT": lambda: {"full_name": "I", "email": f"{key()}", "department_id": key()},
-        "students INSERT": lambda: {"student_no": f"S{key()}", "full_name": "S", "email": f"{key()}"},
+        "instructors INSERT": lambda: {
+            "full_name": "I", "email": f"{key()}", "department_id": key()
+        },
+        "students INSERT": lambda: {
+            "student_no": f"S{key()}", "full_name": "S", "email": f"{key()}"
+        },
         "sections INSERT": lambda: {
             "course_id": key(4),
             "term_id": key(3),
@@ -68,7 +74,9 @@ def entangled_tables(seed: int, n_requests: int) -> dict[str, list[dict]]:
         "listings UPDATE": lambda: {"_id": oid(key()), "price": key()},
     }
     undeletable = ("reservations", "enrollments")
-    deletes = [f"{t.name} DELETE" for t in RESTAURANT_TABLES + CAMPUS_TABLES if t.name not in undeletable]
+    deletes = [
+        f"{t.name} DELETE" for t in RESTAURANT_TABLES + CAMPUS_TABLES if t.name not in undeletable
+    ]
     kinds = [*payloads, *deletes, "diners REKEY", "sections REKEY"]
     log = [
         request(

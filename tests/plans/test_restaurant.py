@@ -60,7 +60,9 @@ def test_the_load_stores_quarantines_and_reports_and_can_be_repeated(spark, stor
     outcomes = [row[1] for row in rows_of(store.read("quarantine/order_items"), "id", "outcome")]
     assert outcomes == ["duplicate", "orphan", "invalid", "overflow", "overflow", "invalid"]
     assert rows_of(store.read("reports/reservations_on_day")) == [(1, "Ida", DINNER, 2, "BOOKED")]
-    assert tuples(reports.revenue_by_category(spark, store.root)) == [("MAIN", 2200), ("DRINK", 500)]
+    assert tuples(reports.revenue_by_category(spark, store.root)) == [
+        ("MAIN", 2200), ("DRINK", 500)
+    ]
 
 
 def test_a_day_runs_from_midnight_to_just_before_the_next(spark, restaurant):
@@ -144,7 +146,7 @@ def test_updates_touch_only_the_columns_sent(spark, store, restaurant):
     assert quarantined == [(3, "invalid"), (4, "missing")]
 
 
-def test_deleting_an_order_takes_its_lines_but_not_those_of_unknown_orders(spark, store, restaurant):
+def test_an_order_takes_its_lines_along_but_an_unknown_one_does_not(spark, store, restaurant):
     sent = [request(n, "food_orders DELETE", row_id=n) for n in (1, 8)]
     folder = restaurant(order_items=[(3, 8, 1, 1, 1, NOON)], app_requests=sent)
     changes.delete_orders_cascade(spark, folder, store.root)
@@ -171,7 +173,12 @@ def test_children_follow_a_rekeyed_diner(spark, store, restaurant):
 
 def test_merged_diners_hand_over_their_orders(spark, store, restaurant):
     folder = restaurant(
-        diners=[(3, "A", "0-2", " X@y "), (4, "B", "000", "x@Y"), (5, "C", "000", "x"), (6, "D", "", "x")],
+        diners=[
+            (3, "A", "0-2", " X@y "),
+            (4, "B", "000", "x@Y"),
+            (5, "C", "000", "x"),
+            (6, "D", "", "x"),
+        ],
         food_orders=[(2, 4)],
     )
     assert audit_foreign_keys(spark, folder).isEmpty()

@@ -55,7 +55,8 @@ def test_json_comes_back_as_it_was_written(spark, store):
             (2, "", float("inf"), [], None, None),
             (3, None, 5e-324, None, ("",), moment.replace(year=1500)),
         ],
-        "id int, text string, price double, tags array<string>, address struct<city:string>, at timestamp",
+        "id int, text string, price double, tags array<string>, "
+        "address struct<city:string>, at timestamp",
     )
     assert rows_of(store.write_json("export", rows)) == rows_of(rows)
 

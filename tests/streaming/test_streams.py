@@ -76,7 +76,9 @@ def test_the_first_user_to_arrive_keeps_an_email(spark, store, tmp_path, monkeyp
 def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path):
     times = ["01T11:59:59.999", "01T12:00:00", "04T12:00:00", "04T12:00:00.001"]
     bookings = [
-        appointment(attendee_email="OBI@example.test", created_at=f"2025-08-{time}Z") for time in times
+        appointment(
+            attendee_email="OBI@example.test", created_at=f"2025-08-{time}Z"
+        ) for time in times
     ]
     sent = [request(n, "appointments INSERT", each) for n, each in enumerate(bookings)]
     folder = make_input(tmp_path, app_requests=[*sent, request(9, "inquiries INSERT", inquiry())])
@@ -86,7 +88,9 @@ def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path)
 
 def test_a_batch_table_reads_as_of_any_batch_across_snapshots(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
-    table = BatchTable(store, "t", key=["k"]).create(spark.sql("VALUES (NULL, -1), (9, -1) t(k, v)"))
+    table = BatchTable(store, "t", key=["k"]).create(
+        spark.sql("VALUES (NULL, -1), (9, -1) t(k, v)")
+    )
     for batch_id in (0, 1, 2, 2, 3):
         table.write(spark.sql(f"VALUES (NULL, {batch_id}), ({batch_id}, 0) t(k, v)"), batch_id)
     assert rows_of(table.read(before=1)) == [(0, 0), (9, -1), (None, 0)]

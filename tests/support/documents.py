@@ -47,7 +47,9 @@ def stored_listing(number: int, **changes: object) -> dict:
 def inquiry(**changes: object) -> dict:
     """Return an inquiry document."""
     sound = {"property_id": oid(1), "name": "Obi Fern", "email": "obi@example.test"}
-    return _changed({**sound, "message": "Hello", "status": "NEW", "created_at": _CREATED_AT}, changes)
+    return _changed(
+        {**sound, "message": "Hello", "status": "NEW", "created_at": _CREATED_AT}, changes
+    )
 
 
 def appointment(**changes: object) -> dict:

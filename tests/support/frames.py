@@ -35,7 +35,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows by all values that are not floats, nulls last."""
 
     def key(row: tuple) -> list:
-        return [(value is None, 0 if value is None or type(value) is float else value) for value in row]
+        return [
+            (value is None, 0 if value is None or type(value) is float else value) for value in row
+        ]
 
     return sorted(rows, key=key)
 

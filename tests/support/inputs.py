@@ -16,7 +16,9 @@ from mortise.schemas.estate import LISTINGS
 from mortise.schemas.requests import APP_REQUESTS
 from mortise.schemas.restaurant import RESTAURANT_TABLES
 
-TABLES = {table.name: table for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS)}
+TABLES = {
+    table.name: table for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS)
+}
 LANDED = [name for name in TABLES if name not in ("departments", "instructors")]
 
 NOON = datetime(2025, 8, 1, 12, tzinfo=timezone.utc)

@@ -102,7 +102,9 @@ class SerialReplay:
         for name, rows in tables.items():
             table = TABLES[name]
             self.rows[name] = {row[table.key]: dict.fromkeys(table.names) | row for row in rows}
-        log = [row for _, row in sorted(self.rows.pop("app_requests").items()) if row["op"] != "FIND"]
+        log = [
+            row for _, row in sorted(self.rows.pop("app_requests").items()) if row["op"] != "FIND"
+        ]
         self.last_ids = {name: max(self.rows[name], default=0) for name in TABLES}
         self.unowned_lines = {
             key
@@ -114,7 +116,8 @@ class SerialReplay:
         statements = defaultdict(list)
         for request in log:
             together = (request["target"], request["op"]) == ("reservations", "INSERT")
-            statements[together, request["statement_id" if together else "request_id"]].append(request)
+            number = request["statement_id" if together else "request_id"]
+            statements[together, number].append(request)
         self._number_reservations([rows for (together, _), rows in statements.items() if together])
         for statement in sorted(statements.values(), key=lambda rows: rows[-1]["request_id"]):
             if statement[0]["request_id"] not in self.outcomes:
@@ -185,7 +188,9 @@ class SerialReplay:
             values["subtotal_cents"] = sum(amounts)
         if name == "enrollments":
             number = values.pop("student_no")
-            holders = (key for key, row in self.rows["students"].items() if row["student_no"] == number)
+            holders = (
+                key for key, row in self.rows["students"].items() if row["student_no"] == number
+            )
             values["student_id"] = min(holders, default=None)
 
         clock = {Clock.NOW: request["sent_at"], Clock.TODAY: request["sent_at"].date()}
@@ -194,7 +199,12 @@ class SerialReplay:
         row["id"] = request["row_id"] if has_id else self._next_id(name)
         _require(row["id"] is not None)
         lines = [
-            {**item, "id": self._next_id("order_items"), "order_id": row["id"], "sent_at": clock[Clock.NOW]}
+            {
+                **item,
+                "id": self._next_id("order_items"),
+                "order_id": row["id"],
+                "sent_at": clock[Clock.NOW],
+            }
             for item in items
         ]
         _require(all(line["menu_item_id"] in self.rows["menu_items"] for line in lines), "orphan")
