@@ -94,6 +94,14 @@ def number_within(
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
+def sort_survivors(rows: DataFrame, *order_by: str | Column) -> DataFrame:
+    """Sort the rows that are left of a costly scan.
+
+    A sort reads its input twice, first to sample it. Behind a shuffle, the scan runs only once.
+    """
+    return rows.hint("rebalance").orderBy(*order_by)
+
+
 def rounded_for_ranking(value: str, decimals: int) -> Column:
     """Return an integer that orders like a non-negative ``value`` rounded to ``decimals``.
 

@@ -12,7 +12,7 @@ All inputs have ``longitude`` and ``latitude`` columns with valid, non-null degr
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +23,16 @@ from mortise.operators.joins import lookup, union_all
 from mortise.operators.ordering import first_within, rounded_for_ranking
 from mortise.sources.scratch import materialize
 
-# A cube with at most this many points is compared point by point.
+# A cube with at most this many points is compared point by point. A radius join keeps most of what
+# it compares, so it can afford larger ones.
 LEAF_POINTS = 32
+RADIUS_LEAF_POINTS = 1024
 
 _AXES = ("x", "y", "z")
 _CUBE = ["edge", "cube_x", "cube_y", "cube_z"]
 _POSITION = ["longitude", "latitude"]
 _SPLIT = 4  # each step down divides a cube's edge by this power of two
-_SMALLEST_EDGE_M = 1e-5
+_ONE_SPOT_M = 1e-5  # points this close together are not worth telling apart
 _SLACK_M = 1e-6  # far above the floating-point error of any distance here
 _RANKING_DECIMALS = 3
 
@@ -44,6 +46,11 @@ def _length(component: str) -> str:
     return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})"
 
 
+_NEAREST_IN_BOX = _length("greatest(held.min_{0} - {0}, {0} - held.max_{0}, 0)")
+_FARTHEST_IN_BOX = _length("greatest({0} - held.min_{0}, held.max_{0} - {0})")
+_BOX_DIAGONAL = _length("held.max_{0} - held.min_{0}")
+
+
 def _with_xyz(points: DataFrame) -> DataFrame:
     return points.withColumns(cartesian(F.col("longitude"), F.col("latitude")))
 
@@ -52,9 +59,9 @@ def _distance_to(other: str) -> Column:
     return great_circle_m(*map(F.col, _POSITION), *(F.col(f"{other}.{name}") for name in _POSITION))
 
 
-def _in_cubes(points: DataFrame, edges: Sequence[float]) -> DataFrame:
+def _in_cubes(points: DataFrame, edges: Collection[float]) -> DataFrame:
     """Give each point its cube, once for each of the ``edges``."""
-    sizes = F.explode(F.lit([float(edge) for edge in edges]).cast("array<double>"))
+    sizes = F.explode(F.lit(sorted(edges)).cast("array<double>"))
     return points.withColumn("edge", sizes).selectExpr(
         "*", *(f"floor({axis} / edge) AS cube_{axis}" for axis in _AXES)
     )
@@ -74,76 +81,77 @@ def _covering_cubes(centres: DataFrame) -> DataFrame:
     )
 
 
-def _meet(
-    cubes: DataFrame, targets: DataFrame, edges: Sequence[float], by: Sequence[str]
-) -> DataFrame:
-    """Replace cubes by the targets in them, as the struct ``target``, with their ``distance_m``."""
-    target = F.struct(*(name for name in targets.columns if name not in (*_AXES, *by)))
-    members = _in_cubes(targets, edges).select(*by, *_CUBE, target.alias("target"))
-    return cubes.join(members, [*by, *_CUBE]).withColumn("distance_m", _distance_to("target"))
-
-
-def radius_join(centres: DataFrame, points: DataFrame) -> DataFrame:
-    """Pair each centre with every point at most its ``radius_m`` away.
-
-    Returns the centre's columns, the point as the struct ``target``, and ``distance_m``. Each
-    centre uses cubes of about its own radius, so a few dozen cover it, be it a metre or the whole
-    globe. Points are listed under each cube size in use; there are at most thirteen.
-    """
-    reach = f"{_chord('radius_m')} + {_SLACK_M}D"
-    edge = f"pow({_SPLIT}, ceil(log({_SPLIT}, greatest(reach / 2, 1))))"
-    sized = materialize(_with_xyz(centres).selectExpr("*", f"{reach} AS reach", f"{edge} AS edge"))
-    edges = [row.edge for row in sized.select("edge").distinct().collect()]
-    cubes = _covering_cubes(sized).select(*centres.columns, *_CUBE)
-    pairs = _meet(cubes, _with_xyz(points), edges, by=())
-    return pairs.where("distance_m <= radius_m").drop(*_CUBE)
-
-
-def _summaries(targets: DataFrame, edge: float, by: Sequence[str]) -> DataFrame:
+def _summaries(targets: DataFrame, edges: Collection[float], by: Sequence[str]) -> DataFrame:
     """Sum up each cube: its number of points, their bounding box and one of them as a sample."""
     box = (f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max"))
     # Both coordinates must come from one point, so they are chosen by the same hash.
     sample = (f"min_by({name}, xxhash64(longitude, latitude)) AS {name}" for name in _POSITION)
     summary = F.expr(f"struct(count(*) AS n, {', '.join([*box, *sample])}) AS held")
-    return _in_cubes(targets, [edge]).groupBy(*by, *_CUBE).agg(summary)
+    return _in_cubes(targets, edges).groupBy(*by, *_CUBE).agg(summary)
 
 
-_NEAREST_IN_BOX = _length("greatest(held.min_{0} - {0}, {0} - held.max_{0}, 0)")
-_FARTHEST_IN_BOX = _length("greatest({0} - held.min_{0}, held.max_{0} - {0})")
+def _edges_in(cubes: DataFrame) -> set[float]:
+    """Collect the cube sizes in use. Being powers of ``_SPLIT`` apart, they are few."""
+    return {row.edge for row in cubes.select("edge").distinct().collect()}
 
 
-def _candidates(
+def _open(
+    pairs: DataFrame, targets: DataFrame, finer: Collection[float], by: Sequence[str]
+) -> DataFrame:
+    """Replace the cube of each pair by the occupied cubes, of the ``finer`` sizes, inside it."""
+    parts = _summaries(targets, finer, by).selectExpr(
+        *by,
+        f"edge * {_SPLIT} AS edge",
+        *(f"floor(cube_{axis} / {_SPLIT}) AS cube_{axis}" for axis in _AXES),
+        f"struct({', '.join(_CUBE)}, held) AS part",
+    )
+    opened = lookup(pairs.drop("held"), parts, [*by, *_CUBE])
+    return opened.drop(*_CUBE).select("*", "part.*").drop("part")
+
+
+def _compare(
     sites: DataFrame,
     targets: DataFrame,
-    edge: float,
-    by: Sequence[str],
-    narrow: Callable[[DataFrame], DataFrame],
+    edges: set[float],
+    leaf_points: int,
+    by: Sequence[str] = (),
+    narrow: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Descend from the covering cubes of ``sites`` to the targets that are worth comparing.
 
-    ``narrow`` is given pairs of a site and a cube, with the cube's summary in ``held``, and drops
-    those that cannot matter.
+    Returns the site's columns, the struct ``target`` and ``distance_m``. At each depth ``narrow``
+    is given the pairs of a site and a cube in its reach, with the cube's summary in ``held``, and
+    drops those that cannot matter.
     """
-    in_reach = f"{_NEAREST_IN_BOX} <= reach"
-    is_crowded = f"held.n > {LEAF_POINTS} AND edge > {_SMALLEST_EDGE_M}D"
-    edges = [edge]
-    pairs = lookup(sites, _summaries(targets, edge, by), [*by, *_CUBE])
+    is_crowded = F.expr(f"held.n > {leaf_points} AND {_BOX_DIAGONAL} > {_ONE_SPOT_M}D")
+    pairs = lookup(sites, _summaries(targets, edges, by), [*by, *_CUBE])
     while True:
-        pairs = materialize(narrow(pairs.where(in_reach)))
-        crowded = pairs.where(is_crowded)
-        if crowded.isEmpty():
-            return _meet(pairs.drop("held"), targets, edges, by)
-        edges.append(edges[-1] / _SPLIT)
-        parts = _summaries(targets, edges[-1], by).selectExpr(
-            *by,
-            f"edge * {_SPLIT} AS edge",
-            *(f"floor(cube_{axis} / {_SPLIT}) AS cube_{axis}" for axis in _AXES),
-            f"struct({', '.join(_CUBE)}, held) AS part",
-        )
-        opened = crowded.drop("held").join(parts, [*by, *_CUBE]).drop(*_CUBE)
-        pairs = union_all(
-            [pairs.where(f"NOT ({is_crowded})"), opened.select("*", "part.*").drop("part")]
-        )
+        pairs = materialize(narrow(pairs.where(f"{_NEAREST_IN_BOX} <= reach")))
+        finer = {edge / _SPLIT for edge in _edges_in(pairs.where(is_crowded))}
+        if not finer:
+            break
+        opened = _open(pairs.where(is_crowded), targets, finer, by)
+        pairs, edges = pairs.where(~is_crowded).unionByName(opened), edges | finer
+
+    target = F.struct(*(name for name in targets.columns if name not in (*_AXES, *by)))
+    members = _in_cubes(targets, edges).select(*by, *_CUBE, target.alias("target"))
+    return pairs.join(members, [*by, *_CUBE]).withColumn("distance_m", _distance_to("target"))
+
+
+def radius_join(centres: DataFrame, points: DataFrame) -> DataFrame:
+    """Pair each centre with every point at most its ``radius_m`` away.
+
+    Returns the centre's columns, the point as the struct ``target``, and ``distance_m``. Each
+    centre starts with cubes of about its own radius, so a few dozen cover it, be it a metre or the
+    whole globe. A crowd just outside the circle is ruled out without comparing its points.
+    """
+    reach = f"{_chord('radius_m')} + {_SLACK_M}D"
+    edge = f"pow({_SPLIT}, ceil(log({_SPLIT}, greatest(reach / 2, 1))))"
+    sites = materialize(_with_xyz(centres).selectExpr("*", f"{reach} AS reach", f"{edge} AS edge"))
+    pairs = _compare(
+        _covering_cubes(sites), _with_xyz(points), _edges_in(sites), RADIUS_LEAF_POINTS
+    )
+    return pairs.where("distance_m <= radius_m").select(*centres.columns, "target", "distance_m")
 
 
 def _one_spelling(points: DataFrame) -> DataFrame:
@@ -183,7 +191,7 @@ def nearest_join(
             .drop("farthest", "sure")
         )
 
-    compared = _candidates(_covering_cubes(sites), targets, edge, by, drop_beaten)
+    compared = _compare(_covering_cubes(sites), targets, {edge}, LEAF_POINTS, by, drop_beaten)
     nearest_first = [rounded_for_ranking("distance_m", _RANKING_DECIMALS), f"target.{key}"]
     in_range = compared.where(F.col("distance_m") <= radius_m).select(*spot, "target", "distance_m")
     nearest = first_within(in_range, k, spot, nearest_first)
@@ -219,6 +227,6 @@ def cluster_points(points: DataFrame, key: str, distance_m: float) -> DataFrame:
         unproven = lookup(pairs, proofs.select(*link), link, "left_anti")
         return union_all([proofs, unproven])
 
-    compared = _candidates(sites, spots, edge, (), keep_one_proof)
+    compared = _compare(sites, spots, {edge}, LEAF_POINTS, narrow=keep_one_proof)
     links = compared.where(F.col("distance_m") <= distance_m).select("home", "away")
     return label_clusters(with_home(_with_xyz(points)).select(key, "home"), links)

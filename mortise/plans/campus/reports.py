@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import lookup
+from mortise.operators.joins import lookup, rows_for_keys
 from mortise.operators.ordering import number_within
 from mortise.operators.referential import Database
 from mortise.schemas.campus import COURSES, ENROLLMENTS, SECTIONS, STUDENTS, TERMS
@@ -61,7 +61,10 @@ def _seats_in(db: Database, sections: DataFrame, *columns: str) -> DataFrame:
 def schedule(db: Database, student_no: str, term: str) -> DataFrame:
     """Compute :func:`student_schedule` on the given tables."""
     student = _students(db).where(F.col("student_no") == student_no).drop("student_no")
-    seats = lookup(db[ENROLLMENTS].select(*SEAT), student, "student_id").distinct()
+    # Found first, the student's id becomes a filter in the scan, and no other enrollment is
+    # shuffled.
+    seats = rows_for_keys(db[ENROLLMENTS].select(*SEAT), "student_id", student.select("student_id"))
+    seats = lookup(seats.distinct(), student, "student_id")
     return (
         lookup(seats, _term_offerings(db, term), "section_id")
         .select(*SEAT, "full_name", "term", "code", "title", "section_code", "schedule", "room")

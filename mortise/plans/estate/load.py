@@ -12,6 +12,7 @@ from mortise.plans.estate import places
 from mortise.plans.estate.collections import ingest_collection
 from mortise.plans.estate.search import DEFAULT_SEARCH, best_first, index_texts
 from mortise.schemas.estate import COLLECTIONS, LISTINGS
+from mortise.sources.catalog import create_tables, publish_tables
 from mortise.sources.source import open_folders
 
 
@@ -27,9 +28,10 @@ def estate_load(
 ) -> DataFrame:
     """Build the estate database from the INSERT requests alone, index it and search it.
 
-    Writes the four collections with their quarantines, the listings' text and location indexes,
-    and under ``reports/`` the JSON results of one radius search and one text search, both answered
-    from the indexes. Columns: ``collection, outcome, n_documents, first_request_id``.
+    Writes the four collections, registered in the catalog, their quarantines, the listings' text
+    and location indexes, and under ``reports/`` the JSON results of one radius search and one text
+    search, both answered from the indexes. Columns: ``collection, outcome, n_documents,
+    first_request_id``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     judged = store.side_by_side(
@@ -45,7 +47,11 @@ def estate_load(
         scores = search_index(index_texts(store, listings), search)
         store.write_json("reports/search_properties", best_first(listings.join(scores, "_id")))
 
-    store.side_by_side({"place": search_by_place, "text": search_by_text})
+    def register() -> None:
+        schemas = {name: store.read(name).schema.toDDL() for name in judged}
+        publish_tables(store, create_tables(store, "estate", schemas), schemas)
+
+    store.side_by_side({"place": search_by_place, "text": search_by_text, "catalog": register})
     return (
         union_all(rows.select("target", "outcome", "request_id") for rows in judged.values())
         .groupBy(F.col("target").alias("collection"), "outcome")

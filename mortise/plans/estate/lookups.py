@@ -79,7 +79,8 @@ def listings_in_city(
 def _write_newest_first(
     source: Source, store: Store, collection: Collection, owner: str, time: str
 ) -> DataFrame:
-    documents = as_stored(read_documents(source, collection), collection, "request_id")
+    # Clustering samples its input first, which must not parse every payload a second time.
+    documents = materialize(as_stored(read_documents(source, collection), collection, "request_id"))
     return store.write_clustered(collection.name, documents, [owner, F.desc(time), "request_id"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import proximity
 from mortise.operators.documents import sound_documents
+from mortise.operators.ordering import sort_survivors
 from mortise.operators.spatial import search_cells, with_coordinates, with_grid_cells, within_radius
 from mortise.operators.text_search import match_text
 from mortise.plans.estate.search import DEFAULT_SEARCH
@@ -38,7 +39,9 @@ def write_nearby(store: Store, matches: DataFrame) -> DataFrame:
     """Export the result of a radius search, nearest first, and return the exported documents."""
     address = F.struct("address.city").alias("address")
     documents = matches.select("_id", "title", "price", address, "distance_m")
-    return store.write_json("reports/nearby_properties", documents.orderBy("distance_m", "_id"))
+    return store.write_json(
+        "reports/nearby_properties", sort_survivors(documents, "distance_m", "_id")
+    )
 
 
 def _nearest_first(matches: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def search_nearby_on_offer(
     return (
         match_text(nearby, SEARCHED_FIELDS, search)
         .select("_id", "title", "price", "matched_terms", "distance_m")
-        .orderBy(F.desc("matched_terms"), "distance_m", "_id")
+        .transform(sort_survivors, F.desc("matched_terms"), "distance_m", "_id")
     )
 
 
@@ -139,7 +142,7 @@ def radius_join(spark: SparkSession, input_dir: str) -> DataFrame:
         "near[1] AS latitude",
         f"coalesce(max_m, {DEFAULT_RADIUS_M}D) AS radius_m",
     )
-    points = with_coordinates(source.spread(LISTINGS, "location")).drop("location")
+    points = with_coordinates(source.rows(LISTINGS, "location")).drop("location")
     return proximity.radius_join(centres, points).select("request_id", "target._id", "distance_m")
 
 

@@ -38,7 +38,9 @@ def write_text_index(store: Store, postings: DataFrame) -> DataFrame:
 
 def index_texts(store: Store, listings: DataFrame) -> DataFrame:
     """Build and write the text index of ``listings``."""
-    return write_text_index(store, text_search.build_postings(listings, SEARCHED_FIELDS))
+    # Clustering samples its input first, which must not cut every text a second time.
+    postings = materialize(text_search.build_postings(listings, SEARCHED_FIELDS))
+    return write_text_index(store, postings)
 
 
 def search_properties(

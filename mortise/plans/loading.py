@@ -26,7 +26,7 @@ class DatabaseLoad:
         self.source = source
         self.store = store
         self.tables = tables
-        self.database = create_tables(store, domain, tables)
+        self.database = create_tables(store, domain, {table.name: table.ddl for table in tables})
         self.loaded: dict[Table, DataFrame] = {}
         self.quarantined: dict[Table, DataFrame] = {}
 
@@ -67,7 +67,7 @@ class DatabaseLoad:
 
     def finish(self) -> DataFrame:
         """Publish the tables in the catalog, and count what was written per table and outcome."""
-        publish_tables(self.store, self.database, self.tables)
+        publish_tables(self.store, self.database, (table.name for table in self.tables))
         outcomes = union_all(
             rows.select(F.lit(table.name).alias("table_name"), "outcome")
             for table in self.tables

@@ -1,37 +1,33 @@
 """Making a store's tables available to SQL through Spark's catalog."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from mortise.schemas.tables import Table
 from mortise.sources import files
 from mortise.sources.store import Store
 
 
-def create_tables(store: Store, domain: str, tables: Iterable[Table]) -> str:
-    """Create a database of typed, empty tables, leaving what exists alone. Return its name.
+def create_tables(store: Store, domain: str, schemas: Mapping[str, str]) -> str:
+    """Create a database of empty tables with the given DDL schemas, leaving what exists alone.
 
-    The name is the domain's plus a digest of the store's folder, so a load only ever meets the
-    tables of earlier loads into the same folder.
+    Returns the database's name. That is the domain's plus a digest of the store's folder, so a
+    load only ever meets the tables of earlier loads into the same folder.
     """
     spark = store.spark
     database = f"{domain}_{hashlib.sha256(store.root.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", {"root": store.root})
-    for table in tables:
-        empty = f"{store.root}/{table.name}/empty"
+    for name, ddl in schemas.items():
+        empty = f"{store.root}/{name}/empty"
         files.make_folder(spark, empty)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table.name} ({table.ddl}) "
-            "USING parquet LOCATION :empty",
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION :empty",
             {"empty": empty},
         )
     return database
 
 
-def publish_tables(store: Store, database: str, tables: Iterable[Table]) -> None:
+def publish_tables(store: Store, database: str, names: Iterable[str]) -> None:
     """Point the database's tables, in the order given, at their current versions in the store."""
-    for table in tables:
-        store.spark.sql(
-            f"ALTER TABLE {database}.{table.name} SET LOCATION :current",
-            {"current": store.location(table.name)},
-        )
+    for name in names:
+        current = {"current": store.location(name)}
+        store.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION :current", current)

@@ -57,7 +57,9 @@ def test_a_centre_off_the_globe_is_an_error():
         spatial.bounding_box(0, 91, 100)
 
 
-def test_radius_join_with_radii_from_a_hair_to_the_whole_globe(spark):
+@pytest.mark.parametrize("leaf_points", [20, 1000])
+def test_radius_join_with_radii_from_a_hair_to_the_whole_globe(spark, monkeypatch, leaf_points):
+    monkeypatch.setattr(proximity, "RADIUS_LEAF_POINTS", leaf_points)
     points = scatter(300, 4000, seed=2)
     radii = [0.001, 30.0, 5000.0, 9e6, 2.1e7, math.inf]
     centres = [(*point, radii[point[0] % len(radii)]) for point in points[:60]]

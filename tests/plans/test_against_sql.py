@@ -1,5 +1,10 @@
 """Every job whose result SQL can state is compared with that statement, on damaged sample data."""
 
+import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from mortise.jobs import all_jobs
@@ -27,6 +32,23 @@ def rough_dir(spark, data_dir, tmp_path_factory) -> str:
     return make_input(tmp_path_factory.mktemp("rough"), roughened(read_sample(data_dir / "sf0.01")))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the selected jobs a few at a time, since each leaves the cores idle between stages."""
+    output = tmp_path_factory.mktemp("output")
+
+    def run(name: str) -> pa.Table:
+        writes = "output_dir" in inspect.signature(JOBS[name]).parameters
+        folders = [rough_dir, str(output / name)] if writes else [rough_dir]
+        return JOBS[name](spark, *folders).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def sort_key(row: dict, order: dict[str, int]) -> list:
     return [
         (1,) if row[name] is None else (0, row[name] if direction > 0 else -row[name])
@@ -35,10 +57,8 @@ def sort_key(row: dict, order: dict[str, int]) -> list:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_equals_its_sql(spark, store, rough_dir, name):
-    job = JOBS[name]
-    output = {"output_dir": store.root} if "output_dir" in job.__annotations__ else {}
-    actual, expected = job(spark, rough_dir, **output).toArrow(), run_sql(rough_dir, sql_for(name))
+def test_job_equals_its_sql(results, rough_dir, name):
+    expected, actual = run_sql(rough_dir, sql_for(name)), results[name].result()
 
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names

@@ -63,12 +63,12 @@ def test_json_comes_back_as_it_was_written(spark, store):
 
 def test_catalog_tables_start_empty_and_survive_being_created_again(spark, tmp_path):
     store = Store(spark, str(tmp_path / "it's a folder"))
-    database = create_tables(store, "campus", [TERMS])
+    database = create_tables(store, "campus", {TERMS.name: TERMS.ddl})
     assert spark.table(f"{database}.terms").isEmpty()
 
     store.write(TERMS.name, spark.createDataFrame([(1, "T", None, None)], TERMS.ddl))
-    publish_tables(store, database, [TERMS])
-    assert create_tables(store, "campus", [TERMS]) == database
+    publish_tables(store, database, [TERMS.name])
+    assert create_tables(store, "campus", {TERMS.name: TERMS.ddl}) == database
     assert rows_of(spark.table(f"{database}.terms")) == [(1, "T", None, None)]
     assert rows_of(Source(spark, store.root).keys(TERMS)) == [(1,)]
 
