@@ -47,6 +47,18 @@ def rows_for_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.where(f"`{column}` IN ({listed})" if few else "false")
 
 
+def rows_in_span(rows: DataFrame, column: str, batch: DataFrame, margin: int = 0) -> DataFrame:
+    """Keep the rows whose integer ``column`` lies within ``margin`` of the span that ``batch`` has.
+
+    Where the column grows over time, this filter lets the reader skip most of a large table before
+    it is joined to a recent batch.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return rows.limit(0)
+    return rows.where(F.col(column).between(low - margin, high + margin))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.functions.clock import micros
 from mortise.operators import admission
 from mortise.operators.documents import sound_documents
-from mortise.operators.joins import union_all
+from mortise.operators.joins import rows_in_span, union_all
 from mortise.plans.estate.collections import as_stored, screen_documents
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.documents import Collection
@@ -102,6 +101,37 @@ def stream_unique_users(
     )
 
 
+def _leads(source: Source, collection: Collection, email: str, files_per_batch: int) -> DataFrame:
+    """Reduce the sound documents that have an ``email`` to who, about which listing, and when."""
+    documents = sound_documents(_arrivals(source, collection, files_per_batch), collection.fields)
+    who_and_when = f"lower({email}) AS person", "unix_millis(created_at) AS at"
+    return documents.selectExpr("request_id", "target", "property_id", *who_and_when).dropna()
+
+
+def _matches(asking: DataFrame, booking: DataFrame, limit_ms: int) -> DataFrame:
+    """Pair the inquiries among one set of leads with the timely appointments among another.
+
+    Time is cut into periods as long as the limit, and a booking looks only in its own and the one
+    before, so a person's long history with one listing is never compared whole.
+    """
+    period = f"at DIV {max(limit_ms, 1)}"
+    inquiries = asking.where(F.col("target") == INQUIRY_DOCUMENTS.name).selectExpr(
+        "*", "request_id AS inquiry_request_id", "at AS asked_at", f"{period} AS period"
+    )
+    bookings = booking.where(F.col("target") == APPOINTMENT_DOCUMENTS.name).selectExpr(
+        "*",
+        "request_id AS appointment_request_id",
+        "at AS booked_at",
+        f"explode(array({period} - 1, {period})) AS period",
+    )
+    return (
+        inquiries.join(bookings, ["property_id", "person", "period"])
+        .withColumn("wait_ms", F.col("booked_at") - F.col("asked_at"))
+        .where(F.col("wait_ms").between(0, limit_ms))
+        .select("inquiry_request_id", "appointment_request_id", "property_id", "wait_ms")
+    )
+
+
 def stream_inquiry_viewings(
     spark: SparkSession,
     input_dir: str,
@@ -113,46 +143,23 @@ def stream_inquiry_viewings(
     """Match inquiries with the viewings booked within ``within_hours``, whichever arrives first.
 
     A match is for the same listing and, ignoring case, the same email. Each is appended once to
-    ``inquiry_viewings``. Columns: ``inquiry_request_id, appointment_request_id, property_id,
-    wait_ms``.
+    ``inquiry_viewings``. What has arrived is kept in the table ``leads`` rather than in the state
+    of a stream-stream join, which could not split a hot key. Columns: ``inquiry_request_id,
+    appointment_request_id, property_id, wait_ms``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    limit = micros(timedelta(hours=within_hours))
+    limit_ms = timedelta(hours=within_hours) // timedelta(milliseconds=1)
+    arrivals = _leads(source, INQUIRY_DOCUMENTS, "email", files_per_batch).unionByName(
+        _leads(source, APPOINTMENT_DOCUMENTS, "attendee_email", files_per_batch)
+    )
+    leads = BatchTable(store, "leads").create(arrivals)
+    pairs = BatchTable(store, "inquiry_viewings").create(_matches(arrivals, arrivals, limit_ms))
 
-    def leads(collection: Collection, email: str) -> DataFrame:
-        documents = sound_documents(
-            _arrivals(source, collection, files_per_batch), collection.fields
-        )
-        narrow = documents.selectExpr(
-            "request_id",
-            "property_id",
-            f"lower({email}) AS person",
-            "unix_micros(created_at) AS at",
-        )
-        return first_deliveries(narrow.dropna(), ["request_id"]).withColumn(
-            "period", F.expr(f"at DIV {max(limit, 1)}")
-        )
+    def match(new: DataFrame, batch_id: int) -> None:
+        earlier = rows_in_span(leads.read(before=batch_id), "at", new, margin=limit_ms)
+        of_new_inquiries = _matches(new, earlier.unionByName(new), limit_ms)
+        pairs.write(of_new_inquiries.unionByName(_matches(earlier, new, limit_ms)), batch_id)
+        leads.write(new, batch_id)
 
-    # Time is cut into periods as long as the limit, and a booking looks in its own and the one
-    # before. A person's long history with one listing is thus spread out and never searched whole.
-    inquiries = leads(INQUIRY_DOCUMENTS, "email").withColumnsRenamed(
-        {"request_id": "inquiry_request_id", "at": "asked_at"}
-    )
-    bookings = (
-        leads(APPOINTMENT_DOCUMENTS, "attendee_email")
-        .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .withColumnsRenamed({"request_id": "appointment_request_id", "at": "booked_at"})
-    )
-    matches = (
-        inquiries.join(bookings, ["property_id", "person", "period"])
-        .where(f"booked_at - asked_at BETWEEN 0 AND {limit}")
-        .selectExpr(
-            "inquiry_request_id",
-            "appointment_request_id",
-            "property_id",
-            "(booked_at - asked_at) DIV 1000 AS wait_ms",
-        )
-    )
-    pairs = BatchTable(store, "inquiry_viewings").create(matches)
-    catch_up(matches, store, pairs.name, pairs.write)
+    catch_up(first_deliveries(arrivals, ["request_id"]), store, pairs.name, match)
     return pairs.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mortise.functions.clock import utc_hour
 from mortise.functions.money import line_amount
 from mortise.operators import admission
+from mortise.operators.joins import rows_in_span
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edits
 from mortise.plans.restaurant.reports import dish_categories
@@ -37,7 +38,8 @@ def stream_order_subtotals(
     subtotals = BatchTable(store, "order_subtotals", key=["order_id"]).create(totals)
 
     def upsert_known_orders(touched: DataFrame, batch_id: int) -> None:
-        subtotals.write(touched.join(source.keys(FOOD_ORDERS, "order_id"), "order_id"), batch_id)
+        known = rows_in_span(source.keys(FOOD_ORDERS, "order_id"), "order_id", touched)
+        subtotals.write(touched.join(known, "order_id"), batch_id)
 
     catch_up(totals, store, subtotals.name, upsert_known_orders, "update")
     return subtotals.read()
@@ -92,7 +94,8 @@ def stream_order_updates(
     orders = BatchTable(store, FOOD_ORDERS.name, key=["id"]).create(never_updated)
 
     def merge(touched: DataFrame, batch_id: int) -> None:
-        updated = update_by_key(original, touched, "id", EDITABLE_COLUMNS, how="inner")
+        candidates = rows_in_span(original, "id", touched)
+        updated = update_by_key(candidates, touched, "id", EDITABLE_COLUMNS, how="inner")
         orders.write(updated.withColumnRenamed("edited_at", "updated_at"), batch_id)
 
     catch_up(changes, store, orders.name, merge, "update")
