@@ -1,28 +1,5 @@
-WITH staff AS ({{requested_staff}}),
-parents(parent, missing_id) AS (
-    SELECT target, id FROM staff
-    UNION ALL SELECT 'diners', id FROM diners
-    UNION ALL SELECT 'menu_items', id FROM menu_items
-    UNION ALL SELECT 'food_orders', id FROM food_orders
-    UNION ALL SELECT 'terms', id FROM terms
-    UNION ALL SELECT 'courses', id FROM courses
-    UNION ALL SELECT 'students', id FROM students
-    UNION ALL SELECT 'sections', id FROM sections
-),
-children(table_name, row_id, column_name, missing_id, parent) AS (
-    SELECT 'reservations', id, 'customer_id', customer_id, 'diners' FROM reservations
-    UNION SELECT 'food_orders', id, 'customer_id', customer_id, 'diners' FROM food_orders
-    UNION SELECT 'order_items', id, 'order_id', order_id, 'food_orders' FROM order_items
-    UNION SELECT 'order_items', id, 'menu_item_id', menu_item_id, 'menu_items' FROM order_items
-    UNION SELECT target, id, 'department_id', department_id, 'departments' FROM staff
-        WHERE target = 'instructors'
-    UNION SELECT 'courses', id, 'department_id', department_id, 'departments' FROM courses
-    UNION SELECT 'sections', id, 'course_id', course_id, 'courses' FROM sections
-    UNION SELECT 'sections', id, 'term_id', term_id, 'terms' FROM sections
-    UNION SELECT 'sections', id, 'instructor_id', instructor_id, 'instructors' FROM sections
-    UNION SELECT 'enrollments', id, 'student_id', student_id, 'students' FROM enrollments
-    UNION SELECT 'enrollments', id, 'section_id', section_id, 'sections' FROM enrollments
-)
-SELECT table_name, row_id, column_name, missing_id
-FROM children ANTI JOIN parents USING (parent, missing_id)
-WHERE missing_id IS NOT NULL
+WITH parents AS ({{parent_keys}}),
+children AS ({{foreign_key_values}})
+SELECT table_name, row_id, column_name, key AS missing_id
+FROM children ANTI JOIN parents USING (parent, key)
+WHERE key IS NOT NULL

@@ -101,11 +101,8 @@ def _replay_enrollments(
 def replay_campus(replay: Replay) -> dict[Table, DataFrame]:
     """Return the histories of the seven tables. Departments and instructors start out empty."""
     source = replay.source
-    inserts = in_parallel(
-        source.spark, {
-            table: partial(_admit, replay, table) for table in (*STAFF_PAYLOADS, *_PAYLOADS)
-        }
-    )
+    admissions = {table: partial(_admit, replay, table) for table in (*STAFF_PAYLOADS, *_PAYLOADS)}
+    inserts = in_parallel(source.spark, admissions)
 
     def stored(table: Table) -> DataFrame:
         is_staff = table in STAFF_PAYLOADS

@@ -6,6 +6,7 @@ import pytest
 
 from mortise.plans.campus import changes, inserts, lookups, reports
 from mortise.plans.campus.load import campus_load
+from mortise.plans.renumbering import renumber_parent_keys
 from tests.support.frames import rows_of
 from tests.support.inputs import NOON, make_input, request
 
@@ -17,9 +18,10 @@ TABLES = {
         request(2, "departments INSERT", {"code": "AR", "name": "Art"}, row_id=2),
         request(3, "instructors INSERT", {"full_name": "Vale", "department_id": 1}, row_id=1),
         request(
-            4, "instructors INSERT", {
-                "full_name": "Moss", "department_id": 2, "hired_at": None
-            }, row_id=2
+            4,
+            "instructors INSERT",
+            {"full_name": "Moss", "department_id": 2, "hired_at": None},
+            row_id=2,
         ),
     ],
     "students": [(1, "S1", "Obi", "obi@example.test", DAY), (2, "S2", "Ida", None, DAY)],
@@ -125,6 +127,14 @@ def test_enrollments_follow_a_rekeyed_section(spark, store, campus):
     assert rows_of(store.read("enrollments"), "id", "section_id") == [(1, 7), (2, 7), (3, 2)]
 
 
+def test_renumbering_moves_every_reference_but_gives_no_orphan_a_parent(spark, store, campus):
+    renumber_parent_keys(spark, campus(enrollments=[(4, 2, 20, DAY)]), store.root, first_id=20)
+    seats = rows_of(store.read("enrollments"), "id", "student_id", "section_id")
+    assert seats == [(1, 21, 21), (2, 22, 21), (3, 21, 22), (4, 22, 20)]
+    sections = rows_of(store.read("sections"), "id", "course_id", "term_id", "instructor_id")
+    assert sections == [(21, 21, 21, 21), (22, 22, 21, 22)]
+
+
 def test_sections_of_unknown_terms_share_one_folder(spark, store, campus):
     folder = campus(sections=[(3, 1, 98, "A"), (4, 1, 99, "A"), (5, 1, None, "A"), (6, 1, 1, None)])
     found = lookups.term_sections(spark, folder, store.root, course_id=1)

@@ -76,9 +76,8 @@ def test_the_first_user_to_arrive_keeps_an_email(spark, store, tmp_path, monkeyp
 def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path):
     times = ["01T11:59:59.999", "01T12:00:00", "04T12:00:00", "04T12:00:00.001"]
     bookings = [
-        appointment(
-            attendee_email="OBI@example.test", created_at=f"2025-08-{time}Z"
-        ) for time in times
+        appointment(attendee_email="OBI@example.test", created_at=f"2025-08-{time}Z")
+        for time in times
     ]
     sent = [request(n, "appointments INSERT", each) for n, each in enumerate(bookings)]
     folder = make_input(tmp_path, app_requests=[*sent, request(9, "inquiries INSERT", inquiry())])
