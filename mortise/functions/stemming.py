@@ -66,11 +66,11 @@ def _longest_suffix_step(suffixes: Iterable[_Suffix]) -> str:
 
 _MARK_CONSONANT_Y = f"regexp_replace(w, '(^|{_VOWEL})y', '$1Y')"
 
-_PLURALS = _longest_suffix_step(
+_PLURAL_ENDINGS = _longest_suffix_step(
     _suffixes(_ANYTHING, {"sses ss": "ss", "us": "us", "ied ies": "i"})
     + _suffixes(f"{_HAS_VOWEL}.", {"s": ""})
 )
-_PLURALS = f"IF(w RLIKE '^.ie[ds]$', left(w, 3), {_PLURALS})"
+_PLURALS = f"IF(w RLIKE '^.ie[ds]$', left(w, 3), {_PLURAL_ENDINGS})"  # "ties" keeps its e
 
 # A hyphen stands where a verb ending was cut, until the next step has mended the stem.
 _VERB_ENDINGS = _longest_suffix_step(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mortise.functions.text import declared_spelling
 from mortise.operators.joins import lookup
 from mortise.schemas.tables import Table
+from mortise.sources.scratch import materialize
 
 _MAX_BIGINT = 2**63 - 1
 
@@ -110,15 +111,15 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
 def check_unique(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Return ``(row_id, group_size, first_id)`` for all rows that share ``columns`` with another.
 
-    Copies of one row do not clash, nor does a row with a null in one of the columns.
+    Copies of one row do not clash, nor does a row with a null in one of the columns. The table is
+    shuffled once, to find the values that clash; only their rows are then counted.
     """
-    members = rows.select(F.col(key).alias("row_id"), *columns).dropna().distinct()
-    clashes = (
-        members.groupBy(*columns)
-        .agg(F.count("row_id").alias("group_size"), F.min("row_id").alias("first_id"))
-        .where("group_size > 1")
-    )
-    return lookup(members, clashes, columns).drop(*columns)
+    keyed = rows.select(F.col(key).alias("row_id"), *columns).dropna()
+    ends = F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
+    clashes = materialize(keyed.groupBy(*columns).agg(*ends).where("first_id < last_id"))
+    members = lookup(keyed, clashes, columns).select("row_id", "first_id").distinct()
+    sizes = members.groupBy("first_id").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, "first_id").select("row_id", "group_size", "first_id")
 
 
 def check_foreign_key(rows: DataFrame, key: str, column: str, parent_keys: DataFrame) -> DataFrame:

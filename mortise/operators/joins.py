@@ -48,15 +48,19 @@ def rows_for_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 
 def rows_in_span(rows: DataFrame, column: str, batch: DataFrame, margin: int = 0) -> DataFrame:
-    """Keep the rows whose integer ``column`` lies within ``margin`` of the span that ``batch`` has.
+    """Keep the rows whose ``column`` lies within ``margin`` of the span that ``batch`` has.
 
     Where the column grows over time, this filter lets the reader skip most of a large table before
     it is joined to a recent batch.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
+    # Through Arrow a timestamp keeps its zone.
+    ends = batch.agg(F.min(column), F.max(column)).toArrow()
+    low, high = (end[0].as_py() for end in ends.columns)
     if low is None:
         return rows.limit(0)
-    return rows.where(F.col(column).between(low - margin, high + margin))
+    if margin:
+        low, high = low - margin, high + margin
+    return rows.where(F.col(column).between(low, high))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -50,6 +50,7 @@ def update_by_key(
 
 def upsert(rows: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the rows whose key is in ``incoming`` and add the others. Null is a key value too."""
+    # As members of a struct, nulls are equal to each other.
     replaced = incoming.select(F.struct(*key).alias("_key"))
     kept = rows.join(replaced, F.struct(*key) == F.col("_key"), "left_anti")
     return union_all([kept, incoming])

@@ -1,6 +1,7 @@
 """Audits of the restaurant's and the campus's tables. A repeated row is reported once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from mortise.operators.joins import union_all
 from mortise.plans.campus.staff import STAFF_PAYLOADS, read_staff
 from mortise.schemas.campus import CAMPUS_TABLES
 from mortise.schemas.restaurant import RESTAURANT_TABLES
-from mortise.schemas.tables import Table
+from mortise.schemas.tables import Attribute, ForeignKey, Table
+from mortise.session import in_parallel
 from mortise.sources.source import Source
 
 ALL_TABLES = RESTAURANT_TABLES + CAMPUS_TABLES
@@ -74,19 +76,17 @@ def audit_enum_values(spark: SparkSession, input_dir: str) -> DataFrame:
     means that the spelling is refused.
     """
     source = Source(spark, input_dir)
-    return union_all(
-        _labelled(
-            table,
-            source.rows(table, column.name)
-            .toDF("id", "raw_value")
-            .where("raw_value IS NOT NULL")
-            .groupBy("raw_value")
-            .agg(
-                declared_spelling(F.col("raw_value"), column.one_of).alias("stored_value"),
-                F.count("*").alias("n_rows"),
-                F.min("id").alias("first_id"),
-            ),
+
+    def spellings(table: Table, column: Attribute) -> DataFrame:
+        values = source.rows(table, column.name).toDF("id", "raw_value").dropna()
+        return values.groupBy("raw_value").agg(
+            declared_spelling(F.col("raw_value"), column.one_of).alias("stored_value"),
+            F.count("*").alias("n_rows"),
+            F.min("id").alias("first_id"),
         )
+
+    return union_all(
+        _labelled(table, spellings(table, column))
         for table in LANDED_TABLES
         for column in table.columns
         if column.one_of
@@ -112,16 +112,13 @@ def audit_unique_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     Columns: ``table_name, key_name, row_id, group_size, first_id``.
     """
     source = Source(spark, input_dir)
-    return union_all(
-        _labelled(
-            table,
-            constraints.check_unique(source.delivered(table), table.key, key).selectExpr(
-                f"'{','.join(key)}' AS key_name", "*"
-            ),
-        )
-        for table in LANDED_TABLES
-        for key in table.unique
-    )
+
+    def clashes(table: Table, key: tuple[str, ...]) -> DataFrame:
+        members = constraints.check_unique(source.delivered(table), table.key, key)
+        return _labelled(table, members.selectExpr(f"'{','.join(key)}' AS key_name", "*"))
+
+    keys = [(table, key) for table in LANDED_TABLES for key in table.unique]
+    return union_all(in_parallel(spark, {each: partial(clashes, *each) for each in keys}).values())
 
 
 def audit_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -132,20 +129,19 @@ def audit_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     source = Source(spark, input_dir)
 
-    def rows(table: Table) -> DataFrame:
-        return read_staff(source, table) if table in STAFF_PAYLOADS else source.delivered(table)
-
-    def keys(table: Table) -> DataFrame:
+    def parent_keys(table: Table) -> DataFrame:
         is_staff = table in STAFF_PAYLOADS
         return source.requested_keys(table, "INSERT") if is_staff else source.keys(table)
 
-    return union_all(
-        _labelled(
-            table,
-            constraints.check_foreign_key(
-                rows(table), table.key, link.column, keys(link.parent)
-            ).selectExpr("row_id", f"'{link.column}' AS column_name", "missing_id"),
+    def orphans(table: Table, link: ForeignKey) -> DataFrame:
+        rows = read_staff(source, table) if table in STAFF_PAYLOADS else source.delivered(table)
+        found = constraints.check_foreign_key(
+            rows, table.key, link.column, parent_keys(link.parent)
         )
+        return found.selectExpr("row_id", f"'{link.column}' AS column_name", "missing_id")
+
+    return union_all(
+        _labelled(table, orphans(table, link))
         for table in ALL_TABLES
         for link in table.foreign_keys
     ).distinct()

@@ -8,19 +8,22 @@ from mortise.plans.campus.reports import SEAT, offerings
 from mortise.schemas.campus import COURSES, ENROLLMENTS, SECTIONS, STUDENTS
 from mortise.sources.scratch import staged
 from mortise.sources.source import Source, open_folders
-from mortise.streaming.runner import FILES_PER_BATCH, catch_up, first_deliveries
+from mortise.streaming.runner import FILES_PER_BATCH, catch_up
 from mortise.streaming.tables import BatchTable
 
-_STUDENT_TERM = ["student_id", "term_id"]
+_TERM_AND_STUDENT = ["term_id", "student_id"]
 
 
-def _credits_of(source: Source, seats: DataFrame) -> DataFrame:
+def _seats_that_count(source: Source, enrollments: DataFrame) -> DataFrame:
     sections = offerings(source.rows(SECTIONS).where("term_id IS NOT NULL"), source.rows(COURSES))
-    return (
-        lookup(seats, sections, "section_id")
-        .groupBy(*_STUDENT_TERM)
-        .agg(F.count("*").alias("n_sections"), F.sum("credit_hours").alias("credit_hours"))
-        .join(source.keys(STUDENTS, "student_id"), "student_id")
+    seats = lookup(enrollments.distinct(), sections, "section_id")
+    known = lookup(seats, source.keys(STUDENTS, "student_id"), "student_id")
+    return known.select(*SEAT, "term_id", "credit_hours")
+
+
+def _credits(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("student_id", "term_id").agg(
+        F.count("*").alias("n_sections"), F.sum("credit_hours").alias("credit_hours")
     )
 
 
@@ -34,20 +37,21 @@ def stream_term_credits(
     """Keep each student's sections and credit hours per term current while enrollments arrive.
 
     A student takes a section once, however often and under whichever ids the pair arrives. Each
-    batch adds its new seats to the totals it touches in ``term_credits``. That happens outside the
-    stream's own plan, where the join with a very popular section could not be split. Columns:
-    ``student_id, term_id, n_sections, credit_hours``.
+    batch appends its new pairs to ``seats`` and adds them to the totals in ``term_credits``,
+    reading both only for the terms that it concerns. Columns: ``student_id, term_id, n_sections,
+    credit_hours``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    seats = source.stream(ENROLLMENTS, files_per_batch).select(*SEAT).dropna()
-    nothing = _credits_of(source, source.delivered(ENROLLMENTS).limit(0))
-    totals = BatchTable(store, "term_credits", key=_STUDENT_TERM).create(nothing)
-
-    def add_seats(new_seats: DataFrame, batch_id: int) -> None:
-        with staged(_credits_of(source, new_seats), spark) as gains:
-            earlier = totals.read(before=batch_id).join(gains, _STUDENT_TERM, "left_semi")
-            sums = (F.sum(name).alias(name) for name in ("n_sections", "credit_hours"))
-            totals.write(gains.unionByName(earlier).groupBy(*_STUDENT_TERM).agg(*sums), batch_id)
-
-    catch_up(first_deliveries(seats, SEAT), store, totals.name, add_seats)
+    enrollments = source.stream(ENROLLMENTS, files_per_batch).select(*SEAT)
+    shape = _seats_that_count(source, enrollments)
+    taken = BatchTable(store, "seats", along="term_id").create(shape)
+    totals = BatchTable(store, "term_credits", _TERM_AND_STUDENT, "term_id").create(_credits(shape))
+
+    def add_seats(batch: DataFrame, batch_id: int) -> None:
+        with staged(_seats_that_count(source, batch), spark) as seats:
+            again = taken.read_near(seats, batch_id).join(seats, SEAT, "left_semi")
+            new = taken.write(seats.join(again, SEAT, "left_anti"), batch_id)
+        totals.accumulate(_credits(new), new, batch_id)
+
+    catch_up(enrollments, store, totals.name, add_seats)
     return totals.read()

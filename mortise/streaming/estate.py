@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.documents import sound_documents
-from mortise.operators.joins import rows_in_span, union_all
+from mortise.operators.joins import union_all
 from mortise.plans.estate.collections import as_stored, screen_documents
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.documents import Collection
@@ -16,8 +16,8 @@ from mortise.schemas.estate import APPOINTMENT_DOCUMENTS, INQUIRY_DOCUMENTS, USE
 from mortise.schemas.requests import APP_REQUESTS
 from mortise.sources.source import Source, open_folders, select_requests
 from mortise.sources.store import Store
-from mortise.streaming.runner import FILES_PER_BATCH, catch_up, first_deliveries
-from mortise.streaming.tables import BatchTable
+from mortise.streaming.runner import FILES_PER_BATCH, catch_up
+from mortise.streaming.tables import BatchTable, SeenIds
 
 
 def _arrivals(source: Source, collection: Collection, files_per_batch: int) -> DataFrame:
@@ -32,8 +32,8 @@ def ingest_stream(
     A document is also refused if one of its ``unique`` fields was stored by an earlier batch, or
     is held by a lower request in the same one. Returns both tables as they are afterwards.
     """
-    requests = first_deliveries(_arrivals(source, collection, files_per_batch), ["request_id"])
-    judged = screen_documents(requests, collection)
+    judged = screen_documents(_arrivals(source, collection, files_per_batch), collection)
+    seen = SeenIds(store, collection.name, "request_id")
     stored = BatchTable(store, collection.name)
     quarantine = BatchTable(store, quarantine_of(collection.name))
 
@@ -44,6 +44,7 @@ def ingest_stream(
         }
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch = seen.first_deliveries(batch, batch_id)
         if unique:
             keys, earlier = [(name,) for name in unique], stored.read(before=batch_id)
             batch = admission.refuse_duplicates(batch, keys, "request_id", earlier)
@@ -143,23 +144,24 @@ def stream_inquiry_viewings(
     """Match inquiries with the viewings booked within ``within_hours``, whichever arrives first.
 
     A match is for the same listing and, ignoring case, the same email. Each is appended once to
-    ``inquiry_viewings``. What has arrived is kept in the table ``leads`` rather than in the state
-    of a stream-stream join, which could not split a hot key. Columns: ``inquiry_request_id,
-    appointment_request_id, property_id, wait_ms``.
+    ``inquiry_viewings``. What has arrived is kept in the table ``leads``, of which a batch reads
+    the part near it in time; a stream-stream join could not split a hot key. Columns:
+    ``inquiry_request_id, appointment_request_id, property_id, wait_ms``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     limit_ms = timedelta(hours=within_hours) // timedelta(milliseconds=1)
     arrivals = _leads(source, INQUIRY_DOCUMENTS, "email", files_per_batch).unionByName(
         _leads(source, APPOINTMENT_DOCUMENTS, "attendee_email", files_per_batch)
     )
-    leads = BatchTable(store, "leads").create(arrivals)
+    seen = SeenIds(store, "leads", "request_id")
+    leads = BatchTable(store, "leads", along="at").create(arrivals)
     pairs = BatchTable(store, "inquiry_viewings").create(_matches(arrivals, arrivals, limit_ms))
 
-    def match(new: DataFrame, batch_id: int) -> None:
-        earlier = rows_in_span(leads.read(before=batch_id), "at", new, margin=limit_ms)
+    def match(batch: DataFrame, batch_id: int) -> None:
+        new = leads.write(seen.first_deliveries(batch, batch_id), batch_id)
+        earlier = leads.read_near(new, batch_id, margin=limit_ms)
         of_new_inquiries = _matches(new, earlier.unionByName(new), limit_ms)
         pairs.write(of_new_inquiries.unionByName(_matches(earlier, new, limit_ms)), batch_id)
-        leads.write(new, batch_id)
 
-    catch_up(first_deliveries(arrivals, ["request_id"]), store, pairs.name, match)
+    catch_up(arrivals, store, pairs.name, match)
     return pairs.read()

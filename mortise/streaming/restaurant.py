@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from mortise.functions.clock import utc_hour
 from mortise.functions.money import line_amount
 from mortise.operators import admission
-from mortise.operators.joins import rows_in_span
+from mortise.operators.joins import lookup, rows_in_span
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edits
 from mortise.plans.restaurant.reports import dish_categories
 from mortise.plans.restaurant.subtotals import AMOUNT_COLUMNS, order_totals
 from mortise.schemas.requests import APP_REQUESTS
-from mortise.schemas.restaurant import FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS
+from mortise.schemas.restaurant import FOOD_ORDERS, MAX_CENTS, MENU_ITEMS, ORDER_ITEMS
 from mortise.sources.source import open_folders, select_requests
-from mortise.streaming.runner import FILES_PER_BATCH, catch_up, first_deliveries
-from mortise.streaming.tables import BatchTable
+from mortise.streaming.runner import FILES_PER_BATCH, catch_up
+from mortise.streaming.tables import BatchTable, SeenIds
+
+
+def _subtotals(lines: DataFrame) -> DataFrame:
+    return order_totals(lines).withColumnRenamed("total_cents", "subtotal_cents")
 
 
 def stream_order_subtotals(
@@ -33,18 +37,32 @@ def stream_order_subtotals(
     """
     source, store = open_folders(spark, input_dir, output_dir)
     lines = source.stream(ORDER_ITEMS, files_per_batch).select("id", *AMOUNT_COLUMNS)
-    totals = order_totals(first_deliveries(lines, ["id"]))
-    totals = totals.withColumnRenamed("total_cents", "subtotal_cents")
-    subtotals = BatchTable(store, "order_subtotals", key=["order_id"]).create(totals)
-
-    def upsert_known_orders(touched: DataFrame, batch_id: int) -> None:
-        known = rows_in_span(source.keys(FOOD_ORDERS, "order_id"), "order_id", touched)
-        subtotals.write(touched.join(known, "order_id"), batch_id)
+    seen = SeenIds(store, "order_subtotals", "id")
+    subtotals = BatchTable(store, "order_subtotals", key=["order_id"], along="order_id")
+    subtotals.create(_subtotals(lines))
+
+    def add_lines(batch: DataFrame, batch_id: int) -> None:
+        orders = rows_in_span(source.keys(FOOD_ORDERS, "order_id"), "order_id", batch)
+        gains = _subtotals(seen.first_deliveries(batch, batch_id)).join(orders, "order_id")
+        total = F.expr("IF(every(subtotal_cents IS NOT NULL), try_sum(subtotal_cents), NULL)")
+        out_of_range = F.bool_or("out_of_range") | total.isNull() | (total > MAX_CENTS)
+        subtotals.accumulate(
+            gains, batch, batch_id, subtotal_cents=total, out_of_range=out_of_range
+        )
 
-    catch_up(totals, store, subtotals.name, upsert_known_orders, "update")
+    catch_up(lines, store, subtotals.name, add_lines)
     return subtotals.read()
 
 
+def _hourly_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    revenue = F.zeroifnull(F.sum(line_amount()))
+    return (
+        lookup(lines, dish_categories(menu), "menu_item_id")
+        .groupBy("hour_start", "category")
+        .agg(F.count("*").alias("n_lines"), revenue.alias("revenue_cents"))
+    )
+
+
 def stream_hourly_revenue(
     spark: SparkSession,
     input_dir: str,
@@ -58,16 +76,21 @@ def stream_hourly_revenue(
     category, n_lines, revenue_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    lines = first_deliveries(source.stream(ORDER_ITEMS, files_per_batch).drop("order_id"), ["id"])
-    totals = (
-        lines.join(dish_categories(source.rows(MENU_ITEMS)), "menu_item_id")
-        .groupBy(utc_hour("sent_at").alias("hour_start"), "category")
-        .agg(
-            F.count("*").alias("n_lines"), F.zeroifnull(F.sum(line_amount())).alias("revenue_cents")
-        )
+    lines = source.stream(ORDER_ITEMS, files_per_batch).select(
+        "id", "menu_item_id", "qty", "unit_price_cents", utc_hour("sent_at").alias("hour_start")
+    )
+    menu = source.rows(MENU_ITEMS)
+    seen = SeenIds(store, "hourly_revenue", "id")
+    revenue = BatchTable(
+        store, "hourly_revenue", key=["hour_start", "category"], along="hour_start"
     )
-    revenue = BatchTable(store, "hourly_revenue", key=["hour_start", "category"]).create(totals)
-    catch_up(totals, store, revenue.name, revenue.write, "update")
+    revenue.create(_hourly_revenue(lines, menu))
+
+    def add_lines(batch: DataFrame, batch_id: int) -> None:
+        gains = _hourly_revenue(seen.first_deliveries(batch, batch_id), menu)
+        revenue.accumulate(gains, batch, batch_id)
+
+    catch_up(lines, store, revenue.name, add_lines)
     return revenue.read()
 
 

@@ -1,8 +1,7 @@
-"""Running a stream until it has caught up, and seeing each row of it once."""
+"""Running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.session import default_settings, is_local
@@ -11,7 +10,8 @@ from mortise.sources.store import Store
 
 FILES_PER_BATCH = 1000
 
-# State grows with the stream, so it belongs in RocksDB rather than on the executors' heaps.
+# Without a watermark state only grows, so it belongs in RocksDB rather than on the executors'
+# heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,9 +38,9 @@ def catch_up(
 ) -> None:
     """Give ``write_batch`` each micro-batch that the store's checkpoint has not seen completed.
 
-    After a stop the last batch comes again, with the same id and rows. The batch is staged first:
-    the stream's state is then updated exactly once however often the batch is read, and the
-    writer works in the store's session, where adaptive execution can split skewed joins.
+    After a stop the last batch comes again, with the same id and rows. The batch is staged first,
+    so it is computed once however often the writer reads it, and the writer works in the store's
+    session, where adaptive execution can split skewed joins.
     """
 
     def stage_and_write(batch: DataFrame, batch_id: int) -> None:
@@ -59,18 +59,3 @@ def catch_up(
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each row of a stream the first time it comes; rows equal in ``key`` must be copies.
-
-    Spark's stateful deduplication has no partial step, so all copies of a row would meet in one
-    task. Each Arrow batch is therefore rid of its own copies before the shuffle.
-    """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))

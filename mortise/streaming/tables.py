@@ -1,31 +1,41 @@
-"""A table that a stream writes batch by batch."""
+"""Tables that a stream writes batch by batch.
+
+A batch reads such a table as it was *before* that batch, and writes under the batch's own id. When
+it is replayed after a stop it therefore sees the same rows, and its write replaces the first one.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mortise.operators.joins import lookup, rows_in_span, union_all
 from mortise.operators.merge import upsert
 from mortise.operators.ordering import first_within
 from mortise.sources.store import Store
 
 BATCHES_PER_SNAPSHOT = 64
 
+_BLOCK_BITS = 6
+
 
 class BatchTable:
     """A snapshot plus the batches since, which are merged when the table is read.
 
     With a ``key`` a batch's rows replace earlier ones with that key; without one they are appended.
-    A batch costs what it holds, not what the table holds. It is a table of the store under its own
-    id, so writing it again changes nothing. Every ``BATCHES_PER_SNAPSHOT`` batches are folded into
-    a new snapshot, which bounds the work of a read.
+    Writing a batch costs what it holds, not what the table holds. Every ``BATCHES_PER_SNAPSHOT``
+    batches are folded into a new snapshot, which bounds the work of a read.
+
+    ``along`` names a column in which the rows of a batch tend to lie close together, such as a time
+    or a generated id. That is only used to skip files, and no result depends on it.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str] = ()):
+    def __init__(self, store: Store, name: str, key: Sequence[str] = (), along: str | None = None):
         self.store = store
         self.name = name
         self.key = key
+        self.along = along
 
     def create(self, rows: DataFrame) -> "BatchTable":
         """Start the table with ``rows``, unless it exists. A stream gives only its columns."""
@@ -36,14 +46,27 @@ class BatchTable:
             self.store.write(self._snapshot(0), rows)
         return self
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, or replace it if it was added before."""
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch, or replace it if it was added before. Returns the batch as written."""
         start = self._snapshot_start(batch_id)
         if batch_id - start >= BATCHES_PER_SNAPSHOT:
-            self.store.write(self._snapshot(batch_id), self.read(before=batch_id))
+            self._take_snapshot(batch_id)
             start = batch_id
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        self.store.write(f"{self._run(start)}/batch-{batch_id}", stamped)
+        return self.store.write(f"{self._run(start)}/batch-{batch_id}", stamped).drop("_batch")
+
+    def accumulate(
+        self, gains: DataFrame, batch: DataFrame, batch_id: int, **aggregates: Column
+    ) -> None:
+        """Add the ``gains`` per key that a ``batch`` brings to the stored totals.
+
+        Each column is summed, unless it is given another of the ``aggregates``.
+        """
+        values = [name for name in gains.columns if name not in self.key]
+        totals = (aggregates.get(name, F.sum(name)).alias(name) for name in values)
+        both = union_all([gains.withColumn("_new", F.lit(True)), self.read_near(batch, batch_id)])
+        merged = both.groupBy(*self.key).agg(F.bool_or("_new").alias("_new"), *totals)
+        self.write(merged.where("_new").select(*gains.columns), batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """Return the table as it is now, or as it was ``before`` a certain batch."""
@@ -63,6 +86,17 @@ class BatchTable:
             changes = first_within(changes, 1, self.key, [F.desc("_batch")], "_newest")
         return upsert(snapshot, changes.select(*snapshot.columns), self.key)
 
+    def read_near(self, batch: DataFrame, batch_id: int, margin: int = 0) -> DataFrame:
+        """Return the earlier rows that lie within ``margin`` of the batch's span ``along``."""
+        return rows_in_span(self.read(before=batch_id), self.along, batch, margin)
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        name, rows = self._snapshot(batch_id), self.read(before=batch_id)
+        if self.along:
+            self.store.write_clustered(name, rows, [self.along, F.xxhash64(*rows.columns)])
+        else:
+            self.store.write(name, rows)
+
     def _run(self, start: int | str) -> str:
         return f"{self.name}/from-{start}"
 
@@ -78,3 +112,29 @@ class BatchTable:
 
 def _number_in(name: str) -> int:
     return int(name.rpartition("-")[2])
+
+
+class SeenIds:
+    """The integer ids that a feed has delivered, as a table of 64-bit masks.
+
+    A row may come again at any time, so no id can ever be forgotten. ``dropDuplicates`` would keep
+    a state entry for each, and send all copies of a row to one task. Here neighbouring ids take a
+    bit each, and copies are merged before the shuffle.
+    """
+
+    def __init__(self, store: Store, name: str, column: str):
+        self.column = column
+        nothing = store.spark.range(0).selectExpr("id AS block", "id AS mask")
+        self._masks = BatchTable(store, f"seen/{name}", along="block").create(nothing)
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the batch's ids, and return once each of its rows that no earlier batch had."""
+        bit = F.expr(f"shiftleft(1L, CAST(pmod({self.column}, {2**_BLOCK_BITS}) AS int))")
+        blocked = batch.withColumn("block", F.shiftright(self.column, _BLOCK_BITS))
+        own = self._masks.write(blocked.groupBy("block").agg(F.bit_or(bit).alias("mask")), batch_id)
+        earlier = self._masks.read_near(own, batch_id)
+        seen = earlier.groupBy("block").agg(F.bit_or("mask").alias("mask"))
+        new = lookup(blocked, seen, "block", "left").where(
+            F.zeroifnull("mask").bitwiseAND(bit) == 0
+        )
+        return new.select(*batch.columns).distinct()

@@ -9,7 +9,7 @@ from mortise.jobs import all_jobs
 from mortise.sql_text import sql_for
 from mortise.streaming import tables
 from mortise.streaming.estate import stream_inquiry_viewings, stream_unique_users
-from mortise.streaming.tables import BatchTable
+from mortise.streaming.tables import BatchTable, SeenIds
 from tests.support.documents import appointment, inquiry, user
 from tests.support.frames import assert_same_rows, rows_of, run_sql, tuples
 from tests.support.inputs import add_file, make_input, read_sample, request, roughened
@@ -94,3 +94,17 @@ def test_a_batch_table_reads_as_of_any_batch_across_snapshots(spark, store, monk
         table.write(spark.sql(f"VALUES (NULL, {batch_id}), ({batch_id}, 0) t(k, v)"), batch_id)
     assert rows_of(table.read(before=1)) == [(0, 0), (9, -1), (None, 0)]
     assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 0), (3, 0), (9, -1), (None, 3)]
+
+
+def test_any_id_is_delivered_once_and_a_replayed_batch_sees_the_same_rows(spark, store):
+    seen = SeenIds(store, "numbers", "id")
+
+    def new_among(batch_id: int, *ids: int) -> list[int]:
+        batch = spark.createDataFrame([(each,) for each in ids], "id bigint")
+        return [each for (each,) in rows_of(seen.first_deliveries(batch, batch_id))]
+
+    extremes = [-(2**63), -1, 63, 2**63 - 1]
+    assert new_among(0, *extremes, 63) == extremes
+    assert new_among(1) == []
+    for _ in range(2):
+        assert new_among(2, *extremes, -65, 0, 127) == [-65, 0, 127]
