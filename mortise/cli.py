@@ -33,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "output_dir", nargs="?", help="where tables and the result are written"
         )
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
@@ -53,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mortise").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=dict(pair.split("=", 1) for pair in arguments.pop("conf")))
     result = job(spark, **arguments)
     if output_dir:
         Store(spark, output_dir).write(f"results/{job.__name__}", result)

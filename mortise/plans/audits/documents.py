@@ -10,7 +10,7 @@ from mortise.operators.documents import (
     parse_documents,
 )
 from mortise.operators.joins import union_all
-from mortise.plans.estate.collections import read_documents
+from mortise.plans.estate.arrivals import read_documents
 from mortise.schemas.estate import COLLECTION_NAMES, COLLECTIONS, LISTING_DOCUMENTS, LISTINGS
 from mortise.sources.source import Source
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mortise.functions.text import declared_spelling
 from mortise.operators import constraints
 from mortise.operators.joins import union_all
-from mortise.plans.campus.staff import STAFF_PAYLOADS, read_staff
+from mortise.plans.campus.staff import read_staff
 from mortise.schemas.campus import CAMPUS_TABLES
 from mortise.schemas.restaurant import RESTAURANT_TABLES
 from mortise.schemas.tables import Attribute, ForeignKey, Table
@@ -17,7 +17,7 @@ from mortise.session import in_parallel
 from mortise.sources.source import Source
 
 ALL_TABLES = RESTAURANT_TABLES + CAMPUS_TABLES
-LANDED_TABLES = tuple(table for table in ALL_TABLES if table not in STAFF_PAYLOADS)
+LANDED_TABLES = tuple(table for table in ALL_TABLES if table.landed)
 
 
 def _labelled(table: Table, findings: DataFrame) -> DataFrame:
@@ -130,11 +130,10 @@ def audit_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     source = Source(spark, input_dir)
 
     def parent_keys(table: Table) -> DataFrame:
-        is_staff = table in STAFF_PAYLOADS
-        return source.requested_keys(table, "INSERT") if is_staff else source.keys(table)
+        return source.keys(table) if table.landed else source.requested_keys(table, "INSERT")
 
     def orphans(table: Table, link: ForeignKey) -> DataFrame:
-        rows = read_staff(source, table) if table in STAFF_PAYLOADS else source.delivered(table)
+        rows = source.delivered(table) if table.landed else read_staff(source, table)
         found = constraints.check_foreign_key(
             rows, table.key, link.column, parent_keys(link.parent)
         )

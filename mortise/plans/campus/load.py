@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mortise.operators.admission import refuse_duplicates
 from mortise.plans.campus import reports
-from mortise.plans.campus.staff import STAFF_PAYLOADS, screen_staff
+from mortise.plans.campus.staff import screen_staff
 from mortise.plans.loading import DatabaseLoad
 from mortise.schemas.campus import (
     CAMPUS_TABLES,
@@ -26,12 +26,12 @@ _STEPS = ((DEPARTMENTS, STUDENTS, TERMS), (INSTRUCTORS, COURSES), (SECTIONS,), (
 
 
 def _load_table(load: DatabaseLoad, table: Table) -> None:
-    if table not in STAFF_PAYLOADS:
+    if table.landed:
         load.load(table)
-        return
-    # Unlike the rows of a landed table, two requests can claim the same id.
-    judged = load.screen(table, screen_staff(load.source, table))
-    load.write(table, refuse_duplicates(judged, [(table.key,), *table.unique], "request_id"))
+    elif not load.resume(table):
+        # Unlike the rows of a landed table, two requests can claim the same id.
+        judged = load.screen(table, screen_staff(load.source, table))
+        load.write(table, refuse_duplicates(judged, [(table.key,), *table.unique], "request_id"))
 
 
 def campus_load(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mortise.operators import admission
 from mortise.operators.merge import latest_values, update_by_key, upsert
 from mortise.operators.ordering import first_within
-from mortise.plans.estate.collections import as_stored, screen_documents
+from mortise.plans.estate.arrivals import as_stored, screen_documents
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.estate import EDITABLE_FIELDS, LISTING_DOCUMENTS, LISTING_EDIT, LISTINGS
 from mortise.sources.scratch import materialize

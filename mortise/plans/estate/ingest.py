@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mortise.operators.admission import if_accepted
 from mortise.operators.documents import is_malformed, parse_documents
 from mortise.operators.keys import assign_object_ids
-from mortise.plans.estate.collections import ingest_collection
+from mortise.plans.estate.arrivals import ingest_collection
 from mortise.schemas.estate import (
     APPOINTMENT_DOCUMENTS,
     COLLECTION_NAMES,

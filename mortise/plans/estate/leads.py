@@ -9,7 +9,7 @@ from mortise.functions.clock import add_duration, micros
 from mortise.operators.joins import lookup, union_all
 from mortise.operators.keys import object_id
 from mortise.operators.timeline import count_overlaps
-from mortise.plans.estate.collections import read_documents
+from mortise.plans.estate.arrivals import read_documents
 from mortise.schemas.estate import APPOINTMENT_DOCUMENTS, INQUIRY_DOCUMENTS, LISTINGS
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders

@@ -9,7 +9,7 @@ from mortise.operators.joins import union_all
 from mortise.operators.spatial import search_cells
 from mortise.operators.text_search import search_index
 from mortise.plans.estate import places
-from mortise.plans.estate.collections import ingest_collection
+from mortise.plans.estate.arrivals import ingest_collection
 from mortise.plans.estate.search import DEFAULT_SEARCH, best_first, index_texts
 from mortise.schemas.estate import COLLECTIONS, LISTINGS
 from mortise.sources.catalog import create_tables, publish_tables

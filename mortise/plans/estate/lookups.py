@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mortise.functions.clock import instant
 from mortise.operators.ordering import first_within
-from mortise.plans.estate.collections import as_stored, read_documents
+from mortise.plans.estate.arrivals import as_stored, read_documents
 from mortise.schemas.documents import Collection
 from mortise.schemas.estate import (
     APPOINTMENT_DOCUMENTS,

@@ -10,6 +10,7 @@ from mortise.operators import admission
 from mortise.operators.constraints import in_declared_spelling
 from mortise.operators.joins import union_all
 from mortise.plans.writing import quarantine_of
+from mortise.schemas.requests import APP_REQUESTS
 from mortise.schemas.tables import Table
 from mortise.sources.catalog import create_tables, publish_tables
 from mortise.sources.scratch import materialize
@@ -20,16 +21,31 @@ LOADED = "loaded"
 
 
 class DatabaseLoad:
-    """One load of a domain's tables, which the caller takes in order, parents first."""
+    """One load of a domain's tables, which the caller takes in order, parents first.
+
+    Each table is stamped with the input it was loaded from. Run again on the same input, a load
+    leaves those tables alone and goes on with the rest.
+    """
 
     def __init__(self, source: Source, store: Store, domain: str, tables: Sequence[Table]):
         self.source = source
         self.store = store
         self.tables = tables
         self.database = create_tables(store, domain, {table.name: table.ddl for table in tables})
+        reads_requests = not all(table.landed for table in tables)
+        self.origin = source.fingerprint([*tables, APP_REQUESTS] if reads_requests else tables)
         self.loaded: dict[Table, DataFrame] = {}
         self.quarantined: dict[Table, DataFrame] = {}
 
+    def resume(self, *tables: Table) -> bool:
+        """Take over the tables if all were loaded from this input before, and tell if they were."""
+        if not all(self.store.is_stamped(table.name, self.origin) for table in tables):
+            return False
+        for table in tables:
+            self.loaded[table] = self.store.read(table.name)
+            self.quarantined[table] = self.store.read(quarantine_of(table.name))
+        return True
+
     def screen(
         self,
         table: Table,
@@ -56,10 +72,13 @@ class DatabaseLoad:
         quarantine = quarantine_of(table.name)
         written = self.store.write_all({table.name: rows, quarantine: admission.refused(judged)})
         self.loaded[table], self.quarantined[table] = written[table.name], written[quarantine]
+        self.store.stamp(table.name, self.origin)
 
     def load(self, table: Table) -> None:
         """Screen and write a table. Of rows that clash on a unique key, the lowest id stays."""
-        self.write(table, admission.refuse_duplicates(self.screen(table), table.unique, table.key))
+        if not self.resume(table):
+            judged = admission.refuse_duplicates(self.screen(table), table.unique, table.key)
+            self.write(table, judged)
 
     def load_together(self, *tables: Table) -> None:
         """Load tables that do not refer to each other."""

@@ -52,7 +52,7 @@ def renumber_parent_keys(
     source, store = open_folders(spark, input_dir, output_dir)
     staff = materialize_all(*(read_staff(source, table) for table in STAFF_PAYLOADS))
     staff = dict(zip(STAFF_PAYLOADS, staff))
-    landed = [table for table in _TABLES if table not in staff]
+    landed = [table for table in _TABLES if table.landed]
     in_use = _key_values(staff | {table: source.delivered(table) for table in landed})
     first_id = max(first_id, highest_id(in_use) + 1)
 

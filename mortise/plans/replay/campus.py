@@ -19,7 +19,7 @@ from mortise.operators.lifetimes import (
 )
 from mortise.operators.merge import update_by_key
 from mortise.plans.campus.staff import STAFF_PAYLOADS, screen_staff
-from mortise.plans.replay.steps import Replay
+from mortise.plans.replay.steps import Replay, final_tables
 from mortise.plans.writing import screen_inserts
 from mortise.schemas.campus import (
     CAMPUS_TABLES,
@@ -98,15 +98,14 @@ def _replay_enrollments(
     return update_by_key(history, replay.edits(postings, history, ["grade"]), "id", ["grade"])
 
 
-def replay_campus(replay: Replay) -> dict[Table, DataFrame]:
-    """Return the histories of the seven tables. Departments and instructors start out empty."""
+def replay_campus(replay: Replay) -> dict[str, DataFrame]:
+    """Return the seven tables as the log leaves them. Departments and instructors start empty."""
     source = replay.source
     admissions = {table: partial(_admit, replay, table) for table in (*STAFF_PAYLOADS, *_PAYLOADS)}
     inserts = in_parallel(source.spark, admissions)
 
     def stored(table: Table) -> DataFrame:
-        is_staff = table in STAFF_PAYLOADS
-        return inserts[table].select(*table.names).limit(0) if is_staff else source.rows(table)
+        return source.rows(table) if table.landed else inserts[table].select(*table.names).limit(0)
 
     db = {table: history_of(stored(table), inserts.get(table)) for table in CAMPUS_TABLES}
     requests = [rows for table, rows in inserts.items() if table is not STUDENTS]
@@ -122,8 +121,6 @@ def replay_campus(replay: Replay) -> dict[Table, DataFrame]:
 
     undecided = admission.is_accepted() & (F.col("target") == ENROLLMENTS.name)
     replay.record(settlement.verdicts.where(~undecided))
-    return {
-        **{table: settlement.apply(table, db[table]) for table in _PARENTS},
-        STUDENTS: students,
-        ENROLLMENTS: _replay_enrollments(replay, inserts[ENROLLMENTS], students, settlement),
-    }
+    histories = {table: settlement.apply(table, db[table]) for table in _PARENTS}
+    enrollments = _replay_enrollments(replay, inserts[ENROLLMENTS], students, settlement)
+    return final_tables({**histories, STUDENTS: students, ENROLLMENTS: enrollments})

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from mortise.operators import admission
 from mortise.operators.keys import assign_object_ids
 from mortise.operators.lifetimes import history_of
+from mortise.plans.estate.arrivals import as_stored, screen_documents
 from mortise.plans.estate.changes import apply_listing_edits
-from mortise.plans.estate.collections import as_stored, screen_documents
 from mortise.plans.replay.steps import Replay
 from mortise.schemas.documents import Collection
 from mortise.schemas.estate import COLLECTIONS, EDITABLE_FIELDS, LISTING_EDIT, LISTINGS

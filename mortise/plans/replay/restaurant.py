@@ -10,7 +10,7 @@ from mortise.operators.joins import lookup
 from mortise.operators.keys import assign_ids, highest_id
 from mortise.operators.lifetimes import INSERTED, STORED, end_at, history_of
 from mortise.operators.merge import update_by_key
-from mortise.plans.replay.steps import Replay
+from mortise.plans.replay.steps import Replay, final_tables
 from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edits
 from mortise.plans.restaurant.inserts import lines_of, screen_orders
 from mortise.plans.writing import screen_inserts
@@ -75,8 +75,8 @@ def _edit(replay: Replay, table: Table, history: DataFrame) -> DataFrame:
     return update_by_key(history, replay.edits(judged, history, columns), "id", columns)
 
 
-def replay_restaurant(replay: Replay) -> dict[Table, DataFrame]:
-    """Return the histories of the five tables."""
+def replay_restaurant(replay: Replay) -> dict[str, DataFrame]:
+    """Return the five tables as the log leaves them."""
     source = replay.source
     inserts = in_parallel(
         source.spark, {table: partial(_admit, replay, table) for table in _SCREENS}
@@ -99,4 +99,4 @@ def replay_restaurant(replay: Replay) -> dict[Table, DataFrame]:
     edits = {
         table: partial(_edit, replay, table, db[table]) for table in (FOOD_ORDERS, ORDER_ITEMS)
     }
-    return {**db, **in_parallel(source.spark, edits)}
+    return final_tables(db | in_parallel(source.spark, edits))

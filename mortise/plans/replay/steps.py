@@ -10,6 +10,7 @@ from mortise.operators.joins import union_all
 from mortise.operators.key_log import KeyLog, Settlement
 from mortise.operators.keys import assign_ids, highest_id
 from mortise.operators.merge import latest_values
+from mortise.operators.referential import Database
 from mortise.schemas.tables import Table
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
@@ -18,6 +19,14 @@ from mortise.sources.store import Store
 _KEY_REQUEST = ("request_id", "at", "op", "target", "id", "new_id")
 
 
+def final_tables(histories: Database) -> dict[str, DataFrame]:
+    """Return, by name, the tables as they are at the end of the log."""
+    return {
+        table.name: lifetimes.survivors(history).select(*table.names)
+        for table, history in histories.items()
+    }
+
+
 class Replay:
     """The replay of one database, which gathers the outcome of each request as it is found.
 
@@ -70,7 +79,7 @@ class Replay:
         )
 
     def settle(
-        self, requests: Sequence[DataFrame], db: dict[Table, DataFrame], parents: Sequence[Table]
+        self, requests: Sequence[DataFrame], db: Database, parents: Sequence[Table]
     ) -> Settlement:
         """Settle a :class:`KeyLog`, going on from the last pass that was saved."""
         log = KeyLog(union_all(part.select(*_KEY_REQUEST) for part in requests), db, parents)

@@ -1,55 +1,41 @@
 """The replay job."""
 
-import hashlib
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.operators.joins import union_all
-from mortise.operators.lifetimes import survivors
 from mortise.plans.replay.campus import replay_campus
 from mortise.plans.replay.estate import replay_estate
 from mortise.plans.replay.restaurant import replay_restaurant
 from mortise.plans.replay.steps import Replay
+from mortise.schemas.campus import CAMPUS_TABLES
+from mortise.schemas.estate import COLLECTIONS, LISTINGS
 from mortise.schemas.requests import APP_REQUESTS
-from mortise.schemas.tables import Table
-from mortise.sources import files
+from mortise.schemas.restaurant import RESTAURANT_TABLES
 from mortise.sources.source import Source, open_folders
 from mortise.sources.store import Store
 
 UNSUPPORTED = "unsupported"
 
-_Domain = Callable[[Replay], Mapping[str, DataFrame]]
-
-
-def _final_tables(histories: Callable[[Replay], Mapping[Table, DataFrame]]) -> _Domain:
-    return lambda replay: {
-        table.name: survivors(history).select(*table.names)
-        for table, history in histories(replay).items()
-    }
-
-
-_DOMAINS = {
-    "restaurant": _final_tables(replay_restaurant),
-    "campus": _final_tables(replay_campus),
-    "estate": replay_estate,
+_INPUTS = (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS)
+_DATABASES = {
+    "restaurant": (replay_restaurant, RESTAURANT_TABLES),
+    "campus": (replay_campus, CAMPUS_TABLES),
+    "estate": (replay_estate, COLLECTIONS),
 }
 
 
-def _fingerprint(source: Source) -> str:
-    """Identify the input, so that saved progress is used only for the input it was made from."""
-    log = source.delivered(APP_REQUESTS).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-    size = files.size_in_bytes(source.spark, source.folder)
-    return hashlib.sha256(repr((source.folder, size, *log)).encode()).hexdigest()[:16]
-
-
-def _replay_domain(source: Source, store: Store, progress: Store, domain: _Domain) -> DataFrame:
-    """Replay one database, unless that is done. Its outcomes are saved last and mark it so."""
-    if not progress.has("outcomes"):
+def _replay_database(source: Source, store: Store, origin: str, name: str) -> DataFrame:
+    """Replay one database, unless that was done for this input. Returns its requests' outcomes."""
+    run, tables = _DATABASES[name]
+    progress = Store(store.spark, f"{store.root}/progress/{origin}/{name}")
+    if not all(store.is_stamped(table.name, origin) for table in tables):
         replay = Replay(source, progress)
-        store.write_all(domain(replay))
+        store.write_all(run(replay))
         progress.write("outcomes", replay.outcomes())
+        for table in tables:
+            store.stamp(table.name, origin)
     return progress.read("outcomes")
 
 
@@ -73,12 +59,9 @@ def replay_write_log(
     ``row_key`` is the key, at the time, of the row that an accepted request wrote.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    progress = f"{store.root}/progress/{_fingerprint(source)}"
+    origin = f"replay-{source.fingerprint(_INPUTS)}"
     outcomes = store.side_by_side(
-        {
-            name: partial(_replay_domain, source, store, Store(spark, f"{progress}/{name}"), domain)
-            for name, domain in _DOMAINS.items()
-        }
+        {name: partial(_replay_database, source, store, origin, name) for name in _DATABASES}
     )
     writes = source.rows(APP_REQUESTS, "target", "op").where("op <> 'FIND'")
     return writes.join(union_all(outcomes.values()), "request_id", "left").fillna(

@@ -27,6 +27,8 @@ OVERFLOW = "overflow"
 
 def _load_orders_and_lines(load: DatabaseLoad) -> None:
     """Load both tables. The lines are judged first, since an order is stored with their total."""
+    if load.resume(FOOD_ORDERS, ORDER_ITEMS):
+        return
     orders = load.screen(FOOD_ORDERS)
     lines = admission.refuse(
         admission.accept_all(load.source.rows(ORDER_ITEMS)),

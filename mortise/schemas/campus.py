@@ -9,6 +9,7 @@ DEPARTMENTS = Table(
     "departments",
     (_ID, Attribute("code", "string"), Attribute("name", "string")),
     unique=(("code",),),
+    landed=False,
 )
 
 INSTRUCTORS = Table(
@@ -22,6 +23,7 @@ INSTRUCTORS = Table(
     ),
     unique=(("email",),),
     foreign_keys=(ForeignKey("department_id", DEPARTMENTS, OnDelete.SET_NULL),),
+    landed=False,
 )
 
 STUDENTS = Table(

@@ -63,6 +63,7 @@ class Table:
     """A table whose first column is its primary key.
 
     A ``feed`` may deliver a row more than once; rows with the same key are then exact copies.
+    A table that is not ``landed`` has no files in an input folder; its rows come as requests.
     """
 
     name: str
@@ -71,6 +72,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
     feed: bool = False
+    landed: bool = True
 
     @property
     def key(self) -> str:

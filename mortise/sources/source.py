@@ -1,5 +1,7 @@
 """An input folder, read with the declared schemas."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ class Source:
             return landed
         return Store(self.spark, self.folder).location(table.name)
 
+    def fingerprint(self, tables: Iterable[Table]) -> str:
+        """Digest the names, sizes and times of the tables' files, without reading them."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = listing.load([self.location(table) for table in tables if table.landed])
+        digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+        return listing.selectExpr(f"hex({digest})").first()[0]
+
     def delivered(self, table: Table) -> DataFrame:
         """Read a table as it was delivered, with every copy of a repeated row."""
         return self.spark.read.schema(table.ddl).parquet(self.location(table))

@@ -113,6 +113,14 @@ class Store:
         log.info("Wrote %s", path)
         return path
 
+    def stamp(self, name: str, origin: str) -> None:
+        """Note what the table's current version was made from."""
+        files.make_empty_file(self.spark, f"{self.location(name)}/_from-{origin}")
+
+    def is_stamped(self, name: str, origin: str) -> bool:
+        """Tell whether the table's current version was made from ``origin``."""
+        return self.has(name) and files.exists(self.spark, f"{self.location(name)}/_from-{origin}")
+
     def _next_version(self, name: str) -> str:
         folder = f"{self.root}/{name}"
         begun = files.glob(self.spark, folder, _ANY_VERSION)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mortise.operators import admission
 from mortise.operators.documents import sound_documents
 from mortise.operators.joins import union_all
-from mortise.plans.estate.collections import as_stored, screen_documents
+from mortise.plans.estate.arrivals import as_stored, screen_documents
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.documents import Collection
 from mortise.schemas.estate import APPOINTMENT_DOCUMENTS, INQUIRY_DOCUMENTS, USER_DOCUMENTS

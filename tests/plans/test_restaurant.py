@@ -9,7 +9,7 @@ from mortise.plans.restaurant import changes, identity, inserts, reports, subtot
 from mortise.plans.restaurant.load import restaurant_load
 from mortise.plans.restricted_deletes import delete_parents_restrict
 from tests.support.frames import plan_of, rows_of, tuples
-from tests.support.inputs import NOON, hours, make_input, request
+from tests.support.inputs import NOON, add_file, hours, make_input, request
 
 DINNER = datetime(2025, 8, 22, 19)
 
@@ -65,6 +65,26 @@ def test_the_load_stores_quarantines_and_reports_and_can_be_repeated(spark, stor
     ]
 
 
+def test_a_stopped_load_goes_on_where_it_was_unless_its_input_has_changed(
+    spark, store, restaurant, tmp_path, monkeypatch
+):
+    def stop(_):
+        raise InterruptedError
+
+    folder = restaurant()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("mortise.plans.restaurant.load.order_totals", stop)
+        restaurant_load(spark, folder, store.root)
+    assert not store.has("order_items")
+    loaded_before = store.location("diners")
+
+    restaurant_load(spark, folder, store.root)
+    assert store.location("diners") == loaded_before and store.read("order_items").count() == 2
+
+    add_file(tmp_path / "input", "diners", [(3, "New", "03", None, NOON)])
+    assert ("diners", "loaded", 3, None) in rows_of(restaurant_load(spark, folder, store.root))
+
+
 def test_a_day_runs_from_midnight_to_just_before_the_next(spark, restaurant):
     times = [datetime(2025, 8, 22), datetime(2025, 8, 22, 23, 59, 59), datetime(2025, 8, 23)]
     folder = restaurant(reservations=[(n, 2, at, 1, "CANCELLED") for n, at in enumerate(times, 2)])

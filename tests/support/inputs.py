@@ -19,7 +19,7 @@ from mortise.schemas.restaurant import RESTAURANT_TABLES
 TABLES = {
     table.name: table for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS)
 }
-LANDED = [name for name in TABLES if name not in ("departments", "instructors")]
+LANDED = [name for name, table in TABLES.items() if table.landed]
 
 NOON = datetime(2025, 8, 1, 12, tzinfo=timezone.utc)
 

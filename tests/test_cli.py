@@ -17,7 +17,7 @@ def test_every_job_has_a_command_and_says_what_it_returns():
 
 
 def test_options_reach_the_job_and_its_result_is_saved(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     visits = [(1, 1, datetime(2025, 5, 1, 20)), (2, 1, datetime(2025, 5, 2, 20))]
     folder = make_input(tmp_path, diners=[(1, "Ida")], reservations=visits)
     cli.main(["reservations_on_day", folder, store.root, "--day", "2025-05-02"])
