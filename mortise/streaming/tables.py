@@ -4,7 +4,6 @@ A batch reads such a table as it was *before* that batch, and writes under the b
 it is replayed after a stop it therefore sees the same rows, and its write replaces the first one.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +14,17 @@ from mortise.operators.merge import upsert
 from mortise.operators.ordering import first_within
 from mortise.sources.store import Store
 
-BATCHES_PER_SNAPSHOT = 64
+BATCHES_PER_GROUP = 64
 
 _BLOCK_BITS = 6
 
 
 class BatchTable:
-    """A snapshot plus the batches since, which are merged when the table is read.
+    """Some starting rows plus the batches since, which are merged when the table is read.
 
     With a ``key`` a batch's rows replace earlier ones with that key; without one they are appended.
-    Writing a batch costs what it holds, not what the table holds. Every ``BATCHES_PER_SNAPSHOT``
-    batches are folded into a new snapshot, which bounds the work of a read.
+    Writing a batch costs what it holds, not what the table holds. Each group of
+    ``BATCHES_PER_GROUP`` batches is compacted once, to keep the number of files down.
 
     ``along`` names a column in which the rows of a batch tend to lie close together, such as a time
     or a generated id. That is only used to skip files, and no result depends on it.
@@ -39,21 +38,20 @@ class BatchTable:
 
     def create(self, rows: DataFrame) -> "BatchTable":
         """Start the table with ``rows``, unless it exists. A stream gives only its columns."""
-        if not self.store.has(self._snapshot(0)):
+        if not self.store.has(f"{self.name}/start"):
             if rows.isStreaming:
                 nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema)
                 rows = self.store.spark.range(0).select(*nulls)
-            self.store.write(self._snapshot(0), rows)
+            self.store.write(f"{self.name}/start", rows)
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, or replace it if it was added before. Returns the batch as written."""
-        start = self._snapshot_start(batch_id)
-        if batch_id - start >= BATCHES_PER_SNAPSHOT:
-            self._take_snapshot(batch_id)
-            start = batch_id
+        group, place = divmod(batch_id, BATCHES_PER_GROUP)
+        if group > 0 and place == 0:
+            self._compact(group - 1)
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        return self.store.write(f"{self._run(start)}/batch-{batch_id}", stamped).drop("_batch")
+        return self.store.write(self._batch(group, batch_id), stamped).drop("_batch")
 
     def accumulate(
         self, gains: DataFrame, batch: DataFrame, batch_id: int, **aggregates: Column
@@ -68,50 +66,34 @@ class BatchTable:
         merged = both.groupBy(*self.key).agg(F.bool_or("_new").alias("_new"), *totals)
         self.write(merged.where("_new").select(*gains.columns), batch_id)
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was ``before`` a certain batch."""
-        start = self._snapshot_start(before)
-        snapshot = self.store.read(self._snapshot(start))
-        batches = [
-            location
-            for name, location in self.store.locations(f"{self._run(start)}/batch-*").items()
-            if _number_in(name) < before
-        ]
-        if not batches:
-            return snapshot
-        changes = self.store.spark.read.parquet(*batches)
-        if not self.key:
-            return snapshot.unionByName(changes.drop("_batch"))
-        if len(batches) > 1:
+        start = self.store.read(f"{self.name}/start")
+        compacted = self.store.locations(f"{self.name}/compacted-*")
+        parts = compacted | self.store.locations(self._batch(len(compacted), "*"))
+        if not parts:
+            return start
+        changes = self.store.spark.read.parquet(*parts.values())
+        if before is not None:
+            changes = changes.where(F.col("_batch") < before)
+        if self.key and (compacted or len(parts) > 1):
             changes = first_within(changes, 1, self.key, [F.desc("_batch")], "_newest")
-        return upsert(snapshot, changes.select(*snapshot.columns), self.key)
+        changes = changes.select(*start.columns)
+        return upsert(start, changes, self.key) if self.key else start.unionByName(changes)
 
     def read_near(self, batch: DataFrame, batch_id: int, margin: int = 0) -> DataFrame:
         """Return the earlier rows that lie within ``margin`` of the batch's span ``along``."""
         return rows_in_span(self.read(before=batch_id), self.along, batch, margin)
 
-    def _take_snapshot(self, batch_id: int) -> None:
-        name, rows = self._snapshot(batch_id), self.read(before=batch_id)
-        if self.along:
-            self.store.write_clustered(name, rows, [self.along, F.xxhash64(*rows.columns)])
-        else:
-            self.store.write(name, rows)
+    def _batch(self, group: int, batch_id: int | str) -> str:
+        return f"{self.name}/group-{group}/batch-{batch_id}"
 
-    def _run(self, start: int | str) -> str:
-        return f"{self.name}/from-{start}"
-
-    def _snapshot(self, start: int | str) -> str:
-        return f"{self._run(start)}/snapshot"
-
-    def _snapshot_start(self, batch_id: float) -> int:
-        """Return the batch that the newest snapshot taken no later than ``batch_id`` precedes."""
-        names = self.store.locations(self._snapshot("*"))
-        starts = (_number_in(name.removesuffix("/snapshot")) for name in names)
-        return max((start for start in starts if start <= batch_id), default=0)
-
-
-def _number_in(name: str) -> int:
-    return int(name.rpartition("-")[2])
+    def _compact(self, group: int) -> None:
+        batches = self.store.locations(self._batch(group, "*"))
+        rows = self.store.spark.read.parquet(*batches.values())
+        # The hash spreads a very common value of ``along`` over several files.
+        order = [*filter(None, [self.along]), F.xxhash64(*rows.columns)]
+        self.store.write_clustered(f"{self.name}/compacted-{group}", rows, order)
 
 
 class SeenIds:

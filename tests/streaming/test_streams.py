@@ -42,7 +42,7 @@ def stop_after_writing(monkeypatch, run, batch_id: int) -> None:
 def test_a_stopped_stream_resumes_to_the_batch_result(
     spark, store, data_dir, tmp_path, monkeypatch, name, feed
 ):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
     sample = roughened(read_sample(data_dir / "sf0.001"))
     rows = sample[feed]
     folder = make_input(tmp_path, {**sample, feed: rows[0::3]})
@@ -85,8 +85,8 @@ def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path)
     assert rows_of(pairs, "appointment_request_id", "wait_ms") == [(1, 0), (2, 72 * 3_600_000)]
 
 
-def test_a_batch_table_reads_as_of_any_batch_across_snapshots(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+def test_a_batch_table_reads_as_of_any_batch_across_compactions(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
     table = BatchTable(store, "t", key=["k"]).create(
         spark.sql("VALUES (NULL, -1), (9, -1) t(k, v)")
     )
