@@ -2,7 +2,7 @@
 
 Whether a request succeeds depends on which earlier ones did: a delete is blocked by a child that
 was inserted for a parent that got its key from a key change, and so on. Instead of walking the
-log, all requests are assumed to succeed and are then judged at once, each against the state that
+log, the verdicts are guessed, and all requests are then judged at once, each against the state that
 the *earlier* verdicts imply. That is repeated until no verdict changes. Since a verdict depends
 only on earlier ones, the result is exactly that of applying the log one request at a time, and
 the number of passes is the length of the longest chain of overturned verdicts, not of the log.
@@ -26,7 +26,6 @@ from mortise.sources.scratch import materialize, materialize_all
 
 _SLOT = ["target", "id"]
 _LIFETIME = ["request_id", "born", "died"]
-_VERDICT = ["request_id", "outcome", "row"]
 _ROW_NAME = "IF(request_id IS NULL, target || '/' || id, '#' || request_id)"
 
 _OUTCOME = f"""CASE
@@ -95,6 +94,13 @@ class KeyLog:
 
     def __init__(self, requests: DataFrame, db: Database, parents: Collection[Table]):
         references, claims = _references(db, parents), _claims(db, parents)
+        # An insert that takes no key and holds no parent in place cannot sway another verdict.
+        self.influential = [
+            table.name
+            for table in db
+            if table in parents
+            or any(link.on_delete is OnDelete.RESTRICT for link in table.foreign_keys)
+        ]
         self.requests = materialize(requests)
         self.probes = materialize(_probes(self.requests, references, parents))
 
@@ -120,18 +126,22 @@ class KeyLog:
         ``save`` writes the verdicts of a pass and returns them as written. Starting from the last
         ``saved`` ones resumes the work; any start leads to the same end.
         """
-        hoped_for = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
-        verdicts = saved or self.requests.selectExpr(
-            "*", f"'{admission.ACCEPTED}' AS outcome", hoped_for
-        )
+        if saved is None:
+            likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
+            applied = self.requests.where("op <> 'DELETE'").selectExpr("*", likely_row)
+        else:
+            applied = self._applied(saved)
         while True:
-            applied = admission.accepted(verdicts)
             writes = self._writes(applied)
             seen = self._look(writes)
-            assumed, verdicts = verdicts, save(self._judge(applied, writes, seen))
-            if same_rows(assumed, verdicts, _VERDICT):
+            verdicts = save(self._judge(applied, writes, seen))
+            assumed, applied = applied, self._applied(verdicts)
+            if same_rows(assumed, applied, ["request_id", "row"]):
                 return Settlement(verdicts, _first_occupants(writes), seen)
 
+    def _applied(self, verdicts: DataFrame) -> DataFrame:
+        return admission.accepted(verdicts).where(F.col("target").isin(self.influential))
+
     def _writes(self, applied: DataFrame) -> DataFrame:
         """List who comes to occupy each slot, and when; a null ``row`` leaves it empty."""
         return union_all(

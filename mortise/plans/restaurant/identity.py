@@ -75,7 +75,9 @@ def merge_duplicate_diners(
         for name, rows in counted.items()
     )
     return (
-        lookup(holders, key_map, "old_id")
-        .groupBy(F.col("new_id").alias("id"))
+        holders.groupBy("old_id")
         .agg(*(F.count(name).alias(name) for name in counted))
+        .join(key_map, "old_id")
+        .groupBy(F.col("new_id").alias("id"))
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
