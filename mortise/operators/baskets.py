@@ -8,6 +8,8 @@ from mortise.sources.scratch import materialize
 
 ITEMS_PER_SHELF = 1024
 
+_BITS_IN_MASK = 63
+
 
 def count_together(contents: DataFrame, items: DataFrame) -> DataFrame:
     """Return ``(item_a, item_b, n_baskets)``, ``item_a < item_b``, for items that share a basket.
@@ -55,16 +57,26 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
 
     ``contents`` has two columns, a basket and an item; repeats and rows with a null are ignored.
     Lift is how many times more often a pair occurs than it would if the items were independent.
-    An item that is too rare by itself cannot be in such a pair and is left out from the start.
+
+    The threshold spares much of the work. An item that is too rare by itself is in no such pair.
+    And the ``min_baskets - 1`` largest baskets cannot make a pair frequent on their own, so their
+    pairs are never formed: they only add to the pairs found elsewhere, through a bit per item.
     """
     contents = materialize(contents.toDF("basket", "item").dropna().distinct())
-    n_baskets = contents.select("basket").distinct().count()
-    items = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    lift = f"CAST(n_baskets AS double) * {n_baskets} / (CAST(n_a AS double) * n_b) AS lift"
+    sizes = materialize(contents.groupBy("basket").count())
+    n_set_aside = min(max(min_baskets - 1, 0), _BITS_IN_MASK)
+    bit = F.lit(0).cast("bigint")
+    for place, row in enumerate(sizes.orderBy(F.desc("count")).take(n_set_aside)):
+        bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
+
+    items = contents.groupBy("item").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
+    items = materialize(items.where(F.col("n") >= min_baskets))
+    lift = f"CAST(n_baskets AS double) * {sizes.count()} / (CAST(n_a AS double) * n_b) AS lift"
     return (
-        count_together(contents, items)
+        count_together(contents.where(bit == 0), items)
+        .join(items.toDF("item_a", "n_a", "mask_a"), "item_a")
+        .join(items.toDF("item_b", "n_b", "mask_b"), "item_b")
+        .withColumn("n_baskets", F.expr("n_baskets + bit_count(mask_a & mask_b)"))
         .where(F.col("n_baskets") >= min_baskets)
-        .join(items.toDF("item_a", "n_a"), "item_a")
-        .join(items.toDF("item_b", "n_b"), "item_b")
         .selectExpr("item_a", "item_b", "n_baskets", lift)
     )

@@ -31,6 +31,17 @@ def _running(
         .repartitionByRange(*group_by, *order_by)
         .withColumn("_slice", F.spark_partition_id())
     )
+    own_slice = (
+        Window.partitionBy("_slice", *group_by)
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_slice = aggregate(name).over(own_slice).alias(name)
+    others = [column for column in rows.columns if column != name]
+    if len(sliced.inputFiles()) <= 1:
+        # Spark found the rows few enough for one slice, so there is nothing to carry.
+        return sliced.select(*others, in_slice)
+
     # As members of a struct, null group values are equal to each other in the join.
     piece = F.struct("_slice", *group_by).alias("_piece")
     earlier_slices = (
@@ -42,18 +53,12 @@ def _running(
         .select(piece, aggregate(name).over(earlier_slices).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    own_slice = (
-        Window.partitionBy("_slice", *group_by)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    others = [column for column in rows.columns if column != name]
     # Each slice gets a task of its own. Hashed, several slices of a hot group would share one.
     most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         sliced.repartitionById(most_slices, F.col("_slice"))
-        .select(*others, piece, aggregate(name).over(own_slice).alias(name))
-        .join(F.broadcast(carried), "_piece", "left")
+        .select(*others, piece, in_slice)
+        .join(F.broadcast(carried), "_piece", "left")  # at most one row per slice
         .select(*others, merge(F.col(name), F.col("_carried")).alias(name))
     )
 
