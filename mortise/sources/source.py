@@ -12,6 +12,9 @@ from mortise.sources.store import Store
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# By default a stream skips a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 class Source:
     """A folder with one ``<table>.parquet`` file or folder per table.
@@ -85,9 +88,10 @@ class Source:
         """Read a table as a stream of its files, copies included."""
         # Given as a pattern, the location may be a single file as well as a folder.
         parent, _, name = self.location(table).rpartition("/")
-        reader = self.spark.readStream.schema(table.ddl)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-            f"{files.escape_glob(parent)}/{{{name}}}"
+        return (
+            self.spark.readStream.schema(table.ddl)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+            .parquet(f"{files.escape_glob(parent)}/{{{name}}}")
         )
 
 

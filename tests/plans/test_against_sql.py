@@ -1,15 +1,17 @@
 """Every job whose result SQL can state is compared with that statement, on damaged sample data."""
 
 import inspect
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from mortise.jobs import all_jobs
 from mortise.sql_text import has_sql, sql_for
-from tests.support.frames import assert_same_rows, run_sql, tuples
+from tests.support.frames import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.inputs import make_input, read_sample, roughened
 
 JOBS = all_jobs()
@@ -37,10 +39,11 @@ def results(request, spark, rough_dir, tmp_path_factory) -> Iterator[dict[str, F
     """Start the selected jobs a few at a time, since each leaves the cores idle between stages."""
     output = tmp_path_factory.mktemp("output")
 
-    def run(name: str) -> pa.Table:
+    def run(name: str) -> tuple[DataFrame, pa.Table]:
         writes = "output_dir" in inspect.signature(JOBS[name]).parameters
         folders = [rough_dir, str(output / name)] if writes else [rough_dir]
-        return JOBS[name](spark, *folders).toArrow()
+        result = JOBS[name](spark, *folders)
+        return result, result.toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = [item.callspec.params["name"] for item in selected]
@@ -58,7 +61,8 @@ def sort_key(row: dict, order: dict[str, int]) -> list:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
 def test_job_equals_its_sql(results, rough_dir, name):
-    expected, actual = run_sql(rough_dir, sql_for(name)), results[name].result()
+    expected = run_sql(rough_dir, sql_for(name))
+    result, actual = results[name].result()
 
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
@@ -66,3 +70,4 @@ def test_job_equals_its_sql(results, rough_dir, name):
     assert_same_rows(tuples(actual), tuples(expected))
     keys = [sort_key(row, ORDERS.get(name, {})) for row in actual.to_pylist()]
     assert keys == sorted(keys)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

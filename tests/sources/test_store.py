@@ -47,6 +47,13 @@ def test_clustered_files_hold_separate_ranges_with_statistics(spark, store):
     assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
 
 
+def test_rows_stay_sorted_inside_each_folder(spark, store):
+    rows = spark.range(2000).selectExpr("string(id % 3) AS kind", "hash(id) AS price")
+    for name in store.write_clustered("prices", rows, ["price"], folders=["kind"]).inputFiles():
+        prices = pq.ParquetFile(urlparse(name).path).read()["price"].to_pylist()
+        assert "/kind=" in name and prices == sorted(prices)
+
+
 def test_json_comes_back_as_it_was_written(spark, store):
     moment = datetime(2025, 3, 9, 6, 0, 0, 123456, tzinfo=timezone.utc)
     rows = spark.createDataFrame(

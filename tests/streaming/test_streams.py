@@ -1,5 +1,6 @@
 """However a feed is cut into batches, stopped and replayed, a stream ends where the SQL does."""
 
+import os
 import random
 
 import pytest
@@ -9,10 +10,11 @@ from mortise.jobs import all_jobs
 from mortise.sql_text import sql_for
 from mortise.streaming import tables
 from mortise.streaming.estate import stream_inquiry_viewings, stream_unique_users
+from mortise.streaming.restaurant import stream_order_updates
 from mortise.streaming.tables import BatchTable, SeenIds
 from tests.support.documents import appointment, inquiry, user
 from tests.support.frames import assert_same_rows, rows_of, run_sql, tuples
-from tests.support.inputs import add_file, make_input, read_sample, request, roughened
+from tests.support.inputs import add_file, hours, make_input, read_sample, request, roughened
 
 FEEDS = {
     "stream_order_subtotals": "order_items",
@@ -73,6 +75,18 @@ def test_the_first_user_to_arrive_keeps_an_email(spark, store, tmp_path, monkeyp
     assert quarantined == [(1, "duplicate"), (8, "duplicate"), (9, "invalid")]
 
 
+def test_a_file_that_is_years_late_counts_but_overrides_no_newer_value(spark, store, tmp_path):
+    def update(number: int, sent: float, **values: object) -> dict:
+        return request(number, "food_orders UPDATE", values, row_id=1, sent_at=hours(sent))
+
+    orders = [(1, 1, 5, "OPEN")]
+    folder = make_input(tmp_path, food_orders=orders, app_requests=[update(1, 9, status="paid")])
+    stream_order_updates(spark, folder, store.root)
+    late = [update(2, 1, status="CANCELLED", table_number=None)]
+    os.utime(add_file(tmp_path / "input", "app_requests", late), (10**9, 10**9))
+    assert rows_of(stream_order_updates(spark, folder, store.root)) == [(1, "PAID", None, hours(9))]
+
+
 def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path):
     times = ["01T11:59:59.999", "01T12:00:00", "04T12:00:00", "04T12:00:00.001"]
     bookings = [

@@ -52,7 +52,7 @@ def request(
     }
 
 
-def add_file(folder: Path, name: str, rows: Rows) -> None:
+def add_file(folder: Path, name: str, rows: Rows) -> Path:
     """Deliver one more file of a table. A row is a dict, or a tuple of the leading columns."""
     table = TABLES[name]
     records = [row if isinstance(row, dict) else dict(zip(table.names, row)) for row in rows]
@@ -61,6 +61,7 @@ def add_file(folder: Path, name: str, rows: Rows) -> None:
     location.mkdir(parents=True, exist_ok=True)
     part = location / f"part-{len(list(location.iterdir())):03d}.parquet"
     pq.write_table(pa.Table.from_pylist(records, schema), part)
+    return part
 
 
 def make_input(folder: Path, tables: Mapping[str, Rows] | None = None, **more: Rows) -> str:
