@@ -34,7 +34,10 @@ def property_document_violations(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def audit_listing_rules(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check the stored listings against the rules for new ones. Columns: ``_id, path, rule``."""
+    """Check the stored listings against the rules for new ones, and the limits of the globe.
+
+    Columns: ``_id, path, rule``, where the rule is required, enum, minimum, items, size or range.
+    """
     listings = Source(spark, input_dir).rows(LISTINGS)
     return list_violations(check_typed_documents(listings, LISTING_DOCUMENTS.fields), "_id")
 

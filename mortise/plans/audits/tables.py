@@ -35,7 +35,10 @@ def _broken_rows(
 
 
 def audit_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every null in a mandatory column. Columns: ``table_name, row_id, column_name``."""
+    """List every null in a mandatory column; empty text and zero are values.
+
+    Columns: ``table_name, row_id, column_name``.
+    """
     findings = _broken_rows(Source(spark, input_dir), constraints.not_null_rules)
     return findings.select("table_name", "row_id", "column_name")
 

@@ -25,6 +25,7 @@ class Source:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._scans: dict[Table, DataFrame] = {}
 
     def location(self, table: Table) -> str:
         """Return where the table's files are."""
@@ -41,8 +42,14 @@ class Source:
         return listing.selectExpr(f"hex({digest})").first()[0]
 
     def delivered(self, table: Table) -> DataFrame:
-        """Read a table as it was delivered, with every copy of a repeated row."""
-        return self.spark.read.schema(table.ddl).parquet(self.location(table))
+        """Read a table as it was delivered, with every copy of a repeated row.
+
+        Its files are listed once, so all steps of a job see the same ones even while more arrive.
+        """
+        if table not in self._scans:
+            scan = self.spark.read.schema(table.ddl).parquet(self.location(table))
+            self._scans.setdefault(table, scan)
+        return self._scans[table]
 
     def rows(self, table: Table, *columns: str) -> DataFrame:
         """Read each row of a table once: its key and ``columns``, or all if none are named.

@@ -122,6 +122,5 @@ def stream_order_updates(
         orders.write(updated.withColumnRenamed("edited_at", "updated_at"), batch_id)
 
     catch_up(changes, store, orders.name, merge, "update")
-    return orders.read().where("updated_at IS NOT NULL").select(
-        "id", *EDITABLE_COLUMNS, "updated_at"
-    )
+    updated_orders = orders.read().where("updated_at IS NOT NULL")
+    return updated_orders.select("id", *EDITABLE_COLUMNS, "updated_at")

@@ -10,8 +10,7 @@ from mortise.sources.store import Store
 
 FILES_PER_BATCH = 1000
 
-# Without a watermark state only grows, so it belongs in RocksDB rather than on the executors'
-# heaps.
+# Without a watermark state only grows, so it belongs in RocksDB rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -116,7 +116,6 @@ class SeenIds:
         own = self._masks.write(blocked.groupBy("block").agg(F.bit_or(bit).alias("mask")), batch_id)
         earlier = self._masks.read_near(own, batch_id)
         seen = earlier.groupBy("block").agg(F.bit_or("mask").alias("mask"))
-        new = lookup(blocked, seen, "block", "left").where(
-            F.zeroifnull("mask").bitwiseAND(bit) == 0
-        )
+        is_new = F.zeroifnull("mask").bitwiseAND(bit) == 0
+        new = lookup(blocked, seen, "block", "left").where(is_new)
         return new.select(*batch.columns).distinct()

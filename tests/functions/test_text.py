@@ -41,9 +41,8 @@ def test_a_set_ignores_case_and_accents_but_not_white_space(spark):
     expected = {
         "PAID": "PAID", "Paíd": "PAID", "paíd": "PAID", "PAID ": None, "": None, None: None
     }
-    assert applied(
-        spark, lambda text: declared_spelling(text, ["OPEN", "PAID"]), expected
-    ) == expected
+    spelled = applied(spark, lambda text: declared_spelling(text, ["OPEN", "PAID"]), expected)
+    assert spelled == expected
 
 
 def test_search_terms(spark):

@@ -5,12 +5,15 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from mortise.functions.geo import EARTH_RADIUS_M
 from mortise.operators import proximity, spatial
 from tests.support.frames import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "id bigint, longitude double, latitude double"
+ANYWHERE = st.tuples(st.floats(-180, 180), st.floats(-90, 90))
 AWKWARD_PLACES = [(0.0, 0.0), (180.0, 10.0), (-179.999, -45.0), (33.0, 90.0), (-120.0, -89.99)]
 
 
@@ -52,6 +55,14 @@ def test_a_search_of_the_grid_reads_few_cells_and_misses_nothing(spark, store, c
     assert "GreaterThanOrEqual(cell_y" in plan_of(found)
 
 
+@settings(max_examples=2000, derandomize=True, database=None, deadline=None)
+@given(ANYWHERE, ANYWHERE)
+def test_a_bounding_box_holds_the_very_rim_of_its_circle(centre, on_rim):
+    longitudes, (south, north) = spatial.bounding_box(*centre, metres((0, *centre), (1, *on_rim)))
+    assert south <= on_rim[1] <= north
+    assert any(west <= on_rim[0] <= east for west, east in longitudes)
+
+
 def test_a_centre_off_the_globe_is_an_error():
     with pytest.raises(ValueError):
         spatial.bounding_box(0, 91, 100)

@@ -104,6 +104,5 @@ def test_why_a_key_change_is_not_applied(spark):
         [(n, old, new) for n, (old, new, _) in enumerate(cases)],
         "request_id bigint, row_id bigint, new_id bigint",
     )
-    assert [
-        row[1:] for row in rows_of(referential.judge_rekeys(requests, spark.range(1, 6)))
-    ] == cases
+    judged = referential.judge_rekeys(requests, spark.range(1, 6))
+    assert [row[1:] for row in rows_of(judged)] == cases
