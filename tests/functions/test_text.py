@@ -1,11 +1,13 @@
 """Folding, cutting and stemming text."""
 
 import unicodedata
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from mortise.functions.stemming import english_stem, english_terms
 from mortise.functions.text import declared_spelling, search_terms, strip_accents
+from tests.support.plain_stemmer import SUFFIX_STEPS, stem_of
 
 # Pairs of a word and its stem, at least one for each step of the algorithm.
 STEMS = """
@@ -63,6 +65,16 @@ def test_english_stems(spark):
     assert applied(spark, english_stem, expected) == expected
 
 
+def test_stems_of_made_up_words_equal_the_plain_algorithm_and_start_like_the_word(spark):
+    roots = "a b ow hop sens bay yell gener commun garden oper abb".split()
+    endings = ["", "e", "l", "y", "bility", *(suffix for step in SUFFIX_STEPS for suffix in step)]
+    inflections = ["", "s", "ies", "ed", "eed", "ing", "ingly", "ly", "ness"]
+    words = set(map("".join, product(roots, endings, inflections)))
+    stems = applied(spark, english_stem, words)
+    assert {word: stem for word, stem in stems.items() if stem != stem_of(word)} == {}
+    assert all(word.startswith(stem[:-2] or stem[0]) for word, stem in stems.items())
+
+
 def test_english_terms_stem_only_words_with_the_initials_asked_for(spark):
     text = "We were gardening between the houses"
     assert applied(spark, english_terms, [text])[text] == ["garden", "hous"]

@@ -1,8 +1,11 @@
 """What the estate agency's jobs write and find, on a handful of made-up documents."""
 
 import json
+import re
+from collections import Counter
 
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from mortise.operators.text_search import build_postings, match_text, search_index
 from mortise.plans.estate import changes, ingest, leads, lookups, search
@@ -10,8 +13,9 @@ from mortise.plans.estate.load import estate_load
 from mortise.schemas.estate import LISTINGS, SEARCHED_FIELDS
 from mortise.sources.source import Source
 from tests.support.documents import ABSENT, inquiry, listing, point, stored_listing, user
-from tests.support.frames import assert_same_rows, plan_of, rows_of
+from tests.support.frames import assert_same_rows, plan_of, rows_of, run_sql, tuples
 from tests.support.inputs import NOON, hours, make_input, oid, request
+from tests.support.plain_stemmer import stem_of
 
 
 def test_the_load_stores_indexes_and_searches(spark, store, tmp_path):
@@ -65,6 +69,19 @@ def test_stemming_finds_other_forms_of_a_word_at_the_very_end_of_a_text(spark, t
     assert [row["_id"] for row in found.collect()] == [oid(0), oid(1)]
 
 
+def test_stemmed_search_of_the_sample_equals_stemming_every_word(spark, data_dir):
+    sample, query = data_dir / "sf0.001", "painting libraries gardening"
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    wanted, scores = set(map(stem_of, query.split())), Counter()
+    texts = "SELECT _id, strip_accents(lower(unnest([title, description]))) FROM listings"
+    for key, text in tuples(run_sql(sample, texts)):
+        words = [word for word in re.findall(r"[^\W_]+", text or "") if word not in stop_words]
+        stems = Counter(map(stem_of, words))
+        scores[key] += sum(0.5 + 0.5 * stems[stem] / len(words) for stem in wanted & stems.keys())
+    found = search.search_with_english_stemming(spark, str(sample), search=query)
+    assert_same_rows(tuples(found, "_id", "score"), (+scores).items())
+
+
 def test_a_refreshed_index_equals_one_built_from_the_edited_listings(spark, store, tmp_path):
     edits = [{"_id": oid(1), "description": "Roomy roomy loft"}, {"_id": oid(2), "title": ""}]
     folder = make_input(
