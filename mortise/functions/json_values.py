@@ -22,10 +22,15 @@ _STRING_FORMS = {
     Kind.DAY: (_DAY, "date"),
 }
 
-_NO_QUOTE = r'(?:[^"\\]++|\\.)*+'
-_OUTSIDE_STRINGS = rf'(?=(?:{_NO_QUOTE}"{_NO_QUOTE}")*+{_NO_QUOTE}\z)'
-_HUGE_FRACTION = rf"(?<![\d.])(\d{{19,}}+\.\d++)(?![eE]){_OUTSIDE_STRINGS}"
-_HUGE_INTEGER = rf"(?<![\d.])(\d{{38}})\d++(?![.eE]){_OUTSIDE_STRINGS}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_HUGE_FRACTION = r"(?<![\d.])(\d{19,}+\.\d++)(?![eE])"
+_HUGE_INTEGER = r"(?<![\d.])(\d{38})\d++(?![.eE])"
+
+
+def _respell_outside_strings(text: str, number: str, suffix: str) -> str:
+    """Replace each match of ``number`` in JSON text by its one group and ``suffix``."""
+    pattern = rf'\G((?:{_JSON_STRING}|(?!{number})[^"])*+){number}'
+    return f"regexp_replace({text}, {sql_string(pattern)}, '$1$3{suffix}')"
 
 
 def _with_huge_numbers_told_apart(text: str) -> str:
@@ -33,8 +38,8 @@ def _with_huge_numbers_told_apart(text: str) -> str:
 
     A variant would hold such a number the same way with and without ``.0``.
     """
-    fractions = f"regexp_replace({text}, {sql_string(_HUGE_FRACTION)}, '$1e0')"
-    respelled = f"regexp_replace({fractions}, {sql_string(_HUGE_INTEGER)}, '$1')"
+    fractions = _respell_outside_strings(text, _HUGE_FRACTION, "e0")
+    respelled = _respell_outside_strings(fractions, _HUGE_INTEGER, "")
     return f"IF({text} RLIKE '[0-9]{{19}}(?:[.]|[0-9]{{20}})', {respelled}, {text})"
 
 

@@ -20,8 +20,9 @@ _SHORT_SYLLABLE = f"(?:{_VOWEL}{_CONSONANT}|.*{_CONSONANT}{_VOWEL}[^aeiouywxY])"
 # a vowel, and region 2 after the next one.
 _ANYTHING = ".*"
 _HAS_VOWEL = f".*{_VOWEL}.*"
-_IN_R1 = f"(?>gener|commun|arsen|.*?{_VOWEL}{_CONSONANT}).*"
-_IN_R2 = f"{_IN_R1}{_VOWEL}{_CONSONANT}.*"
+_BEFORE_R1 = f"(?>gener|commun|arsen|.*?{_VOWEL}{_CONSONANT})"
+_IN_R1 = f"{_BEFORE_R1}.*"
+_IN_R2 = f"{_BEFORE_R1}(?>.*?{_VOWEL}{_CONSONANT}).*"
 
 # Words that the rules would get wrong, and words that only look like inflected forms.
 _IRREGULAR = {

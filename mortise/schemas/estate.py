@@ -5,12 +5,15 @@ from dataclasses import replace
 from mortise.schemas.documents import Collection, Field, Kind
 from mortise.schemas.tables import Attribute, Table
 
-# The allowed roles, types and statuses, and the loose shape that an email must have.
+# The allowed roles, types and statuses.
 ROLES = ("AGENT", "CLIENT", "ADMIN")
 LISTING_TYPES = ("HOUSE", "APARTMENT", "LAND", "COMMERCIAL")
 LISTING_STATUSES = ("FOR_SALE", "SOLD", "FOR_RENT", "RENTED")
 INQUIRY_STATUSES = ("NEW", "CONTACTED", "CLOSED")
-EMAIL_PATTERN = r"^.+@.+\..+$"
+
+# The loose shape that an email must have: ^.+@.+\..+$
+# The atomic groups accept the same texts, but keep one long, hostile value from stalling a task.
+EMAIL_PATTERN = r"^(?>.+?@)(?>.+?\.).+$"
 
 SEARCHED_FIELDS = ("title", "description")
 

@@ -1,6 +1,8 @@
 """Validating JSON. The broken payloads here are made up for the tests."""
 
 import json
+import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -56,6 +58,14 @@ def test_absent_null_and_wrong_type_are_told_apart(spark):
     assert_violations(spark, USER_DOCUMENTS.fields, cases)
 
 
+def test_the_email_rule_equals_the_plain_pattern_and_takes_no_time_on_hostile_text(spark):
+    emails = ["".join(letters) for size in range(7) for letters in product("a@.\n", repeat=size)]
+    expected = [(email,) for email in sorted(emails) if re.search(r"^.+@.+\..+$", email)]
+    hostile = ["@." * 200_000 + "\nx", "@" * 400_000]
+    documents = payloads(spark, [user(email=email) for email in emails + hostile])
+    assert rows_of(sound_documents(documents, USER_DOCUMENTS.fields), "email") == expected
+
+
 def test_times_must_have_their_form_and_exist(spark):
     real = ["2024-02-29T23:59:59Z", "2025-03-09T02:30:00.123Z"]
     unreal = ["2025-02-29T08:00:00Z", "2025-05-01T24:00:00Z", "2025-05-01T08:00:00.1Z", 1746086400]
@@ -116,6 +126,11 @@ def test_a_number_is_an_integer_by_its_spelling_however_large(spark):
     census = field_types(payloads(spark, [payload for _, payload in cases]))
     assert rows_of(census) == [(n, "a.b", kind) for n, (kind, _) in enumerate(cases)]
 
+    numbers = [(text, kind) for kind in ("integer", "double") for text in spellings[kind]]
+    together = ", ".join(f'"{text}":{text}' for text, _ in numbers)
+    census = field_types(payloads(spark, [f"{{{together}}}"]))
+    assert rows_of(census, "field", "json_type") == sorted(numbers)
+
 
 def test_huge_numbers_inside_strings_are_left_alone(spark):
     message = f'say \\" {"1" * 25}.5, "{"2" * 45}" \\'
