@@ -39,6 +39,13 @@ def test_frequent_pairs_however_baskets_are_cut(spark, monkeypatch, items_per_sh
     assert_same_rows(rows_of(baskets.frequent_pairs(rows, 3)), expected)
 
 
+def test_a_giant_basket_counts_without_its_billion_pairs_being_formed(spark):
+    giant = spark.range(50_000).selectExpr("-1L AS basket", "id AS item")
+    couples = spark.range(100_000).selectExpr("id DIV 2 AS basket", "id % 50000 AS item")
+    pairs = baskets.frequent_pairs(giant.union(couples), 3)
+    assert rows_of(pairs.groupBy("n_baskets").count()) == [(3, 25_000)]
+
+
 def test_both_ways_of_suggesting_agree_and_suggest_only_new_offered_items(spark, monkeypatch):
     contents = [*random_contents(seed=2), (70, 29), (71, 500)]
     offered = {item for item in range(32) if item % 5}
