@@ -28,10 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/mortise-scratch"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Create a folder that every executor can reach, to last until the application ends."""
+    return files.folder_until_exit(spark, _scratch_root(spark))
+
+
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -45,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     which is what decides whether a join may broadcast it. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    return _write_and_read(rows, files.folder_until_exit(spark, _scratch_folder(spark)), spark)
+    return _write_and_read(rows, scratch_folder(spark), spark)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -57,5 +62,5 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of the block, as a table of the session ``spark``."""
-    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
         yield _write_and_read(rows, folder, spark)
