@@ -18,12 +18,11 @@ from math import inf
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from mortise.llm.pieces import PieceConverter
-from mortise.llm.ragged import Ragged, offsets_of
+from mortise.llm.ragged import Ragged
 from mortise.llm.tasks import derive_columns
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE, id_type, read_tokenizer
 
@@ -226,8 +225,6 @@ def decode_ids(
     definition = _read_supported(tokenizer_file)
 
     def decode(lists: pa.Array) -> list[pa.Array]:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        ids = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
-        return [_codec(definition).decode(ids)]
+        return [_codec(definition).decode(Ragged.from_lists(lists))]
 
     return derive_columns(rows, ids_column, decode, "text string")

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 
@@ -55,6 +56,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array) -> "Ragged":
+        """Take an array column of integers; a null array is empty, and a null item is -1."""
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        return cls(column.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
