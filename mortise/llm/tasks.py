@@ -48,7 +48,9 @@ def map_batches(
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that needs this library."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    # Spark cannot hand over a column with a dot in its name. Results are matched by position.
+    names = (name if name.isidentifier() else f"_column{n}" for n, name in enumerate(rows.columns))
+    return rows.toDF(*names).mapInArrow(task, schema)
 
 
 def map_groups(
