@@ -21,7 +21,7 @@ from mortise.sources.scratch import materialize
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """Return ``(path, length)`` of the files in a folder, without reading them."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return listing.select(F.expr("url_decode(replace(path, '+', '%2B')) AS path"), "length")
+    return listing.select("path", "length")
 
 
 def _blocks(token_files: DataFrame, width: int, block_tokens: int, one_stream: bool) -> DataFrame:
