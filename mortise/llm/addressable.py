@@ -53,14 +53,15 @@ class Level:
 def best_widths(values: np.ndarray) -> tuple[int, ...]:
     """Return the chunk widths that store ``values`` in the fewest bits."""
     bits = max(int(values.max(initial=0)).bit_length(), 1)
-    reaching = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, bits))]
+    counts = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, bits))]
+    n_groups = [-(-count // GROUP) for count in counts]
 
     @cache
     def cheapest(start: int) -> tuple[float, tuple[int, ...]]:
-        choices = [(reaching[start] * (bits - start), (bits - start,))]
+        choices = [(n_groups[start] * (bits - start), (bits - start,))]
         for end in range(start + 1, bits):
             rest, widths = cheapest(end)
-            own = reaching[start] * (end - start + _BITS_TO_GO_ON)
+            own = n_groups[start] * (end - start + _BITS_TO_GO_ON)
             choices.append((own + rest, (end - start, *widths)))
         return min(choices)
 
