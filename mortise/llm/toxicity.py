@@ -41,7 +41,8 @@ _MIN_EVIDENCE = 5.5
 # Up to this many bytes, a difference can stem from the entropy coder alone.
 _NOISE_BYTES = 1
 _FOLDS = 5
-_CELLS_PER_UNIT = 8
+_CODE_BYTES = 8
+_CELLS_PER_UNIT = 16
 _RIDGE = 0.05
 # Zstandard stores a window raw unless it saves enough, and skips matches at its very end.
 _PADDING = bytes(48)
@@ -85,14 +86,14 @@ class Dictionaries:
         counts = -(-words.lengths // WINDOW_WORDS)
         starts = np.repeat(words.offsets[:-1], counts) + WINDOW_WORDS * ranges(0 * counts, counts)
         ends = np.minimum(starts + WINDOW_WORDS, np.repeat(words.offsets[1:], counts))
-        data, bounds = words.values.tobytes(), zip((8 * starts).tolist(), (8 * ends).tolist())
-        windows = [data[start:end] + _PADDING for start, end in bounds]
+        data, bounds = words.values.tobytes(), _CODE_BYTES * np.column_stack([starts, ends])
+        windows = [data[start:end] + _PADDING for start, end in bounds.tolist()]
         ordinary, toxic = (
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
             for content in (self.ordinary, self.toxic)
         )
         gains = np.where(ordinary - toxic > _NOISE_BYTES, ordinary - toxic, 0)
-        by_text = Ragged(gains, offsets_of(counts))
+        by_text = Ragged(gains / _CODE_BYTES, offsets_of(counts))
         total = by_text.reduce(np.add)
         per_length = 4 * WINDOW_WORDS * total / (words.lengths + WINDOW_WORDS)
         return np.log1p(np.column_stack([total, by_text.reduce(np.maximum), per_length]))
