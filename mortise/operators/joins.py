@@ -2,12 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_PUSHED_KEYS = 1000
 
+_BLOCK_BITS = 12
+_MAX_BLOCKS = 10_000
+_MAX_RANGES = 64
+
 
 def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace each key by an equal value that the planner does not know to be equal."""
@@ -47,6 +52,22 @@ def rows_for_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.where(f"`{column}` IN ({listed})" if few else "false")
 
 
+def rows_near_keys(rows: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to a few ranges of an integer ``column`` that hold all keys of ``batch``.
+
+    The ranges reach the Parquet reader, so a stray key costs the read of its own surroundings and
+    not of all that lies in between. A batch that is spread very widely narrows nothing.
+    """
+    blocks = batch.dropna(subset=column).groupBy(F.shiftright(column, _BLOCK_BITS))
+    spans = sorted(blocks.agg(F.min(column), F.max(column)).take(_MAX_BLOCKS + 1))
+    if not 0 < len(spans) <= _MAX_BLOCKS:
+        return rows if spans else rows.limit(0)
+    _, lows, highs = zip(*spans)
+    gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([lows[0], highs[-1], *(end for gap in gaps for end in gap)])
+    return rows.where(reduce(or_, map(F.col(column).between, ends[::2], ends[1::2])))
+
+
 def rows_in_span(rows: DataFrame, column: str, batch: DataFrame, margin: int = 0) -> DataFrame:
     """Keep the rows whose ``column`` lies within ``margin`` of the span that ``batch`` has.
 

@@ -28,9 +28,18 @@ def references_to(db: Database, parent: Table) -> Iterator[tuple[Table, ForeignK
 def count_children(
     keys: DataFrame, db: Database, parent: Table, action: OnDelete, name: str
 ) -> DataFrame:
-    """Add ``name``: how many rows refer to each of the parent's ``keys`` under ``action``."""
+    """Add ``name``: how many rows refer to each of the parent's ``keys`` under ``action``.
+
+    The children may hold copies of a row. Only those that refer to one of the keys are shuffled.
+    """
+
+    def referring(child: Table, column: str) -> DataFrame:
+        wanted = keys.select(parent.key).toDF(column)
+        rows = lookup(db[child].select(child.key, column), wanted, column, "left_semi")
+        return (rows.distinct() if child.feed else rows).select(column).toDF(parent.key)
+
     references = [
-        db[child].select(link.column).toDF(parent.key)
+        referring(child, link.column)
         for child, link in references_to(db, parent)
         if link.on_delete is action
     ]
@@ -46,13 +55,13 @@ def judge_deletes(db: Database, table: Table, keys: DataFrame) -> DataFrame:
     Returns the key, the ``outcome`` (missing, blocked or deleted) and ``n_references``, the number
     of rows that restrict the delete.
     """
-    found = flag_matches(keys.toDF(table.key), table.key, db[table].select(table.key), "_found")
-    counted = count_children(found, db, table, OnDelete.RESTRICT, "n_references")
+    counted = count_children(keys.toDF(table.key), db, table, OnDelete.RESTRICT, "n_references")
+    found = flag_matches(counted, table.key, db[table].select(table.key), "_found")
     outcome = (
         f"CASE WHEN NOT _found THEN '{MISSING}' WHEN n_references > 0 THEN '{BLOCKED}' "
         f"ELSE '{DELETED}' END AS outcome"
     )
-    return counted.selectExpr(table.key, outcome, "n_references")
+    return found.selectExpr(table.key, outcome, "n_references")
 
 
 def deleted_keys(verdicts: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from mortise.operators import admission
 from mortise.operators.admission import if_accepted, is_accepted
 from mortise.operators.joins import flag_matches, lookup
 from mortise.operators.keys import assign_ids, highest_id
-from mortise.plans.writing import append_accepted, quarantine_of, refused_requests, screen_inserts
+from mortise.plans.writing import (
+    append_accepted,
+    append_rows,
+    quarantine_of,
+    refused_requests,
+    screen_inserts,
+)
 from mortise.schemas.restaurant import (
     DINERS,
     FOOD_ORDERS,
@@ -109,9 +115,9 @@ def insert_orders_with_items(
 
     The customer and every dish must exist, no dish may occur twice, and all prices, amounts and
     the total must fit an amount in cents. Orders are stored as OPEN with their total, and their
-    lines carry the order's generated id. Writes ``food_orders``, its quarantine and
-    ``order_items``. Columns: ``request_id, accepted, order_id, n_items, first_item_id,
-    subtotal_cents``.
+    lines carry the order's generated id. Appends to ``food_orders`` and ``order_items``, and
+    quarantines the other requests. Columns: ``request_id, accepted, order_id, n_items,
+    first_item_id, subtotal_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     judged = materialize(screen_orders(source.requests(FOOD_ORDERS.name, "INSERT")))
@@ -135,15 +141,8 @@ def insert_orders_with_items(
         ["request_id", "place"],
     )
     new_rows = {FOOD_ORDERS: placed.withColumnRenamed("order_id", "id"), ORDER_ITEMS: lines}
-    store.write_all(
-        {
-            **{
-                table.name: source.rows(table).unionByName(rows.select(*table.names))
-                for table, rows in new_rows.items()
-            },
-            quarantine_of(FOOD_ORDERS.name): refused_requests(judged),
-        }
-    )
+    quarantine = {quarantine_of(FOOD_ORDERS.name): refused_requests(judged)}
+    append_rows(source, store, new_rows, quarantine)
 
     first_items = lines.groupBy("request_id").agg(F.min("id").alias("first_item_id"))
     return (

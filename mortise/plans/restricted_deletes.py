@@ -1,12 +1,17 @@
 """Deleting rows that may only go once nothing refers to them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.operators import referential
 from mortise.operators.joins import union_all
-from mortise.plans.writing import read_database, requested_deletes, write_database
+from mortise.plans.writing import read_database, write_database
 from mortise.schemas.campus import COURSES, SECTIONS, TERMS
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
+from mortise.schemas.tables import Table
+from mortise.session import in_parallel
+from mortise.sources.scratch import materialize
 from mortise.sources.source import open_folders
 
 _PARENTS = (DINERS, MENU_ITEMS, COURSES, TERMS)
@@ -22,12 +27,14 @@ def delete_parents_restrict(
     ``table_name, row_id, outcome`` (missing, blocked or deleted) and ``n_references``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    db = read_database(source, *_PARENTS)
-    for child in _CHILDREN:
-        references = (link.column for link in child.foreign_keys if link.parent in _PARENTS)
-        db[child] = source.rows(child, *references)
+    db = read_database(source, *_PARENTS) | {child: source.delivered(child) for child in _CHILDREN}
+
+    def judge(table: Table) -> DataFrame:
+        # Once written, the keys have a known size, so that a few of them are broadcast.
+        keys = materialize(source.requested_keys(table, "DELETE"))
+        return materialize(referential.judge_deletes(db, table, keys))
 
-    verdicts = requested_deletes(source, db, *_PARENTS)
+    verdicts = in_parallel(spark, {table: partial(judge, table) for table in _PARENTS})
     deleted = {table: referential.deleted_keys(rows) for table, rows in verdicts.items()}
     write_database(store, referential.apply_deletes(db, deleted))
     return union_all(

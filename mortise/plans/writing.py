@@ -43,19 +43,31 @@ def screen_inserts(requests: DataFrame, table: Table, fields: tuple[Field, ...])
     return in_declared_spelling(admission.refuse_invalid(rows, table, own_values), table)
 
 
+def append_rows(
+    source: Source,
+    store: Store,
+    new_rows: Mapping[Table, DataFrame],
+    others: Mapping[str, DataFrame],
+) -> None:
+    """Append rows to the source's tables without rewriting those, and replace ``others``."""
+    appends = {
+        table.name: partial(
+            store.append, table.name, rows.select(*table.names), source.locations(table)
+        )
+        for table, rows in new_rows.items()
+    }
+    writes = {name: partial(store.write, name, rows) for name, rows in others.items()}
+    store.side_by_side(appends | writes)
+
+
 def append_accepted(source: Source, store: Store, table: Table, judged: DataFrame) -> DataFrame:
-    """Number the accepted rows, write the table with them and quarantine the other requests.
+    """Number the accepted rows, append them to the table and quarantine the other requests.
 
     Returns ``judged`` with the new ``id``.
     """
     numbered = admission.number_accepted(judged, highest_id(source.delivered(table)), "request_id")
-    new_rows = admission.accepted(numbered).select(*table.names)
-    store.write_all(
-        {
-            table.name: source.rows(table).unionByName(new_rows),
-            quarantine_of(table.name): refused_requests(judged),
-        }
-    )
+    quarantine = {quarantine_of(table.name): refused_requests(judged)}
+    append_rows(source, store, {table: admission.accepted(numbered)}, quarantine)
     return numbered
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -59,7 +60,7 @@ def in_parallel(
     """Submit independent Spark actions together, so that one's tail overlaps another's start."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}

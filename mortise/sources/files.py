@@ -61,6 +61,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _new_folder(spark: SparkSession, parent: str):
     system, location = _resolve(spark, f"{parent}/{uuid.uuid4().hex}")
     system.mkdirs(location)

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from mortise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -32,9 +36,28 @@ def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/mortise-scratch"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Context]:
+    """Remove, when the block ends, all intermediate results that were made in it.
+
+    What has to outlast the block is made by running it in the context that is yielded.
+    """
+    outside = copy_context()
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
+        before = _scope.set(folder)
+        try:
+            yield outside
+        finally:
+            _scope.reset(before)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder that every executor can reach, to last until the application ends."""
-    return files.folder_until_exit(spark, _scratch_root(spark))
+    """Create a shared folder, to last as long as the :func:`scratch_scope` or the application."""
+    if not _scope.get():
+        return files.folder_until_exit(spark, _scratch_root(spark))
+    folder = f"{_scope.get()}/{uuid.uuid4().hex}"
+    files.make_folder(spark, folder)
+    return folder
 
 
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
@@ -47,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Like ``checkpoint()`` this cuts the lineage and survives the loss of executors. Being Parquet,
     the table also lets later steps read single columns, and tells the planner its true size,
-    which is what decides whether a join may broadcast it. It lasts until the application ends.
+    which is what decides whether a join may broadcast it. It lies in a :func:`scratch_folder`.
     """
     spark = rows.sparkSession
     return _write_and_read(rows, scratch_folder(spark), spark)

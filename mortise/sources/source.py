@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mortise.operators.joins import lookup, union_all
 from mortise.schemas.requests import APP_REQUESTS
 from mortise.schemas.tables import Table
 from mortise.sources import files
@@ -19,7 +20,8 @@ _ANY_AGE = "36500d"
 class Source:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
-    The output folder of another job serves as well, so a report can run on a loaded database.
+    The output folder of a batch job serves as well, for the tables that the job wrote. So a report
+    can run on a loaded database.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,17 +29,17 @@ class Source:
         self.folder = str(folder).rstrip("/")
         self._scans: dict[Table, DataFrame] = {}
 
-    def location(self, table: Table) -> str:
-        """Return where the table's files are."""
+    def locations(self, table: Table) -> list[str]:
+        """Return where the table's files are; one that was appended to lies in several places."""
         landed = f"{self.folder}/{table.name}.parquet"
         if files.exists(self.spark, landed):
-            return landed
-        return Store(self.spark, self.folder).location(table.name)
+            return [files.qualified(self.spark, landed)]
+        return Store(self.spark, self.folder).parts(table.name)
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """Digest the names, sizes and times of the tables' files, without reading them."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = listing.load([self.location(table) for table in tables if table.landed])
+        listing = listing.load([path for t in tables if t.landed for path in self.locations(t)])
         digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
         return listing.selectExpr(f"hex({digest})").first()[0]
 
@@ -47,7 +49,7 @@ class Source:
         Its files are listed once, so all steps of a job see the same ones even while more arrive.
         """
         if table not in self._scans:
-            scan = self.spark.read.schema(table.ddl).parquet(self.location(table))
+            scan = self.spark.read.schema(table.ddl).parquet(*self.locations(table))
             self._scans.setdefault(table, scan)
         return self._scans[table]
 
@@ -62,6 +64,15 @@ class Source:
             rows = rows.select(table.key, *columns)
         return rows.distinct() if table.feed else rows
 
+    def rows_for(self, table: Table, column: str, values: DataFrame, *columns: str) -> DataFrame:
+        """Like :meth:`rows`, for the rows whose ``column`` is among ``values``, a single column.
+
+        The others are dropped before copies are removed, so a few values spare the table a shuffle.
+        """
+        rows = self.delivered(table).select(*dict.fromkeys([table.key, column, *columns]))
+        rows = lookup(rows, values.toDF(column).distinct(), column, "left_semi")
+        return rows.distinct() if table.feed else rows
+
     def keys(self, table: Table, alias: str | None = None) -> DataFrame:
         """Read the key of each row, optionally under the name by which its children know it."""
         keys = self.delivered(table).select(table.key).toDF(alias or table.key)
@@ -75,7 +86,8 @@ class Source:
         """
         rows = self.rows(table, *columns)
         cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.location(table)) < cores * _ROW_GROUP_BYTES:
+        size = sum(files.size_in_bytes(self.spark, path) for path in self.locations(table))
+        if size < cores * _ROW_GROUP_BYTES:
             return rows.repartition(cores, table.key)
         return rows
 
@@ -93,12 +105,12 @@ class Source:
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """Read a table as a stream of its files, copies included."""
-        # Given as a pattern, the location may be a single file as well as a folder.
-        parent, _, name = self.location(table).rpartition("/")
-        return (
-            self.spark.readStream.schema(table.ddl)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-            .parquet(f"{files.escape_glob(parent)}/{{{name}}}")
+        reader = self.spark.readStream.schema(table.ddl)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        # Given as a pattern, a location may be a single file as well as a folder.
+        paths = (path.rpartition("/") for path in self.locations(table))
+        return union_all(
+            reader.parquet(f"{files.escape_glob(parent)}/{{{name}}}") for parent, _, name in paths
         )
 
 

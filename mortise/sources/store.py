@@ -1,5 +1,6 @@
 """An output folder of named tables, each replaced whole and at once."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -19,12 +20,13 @@ log = logging.getLogger(__name__)
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreNullFields": "false",
     "mode": "FAILFAST",
 }
+_APPENDS_TO = "_appends-to"
 _VERSION_DIGITS = 6
 _ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
 
@@ -61,13 +63,20 @@ class Store:
             raise FileNotFoundError(f"There is no table {name!r} in {self.root}.")
         return found[name]
 
+    def parts(self, name: str) -> list[str]:
+        """Return all locations of a table: those that it was appended to, and then its own."""
+        own = self.location(name)
+        if not files.exists(self.spark, f"{own}/{_APPENDS_TO}"):
+            return [own]
+        return [*json.loads(files.read_bytes(self.spark, f"{own}/{_APPENDS_TO}")), own]
+
     def read(self, name: str) -> DataFrame:
         """Read the current version of a Parquet table."""
-        return self.spark.read.parquet(self.location(name))
+        return self.spark.read.parquet(*self.parts(name))
 
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read the current version of a JSON export; a line that does not fit is an error."""
-        return self.spark.read.schema(schema).options(**_JSON_OPTIONS).json(self.location(name))
+        return self.spark.read.schema(schema).options(**JSON_OPTIONS).json(self.location(name))
 
     def write(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Replace a table, with a sub-folder per value of ``folders``, and return it as written."""
@@ -77,6 +86,17 @@ class Store:
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def append(self, name: str, rows: DataFrame, stored_in: Sequence[str]) -> None:
+        """Make a table of the files ``stored_in`` some locations and ``rows``, writing only these.
+
+        The stored files are referred to and must stay. Appending again replaces the new rows.
+        """
+        path = self._next_version(name)
+        files.write_bytes(self.spark, f"{path}/{_APPENDS_TO}", json.dumps(stored_in).encode())
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.options(**_COMMIT_OPTIONS).parquet(path, mode="append")
+        log.info("Wrote %s", path)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
         return self.side_by_side(
@@ -101,7 +121,7 @@ class Store:
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a JSON Lines export, keeping nesting, nulls and microseconds; read it back."""
         path = self._next_version(name)
-        rows.write.options(**_COMMIT_OPTIONS, **_JSON_OPTIONS).json(path)
+        rows.write.options(**_COMMIT_OPTIONS, **JSON_OPTIONS).json(path)
         log.info("Wrote %s", path)
         return self.read_json(name, rows.schema)
 

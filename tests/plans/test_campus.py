@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
+from mortise import Source
 from mortise.plans.campus import changes, inserts, lookups, reports
 from mortise.plans.campus.load import campus_load
 from mortise.plans.renumbering import renumber_parent_keys
+from mortise.schemas.campus import ENROLLMENTS
 from tests.support.frames import rows_of
 from tests.support.inputs import NOON, make_input, request
 
@@ -74,7 +76,8 @@ def test_an_enrollment_finds_a_student_who_was_only_just_inserted(spark, store,
     ]
     inserts.insert_enrollments_by_student_no(spark, campus(app_requests=sent), store.root)
     assert rows_of(store.read("students"))[2:] == [(3, "S3", "New", "e", NOON.date())]
-    assert rows_of(store.read("enrollments"))[3:] == [(4, 3, 2, NOON.date(), None)]
+    enrollments = Source(spark, store.root).rows(ENROLLMENTS)
+    assert rows_of(enrollments)[3:] == [(4, 3, 2, NOON.date(), None)]
     quarantined = rows_of(store.read("quarantine/enrollments"), "request_id", "outcome")
     assert quarantined == [(13, "duplicate"), (14, "orphan")]
 

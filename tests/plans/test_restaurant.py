@@ -4,10 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from mortise import Source
 from mortise.plans.audits.tables import audit_foreign_keys
 from mortise.plans.restaurant import changes, identity, inserts, reports, subtotals
 from mortise.plans.restaurant.load import restaurant_load
 from mortise.plans.restricted_deletes import delete_parents_restrict
+from mortise.schemas.restaurant import ORDER_ITEMS, RESERVATIONS
 from tests.support.frames import plan_of, rows_of, tuples
 from tests.support.inputs import NOON, add_file, hours, make_input, request
 
@@ -131,7 +133,7 @@ def test_an_order_passes_its_generated_id_to_its_lines(spark, store, restaurant)
         (2, 2, None, "OPEN", 2400, hours(2)),
         (3, 2, None, "OPEN", 0, hours(5)),
     ]
-    new_lines = rows_of(store.read("order_items"))[2:]
+    new_lines = rows_of(Source(spark, store.root).rows(ORDER_ITEMS))[2:]
     assert new_lines == [(3, 2, 3, 2, 1200, hours(2)), (4, 2, 1, -1, 0, hours(2))]
     assert rows_of(store.read("quarantine/food_orders"), "request_id", "reasons") == [
         (1, ["items: a dish twice"]),
@@ -148,7 +150,8 @@ def test_one_bad_row_fails_its_whole_statement(spark, store, restaurant):
         request(3, "reservations INSERT", {**booking, "status": None}, statement_id=1),
     ]
     inserts.insert_reservation_statements(spark, restaurant(app_requests=sent * 2), store.root)
-    assert rows_of(store.read("reservations"))[1:] == [(2, 2, DINNER, -1, "BOOKED", NOON)]
+    reservations = Source(spark, store.root).rows(RESERVATIONS)
+    assert rows_of(reservations)[1:] == [(2, 2, DINNER, -1, "BOOKED", NOON)]
     quarantined = rows_of(store.read("quarantine/reservations"), "request_id", "outcome")
     assert quarantined == [(1, "rolled_back"), (3, "invalid")]
 

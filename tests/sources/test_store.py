@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from mortise import Source, Store
 from mortise.schemas.campus import TERMS
 from mortise.sources.catalog import create_tables, publish_tables
-from mortise.sources.scratch import materialize, shared_folder, staged
+from mortise.sources.scratch import (
+    materialize,
+    materialize_all,
+    scratch_scope,
+    shared_folder,
+    staged,
+)
 from mortise.sources.source import open_folders
 from tests.support.frames import rows_of
 
@@ -93,3 +99,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_removes_only_what_was_made_in_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark) as outside:
+        made = materialize_all(spark.range(1), spark.range(2))
+        kept = outside.run(materialize, made[1])
+        parts = [Path(urlparse(name).path) for rows in made for name in rows.inputFiles()]
+    assert parts and not any(part.exists() for part in parts)
+    assert (before.count(), kept.count()) == (1, 2)
