@@ -12,8 +12,8 @@ def line_amount(qty: str = "qty", price: str = "unit_price_cents") -> Column:
 def wide_line_amount(qty: Column | str = "qty", price: Column | str = "unit_price_cents") -> Column:
     """Return the same product as a decimal that no quantity or price can overflow.
 
-    It is slower than :func:`line_amount`, and meant for jobs that must refuse an absurd line
-    rather than fail on it.
+    Sums are taken over this one, and narrowed only at the end: a total that fits 64 bits must not
+    fail on a partial sum that does not, or on a line that a later join drops.
     """
     qty, price = (F.col(value) if isinstance(value, str) else value for value in (qty, price))
     return qty.cast("decimal(10,0)") * price.cast("decimal(19,0)")

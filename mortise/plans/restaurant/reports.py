@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.clock import micros, utc_month, wall_time_micros
-from mortise.functions.money import line_amount
+from mortise.functions.money import wide_line_amount
 from mortise.functions.text import fold
 from mortise.operators.baskets import frequent_pairs
 from mortise.operators.joins import lookup
 from mortise.operators.timeline import join_next
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
+from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
 
 REPORT_DAY = date(2025, 8, 22)
 
 # A sketch keeps 2**12 hashes: it is exact up to that many diners and within about 1.6% beyond.
 _SKETCH_BITS = 12
+_FACTORS = ("qty", "unit_price_cents")
 
 
 def reservations_on(reservations: DataFrame, diners: DataFrame, day: date) -> DataFrame:
@@ -47,11 +49,11 @@ def dish_categories(menu: DataFrame) -> DataFrame:
 
 def category_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Total order lines per menu category. Only one sum per dish reaches the join."""
-    per_dish = lines.groupBy("menu_item_id").agg(F.sum(line_amount()).alias("revenue_cents"))
+    per_dish = lines.groupBy("menu_item_id").agg(F.sum(wide_line_amount()).alias("cents"))
     return (
         per_dish.join(dish_categories(menu), "menu_item_id")
         .groupBy("category")
-        .agg(F.sum("revenue_cents").alias("revenue_cents"))
+        .agg(F.sum("cents").cast("bigint").alias("revenue_cents"))
         .orderBy(F.desc_nulls_last("revenue_cents"), "category")
     )
 
@@ -63,7 +65,7 @@ def revenue_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     category that differ in case or accents are one. Columns: ``category, revenue_cents``.
     """
     source = Source(spark, input_dir)
-    lines = source.rows(ORDER_ITEMS, "menu_item_id", "qty", "unit_price_cents")
+    lines = source.rows(ORDER_ITEMS, "menu_item_id", *_FACTORS)
     return category_revenue(lines, source.rows(MENU_ITEMS))
 
 
@@ -85,9 +87,9 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     dishes = (
-        source.rows(ORDER_ITEMS, "order_id", "menu_item_id", "qty", "unit_price_cents")
+        source.rows(ORDER_ITEMS, "order_id", "menu_item_id", *_FACTORS)
         .groupBy("order_id", "menu_item_id")
-        .agg(F.zeroifnull(F.sum(line_amount())).alias("cents"))
+        .agg(F.zeroifnull(F.sum(wide_line_amount())).alias("cents"))
     )
     dishes = lookup(dishes, dish_categories(source.rows(MENU_ITEMS)), "menu_item_id")
 
@@ -111,8 +113,8 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     totals = per_dish.rollup(*levels).agg(
         F.expr("bit_count(grouping_id()) AS level"),
         F.expr(n_orders),
-        F.expr("sum(revenue_cents) AS revenue_cents"),
-        F.expr("sum(paid_cents) AS paid_cents"),
+        F.expr("bigint(sum(revenue_cents)) AS revenue_cents"),
+        F.expr("bigint(sum(paid_cents)) AS paid_cents"),
     )
     return totals.select("level", *levels, "n_orders", "revenue_cents", "paid_cents")
 
@@ -131,17 +133,18 @@ def reservation_spend(
         "time", wall_time_micros(F.col("reserved_at"))
     )
     orders = source.rows(FOOD_ORDERS).withColumn("time", F.unix_micros("created_at"))
-    matched = join_next(visits, orders, "customer_id", micros(timedelta(hours=visit_hours)))
+    within = micros(timedelta(hours=visit_hours))
+    matched = materialize(join_next(visits, orders, "customer_id", within))
     totals = (
-        source.rows(ORDER_ITEMS, "order_id", "qty", "unit_price_cents")
+        source.rows_for(ORDER_ITEMS, "order_id", matched.select("event_id"), *_FACTORS)
         .groupBy(F.col("order_id").alias("event_id"))
-        .agg(F.sum(line_amount()).alias("cents"))
+        .agg(F.sum(wide_line_amount()).alias("cents"))
     )
     return lookup(matched, totals, "event_id", "left").selectExpr(
         "id AS reservation_id",
         "event_id AS order_id",
         f"wait DIV {micros(timedelta(seconds=1))} AS wait_seconds",
-        "IF(event_id IS NULL, NULL, coalesce(cents, 0)) AS spent_cents",
+        "IF(event_id IS NULL, NULL, coalesce(bigint(cents), 0)) AS spent_cents",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortise.functions.clock import instant
-from mortise.functions.money import line_amount, wide_line_amount
+from mortise.functions.money import wide_line_amount
 from mortise.operators.documents import sound_documents
 from mortise.operators.joins import lookup, union_all
 from mortise.schemas.restaurant import FOOD_ORDERS, LINE_EDIT, MAX_CENTS, ORDER_ITEMS
@@ -63,10 +63,9 @@ def refresh_order_subtotals(
     Writes ``food_orders``. Columns, for every order: ``order_id, outcome, subtotal_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    lines = source.delivered(ORDER_ITEMS)
-    touched = lines.where(F.col("sent_at") >= instant(batch_start)).select("order_id").distinct()
-    their_lines = lookup(lines.select("id", *AMOUNT_COLUMNS), touched, "order_id", "left_semi")
-    totals = materialize(order_totals(their_lines.distinct()))
+    batch = source.delivered(ORDER_ITEMS).where(F.col("sent_at") >= instant(batch_start))
+    lines = source.rows_for(ORDER_ITEMS, "order_id", batch.select("order_id"), *AMOUNT_COLUMNS)
+    totals = materialize(order_totals(lines))
     orders = refresh_subtotals(source.rows(FOOD_ORDERS), totals)
     store.write(FOOD_ORDERS.name, orders.drop("outcome"))
     return orders.selectExpr("id AS order_id", "outcome", "subtotal_cents")
@@ -81,11 +80,12 @@ def reconcile_order_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     totals = (
         source.rows(ORDER_ITEMS, *AMOUNT_COLUMNS)
         .groupBy("order_id")
-        .agg(F.count("*").alias("n_lines"), F.sum(line_amount()).alias("computed_cents"))
+        .agg(F.count("*").alias("n_lines"), F.sum(wide_line_amount()).alias("computed_cents"))
     )
     orders = source.rows(FOOD_ORDERS).selectExpr("id AS order_id", "subtotal_cents AS stored_cents")
     return (
         orders.join(totals, "order_id", "left")
+        .withColumn("computed_cents", F.col("computed_cents").cast("bigint"))
         .fillna(0, ["n_lines", "computed_cents"])
         .selectExpr(
             "order_id",
@@ -124,7 +124,7 @@ def _corrections(edits: DataFrame, lines: DataFrame, last_inserts: DataFrame) ->
         .agg(F.expr(f"coalesce({last_seen}.qty, qty) AS seen"), F.expr("max(edit).qty AS final"))
     )
     differences = (
-        F.sum(F.zeroifnull(line_amount(qty)) - F.zeroifnull(line_amount())).alias(qty)
+        F.sum(F.zeroifnull(wide_line_amount(qty)) - F.zeroifnull(wide_line_amount())).alias(qty)
         for qty in ("seen", "final")
     )
     return quantities.groupBy("order_id").agg(*differences)
@@ -142,7 +142,7 @@ def subtotals_after_line_edits(spark: SparkSession, input_dir: str) -> DataFrame
     totals = (
         source.rows(ORDER_ITEMS, *AMOUNT_COLUMNS, "sent_at")
         .groupBy("order_id")
-        .agg(F.sum(line_amount()).alias("cents"), F.max("sent_at").alias("last_insert"))
+        .agg(F.sum(wide_line_amount()).alias("cents"), F.max("sent_at").alias("last_insert"))
         .join(source.keys(FOOD_ORDERS, "order_id"), "order_id", "left_semi")
     )
     # Only the edited lines are replayed, as corrections to the totals of the inserts.
@@ -152,8 +152,8 @@ def subtotals_after_line_edits(spark: SparkSession, input_dir: str) -> DataFrame
         .fillna(0, ["cents", "seen", "final"])
         .selectExpr(
             "order_id",
-            "cents + seen AS stored_cents",
-            "cents + final AS true_cents",
+            "bigint(cents + seen) AS stored_cents",
+            "bigint(cents + final) AS true_cents",
             "seen <> final AS stale",
         )
     )
