@@ -2,7 +2,8 @@
 
 Each claimant wants a few tokens (say a registry number and an email) and gets them all, unless an
 earlier winner has one. A loser blocks nobody, so a verdict can depend on a chain of earlier
-verdicts of any length. Two methods take turns at naming certain winners:
+verdicts of any length. Whoever is first on all its tokens has won, which settles every ordinary
+clash. For what is left, two methods take turns at naming certain winners:
 
 - a scan of each range of claimants, which settles any tangle that lies within one range;
 - a parity test, which settles a plain chain in logarithmic time, however many ranges it spans.
@@ -11,7 +12,7 @@ Whoever shares a token with a winner has lost. Both leave, and the rest is looke
 """
 
 from collections.abc import Iterator
-from itertools import cycle, groupby
+from itertools import chain, cycle, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ def _contested(claims: DataFrame) -> DataFrame:
     return materialize(lookup(claims.select("claimant", "token"), tokens, "token"))
 
 
+def _winners_outright(claims: DataFrame) -> DataFrame:
+    claimants = claims.groupBy("claimant").agg(F.expr("every(claimant = first) AS unopposed"))
+    return claimants.where("unopposed").select("claimant")
+
+
 def _winners_by_scan(claims: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A token in neither set may or may not have been won, here or in an earlier range.
@@ -83,7 +89,7 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
     """
     open_claims = _contested(claims)
     losers = [open_claims.select("claimant").limit(0)]
-    for find_winners in cycle((_winners_by_scan, _winners_by_parity)):
+    for find_winners in chain([_winners_outright], cycle((_winners_by_scan, _winners_by_parity))):
         if open_claims.isEmpty():
             break
         won = open_claims.join(find_winners(open_claims), "claimant", "left_semi")

@@ -52,12 +52,10 @@ def _suggest_by_matrix(
         for batch in batches:
             for start in range(0, len(batch), _USERS_AT_ONCE):
                 users = batch.iloc[start : start + _USERS_AT_ONCE]
-                scores = np.empty((len(users), len(offered)))
-                for row, own in zip(scores, users["had"]):
-                    shared_weights.value[own].sum(axis=0, out=row)
-                    row[own] = -1
-                scores[:, ~offered] = -1
                 everyone = np.arange(len(users))
+                tried = np.zeros((len(users), len(offered)), bool)
+                tried[everyone.repeat(users["n_had"]), np.concatenate(users["had"].values)] = True
+                scores = np.where(offered & ~tried, tried.astype(float) @ shared_weights.value, -1)
                 for position in range(1, k + 1):
                     best = scores.argmax(axis=1)
                     picks = pd.DataFrame(
@@ -66,7 +64,9 @@ def _suggest_by_matrix(
                     yield picks[scores[everyone, best] >= 0]
                     scores[everyone, best] = -1
 
-    per_user = history.groupBy("user").agg(F.collect_list("had").alias("had"))
+    per_user = history.groupBy("user").agg(
+        F.collect_list("had").alias("had"), F.count("*").alias("n_had")
+    )
     return per_user.mapInPandas(suggest, "user bigint, position int, rank bigint")
 
 
