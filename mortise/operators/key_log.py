@@ -4,8 +4,9 @@ Whether a request succeeds depends on which earlier ones did: a delete is blocke
 was inserted for a parent that got its key from a key change, and so on. Instead of walking the
 log, the verdicts are guessed, and all requests are then judged at once, each against the state that
 the *earlier* verdicts imply. That is repeated until no verdict changes. Since a verdict depends
-only on earlier ones, the result is exactly that of applying the log one request at a time, and
-the number of passes is the length of the longest chain of overturned verdicts, not of the log.
+only on earlier ones, the result is exactly that of applying the log one request at a time. A chain
+of key changes, however long, takes one pass (:mod:`mortise.operators.key_chains`); a further one
+is needed only where a verdict overturns that of another kind of request.
 
 A row keeps a name, ``row``, through all changes of its key. A ``(target, id)`` pair is a *slot*,
 which different rows can occupy in turn. See :mod:`mortise.operators.lifetimes` for histories.
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.joins import lookup, union_all
+from mortise.operators.key_chains import chain_links, foresee
 from mortise.operators.lifetimes import ALWAYS, INSERTED, STORED, held_at, same_rows
 from mortise.operators.ordering import running_max
 from mortise.operators.referential import BLOCKED, Database, references_to
 from mortise.schemas.tables import OnDelete, Table
-from mortise.sources.scratch import materialize, materialize_all
+from mortise.sources.scratch import materialize, materialize_all, scratch_scope
 
 _SLOT = ["target", "id"]
 _LIFETIME = ["request_id", "born", "died"]
@@ -103,6 +105,7 @@ class KeyLog:
         ]
         self.requests = materialize(requests)
         self.probes = materialize(_probes(self.requests, references, parents))
+        self.links = chain_links(self.requests)
 
         # The stored tables are cut down, once, to what the log can notice of them.
         slots = union_all(
@@ -123,24 +126,32 @@ class KeyLog:
     ) -> "Settlement":
         """Find every request's outcome.
 
-        ``save`` writes the verdicts of a pass and returns them as written. Starting from the last
-        ``saved`` ones resumes the work; any start leads to the same end.
+        ``save`` writes the requests that a pass takes to be applied, and returns them as written.
+        Starting from the last ``saved`` ones resumes the work; any start leads to the same end.
         """
-        if saved is None:
-            likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
-            applied = self.requests.where("op <> 'DELETE'").selectExpr("*", likely_row)
-        else:
-            applied = self._applied(saved)
+        likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
+        first_guess = self.requests.where("op <> 'DELETE'").selectExpr("*", likely_row)
+        assumed = first_guess if saved is None else saved
         while True:
-            writes = self._writes(applied)
-            seen = self._look(writes)
-            verdicts = save(self._judge(applied, writes, seen))
-            assumed, applied = applied, self._applied(verdicts)
-            if same_rows(assumed, applied, ["request_id", "row"]):
-                return Settlement(verdicts, _first_occupants(writes), seen)
+            with scratch_scope(self.requests.sparkSession) as outside:
+                writes = self._writes(assumed)
+                seen = self._look(writes)
+                verdicts = materialize(self._judge(assumed, writes, seen))
+                applied = self._applied(verdicts)
+                if same_rows(assumed, applied, ["request_id", "row"]):
+                    return outside.run(Settlement, verdicts, _first_occupants(writes), seen)
+                assumed = save(self._along_chains(applied, seen))
 
     def _applied(self, verdicts: DataFrame) -> DataFrame:
-        return admission.accepted(verdicts).where(F.col("target").isin(self.influential))
+        influential = F.col("target").isin(self.influential)
+        return admission.accepted(verdicts).where(influential).drop("outcome")
+
+    def _along_chains(self, applied: DataFrame, seen: DataFrame) -> DataFrame:
+        if self.links.isEmpty():
+            return applied
+        foreseen = foresee(self.links, seen)
+        moves = self.requests.join(foreseen.dropna(), "request_id")
+        return applied.join(foreseen, "request_id", "left_anti").unionByName(moves)
 
     def _writes(self, applied: DataFrame) -> DataFrame:
         """List who comes to occupy each slot, and when; a null ``row`` leaves it empty."""
@@ -153,14 +164,13 @@ class KeyLog:
         )
 
     def _look(self, writes: DataFrame) -> DataFrame:
-        """Give each probe the ``row`` that occupied its slot just before it."""
+        """Give each probe the ``row`` that occupied its slot just before it, and since when."""
         writes = writes.selectExpr(*_SLOT, "at", "struct(at, row) AS write")
         timeline = union_all([self.probes, writes])
         order = ["at", F.asc_nulls_last("request_id")]
         timeline = running_max(timeline, "write", F.col("write"), _SLOT, order)
-        return materialize(
-            timeline.where("request_id IS NOT NULL").select(*self.probes.columns, "write.row")
-        )
+        found = *self.probes.columns, "write.row", "write.at AS written_at"
+        return materialize(timeline.where("request_id IS NOT NULL").selectExpr(*found))
 
     def _held(self, applied: DataFrame, writes: DataFrame, seen: DataFrame) -> DataFrame:
         """Find the inserts whose unique key, and the deletes whose row, some live row holds."""
@@ -211,7 +221,6 @@ class Settlement:
     """The final ``verdicts`` of a :class:`KeyLog`, and where they leave each row."""
 
     def __init__(self, verdicts: DataFrame, first_occupants: DataFrame, seen: DataFrame):
-        self.verdicts = verdicts
         changes = admission.accepted(verdicts).where("op <> 'INSERT'")
         self._kinds_of_change = set(changes.select("target", "op").distinct().collect())
         fates = changes.groupBy("row").agg(
@@ -222,7 +231,8 @@ class Settlement:
             "request_id", *_SLOT, "IF(role = 'own', '#' || request_id, row) AS row"
         )
         fate = F.struct("row", "new_id", "deleted").alias("fate")
-        self._of_stored, self._of_inserted = materialize_all(
+        self.verdicts, self._of_stored, self._of_inserted = materialize_all(
+            verdicts,
             lookup(first_occupants, fates, "row", "left").select(*_SLOT, fate),
             lookup(meant, fates, "row", "left").select("request_id", *_SLOT, fate),
         )

@@ -83,8 +83,8 @@ class Replay:
     ) -> Settlement:
         """Settle a :class:`KeyLog`, going on from the last pass that was saved."""
         log = KeyLog(union_all(part.select(*_KEY_REQUEST) for part in requests), db, parents)
-        saved = self.progress.read("verdicts") if self.progress.has("verdicts") else None
-        return log.settle(lambda verdicts: self.progress.write("verdicts", verdicts), saved)
+        saved = self.progress.read("applied") if self.progress.has("applied") else None
+        return log.settle(lambda applied: self.progress.write("applied", applied), saved)
 
     def deaths(self, table: Table, history: DataFrame) -> DataFrame:
         """Return ``(id, request_id)`` for the rows that the table's DELETE requests remove."""

@@ -11,7 +11,7 @@ from mortise.schemas.campus import CAMPUS_TABLES
 from mortise.schemas.restaurant import RESTAURANT_TABLES
 from tests.support import documents
 from tests.support.frames import assert_same_rows, rows_of
-from tests.support.inputs import NOON, hours, make_input, oid, read_sample, request
+from tests.support.inputs import LANDED, NOON, hours, make_input, oid, read_sample, request
 from tests.support.serial_replay import SerialReplay
 
 COMPARED_COLUMNS = {
@@ -132,3 +132,21 @@ def test_a_stopped_replay_of_the_sample_log_resumes(spark, store, data_dir, monk
 
     assert_replayed(replay_write_log(spark, str(sample), store.root), store, read_sample(sample))
     assert store.location("users") == finished_before
+
+
+def test_long_chains_of_key_changes_take_a_few_passes(spark, store, tmp_path):
+    def chain(start: int, length: int) -> list[tuple[int, int]]:
+        return [(start + step, start + step + 1) for step in range(length)]
+
+    # One diner moves 1,000 times. The other chains have no first row, or meet a taken key half
+    # way, or make room for each other behind a change that fails.
+    moves = [*chain(1000, 1000), *chain(3000, 100), *chain(4000, 100), *chain(1, 99)[::-1]]
+    log = [request(n, "diners REKEY", row_id=a, new_id=b) for n, (a, b) in enumerate(moves, 1)]
+    diners = [{"id": n, "name": str(n)} for n in (*range(1, 101), 1000, 4000, 4050)]
+    tables = {name: [] for name in LANDED} | {"diners": diners, "app_requests": log}
+    tables["food_orders"] = [{"id": 1, "customer_id": 1000}]
+
+    assert_replayed(replay_write_log(spark, make_input(tmp_path, tables), store.root), store, tables)
+    assert rows_of(store.read("food_orders"), "customer_id") == [(2000,)]
+    (last_guess,) = store.locations("progress/*/restaurant/applied").values()
+    assert int(last_guess[-6:]) <= 3
