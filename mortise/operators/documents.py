@@ -13,6 +13,8 @@ from mortise.schemas.documents import Field, Kind
 
 MALFORMED = "malformed"
 
+_DOT_OR_ESCAPE, _ESCAPED = r"[.\\]", r"\\$0"
+
 
 class _Rule(NamedTuple):
     path: str
@@ -83,6 +85,7 @@ def _violations(fields: tuple[Field, ...], parsed: bool) -> str:
     rules = (
         rule
         for field in fields
+        if field.checked
         for rule in (
             _rules(field, field.name, f"doc.`{field.name}`", _top_level(field.name))
             if parsed
@@ -144,6 +147,32 @@ def list_violations(checked: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_unknown_fields(
+    rows: DataFrame, name: str, fields: tuple[Field, ...], payload: str = "payload"
+) -> DataFrame:
+    """Add ``name``: a JSON object of what a sound document has beyond ``fields``, or null.
+
+    A member of an embedded object is named by its path; a dot in any name itself is escaped.
+    """
+
+    def beyond(known: tuple[Field, ...], path: str) -> Iterator[str]:
+        members = JsonValue("_json", f"${path}").get("map<string,variant>")
+        names = ", ".join(sql_string(field.name) for field in known)
+        unknown = f"map_entries(map_filter({members}, (key, _) -> key NOT IN ({names})))"
+        prefix = sql_string(f"{path}."[1:])
+        escaped = f"regexp_replace(entry.key, {sql_string(_DOT_OR_ESCAPE)}, {sql_string(_ESCAPED)})"
+        named = f"transform({unknown}, entry -> struct({prefix} || {escaped} AS key, entry.value))"
+        yield f"coalesce({named}, array())"
+        for field in known:
+            if field.fields:
+                yield from beyond(field.fields, f"{path}.{field.name}")
+
+    parsed = with_costly_column(rows, "_json", f"try_parse_json({payload})")
+    listed = with_costly_column(parsed, name, f"concat({', '.join(beyond(fields, ''))})")
+    as_object = F.to_json(F.to_variant_object(F.map_from_entries(name)))
+    return listed.withColumn(name, F.when(F.size(name) > 0, as_object)).drop("_json")
+
+
 def field_types(rows: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace each document by one row per top-level ``field``, with its ``json_type``."""
     others = [name for name in rows.columns if name != payload]

@@ -119,9 +119,3 @@ def diff_postings(old: DataFrame, new: DataFrame) -> DataFrame:
         .selectExpr(*POSTING_KEY, change, "tf", "n_tokens")
         .where("change IS NOT NULL")
     )
-
-
-def patch_postings(postings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the result of :func:`diff_postings` to an index."""
-    kept = postings.join(changes, list(POSTING_KEY), "left_anti")
-    return kept.unionByName(changes.where("change <> 'removed'").drop("change"))

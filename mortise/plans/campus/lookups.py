@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mortise.operators.joins import flag_matches, rows_for_keys
 from mortise.operators.ordering import number_within
 from mortise.plans.campus.reports import REPORT_TERM
+from mortise.plans.layouts import laid_out, sorted_copy
 from mortise.schemas.campus import ENROLLMENTS, SECTIONS, STUDENTS, TERMS
 from mortise.schemas.tables import Table
 from mortise.sources.source import Source, open_folders
@@ -30,8 +31,13 @@ def term_sections(
     source, store = open_folders(spark, input_dir, output_dir)
     sections = flag_matches(source.rows(SECTIONS), "term_id", source.keys(TERMS), "known")
     sections = sections.selectExpr(*SECTIONS.names, "IF(known, term_id, NULL) AS term")
-    stored = store.write_clustered(SECTIONS.name, sections, ["course_id", "id"], folders=["term"])
+    by_course = ["course_id", "id"]
+    stored = laid_out(
+        source, store, SECTIONS.name, [SECTIONS, TERMS], lambda: sections, by_course, ["term"]
+    )
 
+    # If all sections are of unknown terms, the folders' names do not tell their type.
+    stored = stored.withColumn("term", F.col("term").cast("bigint"))
     term_ids = source.rows(TERMS).where(F.col("name") == term).select("id")
     offered = rows_for_keys(stored, "term", term_ids).select(*SECTIONS.names).drop("term_id")
     if course_id is not None:
@@ -41,7 +47,7 @@ def term_sections(
 
 def _enrollments_by(source: Source, store: Store, parent: Table, key: str, other: str) -> DataFrame:
     by_sign_up = [F.asc_nulls_last("enrolled_on"), "id"]
-    stored = store.write_clustered(ENROLLMENTS.name, source.rows(ENROLLMENTS), [key, *by_sign_up])
+    stored = sorted_copy(source, store, ENROLLMENTS, [key, *by_sign_up])
     found = rows_for_keys(stored, key, source.requested_keys(parent, "FIND"))
     return number_within(found.select("id", key, other, "enrolled_on", "grade"), [key], by_sign_up)
 

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.operators import admission
-from mortise.operators.documents import MALFORMED, sound_documents
-from mortise.operators.keys import assign_object_ids, object_id
+from mortise.operators.documents import MALFORMED, sound_documents, with_unknown_fields
+from mortise.operators.joins import lookup
+from mortise.operators.keys import assign_object_ids
 from mortise.plans.writing import quarantine_of, refused_requests
-from mortise.schemas.documents import Collection
-from mortise.schemas.estate import RAW
+from mortise.schemas.documents import Collection, Field, Kind
+from mortise.schemas.estate import UNKNOWN
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
 from mortise.sources.store import Store
 
+# Where a collection has no rule for the _id, a well-formed one is still the sender's to give.
+_OFFERED_ID = Field("_id", Kind.OBJECT_ID, checked=False)
+
 
 def read_documents(source: Source, collection: Collection) -> DataFrame:
     """Return the INSERT requests whose document keeps its rules, with its fields as columns."""
@@ -21,19 +25,36 @@ def read_documents(source: Source, collection: Collection) -> DataFrame:
 
 def screen_documents(requests: DataFrame, collection: Collection) -> DataFrame:
     """Judge each request, from a batch or a stream, as malformed, invalid or accepted."""
-    return admission.judge_payloads(requests, collection.fields, malformed=MALFORMED).drop("sent")
+    fields = collection.fields
+    if all(field.name != _OFFERED_ID.name for field in fields):
+        fields = (_OFFERED_ID, *fields)
+    return admission.judge_payloads(requests, fields, malformed=MALFORMED).drop("sent")
+
+
+def with_ids(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Give each accepted request its ``_id``: the one it sent, unless an earlier one sent it too.
+
+    The others get one that is made from the request's number, and so is the same on a rerun.
+    """
+    senders = accepted.dropna(subset="_id").groupBy("_id").agg(F.min("request_id").alias("_first"))
+    claimed = lookup(accepted, senders, "_id", "left")
+    own = claimed.withColumn("_id", F.expr("IF(request_id = _first, _id, NULL)")).drop("_first")
+    return assign_object_ids(own, "request_id", stored)
 
 
 def as_stored(requests: DataFrame, collection: Collection, *extra: str) -> DataFrame:
-    """Shape accepted requests as stored documents: an ``_id``, the typed fields and the raw JSON.
+    """Shape accepted requests that have an ``_id`` as stored documents, with their unknown fields.
 
-    A document without an ``_id`` gets one made from its request's number. Only collections that
-    declare the field can be given one by the sender.
+    An ``_id`` that was sent although the collection declares none is also kept among those.
     """
-    generated = object_id(F.col("request_id"))
-    key = F.coalesce("_id", generated) if "_id" in requests.columns else generated
     fields = (field.name for field in collection.fields if field.name != "_id")
-    return requests.select(key.alias("_id"), *fields, F.col("payload").alias(RAW), *extra)
+    documents = with_unknown_fields(requests, UNKNOWN, collection.fields)
+    return documents.select("_id", *fields, UNKNOWN, *extra)
+
+
+def as_exported(documents: DataFrame) -> DataFrame:
+    """Prepare stored documents for JSON, where their unknown fields are an object and not a text."""
+    return documents.withColumn(UNKNOWN, F.try_parse_json(UNKNOWN))
 
 
 def insert_documents(
@@ -45,9 +66,12 @@ def insert_documents(
     """
     judged = materialize(screen_documents(requests, collection))
     judged = admission.refuse_duplicates(judged, collection.unique, "request_id", stored)
+    # Where the _id is a unique key, no two accepted requests share one.
     accepted = admission.accepted(judged)
-    if "_id" in accepted.columns:
+    if ("_id",) in collection.unique:
         accepted = assign_object_ids(accepted, "request_id", stored)
+    else:
+        accepted = with_ids(accepted, stored)
     documents = as_stored(accepted, collection)
     return documents if stored is None else stored.unionByName(documents), judged
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from mortise.operators import admission
 from mortise.operators.merge import latest_values, update_by_key, upsert
 from mortise.operators.ordering import first_within
-from mortise.plans.estate.arrivals import as_stored, screen_documents
+from mortise.plans.estate.arrivals import as_exported, as_stored, screen_documents
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.estate import EDITABLE_FIELDS, LISTING_DOCUMENTS, LISTING_EDIT, LISTINGS
 from mortise.sources.scratch import materialize
-from mortise.sources.source import open_folders
+from mortise.sources.source import Source, open_folders
 
 
 def apply_listing_edits(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -19,6 +19,23 @@ def apply_listing_edits(listings: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.withColumn("updated_at", F.coalesce("edited_at", "updated_at"))
 
 
+def screen_listing_edits(source: Source) -> DataFrame:
+    """Judge the requested edits by their values, whether or not their listing exists."""
+    return admission.judge_payloads(source.requests(LISTINGS.name, "UPDATE"), LISTING_EDIT)
+
+
+def screen_upserts(source: Source) -> DataFrame:
+    """Judge the listing documents that were sent as replacements, which need an ``_id``."""
+    judged = screen_documents(source.requests(LISTINGS.name, "INSERT"), LISTING_DOCUMENTS)
+    return admission.refuse(judged, admission.INVALID, {"_id: required": F.isnull("_id")})
+
+
+def last_upserts(judged: DataFrame) -> DataFrame:
+    """Return the last accepted document of each ``_id`` as a listing, with its ``request_id``."""
+    winners = first_within(admission.accepted(judged), 1, ["_id"], [F.desc("request_id")])
+    return as_stored(winners, LISTING_DOCUMENTS, "request_id")
+
+
 def update_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,7 +46,7 @@ def update_listings(
     updated_at, n_updates``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    judged = admission.judge_payloads(source.requests(LISTINGS.name, "UPDATE"), LISTING_EDIT)
+    judged = screen_listing_edits(source)
     judged = materialize(admission.refuse_missing(judged, "_id", source.keys(LISTINGS)))
     changes = latest_values(admission.accepted(judged), "_id", EDITABLE_FIELDS)
     listings = apply_listing_edits(source.rows(LISTINGS), changes)
@@ -54,13 +71,9 @@ def upsert_listings(
     (kept, replaced or inserted), ``request_id, title, status, price, bedrooms, city``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    judged = screen_documents(source.requests(LISTINGS.name, "INSERT"), LISTING_DOCUMENTS)
-    judged = materialize(
-        admission.refuse(judged, admission.INVALID, {"_id: required": F.isnull("_id")})
-    )
-    winners = first_within(admission.accepted(judged), 1, ["_id"], [F.desc("request_id")])
+    judged = materialize(screen_upserts(source))
     existing = source.keys(LISTINGS).withColumn("existed", F.lit(True))
-    incoming = as_stored(winners, LISTING_DOCUMENTS, "request_id").join(existing, "_id", "left")
+    incoming = last_upserts(judged).join(existing, "_id", "left")
     listings = upsert(source.rows(LISTINGS), materialize(incoming), ["_id"])
     store.write_all(
         {
@@ -86,7 +99,7 @@ def export_listings_json(
     longitude, latitude, n_amenities, n_images, created_at, updated_at``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    return store.write_json("exports/listings", source.rows(LISTINGS)).selectExpr(
+    return store.write_json("exports/listings", as_exported(source.rows(LISTINGS))).selectExpr(
         "_id",
         "title",
         "description",

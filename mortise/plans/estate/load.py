@@ -10,8 +10,10 @@ from mortise.operators.spatial import search_cells
 from mortise.operators.text_search import search_index
 from mortise.plans.estate import places
 from mortise.plans.estate.arrivals import ingest_collection
-from mortise.plans.estate.search import DEFAULT_SEARCH, best_first, index_texts
+from mortise.plans.estate.indexes import CELL_DEGREES, location_index, text_index
+from mortise.plans.estate.search import DEFAULT_SEARCH, write_matches
 from mortise.schemas.estate import COLLECTIONS, LISTINGS
+from mortise.schemas.requests import APP_REQUESTS
 from mortise.sources.catalog import create_tables, publish_tables
 from mortise.sources.source import open_folders
 
@@ -34,18 +36,19 @@ def estate_load(
     first_request_id``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
+    origin = f"loaded-{source.fingerprint([APP_REQUESTS])}"
     judged = store.side_by_side(
         {each.name: partial(ingest_collection, source, store, each) for each in COLLECTIONS}
     )
     listings = store.read(LISTINGS.name)
 
     def search_by_place() -> None:
-        index = places.index_locations(store, listings)
+        index = location_index(store, CELL_DEGREES).build(listings, origin)
         places.write_nearby(store, search_cells(index, longitude, latitude, radius_m))
 
     def search_by_text() -> None:
-        scores = search_index(index_texts(store, listings), search)
-        store.write_json("reports/search_properties", best_first(listings.join(scores, "_id")))
+        scores = search_index(text_index(store).build(listings, origin), search)
+        write_matches(store, listings.join(scores, "_id"))
 
     def register() -> None:
         schemas = {name: store.read(name).schema.toDDL() for name in judged}

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortise.functions.clock import instant
+from mortise.operators import admission
 from mortise.operators.ordering import first_within
-from mortise.plans.estate.arrivals import as_stored, read_documents
+from mortise.plans.estate.arrivals import as_stored, screen_documents, with_ids
+from mortise.plans.layouts import laid_out, sorted_copy
 from mortise.schemas.documents import Collection
 from mortise.schemas.estate import (
     APPOINTMENT_DOCUMENTS,
@@ -17,6 +19,7 @@ from mortise.schemas.estate import (
     LISTING_TYPES,
     LISTINGS,
 )
+from mortise.schemas.requests import APP_REQUESTS
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders
 from mortise.sources.store import Store
@@ -51,7 +54,9 @@ def listings_by_facets(
         f"{name}_folder": _folder(F.col(name), members) for name, (_, members) in facets.items()
     }
     listings = source.rows(LISTINGS).withColumns(folders)
-    found = store.write_clustered(LISTINGS.name, listings, ["price", "_id"], list(folders))
+    found = laid_out(
+        source, store, LISTINGS.name, [LISTINGS], lambda: listings, ["price", "_id"], list(folders)
+    )
     for name, (wanted, members) in facets.items():
         in_folder = F.col(f"{name}_folder") == _folder(F.lit(wanted), members)
         found = found.where(in_folder & (F.col(name) == wanted))
@@ -71,7 +76,7 @@ def listings_in_city(
     type, status, price, street, postal_code``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    stored = store.write_clustered(LISTINGS.name, source.rows(LISTINGS), ["address.city", "_id"])
+    stored = sorted_copy(source, store, LISTINGS, ["address.city", "_id"])
     return stored.where(F.col("address.city") == city).select(
         "_id", "title", "type", "status", "price", "address.street", "address.postal_code"
     )
@@ -80,9 +85,14 @@ def listings_in_city(
 def _write_newest_first(
     source: Source, store: Store, collection: Collection, owner: str, time: str
 ) -> DataFrame:
-    # Clustering samples its input first, which must not parse every payload a second time.
-    documents = materialize(as_stored(read_documents(source, collection), collection, "request_id"))
-    return store.write_clustered(collection.name, documents, [owner, F.desc(time), "request_id"])
+    def documents() -> DataFrame:
+        judged = screen_documents(source.requests(collection.name, "INSERT"), collection)
+        accepted = with_ids(materialize(admission.accepted(judged)))
+        # Clustering samples its input first, which must not parse every payload again.
+        return materialize(as_stored(accepted, collection, "request_id"))
+
+    newest_first = [owner, F.desc(time), "request_id"]
+    return laid_out(source, store, collection.name, [APP_REQUESTS], documents, newest_first)
 
 
 def _newest(documents: DataFrame, k: int, owner: str, time: str, *details: str) -> DataFrame:

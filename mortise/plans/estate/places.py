@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from mortise.operators import proximity
 from mortise.operators.documents import sound_documents
 from mortise.operators.ordering import sort_survivors
-from mortise.operators.spatial import search_cells, with_coordinates, with_grid_cells, within_radius
+from mortise.operators.spatial import search_cells, with_coordinates, within_radius
 from mortise.operators.text_search import match_text
+from mortise.plans.estate.indexes import CELL_DEGREES, location_index
 from mortise.plans.estate.search import DEFAULT_SEARCH
 from mortise.schemas.estate import LISTINGS, RADIUS_SEARCH, SEARCHED_FIELDS
 from mortise.sources.source import Source, open_folders
@@ -22,19 +23,9 @@ DEFAULT_LONGITUDE = -0.186964
 DEFAULT_LATITUDE = 5.603717
 DEFAULT_RADIUS_M = 5000.0
 
-LOCATION_INDEX = "indexes/location"
-CELL_DEGREES = 0.0625
 ON_OFFER = ("FOR_SALE", "FOR_RENT")
 
 
-def index_locations(
-    store: Store, listings: DataFrame, cell_degrees: float = CELL_DEGREES
-) -> DataFrame:
-    """Write the listings clustered by grid cell, row by row of the grid."""
-    cells = with_grid_cells(with_coordinates(listings), cell_degrees)
-    return store.write_clustered(LOCATION_INDEX, cells, ["cell_y", "cell_x", "_id"])
-
-
 def write_nearby(store: Store, matches: DataFrame) -> DataFrame:
     """Export the result of a radius search, nearest first, and return the exported documents."""
     address = F.struct("address.city").alias("address")
@@ -104,7 +95,8 @@ def geo_cells(
     latitude, cell_x, cell_y``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    index = index_locations(store, source.rows(LISTINGS), cell_degrees)
+    origin = source.fingerprint([LISTINGS])
+    index = location_index(store, cell_degrees).build(source.rows(LISTINGS), origin)
     return index.select("_id", "longitude", "latitude", "cell_x", "cell_y")
 
 
@@ -117,15 +109,27 @@ def search_location_index(
     latitude: float = DEFAULT_LATITUDE,
     radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Answer a radius search from the output folder's location index, building it if there is none.
+    """Answer a radius search from the output folder's location index, which is kept current.
 
-    Once the index exists, a search reads only the grid cells that its circle touches. Columns,
-    nearest first: ``_id, title, price, city, distance_m``.
+    While the listings' files are unchanged, a search reads only the grid cells that its circle
+    touches. Otherwise the listings that differ are indexed first. Columns, nearest first: ``_id,
+    title, price, city, distance_m``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    if not store.has(LOCATION_INDEX):
-        index_locations(store, source.rows(LISTINGS))
-    return _nearest_first(search_cells(store.read(LOCATION_INDEX), longitude, latitude, radius_m))
+    origin = source.fingerprint([LISTINGS])
+    cells = location_index(store).follow(source.rows(LISTINGS), origin)
+    return _nearest_first(search_cells(cells, longitude, latitude, radius_m))
+
+
+def saved_centres(source: Source) -> DataFrame:
+    """Return the sound radius searches as ``(request_id, longitude, latitude, radius_m)``."""
+    searches = sound_documents(source.requests(LISTINGS.name, "FIND", "payload"), RADIUS_SEARCH)
+    return searches.selectExpr(
+        "request_id",
+        "near[0] AS longitude",
+        "near[1] AS latitude",
+        f"coalesce(max_m, {DEFAULT_RADIUS_M}D) AS radius_m",
+    )
 
 
 def radius_join(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -135,15 +139,9 @@ def radius_join(spark: SparkSession, input_dir: str) -> DataFrame:
     Columns, for every search and listing in its range: ``request_id, _id, distance_m``.
     """
     source = Source(spark, input_dir)
-    searches = sound_documents(source.requests(LISTINGS.name, "FIND", "payload"), RADIUS_SEARCH)
-    centres = searches.selectExpr(
-        "request_id",
-        "near[0] AS longitude",
-        "near[1] AS latitude",
-        f"coalesce(max_m, {DEFAULT_RADIUS_M}D) AS radius_m",
-    )
     points = with_coordinates(source.rows(LISTINGS, "location")).drop("location")
-    return proximity.radius_join(centres, points).select("request_id", "target._id", "distance_m")
+    pairs = proximity.radius_join(saved_centres(source), points)
+    return pairs.select("request_id", "target._id", "distance_m")
 
 
 def nearest_sold_listings(

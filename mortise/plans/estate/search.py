@@ -15,13 +15,15 @@ from mortise.functions.text import words
 from mortise.operators import admission, text_search
 from mortise.operators.documents import sound_documents
 from mortise.operators.merge import latest_values, update_by_key
+from mortise.plans.estate.arrivals import as_exported
+from mortise.plans.estate.indexes import text_index
 from mortise.schemas.estate import LISTING_EDIT, LISTINGS, SEARCHED_FIELDS, TEXT_SEARCH
+from mortise.schemas.requests import APP_REQUESTS
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders
 from mortise.sources.store import Store
 
 DEFAULT_SEARCH = "garden modern"
-TEXT_INDEX = "indexes/text"
 
 _HIT_COLUMNS = ("_id", "title", "status", "price", "matched_terms", "score")
 
@@ -31,16 +33,9 @@ def best_first(matches: DataFrame) -> DataFrame:
     return matches.orderBy(F.desc("score"), "_id")
 
 
-def write_text_index(store: Store, postings: DataFrame) -> DataFrame:
-    """Write postings clustered by term, so that a search reads little but its own terms."""
-    return store.write_clustered(TEXT_INDEX, postings, ["term", "_id"])
-
-
-def index_texts(store: Store, listings: DataFrame) -> DataFrame:
-    """Build and write the text index of ``listings``."""
-    # Clustering samples its input first, which must not cut every text a second time.
-    postings = materialize(text_search.build_postings(listings, SEARCHED_FIELDS))
-    return write_text_index(store, postings)
+def write_matches(store: Store, matches: DataFrame) -> None:
+    """Export the whole listings that a text search found, best first."""
+    store.write_json("reports/search_properties", as_exported(best_first(matches)))
 
 
 def search_properties(
@@ -57,7 +52,7 @@ def search_properties(
     """
     source, store = open_folders(spark, input_dir, output_dir)
     matches = materialize(text_search.match_text(source.spread(LISTINGS), SEARCHED_FIELDS, search))
-    store.write_json("reports/search_properties", best_first(matches.drop("matched_terms")))
+    write_matches(store, matches.drop("matched_terms"))
     return best_first(matches.select(*_HIT_COLUMNS))
 
 
@@ -82,7 +77,8 @@ def text_postings(spark: SparkSession, input_dir: str, output_dir: str | None =
     listing, and ``n_tokens`` all the field's terms.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    return index_texts(store, source.spread(LISTINGS, *SEARCHED_FIELDS))
+    origin = source.fingerprint([LISTINGS])
+    return text_index(store).build(source.spread(LISTINGS, *SEARCHED_FIELDS), origin)
 
 
 def search_text_index(
@@ -92,30 +88,26 @@ def search_text_index(
     *,
     search: str = DEFAULT_SEARCH,
 ) -> DataFrame:
-    """Answer a text search from the output folder's text index, building it if there is none.
+    """Answer a text search from the output folder's text index, which is kept current.
 
-    Once the index exists, a search reads its own terms' postings and no text at all. Columns, best
-    match first: ``_id, title, status, price, score``.
+    While the listings' files are unchanged, a search reads its own terms' postings and no text at
+    all. Otherwise the listings that differ are indexed first. Columns, best match first: ``_id,
+    title, status, price, score``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    if not store.has(TEXT_INDEX):
-        index_texts(store, source.spread(LISTINGS, *SEARCHED_FIELDS))
-    scores = text_search.search_index(store.read(TEXT_INDEX), search)
+    origin = source.fingerprint([LISTINGS])
+    postings = text_index(store).follow(source.spread(LISTINGS, *SEARCHED_FIELDS), origin)
+    scores = text_search.search_index(postings, search)
     return best_first(source.rows(LISTINGS, "title", "status", "price").join(scores, "_id"))
 
 
-def _index_changes(source: Source) -> DataFrame:
+def _edited_texts(source: Source) -> DataFrame:
+    """Return the listings whose texts are edited, with what they were before in ``old``."""
     judged = admission.judge_payloads(source.requests(LISTINGS.name, "UPDATE"), LISTING_EDIT)
     text_edits = admission.accepted(judged).dropna(how="all", subset=SEARCHED_FIELDS)
     as_they_were = source.rows(LISTINGS, *SEARCHED_FIELDS).withColumn("old", F.struct("*"))
     changes = latest_values(text_edits, "_id", SEARCHED_FIELDS)
-    edited = materialize(update_by_key(as_they_were, changes, "_id", SEARCHED_FIELDS, how="inner"))
-    return materialize(
-        text_search.diff_postings(
-            text_search.build_postings(edited.select("old.*"), SEARCHED_FIELDS),
-            text_search.build_postings(edited, SEARCHED_FIELDS),
-        )
-    )
+    return materialize(update_by_key(as_they_were, changes, "_id", SEARCHED_FIELDS, how="inner"))
 
 
 def refresh_text_index(
@@ -123,19 +115,23 @@ def refresh_text_index(
 ) -> DataFrame:
     """Bring the text index up to date with the listing edits, analysing only the edited texts.
 
-    Writes the index of the stored listings to ``indexes/text``, and then its next version with the
-    changes merged in. Columns, for every entry that differs: ``term, _id, field, change`` (added,
-    removed or changed) and the new ``tf, n_tokens``.
+    Writes the index of the stored listings to ``indexes/text`` unless it is there, and merges the
+    edits in as a small part beside it; no other posting is moved. Columns, for every entry that
+    differs: ``term, _id, field, change`` (added, removed or changed) and the new ``tf, n_tokens``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    built = store.side_by_side(
-        {
-            "index": partial(index_texts, store, source.spread(LISTINGS, *SEARCHED_FIELDS)),
-            "changes": partial(_index_changes, source),
-        }
+    before, after = source.fingerprint([LISTINGS]), source.fingerprint([LISTINGS, APP_REQUESTS])
+    index = text_index(store)
+    steps = {
+        "index": partial(index.follow, source.spread(LISTINGS, *SEARCHED_FIELDS), before),
+        "edited": partial(_edited_texts, source),
+    }
+    edited = store.side_by_side(steps)["edited"]
+    index.update(edited.select("_id"), edited, f"edited-{after}")
+    return text_search.diff_postings(
+        text_search.build_postings(edited.select("old.*"), SEARCHED_FIELDS),
+        text_search.build_postings(edited, SEARCHED_FIELDS),
     )
-    write_text_index(store, text_search.patch_postings(built["index"], built["changes"]))
-    return built["changes"]
 
 
 def batch_text_search(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mortise.operators import admission
-from mortise.operators.keys import assign_object_ids
 from mortise.operators.lifetimes import history_of
-from mortise.plans.estate.arrivals import as_stored, screen_documents
+from mortise.plans.estate.arrivals import as_stored, screen_documents, with_ids
 from mortise.plans.estate.changes import apply_listing_edits
 from mortise.plans.replay.steps import Replay
 from mortise.schemas.documents import Collection
@@ -20,12 +19,11 @@ def _insert(replay: Replay, collection: Collection) -> DataFrame:
     source = replay.source
     stored = source.rows(LISTINGS) if collection.name == LISTINGS.name else None
     judged = materialize(screen_documents(source.requests(collection.name, "INSERT"), collection))
-    documents = admission.accepted(judged)
     if collection.unique:
         judged = admission.refuse_duplicates_in_turn(
             judged, collection.unique, "request_id", stored
         )
-        documents = materialize(assign_object_ids(admission.accepted(judged), "request_id", stored))
+    documents = materialize(with_ids(admission.accepted(judged), stored))
     documents = as_stored(documents, collection, "request_id", "outcome")
     replay.record(admission.refused(judged), key=None)
     replay.record(documents, "_id")

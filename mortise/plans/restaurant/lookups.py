@@ -9,6 +9,7 @@ from mortise.functions.clock import instant, wall_time
 from mortise.functions.money import line_amount
 from mortise.operators.joins import rows_for_keys
 from mortise.operators.ordering import number_within
+from mortise.plans.layouts import sorted_copy
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
 from mortise.schemas.tables import Table
 from mortise.sources.source import Source, open_folders
@@ -26,7 +27,7 @@ def _customer_history(
     period: tuple[Column, Column],
     details: tuple[str, ...],
 ) -> DataFrame:
-    stored = store.write_clustered(table.name, source.rows(table), ["customer_id", time, "id"])
+    stored = sorted_copy(source, store, table, ["customer_id", time, "id"])
     in_period = stored.where((F.col(time) >= period[0]) & (F.col(time) < period[1]))
     found = rows_for_keys(in_period, "customer_id", source.requested_keys(DINERS, "FIND"))
     return number_within(
@@ -82,9 +83,7 @@ def menu_item_sales(
     order_id, qty, unit_price_cents, amount_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    stored = store.write_clustered(
-        ORDER_ITEMS.name, source.rows(ORDER_ITEMS), ["menu_item_id", "id"]
-    )
+    stored = sorted_copy(source, store, ORDER_ITEMS, ["menu_item_id", "id"])
     sales = rows_for_keys(stored, "menu_item_id", source.requested_keys(MENU_ITEMS, "FIND"))
     return sales.select("id", "menu_item_id", "order_id", "qty", "unit_price_cents").withColumn(
         "amount_cents", line_amount()

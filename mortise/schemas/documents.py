@@ -31,7 +31,8 @@ class Field:
 
     Absent and null differ: ``optional`` allows the first and ``nullable`` the second. An array
     has an ``item`` and an object has ``fields``. ``one_of`` is matched exactly, and ``lon_lat``
-    demands that a pair of numbers be a place on the globe.
+    demands that a pair of numbers be a place on the globe. A field that is not ``checked`` is read
+    if it is of its kind, and breaks no rule otherwise.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Field:
     size: int | None = None
     lon_lat: bool = False
     fields: tuple[Field, ...] = ()
+    checked: bool = True
 
 
 @dataclass(frozen=True)

@@ -17,9 +17,9 @@ EMAIL_PATTERN = r"^(?>.+?@)(?>.+?\.).+$"
 
 SEARCHED_FIELDS = ("title", "description")
 
-# A stored document keeps the JSON that it was sent as in this column, and with it all unknown
-# fields.
-RAW = "_raw"
+# A stored document keeps the fields that its collection does not declare in this column, as the
+# text of a JSON object. Those of an embedded object are named by their path, as in "address.floor".
+UNKNOWN = "_unknown"
 
 _GIVEN_ID = Field("_id", Kind.OBJECT_ID, optional=True)
 _CREATED_AT = Field("created_at", Kind.INSTANT)
@@ -135,7 +135,7 @@ LISTINGS = Table(
         Attribute("agent_id", "string"),
         Attribute("created_at", "timestamp"),
         Attribute("updated_at", "timestamp", nullable=True),
-        Attribute(RAW, "string", nullable=True),
+        Attribute(UNKNOWN, "string", nullable=True),
     ),
 )
 

@@ -9,6 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 
 from mortise.operators.text_search import build_postings, match_text, search_index
 from mortise.plans.estate import changes, ingest, leads, lookups, search
+from mortise.plans.estate.indexes import text_index
 from mortise.plans.estate.load import estate_load
 from mortise.schemas.estate import LISTINGS, SEARCHED_FIELDS
 from mortise.sources.source import Source
@@ -29,7 +30,7 @@ def test_the_load_stores_indexes_and_searches(spark, store, tmp_path):
     estate_load(spark, make_input(tmp_path, app_requests=sent), store.root)
 
     (stored_user,) = store.read("users").collect()
-    assert len(stored_user["_id"]) == 24 and json.loads(stored_user["_raw"])["shoe_size"] == 40
+    assert len(stored_user["_id"]) == 24 and json.loads(stored_user["_unknown"]) == {"shoe_size": 40}
     assert rows_of(store.read("quarantine/users"), "reasons") == [(["email: not unique"],)]
     assert rows_of(store.read("quarantine/inquiries"), "payload") == [("{deliberately broken",)]
 
@@ -92,7 +93,7 @@ def test_a_refreshed_index_equals_one_built_from_the_edited_listings(spark, stor
     search.refresh_text_index(spark, folder, store.root)
     changes.update_listings(spark, folder, store.root)
     edited = store.read("listings")
-    assert rows_of(store.read("indexes/text")) == rows_of(build_postings(edited, SEARCHED_FIELDS))
+    assert rows_of(text_index(store).read()) == rows_of(build_postings(edited, SEARCHED_FIELDS))
     stamps = rows_of(edited, "address.city", "updated_at")
     assert stamps == [("Elmby", NOON), ("Elmby", NOON), ("Elmby", None)]
 
@@ -159,3 +160,25 @@ def test_lookups_reach_the_files_and_the_layout_loses_no_value(spark, store, tmp
 
     in_city = lookups.listings_in_city(spark, folder, store.root, city="Elmby")
     assert "EqualTo(address.city,Elmby)" in plan_of(in_city)
+
+
+def test_a_sent_id_is_kept_unless_it_is_ill_formed_or_taken(spark, store, tmp_path):
+    ids = [oid(77), oid(77), "nonsense", ABSENT]
+    sent = [request(n, "inquiries INSERT", inquiry(_id=i, message=str(n))) for n, i in enumerate(ids)]
+    folder = make_input(tmp_path, app_requests=sent)
+    estate_load(spark, folder, store.root)
+    stored = [key for _, key in rows_of(store.read("inquiries"), "message", "_id")]
+    assigned = [row[-1] for row in rows_of(ingest.assign_document_ids(spark, folder))]
+    assert stored[0] == assigned[0] == oid(77) and stored[2:] == assigned[2:]
+    assert len(set(stored)) == 4
+
+
+def test_an_export_has_the_unknown_fields_and_no_second_copy_of_the_others(spark, store, tmp_path):
+    sent = listing(_id=oid(1), view={"sea": [1, None]}, **{"address.floor": "top"})
+    sent["address"]["floor"] = 3
+    folder = make_input(tmp_path, app_requests=[request(1, "listings INSERT", sent)])
+    changes.upsert_listings(spark, folder, str(tmp_path / "merged"))
+    changes.export_listings_json(spark, str(tmp_path / "merged"), store.root)
+    ((line,),) = spark.read.text(store.location("exports/listings")).collect()
+    unknown = {"view": {"sea": [1, None]}, "address.floor": 3, r"address\.floor": "top"}
+    assert json.loads(line)["_unknown"] == unknown
