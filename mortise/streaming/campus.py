@@ -3,29 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import lookup
+from mortise.operators.joins import rows_near_keys
 from mortise.plans.campus.reports import SEAT, offerings
 from mortise.schemas.campus import COURSES, ENROLLMENTS, SECTIONS, STUDENTS
-from mortise.sources.scratch import staged
-from mortise.sources.source import Source, open_folders
+from mortise.sources.scratch import materialize
+from mortise.sources.source import open_folders
 from mortise.streaming.runner import FILES_PER_BATCH, catch_up
 from mortise.streaming.tables import BatchTable
 
-_TERM_AND_STUDENT = ["term_id", "student_id"]
-
-
-def _seats_that_count(source: Source, enrollments: DataFrame) -> DataFrame:
-    sections = offerings(source.rows(SECTIONS).where("term_id IS NOT NULL"), source.rows(COURSES))
-    seats = lookup(enrollments.distinct(), sections, "section_id")
-    known = lookup(seats, source.keys(STUDENTS, "student_id"), "student_id")
-    return known.select(*SEAT, "term_id", "credit_hours")
-
-
-def _credits(seats: DataFrame) -> DataFrame:
-    return seats.groupBy("student_id", "term_id").agg(
-        F.count("*").alias("n_sections"), F.sum("credit_hours").alias("credit_hours")
-    )
-
 
 def stream_term_credits(
     spark: SparkSession,
@@ -36,22 +21,25 @@ def stream_term_credits(
 ) -> DataFrame:
     """Keep each student's sections and credit hours per term current while enrollments arrive.
 
-    A student takes a section once, however often and under whichever ids the pair arrives. Each
-    batch appends its new pairs to ``seats`` and adds them to the totals in ``term_credits``,
-    reading both only for the terms that it concerns. Columns: ``student_id, term_id, n_sections,
-    credit_hours``.
+    A student takes a section once, however often and under whichever ids the pair arrives. The
+    pairs and totals are Spark's keyed state, and each batch upserts the totals that it touched
+    into ``term_credits``. Columns: ``student_id, term_id, n_sections, credit_hours``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    enrollments = source.stream(ENROLLMENTS, files_per_batch).select(*SEAT)
-    shape = _seats_that_count(source, enrollments)
-    taken = BatchTable(store, "seats", along="term_id").create(shape)
-    totals = BatchTable(store, "term_credits", _TERM_AND_STUDENT, "term_id").create(_credits(shape))
+    sections = offerings(source.rows(SECTIONS).where("term_id IS NOT NULL"), source.rows(COURSES))
+    credits = (
+        source.stream(ENROLLMENTS, files_per_batch)
+        .select(*SEAT)
+        .join(materialize(sections.select("section_id", "term_id", "credit_hours")), "section_id")
+        .dropDuplicates(SEAT)
+        .groupBy("student_id", "term_id")
+        .agg(F.count("*").alias("n_sections"), F.sum("credit_hours").alias("credit_hours"))
+    )
+    totals = BatchTable(store, "term_credits", key=["term_id", "student_id"]).create(credits)
 
-    def add_seats(batch: DataFrame, batch_id: int) -> None:
-        with staged(_seats_that_count(source, batch), spark) as seats:
-            again = taken.read_near(seats, batch_id).join(seats, SEAT, "left_semi")
-            new = taken.write(seats.join(again, SEAT, "left_anti"), batch_id)
-        totals.accumulate(_credits(new), new, batch_id)
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        students = rows_near_keys(source.keys(STUDENTS, "student_id"), "student_id", touched)
+        totals.write(touched.join(students, "student_id"), batch_id)
 
-    catch_up(enrollments, store, totals.name, add_seats)
+    catch_up(credits, store, totals.name, upsert, "update")
     return totals.read()

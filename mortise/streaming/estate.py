@@ -1,5 +1,6 @@
 """Validating and matching the estate agency's documents as they arrive."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -8,54 +9,64 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.documents import sound_documents
-from mortise.operators.joins import union_all
-from mortise.plans.estate.arrivals import as_stored, screen_documents
+from mortise.operators.joins import flag_matches, union_all
+from mortise.plans.estate.arrivals import as_stored, screen_documents, with_ids
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.documents import Collection
 from mortise.schemas.estate import APPOINTMENT_DOCUMENTS, INQUIRY_DOCUMENTS, USER_DOCUMENTS
 from mortise.schemas.requests import APP_REQUESTS
+from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders, select_requests
 from mortise.sources.store import Store
 from mortise.streaming.runner import FILES_PER_BATCH, catch_up
-from mortise.streaming.tables import BatchTable, SeenIds
+from mortise.streaming.tables import BatchTable
 
 
 def _arrivals(source: Source, collection: Collection, files_per_batch: int) -> DataFrame:
     return select_requests(source.stream(APP_REQUESTS, files_per_batch), collection.name, "INSERT")
 
 
+def _debuts(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Return each accepted value of the fields once, in the batch that first brings it."""
+    values = admission.accepted(judged).unpivot([], list(fields), "_field", "_debut")
+    return values.dropna().dropDuplicates()
+
+
 def ingest_stream(
     source: Source, store: Store, collection: Collection, files_per_batch: int, *unique: str
 ) -> tuple[DataFrame, DataFrame]:
     """Route each arriving document, once, to its collection or to the collection's quarantine.
 
-    A document is also refused if one of its ``unique`` fields was stored by an earlier batch, or
-    is held by a lower request in the same one. Returns both tables as they are afterwards.
+    A document is also refused if one of its ``unique`` fields came with an earlier batch, or with a
+    lower request in the same one. Spark's keyed state knows the values that have come, so no batch
+    reads what is stored. Returns both tables as they are afterwards.
     """
-    judged = screen_documents(_arrivals(source, collection, files_per_batch), collection)
-    seen = SeenIds(store, collection.name, "request_id")
+    arrivals = _arrivals(source, collection, files_per_batch)
+    judged = screen_documents(arrivals.dropDuplicates(["request_id"]), collection)
+    debuts = _debuts(screen_documents(arrivals, collection), ["_id", *unique])
     stored = BatchTable(store, collection.name)
     quarantine = BatchTable(store, quarantine_of(collection.name))
 
-    def routes(rows: DataFrame) -> dict[BatchTable, DataFrame]:
+    def routes(accepted: DataFrame, rows: DataFrame) -> dict[BatchTable, DataFrame]:
         return {
-            stored: as_stored(admission.accepted(rows), collection, "request_id"),
+            stored: as_stored(accepted, collection, "request_id"),
             quarantine: refused_requests(rows, *unique),
         }
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = seen.first_deliveries(batch, batch_id)
-        if unique:
-            keys, earlier = [(name,) for name in unique], stored.read(before=batch_id)
-            batch = admission.refuse_duplicates(batch, keys, "request_id", earlier)
-        store.side_by_side(
-            {table: partial(table.write, rows, batch_id) for table, rows in routes(batch).items()}
-        )
-
-    store.side_by_side(
-        {table: partial(table.create, rows) for table, rows in routes(judged).items()}
-    )
-    catch_up(judged, store, collection.name, route)
+        rows = batch.where("request_id IS NOT NULL")
+        for name in ("_id", *unique):
+            values = batch.where(F.col("_field") == name).select("_debut")
+            rows = flag_matches(rows, name, values, f"_new_{name}")
+        rows = rows.withColumn("_id", F.when(F.col("_new__id"), F.col("_id")))
+        known = {f"{n}: not unique": F.expr(f"{n} IS NOT NULL AND NOT _new_{n}") for n in unique}
+        rows = materialize(admission.refuse(rows, admission.DUPLICATE, known))
+        rows = admission.refuse_duplicates(rows, [(name,) for name in unique], "request_id")
+        outputs = routes(with_ids(admission.accepted(rows)), rows)
+        store.side_by_side({t: partial(t.write, own, batch_id) for t, own in outputs.items()})
+
+    store.side_by_side({t: partial(t.create, own) for t, own in routes(judged, judged).items()})
+    catch_up(union_all([judged, debuts]), store, collection.name, route)
     return stored.read(), quarantine.read()
 
 
@@ -153,15 +164,14 @@ def stream_inquiry_viewings(
     arrivals = _leads(source, INQUIRY_DOCUMENTS, "email", files_per_batch).unionByName(
         _leads(source, APPOINTMENT_DOCUMENTS, "attendee_email", files_per_batch)
     )
-    seen = SeenIds(store, "leads", "request_id")
     leads = BatchTable(store, "leads", along="at").create(arrivals)
     pairs = BatchTable(store, "inquiry_viewings").create(_matches(arrivals, arrivals, limit_ms))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new = leads.write(seen.first_deliveries(batch, batch_id), batch_id)
+        new = leads.write(batch, batch_id)
         earlier = leads.read_near(new, batch_id, margin=limit_ms)
         of_new_inquiries = _matches(new, earlier.unionByName(new), limit_ms)
         pairs.write(of_new_inquiries.unionByName(_matches(earlier, new, limit_ms)), batch_id)
 
-    catch_up(arrivals, store, pairs.name, match)
+    catch_up(arrivals.dropDuplicates(["request_id"]), store, pairs.name, match)
     return pairs.read()

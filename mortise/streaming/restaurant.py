@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortise.functions.clock import utc_hour
-from mortise.functions.money import line_amount
+from mortise.functions.money import wide_line_amount
 from mortise.operators import admission
-from mortise.operators.joins import lookup, rows_in_span
+from mortise.operators.joins import lookup, rows_near_keys
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edits
 from mortise.plans.restaurant.reports import dish_categories
 from mortise.plans.restaurant.subtotals import AMOUNT_COLUMNS, order_totals
 from mortise.schemas.requests import APP_REQUESTS
-from mortise.schemas.restaurant import FOOD_ORDERS, MAX_CENTS, MENU_ITEMS, ORDER_ITEMS
+from mortise.schemas.restaurant import FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS
 from mortise.sources.source import open_folders, select_requests
 from mortise.streaming.runner import FILES_PER_BATCH, catch_up
-from mortise.streaming.tables import BatchTable, SeenIds
-
-
-def _subtotals(lines: DataFrame) -> DataFrame:
-    return order_totals(lines).withColumnRenamed("total_cents", "subtotal_cents")
+from mortise.streaming.tables import BatchTable
 
 
 def stream_order_subtotals(
@@ -31,33 +27,31 @@ def stream_order_subtotals(
 ) -> DataFrame:
     """Keep every order's subtotal current while its lines arrive, however late or often.
 
-    Each batch upserts the orders it touched into ``order_subtotals``. An order is flagged if a
-    line's amount is negative or the total too large to store. Columns, for every known order with
-    a line: ``order_id, n_lines, subtotal_cents, out_of_range``.
+    Line ids and totals are Spark's keyed state, so a batch costs what it touches, and upserts just
+    those orders into ``order_subtotals``. An order is flagged if a line's amount is negative or the
+    total too large to store. Columns, for every known order with a line: ``order_id, n_lines,
+    subtotal_cents, out_of_range``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     lines = source.stream(ORDER_ITEMS, files_per_batch).select("id", *AMOUNT_COLUMNS)
-    seen = SeenIds(store, "order_subtotals", "id")
-    subtotals = BatchTable(store, "order_subtotals", key=["order_id"], along="order_id")
-    subtotals.create(_subtotals(lines))
-
-    def add_lines(batch: DataFrame, batch_id: int) -> None:
-        orders = rows_in_span(source.keys(FOOD_ORDERS, "order_id"), "order_id", batch)
-        gains = _subtotals(seen.first_deliveries(batch, batch_id)).join(orders, "order_id")
-        total = F.expr("IF(every(subtotal_cents IS NOT NULL), try_sum(subtotal_cents), NULL)")
-        out_of_range = F.bool_or("out_of_range") | total.isNull() | (total > MAX_CENTS)
-        subtotals.accumulate(
-            gains, batch, batch_id, subtotal_cents=total, out_of_range=out_of_range
-        )
-
-    catch_up(lines, store, subtotals.name, add_lines)
+    totals = order_totals(lines.dropDuplicates(["id"]))
+    totals = totals.withColumnRenamed("total_cents", "subtotal_cents")
+    subtotals = BatchTable(store, "order_subtotals", key=["order_id"]).create(totals)
+
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        orders = rows_near_keys(source.keys(FOOD_ORDERS, "order_id"), "order_id", touched)
+        subtotals.write(touched.join(orders, "order_id"), batch_id)
+
+    catch_up(totals, store, subtotals.name, upsert, "update")
     return subtotals.read()
 
 
 def _hourly_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    revenue = F.zeroifnull(F.sum(line_amount()))
+    # The state holds the wide sum, so an hour that is too large for a while recovers.
+    revenue = F.zeroifnull(F.sum(wide_line_amount())).try_cast("bigint")
     return (
         lookup(lines, dish_categories(menu), "menu_item_id")
+        .dropDuplicates(["id"])
         .groupBy("hour_start", "category")
         .agg(F.count("*").alias("n_lines"), revenue.alias("revenue_cents"))
     )
@@ -79,18 +73,9 @@ def stream_hourly_revenue(
     lines = source.stream(ORDER_ITEMS, files_per_batch).select(
         "id", "menu_item_id", "qty", "unit_price_cents", utc_hour("sent_at").alias("hour_start")
     )
-    menu = source.rows(MENU_ITEMS)
-    seen = SeenIds(store, "hourly_revenue", "id")
-    revenue = BatchTable(
-        store, "hourly_revenue", key=["hour_start", "category"], along="hour_start"
-    )
-    revenue.create(_hourly_revenue(lines, menu))
-
-    def add_lines(batch: DataFrame, batch_id: int) -> None:
-        gains = _hourly_revenue(seen.first_deliveries(batch, batch_id), menu)
-        revenue.accumulate(gains, batch, batch_id)
-
-    catch_up(lines, store, revenue.name, add_lines)
+    hours = _hourly_revenue(lines, source.rows(MENU_ITEMS))
+    revenue = BatchTable(store, "hourly_revenue", key=["hour_start", "category"]).create(hours)
+    catch_up(hours, store, revenue.name, revenue.write, "update")
     return revenue.read()
 
 
@@ -117,7 +102,7 @@ def stream_order_updates(
     orders = BatchTable(store, FOOD_ORDERS.name, key=["id"]).create(never_updated)
 
     def merge(touched: DataFrame, batch_id: int) -> None:
-        candidates = rows_in_span(original, "id", touched)
+        candidates = rows_near_keys(original, "id", touched)
         updated = update_by_key(candidates, touched, "id", EDITABLE_COLUMNS, how="inner")
         orders.write(updated.withColumnRenamed("edited_at", "updated_at"), batch_id)
 

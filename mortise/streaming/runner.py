@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.session import default_settings, is_local
-from mortise.sources.scratch import staged
+from mortise.sources.scratch import scratch_scope, staged
 from mortise.sources.store import Store
 
 FILES_PER_BATCH = 1000
@@ -39,11 +39,11 @@ def catch_up(
 
     After a stop the last batch comes again, with the same id and rows. The batch is staged first,
     so it is computed once however often the writer reads it, and the writer works in the store's
-    session, where adaptive execution can split skewed joins.
+    session, where adaptive execution can split skewed joins. No scratch outlasts its batch.
     """
 
     def stage_and_write(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, store.spark) as rows:
+        with scratch_scope(store.spark), staged(batch, store.spark) as rows:
             write_batch(rows, batch_id)
 
     with default_settings(store.spark, _stream_settings(store.spark)):

@@ -6,25 +6,23 @@ it is replayed after a stop it therefore sees the same rows, and its write repla
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import lookup, rows_in_span, union_all
+from mortise.operators.joins import rows_in_span
 from mortise.operators.merge import upsert
 from mortise.operators.ordering import first_within
 from mortise.sources.store import Store
 
 BATCHES_PER_GROUP = 64
 
-_BLOCK_BITS = 6
-
 
 class BatchTable:
     """Some starting rows plus the batches since, which are merged when the table is read.
 
     With a ``key`` a batch's rows replace earlier ones with that key; without one they are appended.
     Writing a batch costs what it holds, not what the table holds. Each group of
-    ``BATCHES_PER_GROUP`` batches is compacted once, to keep the number of files down.
+    ``BATCHES_PER_GROUP`` batches is compacted once, to few files and the newest row of each key.
 
     ``along`` names a column in which the rows of a batch tend to lie close together, such as a time
     or a generated id. That is only used to skip files, and no result depends on it.
@@ -53,21 +51,8 @@ class BatchTable:
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         return self.store.write(self._batch(group, batch_id), stamped).drop("_batch")
 
-    def accumulate(
-        self, gains: DataFrame, batch: DataFrame, batch_id: int, **aggregates: Column
-    ) -> None:
-        """Add the ``gains`` per key that a ``batch`` brings to the stored totals.
-
-        Each column is summed, unless it is given another of the ``aggregates``.
-        """
-        values = [name for name in gains.columns if name not in self.key]
-        totals = (aggregates.get(name, F.sum(name)).alias(name) for name in values)
-        both = union_all([gains.withColumn("_new", F.lit(True)), self.read_near(batch, batch_id)])
-        merged = both.groupBy(*self.key).agg(F.bool_or("_new").alias("_new"), *totals)
-        self.write(merged.where("_new").select(*gains.columns), batch_id)
-
     def read(self, before: int | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was ``before`` a certain batch."""
+        """Return the table as it is now, or as it was ``before`` a batch that is not compacted."""
         start = self.store.read(f"{self.name}/start")
         compacted = self.store.locations(f"{self.name}/compacted-*")
         parts = compacted | self.store.locations(self._batch(len(compacted), "*"))
@@ -77,7 +62,7 @@ class BatchTable:
         if before is not None:
             changes = changes.where(F.col("_batch") < before)
         if self.key and (compacted or len(parts) > 1):
-            changes = first_within(changes, 1, self.key, [F.desc("_batch")], "_newest")
+            changes = self._newest(changes)
         changes = changes.select(*start.columns)
         return upsert(start, changes, self.key) if self.key else start.unionByName(changes)
 
@@ -85,37 +70,18 @@ class BatchTable:
         """Return the earlier rows that lie within ``margin`` of the batch's span ``along``."""
         return rows_in_span(self.read(before=batch_id), self.along, batch, margin)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_within(rows, 1, self.key, [F.desc("_batch")], "_newest").drop("_newest")
+
     def _batch(self, group: int, batch_id: int | str) -> str:
         return f"{self.name}/group-{group}/batch-{batch_id}"
 
     def _compact(self, group: int) -> None:
         batches = self.store.locations(self._batch(group, "*"))
         rows = self.store.spark.read.parquet(*batches.values())
-        # The hash spreads a very common value of ``along`` over several files.
-        order = [*filter(None, [self.along]), F.xxhash64(*rows.columns)]
+        if self.key:
+            rows, order = self._newest(rows), self.key
+        else:
+            # The first column spreads a very common value of ``along`` over several files.
+            order = [*filter(None, [self.along]), rows.columns[0]]
         self.store.write_clustered(f"{self.name}/compacted-{group}", rows, order)
-
-
-class SeenIds:
-    """The integer ids that a feed has delivered, as a table of 64-bit masks.
-
-    A row may come again at any time, so no id can ever be forgotten. ``dropDuplicates`` would keep
-    a state entry for each, and send all copies of a row to one task. Here neighbouring ids take a
-    bit each, and copies are merged before the shuffle.
-    """
-
-    def __init__(self, store: Store, name: str, column: str):
-        self.column = column
-        nothing = store.spark.range(0).selectExpr("id AS block", "id AS mask")
-        self._masks = BatchTable(store, f"seen/{name}", along="block").create(nothing)
-
-    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Note the batch's ids, and return once each of its rows that no earlier batch had."""
-        bit = F.expr(f"shiftleft(1L, CAST(pmod({self.column}, {2**_BLOCK_BITS}) AS int))")
-        blocked = batch.withColumn("block", F.shiftright(self.column, _BLOCK_BITS))
-        own = self._masks.write(blocked.groupBy("block").agg(F.bit_or(bit).alias("mask")), batch_id)
-        earlier = self._masks.read_near(own, batch_id)
-        seen = earlier.groupBy("block").agg(F.bit_or("mask").alias("mask"))
-        is_new = F.zeroifnull("mask").bitwiseAND(bit) == 0
-        new = lookup(blocked, seen, "block", "left").where(is_new)
-        return new.select(*batch.columns).distinct()

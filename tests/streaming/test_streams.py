@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mortise.jobs import all_jobs
+from mortise.operators.joins import rows_near_keys
 from mortise.sql_text import sql_for
 from mortise.streaming import tables
 from mortise.streaming.estate import stream_inquiry_viewings, stream_unique_users
-from mortise.streaming.restaurant import stream_order_updates
-from mortise.streaming.tables import BatchTable, SeenIds
+from mortise.streaming.restaurant import stream_order_subtotals, stream_order_updates
+from mortise.streaming.tables import BatchTable
 from tests.support.documents import appointment, inquiry, user
 from tests.support.frames import assert_same_rows, rows_of, run_sql, tuples
-from tests.support.inputs import add_file, hours, make_input, read_sample, request, roughened
+from tests.support.inputs import add_file, hours, make_input, oid, read_sample, request, roughened
 
 FEEDS = {
     "stream_order_subtotals": "order_items",
@@ -99,26 +100,42 @@ def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path)
     assert rows_of(pairs, "appointment_request_id", "wait_ms") == [(1, 0), (2, 72 * 3_600_000)]
 
 
-def test_a_batch_table_reads_as_of_any_batch_across_compactions(spark, store, monkeypatch):
+def test_a_batch_table_keeps_the_newest_row_of_each_key_across_compactions(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
     table = BatchTable(store, "t", key=["k"]).create(
         spark.sql("VALUES (NULL, -1), (9, -1) t(k, v)")
     )
     for batch_id in (0, 1, 2, 2, 3):
         table.write(spark.sql(f"VALUES (NULL, {batch_id}), ({batch_id}, 0) t(k, v)"), batch_id)
-    assert rows_of(table.read(before=1)) == [(0, 0), (9, -1), (None, 0)]
+    assert rows_of(table.read(before=2)) == [(0, 0), (1, 0), (9, -1), (None, 1)]
+    assert rows_of(table.read(before=3)) == [(0, 0), (1, 0), (2, 0), (9, -1), (None, 2)]
     assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 0), (3, 0), (9, -1), (None, 3)]
+    assert store.read("t/compacted-0").count() == 3
 
 
-def test_any_id_is_delivered_once_and_a_replayed_batch_sees_the_same_rows(spark, store):
-    seen = SeenIds(store, "numbers", "id")
-
-    def new_among(batch_id: int, *ids: int) -> list[int]:
-        batch = spark.createDataFrame([(each,) for each in ids], "id bigint")
-        return [each for (each,) in rows_of(seen.first_deliveries(batch, batch_id))]
+def test_any_id_counts_once_across_batches(spark, store, tmp_path):
+    def lines(*ids: int) -> list[tuple]:
+        return [(each, 1, 1, 1, 1, hours(0)) for each in ids]
 
     extremes = [-(2**63), -1, 63, 2**63 - 1]
-    assert new_among(0, *extremes, 63) == extremes
-    assert new_among(1) == []
-    for _ in range(2):
-        assert new_among(2, *extremes, -65, 0, 127) == [-65, 0, 127]
+    folder = make_input(tmp_path, food_orders=[(1,)], order_items=lines(*extremes, 63))
+    add_file(tmp_path / "input", "order_items", [])
+    add_file(tmp_path / "input", "order_items", lines(*extremes, -65, 0, 127))
+    assert rows_of(stream_order_subtotals(spark, folder, files_per_batch=1)) == [(1, 7, 7, False)]
+
+
+def test_an_id_that_an_earlier_batch_took_is_replaced(spark, store, tmp_path):
+    sent = [request(n, "users INSERT", user(_id=oid(5), email=f"{n}@x.test")) for n in (2, 1)]
+    folder = make_input(tmp_path, app_requests=sent[:1])
+    stream_unique_users(spark, folder, store.root)
+    add_file(tmp_path / "input", "app_requests", sent[1:])
+    stream_unique_users(spark, folder, store.root)
+    late, early = rows_of(BatchTable(store, "users").read(), "request_id", "_id")
+    assert early == (2, oid(5)) and late[1] != oid(5)
+
+
+def test_a_stray_key_does_not_widen_what_a_batch_reads(spark):
+    batch = spark.sql("VALUES (3L), (90000L), (90002L), (9000000000L), (NULL) AS batch(id)")
+    near = rows_near_keys(spark.range(100_000), "id", batch)
+    assert rows_of(near) == [(3,), (90_000,), (90_001,), (90_002,)]
+    assert rows_near_keys(spark.range(9), "id", batch.limit(0)).isEmpty()
