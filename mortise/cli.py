@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import get_args
 
 from mortise.jobs import all_jobs
@@ -11,9 +12,13 @@ from mortise.session import build_session
 from mortise.sources.store import Store
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _converter(annotation: type) -> Callable[[str], object]:
     wanted = next(iter(get_args(annotation)), annotation)
-    return getattr(wanted, "fromisoformat", wanted)
+    return _day if wanted is date else getattr(wanted, "fromisoformat", wanted)
 
 
 def build_parser() -> argparse.ArgumentParser:
