@@ -1,15 +1,5 @@
-WITH requests AS ({{parsed_requests}}),
-b AS ({{listing_points}}),
-a AS (
-    SELECT request_id, TRY_CAST(text['near[0]'] AS DOUBLE) AS longitude,
-        TRY_CAST(text['near[1]'] AS DOUBLE) AS latitude,
-        coalesce(TRY_CAST(text['max_m'] AS DOUBLE), 5000) AS max_m
-    FROM requests
-    WHERE target = 'listings' AND op = 'FIND' AND kind['near[2]'] IS NULL
-        AND kind['near[0]'] IN ('int', 'long', 'double') AND abs(longitude) <= 180
-        AND kind['near[1]'] IN ('int', 'long', 'double') AND abs(latitude) <= 90
-        AND coalesce(kind['max_m'], 'null') IN ('null', 'int', 'long', 'double')
-)
+WITH a AS ({{saved_centres}}),
+b AS ({{listing_points}})
 SELECT request_id, _id, ({{metres_from_a_to_b}}) AS distance_m
 FROM a, b
 WHERE distance_m <= max_m

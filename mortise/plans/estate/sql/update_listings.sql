@@ -1,4 +1,4 @@
-WITH requests AS ({{parsed_requests}}),
+WITH requests AS ({{sound_listing_edits}}),
 changes AS (
     SELECT text['_id'] AS _id, count(*) AS n, max(sent_at) AS last_sent,
         arg_max(text['title'], (sent_at, request_id)) AS new_title,
@@ -6,13 +6,6 @@ changes AS (
         arg_max(text['status'], (sent_at, request_id)) AS new_status,
         arg_max(text['price'], (sent_at, request_id))::DOUBLE AS new_price
     FROM requests
-    WHERE target = 'listings' AND op = 'UPDATE' AND kind['_id'] LIKE 'string%'
-        AND coalesce(kind['title'], 'string') LIKE 'string%'
-        AND coalesce(kind['description'], 'string') LIKE 'string%'
-        AND (kind['status'] IS NULL OR text['status'] IN ('FOR_SALE', 'SOLD', 'FOR_RENT', 'RENTED'))
-        AND (kind['price'] IS NULL
-            OR kind['price'] IN ('int', 'long', 'double')
-            AND TRY_CAST(text['price'] AS DOUBLE) >= 0)
     GROUP BY ALL
 )
 SELECT _id, coalesce(new_title, title) AS title,
