@@ -3,11 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
-from mortise.jobs import all_jobs
+from mortise.jobs import Job, all_jobs
 from mortise.session import build_session
 from mortise.sources.store import Store
 
@@ -21,11 +21,11 @@ def _converter(annotation: type) -> Callable[[str], object]:
     return _day if wanted is date else getattr(wanted, "fromisoformat", wanted)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """Derive the commands from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="mortise", description="Run one of the jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -52,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job. Its result is saved in the output folder or, without one, its start is shown."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output_dir = arguments.pop("job"), arguments.pop("output_dir")
     if "output_dir" in inspect.signature(job).parameters:
         arguments["output_dir"] = output_dir

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,17 +13,21 @@ from mortise import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Return every batch and streaming job: the functions of a session and an ``input_dir``."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Return the module's own jobs: its functions of a session and an ``input_dir``."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """Return every batch and streaming job of the three domains."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {name: job for module in modules for name, job in jobs_in(module).items()}

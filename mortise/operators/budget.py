@@ -37,7 +37,8 @@ def _settle_up_to_event(rows: DataFrame) -> list[DataFrame]:
     marked = lookup(rows, small, _SAME_KIND, "left").withColumn("counts", F.expr("turn <=> first"))
     summed = running_sum(marked, "used", F.expr("IF(counts, amount, 0)"), ["owner"], ["turn"])
     large_fits = "2 * amount > room AND used + amount <= room AND coalesce(turn < first, true)"
-    summed = materialize(summed.withColumn("fits", F.expr(f"IF(counts, used <= room, {large_fits})")))
+    fits = F.expr(f"IF(counts, used <= room, {large_fits})")
+    summed = materialize(summed.withColumn("fits", fits))
     events = summed.where("counts <> fits").groupBy("owner").agg(F.min("turn").alias("event"))
     placed = lookup(summed, events, "owner", "left")
     admitted = materialize(placed.where("fits AND coalesce(turn <= event, true)"))

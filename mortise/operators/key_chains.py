@@ -31,7 +31,7 @@ def chain_links(requests: DataFrame) -> DataFrame:
 
 
 def _first_steps(links: DataFrame, seen: DataFrame) -> DataFrame:
-    """Tell for each linked change what it knows itself, and from which change it learns the rest."""
+    """Tell for each linked change what it knows itself, and from whom it learns the rest."""
     linked = links.select("request_id").union(links.select("earlier.request_id"))
     # Either the earlier change is what left the key as it was seen, or only its failure did.
     borne_out = (

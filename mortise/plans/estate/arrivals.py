@@ -53,7 +53,7 @@ def as_stored(requests: DataFrame, collection: Collection, *extra: str) -> DataF
 
 
 def as_exported(documents: DataFrame) -> DataFrame:
-    """Prepare stored documents for JSON, where their unknown fields are an object and not a text."""
+    """Prepare stored documents for JSON, where their unknown fields are an object, not a text."""
     return documents.withColumn(UNKNOWN, F.try_parse_json(UNKNOWN))
 
 

@@ -16,6 +16,7 @@ _TRACKED = ("status", "price")
 
 # What happens at one instant is ordered by these phases.
 _BEFORE, _DURING, _AFTER = range(3)
+_IN_TIME = ["at", "phase", "request_id"]
 
 
 def _changes(listings: DataFrame, edits: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _changes(listings: DataFrame, edits: DataFrame) -> DataFrame:
     timeline = union_all([readings, edits.withColumn("phase", F.lit(_DURING))])
     for name in _TRACKED:
         sent = F.when(F.isnotnull(name), F.struct("at", "request_id", F.col(name).alias("value")))
-        timeline = running_max(timeline, f"last_{name}", sent, ["_id"], ["at", "phase", "request_id"])
+        timeline = running_max(timeline, f"last_{name}", sent, ["_id"], _IN_TIME)
     state = F.struct(*(F.coalesce(f"last_{name}.value", name).alias(name) for name in _TRACKED))
     return (
         lookup(timeline.where(F.col("phase") != _DURING).drop(*_TRACKED), listings, "_id")
@@ -65,7 +66,7 @@ def listing_history(
     timeline = union_all([changes, listings.withColumn("phase", F.lit(_DURING)), inquiries])
     closes, opens, asks = (F.col("phase") == phase for phase in (_BEFORE, _DURING, _AFTER))
     versions = (
-        running_sum(timeline, "version", opens.cast("int"), ["_id"], ["at", "phase", "request_id"])
+        running_sum(timeline, "version", opens.cast("int"), ["_id"], _IN_TIME)
         .groupBy("_id", F.col("version").cast("int").alias("version"))
         .agg(
             *(F.max(F.when(opens, F.col(name))).alias(name) for name in _TRACKED),

@@ -107,7 +107,7 @@ def text_index(store: Store) -> ListingIndex:
 
 
 def location_index(store: Store, cell_degrees: float | None = None) -> ListingIndex:
-    """Whole listings clustered by grid cell. Unless a size is given, the stored cells keep theirs."""
+    """Whole listings clustered by grid cell. Unless a size is given, the cells keep theirs."""
     name = "indexes/location"
     if cell_degrees is None:
         stored = store.read(name).select("cell_degrees").first() if store.has(name) else None

@@ -24,7 +24,8 @@ _DISH_IN_ORDER = ["order_id", "menu_item_id"]
 
 def _screen(source: Source, batch: DataFrame) -> DataFrame:
     judged = admission.refuse_invalid(admission.accept_all(batch), ORDER_ITEMS)
-    judged = admission.refuse(judged, admission.INVALID, {"amount: unsigned": wide_line_amount() < 0})
+    negative = {"amount: unsigned": wide_line_amount() < 0}
+    judged = admission.refuse(judged, admission.INVALID, negative)
     parents = {"order_id": source.keys(FOOD_ORDERS), "menu_item_id": source.keys(MENU_ITEMS)}
     return admission.refuse_orphans(judged, parents).withColumn("turn", F.struct("sent_at", "id"))
 
@@ -40,7 +41,8 @@ def _fitting(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*ORDER_ITEMS.names, "turn", "amount", "room")
     )
     admitted = admit_within_budget(claims.selectExpr("*", "order_id owner", "menu_item_id kind"))
-    lines = running_sum(claims.join(admitted, "id"), "used", F.col("amount"), ["order_id"], ["turn"])
+    lines = claims.join(admitted, "id")
+    lines = running_sum(lines, "used", F.col("amount"), ["order_id"], ["turn"])
     return lines.withColumn("subtotal_cents", MAX_CENTS - F.col("room") + F.col("used"))
 
 
@@ -62,9 +64,10 @@ def insert_order_lines(
     source, store = open_folders(spark, input_dir, output_dir)
     lines, in_batch = source.delivered(ORDER_ITEMS), F.col("sent_at") >= instant(batch_start)
     judged = materialize(_screen(source, lines.where(in_batch).distinct()))
+    earlier = lines.where(~in_batch)
 
     touched = admission.accepted(judged).select("order_id").distinct()
-    stored = materialize(lookup(lines.where(~in_batch), touched, "order_id", "left_semi").distinct())
+    stored = materialize(lookup(earlier, touched, "order_id", "left_semi").distinct())
     judged = materialize(admission.refuse_stored_keys(judged, ORDER_ITEMS.unique, stored))
     added = materialize(_fitting(admission.accepted(judged), stored))
 
@@ -72,15 +75,16 @@ def insert_order_lines(
     judged = lookup(judged, holders, _DISH_IN_ORDER, "left")
     taken = {"order_id,menu_item_id: not unique": F.expr("holder < turn")}
     too_much = {"subtotal_cents: unsigned": F.expr("NOT holder <=> turn")}
-    judged = admission.refuse(admission.refuse(judged, admission.DUPLICATE, taken), OVERFLOW, too_much)
+    judged = admission.refuse(judged, admission.DUPLICATE, taken)
+    judged = admission.refuse(judged, OVERFLOW, too_much)
 
-    totals = added.groupBy(F.col("order_id").alias("id")).agg(F.max("subtotal_cents").alias("total"))
+    totals = added.groupBy("order_id").agg(F.max("subtotal_cents")).toDF("id", "total")
     orders = source.rows(FOOD_ORDERS).join(totals, "id", "left")
     orders = orders.withColumn("subtotal_cents", F.coalesce("total", "subtotal_cents"))
     store.write_all(
         {
             # The batch shares its files with the stored lines, so those are copied, as they lie.
-            ORDER_ITEMS.name: lines.where(~in_batch).union(added.select(*ORDER_ITEMS.names)),
+            ORDER_ITEMS.name: earlier.union(added.select(*ORDER_ITEMS.names)),
             FOOD_ORDERS.name: orders.drop("total"),
             quarantine_of(ORDER_ITEMS.name): admission.refused(judged).select(
                 *ORDER_ITEMS.names, "outcome", "reasons"

@@ -116,7 +116,11 @@ CASES = {
             ],
             "enrollments": [(1, 8, 2), (2, 8, 3), (3, 8, 4), (4, 8, 5), (5, 8, 5)],
         },
-        [("instructor", "7", 1, 2, 1, 60), ("room", "R1", 1, 3, 1, 60), ("student", "8", 4, 5, 2, 60)],
+        [
+            ("instructor", "7", 1, 2, 1, 60),
+            ("room", "R1", 1, 3, 1, 60),
+            ("student", "8", 4, 5, 2, 60),
+        ],
     ),
     "listing_lead_funnel": (
         {
@@ -220,7 +224,9 @@ CASES = {
         {
             "listings": [
                 stored_listing(1),
-                stored_listing(2, title=None, type="house", bedrooms=-1, location=point(181.0, 0.0)),
+                stored_listing(
+                    2, title=None, type="house", bedrooms=-1, location=point(181.0, 0.0)
+                ),
             ]
         },
         [

@@ -30,7 +30,8 @@ def test_the_load_stores_indexes_and_searches(spark, store, tmp_path):
     estate_load(spark, make_input(tmp_path, app_requests=sent), store.root)
 
     (stored_user,) = store.read("users").collect()
-    assert len(stored_user["_id"]) == 24 and json.loads(stored_user["_unknown"]) == {"shoe_size": 40}
+    assert len(stored_user["_id"]) == 24
+    assert json.loads(stored_user["_unknown"]) == {"shoe_size": 40}
     assert rows_of(store.read("quarantine/users"), "reasons") == [(["email: not unique"],)]
     assert rows_of(store.read("quarantine/inquiries"), "payload") == [("{deliberately broken",)]
 
@@ -164,7 +165,8 @@ def test_lookups_reach_the_files_and_the_layout_loses_no_value(spark, store, tmp
 
 def test_a_sent_id_is_kept_unless_it_is_ill_formed_or_taken(spark, store, tmp_path):
     ids = [oid(77), oid(77), "nonsense", ABSENT]
-    sent = [request(n, "inquiries INSERT", inquiry(_id=i, message=str(n))) for n, i in enumerate(ids)]
+    inquiries = [inquiry(_id=key, message=str(n)) for n, key in enumerate(ids)]
+    sent = [request(n, "inquiries INSERT", each) for n, each in enumerate(inquiries)]
     folder = make_input(tmp_path, app_requests=sent)
     estate_load(spark, folder, store.root)
     stored = [key for _, key in rows_of(store.read("inquiries"), "message", "_id")]

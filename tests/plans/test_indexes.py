@@ -90,5 +90,6 @@ def test_a_second_lookup_writes_nothing(spark, store, data_dir, name):
 def test_a_lookup_sees_rows_that_arrived_after_its_layout(spark, store, tmp_path):
     folder = make_input(tmp_path, listings=[stored_listing(1)])
     for count in (1, 2):
-        assert all_jobs()["listings_in_city"](spark, folder, store.root, city="Elmby").count() == count
+        found = all_jobs()["listings_in_city"](spark, folder, store.root, city="Elmby")
+        assert found.count() == count
         add_file(tmp_path / "input", "listings", [stored_listing(count + 1)])

@@ -86,10 +86,14 @@ def test_a_total_that_fits_survives_partial_sums_that_do_not(spark, tmp_path):
         place = tmp_path / str(signs.index(-1))
         folder = make_input(place, PARENTS)
         for number, sign in enumerate(signs):
-            add_file(place / "input", "order_items", [(number, 1, 1, sign * MOST_QTY, MAX_CENTS, NOON)])
-        assert rows_of(subtotals.subtotals_after_line_edits(spark, folder)) == [(1, total, total, False)]
-    assert rows_of(stream_hourly_revenue(spark, folder, files_per_batch=1)) == [(NOON, "MAIN", 3, total)]
-    assert rows_of(stream_order_subtotals(spark, folder, files_per_batch=1)) == [(1, 3, total, True)]
+            line = (number, 1, 1, sign * MOST_QTY, MAX_CENTS, NOON)
+            add_file(place / "input", "order_items", [line])
+        edited = subtotals.subtotals_after_line_edits(spark, folder)
+        assert rows_of(edited) == [(1, total, total, False)]
+    by_hour = stream_hourly_revenue(spark, folder, files_per_batch=1)
+    assert rows_of(by_hour) == [(NOON, "MAIN", 3, total)]
+    by_order = stream_order_subtotals(spark, folder, files_per_batch=1)
+    assert rows_of(by_order) == [(1, 3, total, True)]
 
 
 def test_an_append_writes_only_its_new_rows(spark, store, tmp_path):

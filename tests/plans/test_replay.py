@@ -146,7 +146,8 @@ def test_long_chains_of_key_changes_take_a_few_passes(spark, store, tmp_path):
     tables = {name: [] for name in LANDED} | {"diners": diners, "app_requests": log}
     tables["food_orders"] = [{"id": 1, "customer_id": 1000}]
 
-    assert_replayed(replay_write_log(spark, make_input(tmp_path, tables), store.root), store, tables)
+    result = replay_write_log(spark, make_input(tmp_path, tables), store.root)
+    assert_replayed(result, store, tables)
     assert rows_of(store.read("food_orders"), "customer_id") == [(2000,)]
     (last_guess,) = store.locations("progress/*/restaurant/applied").values()
     assert int(last_guess[-6:]) <= 3

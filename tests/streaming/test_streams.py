@@ -100,7 +100,7 @@ def test_a_booking_matches_from_zero_to_exactly_72_hours(spark, store, tmp_path)
     assert rows_of(pairs, "appointment_request_id", "wait_ms") == [(1, 0), (2, 72 * 3_600_000)]
 
 
-def test_a_batch_table_keeps_the_newest_row_of_each_key_across_compactions(spark, store, monkeypatch):
+def test_a_batch_table_keeps_each_keys_newest_row_across_compactions(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
     table = BatchTable(store, "t", key=["k"]).create(
         spark.sql("VALUES (NULL, -1), (9, -1) t(k, v)")
