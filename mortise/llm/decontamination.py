@@ -164,6 +164,7 @@ def find_contamination(
     """
     wanted = materialize(_item_windows(benchmark.select("item_id", "text").toDF("id", "text")))
     texts = docs.select(id_column, text_column).toDF("id", "text").dropna(subset="id")
+    enough = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
     return (
         _alignments(_document_windows(texts, wanted), wanted)
         .withColumn("place", F.explode("places"))
@@ -173,7 +174,7 @@ def find_contamination(
             F.min("item_tokens").alias("item_tokens"),
             F.max("changed").alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), F.col("item_tokens") * min_share))
+        .where(F.col("matched_tokens") >= enough)
         .withColumnRenamed("id", id_column)
     )
 
@@ -181,6 +182,6 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the rows, with all their columns, for whose id :func:`find_contamination` has no leak."""
+    """Drop the rows for whose id :func:`find_contamination` has a leak. All columns stay."""
     leaks = find_contamination(docs, benchmark, id_column=id_column, text_column=text_column)
     return without_ids(docs, leaks.select(id_column), id_column)

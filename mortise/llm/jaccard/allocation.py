@@ -69,7 +69,8 @@ def shared_entries(sets: DataFrame, bands: Bands) -> DataFrame:
 
 def postings(entries: DataFrame) -> DataFrame:
     """Return the index as ``(key, id, block)``. A neighbour's key is its signature inverted."""
-    return entries.where("own").selectExpr("if(deleted, ~signature, signature) AS key", "id", "block")
+    key = "if(deleted, ~signature, signature) AS key"
+    return entries.where("own").selectExpr(key, "id", "block")
 
 
 def allocate_probes(entries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining a few facts per document back to the documents, without moving their texts if possible."""
+"""Joining a few facts per document back to the documents, if possible without moving these."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -94,7 +94,7 @@ def fit_tagger(
     rate: float = 0.5,
     penalty: float = 0.02,
 ) -> Tagger:
-    """Maximise the likelihood of the tags with AdaGrad, under a quadratic penalty on the weights."""
+    """Maximise the likelihood of the tags with AdaGrad, penalising the weights' squares."""
     tagger = Tagger(np.zeros((n_features, _N_TAGS)), np.zeros((_N_TAGS, _N_TAGS)))
     tagger.transitions[OUTSIDE, INSIDE] = _NEVER
     parameters = tagger.weights, tagger.transitions

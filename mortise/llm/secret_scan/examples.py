@@ -46,7 +46,8 @@ class ExampleMaker:
         return "".join(self._random.choices(alphabet, k=self._random.randint(least, most or least)))
 
     def _word(self) -> str:
-        return self._random.choice([self._random.choice(_PLAIN_WORDS), self._string(ascii_lowercase, 3, 9)])
+        choose = self._random.choice
+        return choose([choose(_PLAIN_WORDS), self._string(ascii_lowercase, 3, 9)])
 
     def _issued(self) -> str:
         """A credential that can be told from its form alone."""
@@ -103,7 +104,8 @@ class ExampleMaker:
             name = choose([str, str, str.upper])(choose(names))
             return choose(_ASSIGNMENTS).replace("{name}", name)
 
-        address = f"{choose(['postgres', 'https', 'redis'])}://{self._word()}:{{value}}@{self._word()}"
+        scheme = choose(["postgres", "https", "redis"])
+        address = f"{scheme}://{self._word()}:{{value}}@{self._word()}"
         forms = [
             (assigned(_SECRET_NAMES), self._chosen, True),
             (assigned(_SECRET_NAMES), choose([self._chosen, self._issued]), True),

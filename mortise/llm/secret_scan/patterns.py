@@ -36,7 +36,7 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     for kind, (pattern, least) in _RULES.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)):
             matches = re.finditer(pattern, text_at(texts, row), re.ASCII)
-            spans[row] += [Span(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            spans[row] += [Span(kind, *each.span(1)) for each in matches if len(each[1]) >= least]
     return spans
 
 

@@ -104,7 +104,7 @@ def secret_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
 
 
 def find_secrets(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
-    """Replace each row's text by ``secrets``, an array of ``(kind, start, end)``, without a shuffle.
+    """Replace each row's text by ``secrets``, an array of ``(kind, start, end)``.
 
     Places count code points and leave out the end. Every match of a pattern is listed, under the
     kinds ``assign``, ``access`` and ``hex``, and the tagger adds spans of the kind ``tagged``.

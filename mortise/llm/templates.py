@@ -22,7 +22,8 @@ _NUMBER_WORDS = frozenset(
     hundred thousand million billion dozen half twice thrice""".split()
 )
 # Units of money, length, mass, volume, time, speed and data; a name also counts in the plural.
-_UNIT_SIGNS = "$ € £ ¥ % ° usd eur gbp mm cm m km ft mg g kg lb lbs oz ml l ms min hr mph kph kb mb gb"
+_UNIT_SIGNS = """$ € £ ¥ % ° usd eur gbp mm cm m km ft mg g kg lb lbs oz ml l ms min hr mph kph
+    kb mb gb"""
 _UNIT_NAMES = """dollar cent euro pound yen percent degree millimeter millimetre centimeter
     centimetre meter metre kilometer kilometre inch inches foot feet yard mile acre gram kilogram
     ounce ton tonne milliliter millilitre liter litre gallon quart pint cup second minute hour day
@@ -35,10 +36,11 @@ _OPENERS = frozenset(
     """a after all an and answer are as assume at before but by calculate can compute consider
     determine did do does during each every find for from given he her his how i if in is it its
     let my no now of on or our question she since so solve some suppose that the their then there
-    these they this to was we were what when where which while who why will with write you""".split()
+    these they this to was we were what when where which while who why will with write
+    you""".split()
 )
 # Scripts without spaces between words give a token per character.
-_IDEOGRAPHS = "぀-ヿ㐀-鿿"
+_IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[^\W\d_{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}$€£¥%°]")
 
 

@@ -7,7 +7,6 @@ summary row per block: the last separator so far, and the number of separators s
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +27,9 @@ def _blocks(token_files: DataFrame, width: int, block_tokens: int, one_stream: b
     """Return each block's place in its file (``skip``, ``size``) and in its stream (``first``)."""
     broken = F.raise_error(F.format_string("%s ends in the middle of a token.", "path"))
     n_tokens = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(broken)
-    sized = token_files.where("path IS NOT NULL AND length > 0").select(
-        "path", n_tokens.alias("total"), (F.lit("") if one_stream else F.col("path")).alias("stream")
-    )
+    stream = F.lit("") if one_stream else F.col("path")
+    sized = token_files.where("path IS NOT NULL AND length > 0")
+    sized = sized.select("path", n_tokens.alias("total"), stream.alias("stream"))
     if one_stream:
         placed = running_sum(sized.distinct(), "end", F.col("total"), [], ["path"])
         placed = placed.withColumn("stream_end", F.lit(placed.agg(F.max("end")).first()[0] or 0))

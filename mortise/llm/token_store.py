@@ -169,9 +169,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     spark = positions.sparkSession
     folder = files.qualified(spark, str(folder))
     per_page = _POSITIONS_PER_PAGE
-    pages = shard_files.read_manifest(spark, folder, MANIFEST_SCHEMA).withColumn(
-        "page", F.expr(f"explode(sequence(start div {per_page}, (start + n_tokens) div {per_page}))")
-    )
+    covered = F.expr(f"explode(sequence(start div {per_page}, (start + n_tokens) div {per_page}))")
+    pages = shard_files.read_manifest(spark, folder, MANIFEST_SCHEMA).withColumn("page", covered)
     wanted = positions.toDF("position").selectExpr(
         "bigint(position) AS position", f"position div {per_page} AS page"
     )

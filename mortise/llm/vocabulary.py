@@ -1,4 +1,4 @@
-"""Tokenizer files in the JSON format of the ``tokenizers`` library, and encoding with that library."""
+"""Tokenizer files of the ``tokenizers`` library, and encoding with that library."""
 
 import os
 from functools import lru_cache

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "It's  they'll   'd \n\n x \n",
     "<|endoftext|>",
     "a  <|endoftext|> <|startoftext|>b <|endof text|>",
-    "no\xa0 break   em　 wide\x85 next \x1c file ​ zero’ s",
-    "Éé é ́ ΣΑΣ İstanbul ǅ ß ½ ² ٣",
-    "東京タワー 👩‍👩‍👧 \U0001e4d0\U00031350 \x00 �",
+    "no\xa0 break \u2003 em\u3000 wide\x85 next \x1c file \u200b zero’ s",
+    "Éé e\u0301 \u0301 ΣΑΣ İstanbul ǅ ß ½ ² ٣",
+    "東京タワー 👩\u200d👩\u200d👧 \U0001e4d0\U00031350 \x00 \ufffd",
     "end. end, end.,! 3.14 a.b,c",
     "o" * 5001,
     "on" * 700 + " " * 300 + "=" * 999,
@@ -66,7 +66,10 @@ def write_corpus(folder: Path, texts: list, toxic: dict[int, int], items: list[s
             "n_chars": pa.array([len(each or "") for each in texts], number),
         },
         "labels": {"doc_id": pa.array(toxic, number), "toxic": pa.array(toxic.values(), number)},
-        "benchmark": {"item_id": pa.array(range(len(items)), number), "text": pa.array(items, text)},
+        "benchmark": {
+            "item_id": pa.array(range(len(items)), number),
+            "text": pa.array(items, text),
+        },
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")

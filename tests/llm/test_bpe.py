@@ -17,7 +17,7 @@ from mortise.llm.vocabulary import BYTE_LEVEL_FILE, WORD_LEVEL_FILE, library_enc
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, sample_texts, tokenizer
 from tests.support.frames import plan_of, rows_of
 
-_AWKWARD = [*" \n\t'.,!sa1é", "\xa0", " ", "́", "'ll", "  ", "<|endoftext|>"]
+_AWKWARD = [*" \n\t'.,!sa1é", "\xa0", "\u2003", "\u0301", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(_AWKWARD) | st.text(max_size=3)).map("".join), max_size=4)
 
 

@@ -32,7 +32,8 @@ def test_a_question_is_found_with_other_names_numbers_and_units(spark):
         question().lower(),
         question().upper().replace(".", "").replace(" ", "\n "),
     ]
-    docs = documents(spark, [f"{prose(30, n)} {text} {prose(30, -n)}" for n, text in enumerate(texts)])
+    embedded = [f"{prose(30, n)} {text} {prose(30, -n)}" for n, text in enumerate(texts)]
+    docs = documents(spark, embedded)
     found = rows_of(find_contamination(docs, benchmark(spark, question())))
     assert found == [(n, 0, 30, 30, changed) for n, changed in enumerate([0, 9, 5, 0, 0])]
 
@@ -77,7 +78,8 @@ def test_the_job_flags_every_literal_copy_and_little_else(spark, data_dir):
     texts = sample_texts(data_dir / "sf0.01")
     items = pq.read_table(data_dir / "sf0.01" / "benchmark.parquet")["text"].to_pylist()
     literal = {n for n, text in texts.items() if any(item in text for item in items)}
-    verdicts = dict(rows_of(benchmark_leaks(spark, str(data_dir / "sf0.01")), "doc_id", "contaminated"))
+    result = benchmark_leaks(spark, str(data_dir / "sf0.01"))
+    verdicts = dict(rows_of(result, "doc_id", "contaminated"))
     flagged = {n for n, contaminated in verdicts.items() if contaminated}
     assert verdicts.keys() == texts.keys()
     assert literal and literal <= flagged and len(flagged) <= 1.1 * len(literal)

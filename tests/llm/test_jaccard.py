@@ -42,7 +42,8 @@ def tangled_texts(seed: int) -> list[str | None]:
         copy = list(original)
         for _ in range(n_edits):
             place = chance.randrange(len(copy) + 1)
-            copy[place : place + chance.randint(0, 1)] = words(chance.randint(0, 1), chance.random())
+            inserted = words(chance.randint(0, 1), chance.random())
+            copy[place : place + chance.randint(0, 1)] = inserted
         return copy
 
     texts = []
@@ -68,7 +69,8 @@ def test_similar_sets_always_have_the_promised_equal_segments(threshold):
             pair = np.sort(universe[: n_common + own_part]), np.sort(universe[own_part:])
             small, large = (Ragged(values, offsets_of([len(values)])) for values in pair)
             indexed = set(bands.cut(small, own=True).signatures())
-            n_equal = {o: len(indexed & set(bands.cut(large, o).signatures())) for o in (True, False)}
+            cuts = {own: bands.cut(large, own) for own in (True, False)}
+            n_equal = {own: len(indexed & set(cut.signatures())) for own, cut in cuts.items()}
             own = n_equal[True] > 0
             assert n_equal[own] >= bands.least_equal(small.lengths, own=True)[0]
             assert n_equal[own] >= bands.least_equal(large.lengths, own)[0]
@@ -79,7 +81,8 @@ def test_every_link_between_different_sets_is_found(spark, width, threshold):
     texts = tangled_texts(width)
     sets = [shingles(text, width) for text in texts]
     classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
-    membership, links = similar_pairs(documents(spark, texts), width, threshold, block_shingles=5000)
+    docs = documents(spark, texts)
+    membership, links = similar_pairs(docs, width, threshold, block_shingles=5000)
     assert rows_of(membership) == list(enumerate(classes))
     distinct = [own if classes[n] == n else frozenset() for n, own in enumerate(sets)]
     assert_same_rows(tuples(links), all_links(distinct, threshold))
@@ -93,7 +96,8 @@ def test_groups_are_whole_however_many_blocks_they_span(spark, many_tasks, width
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in zip("aabb", (17, 20, 84, 99))]
+    sizes = [("a", 17), ("a", 20), ("b", 84), ("b", 99)]
+    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]
     groups = similarity_groups(documents(spark, texts), 1, 0.85)
     assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 

@@ -8,7 +8,9 @@ from tests.support.frames import plan_of, rows_of
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_the_rows_are_the_same_on_both_sides_of_the_limit(spark, many_tasks, monkeypatch, limit, join):
+def test_the_rows_are_the_same_on_both_sides_of_the_limit(
+    spark, many_tasks, monkeypatch, limit, join
+):
     monkeypatch.setattr(marks, "MAX_BROADCAST_BYTES", limit)
     docs = documents(spark, ["a", "b", "c", (None, "d")])
     kept = marks.without_ids(docs, spark.sql("VALUES (1), (1), (NULL), (7)"), "doc_id")

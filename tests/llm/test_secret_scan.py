@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +46,12 @@ def random_chain(seed: int) -> tuple[Tagger, Labelled]:
 
 def path_scores(tagger: Tagger, batch: Labelled) -> dict[tuple, float]:
     own = tagger.emissions(batch.features, batch.starts)
-    return {
-        path: own[range(6), path].sum()
-        + sum(tagger.transitions[step] for step, new in zip(pairwise(path), batch.starts[1:]) if not new)
-        for path in product(range(3), repeat=6)
-    }
+
+    def score(path: tuple) -> float:
+        steps = compress(pairwise(path), ~batch.starts[1:])
+        return own[range(6), path].sum() + sum(tagger.transitions[step] for step in steps)
+
+    return {path: score(path) for path in product(range(3), repeat=6)}
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -112,7 +113,10 @@ def test_held_out_lines_are_tagged_accurately(tagger):
     maker = ExampleMaker([prose(500, "unseen")], seed=99)
     texts, made = zip(*(maker.example() for _ in range(1000)))
     found = secret_spans(pa.array(texts), tagger)
-    actual, expected = ({(n, *s[1:]) for n, own in enumerate(x) for s in own} for x in (found, made))
+    actual, expected = (
+        {(row, span.start, span.end) for row, own in enumerate(spans) for span in own}
+        for spans in (found, made)
+    )
     assert len(actual & expected) >= 0.9 * max(len(actual), len(expected))
 
 

@@ -72,8 +72,8 @@ def test_held_out_labels_and_the_partitioning_have_no_influence(spark):
 
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
-    scored = toxicity_scores(spark, str(data_dir / "sf0.1")).where("held_out").join(labels, "doc_id")
-    pairs = rows_of(scored, "toxic", "predicted")
+    scored = toxicity_scores(spark, str(data_dir / "sf0.1")).where("held_out")
+    pairs = rows_of(scored.join(labels, "doc_id"), "toxic", "predicted")
     caught = pairs.count((1, 1))
     assert caught >= 0.85 * (caught + pairs.count((1, 0)))
     assert caught >= 0.95 * (caught + pairs.count((0, 1)))

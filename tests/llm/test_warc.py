@@ -71,7 +71,8 @@ def test_only_committed_and_undamaged_files_are_read(spark, tmp_path):
     (tmp_path / "pages-999999-0000.warc.gz").write_bytes(content)
     assert read_warc(spark, str(tmp_path)).count() == 1
     # The payload is corrupted on purpose.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"hello", b"jello")))
+    corrupted = gzip.decompress(content).replace(b"hello", b"jello")
+    (tmp_path / name).write_bytes(gzip.compress(corrupted))
     with pytest.raises(PythonException, match="damaged"):
         read_warc(spark, str(tmp_path)).count()
 
