@@ -49,7 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text counts as empty.
     """
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), decode_again=True)
+    texts = docs.select("doc_id", "lang", "source", "text", digest)
+    encoded = encode_texts(texts, decode_again=True)
     lossless = F.sha2("decoded", 256) == F.col("digest")
     return encoded.withColumn("lossless", lossless).drop("digest", "decoded")
 
