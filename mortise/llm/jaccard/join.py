@@ -14,7 +14,7 @@ from mortise.llm.jaccard.shingles import fingerprints, shingle_sets
 from mortise.llm.jaccard.verify import plan_visits, verify_visits
 from mortise.llm.marks import join_marks, without_ids
 from mortise.llm.tasks import derive_columns
-from mortise.operators.components import connected_components, label_clusters
+from mortise.operators.components import EDGES_IN_MEMORY, connected_components, label_clusters
 from mortise.operators.joins import lookup
 from mortise.operators.ordering import first_within, running_sum
 from mortise.sources.scratch import materialize, materialize_all
@@ -30,6 +30,11 @@ _PROFILE = (
 )
 
 
+def _in_full_tasks(links: DataFrame) -> DataFrame:
+    """Give each task as many links as it can hold: the more it sees, the fewer passes are needed."""
+    return links.coalesce(links.count() // EDGES_IN_MEMORY + 1)
+
+
 class _SelfJoin:
     """The documents' classes of equal sets, and the index over those that may have a partner."""
 
@@ -127,9 +132,10 @@ class _SelfJoin:
             lookup(self._postings, tails, "key").where("block >= tail"),
         )
         if rest.isEmpty():
-            return links
-        late = self._visits_across_groups(rest, materialize(connected_components(links)))
-        return materialize(links.union(self._verify(late, spanning=True).select("a", "b")))
+            return _in_full_tasks(links)
+        groups = materialize(connected_components(_in_full_tasks(links)))
+        late = self._verify(self._visits_across_groups(rest, groups), spanning=True)
+        return _in_full_tasks(materialize(groups.union(late.select("a", "b"))))
 
     def _visits_across_groups(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
         """Members of a list's main group visit only the blocks in which it has outsiders."""
