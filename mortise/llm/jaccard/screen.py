@@ -21,7 +21,7 @@ from mortise.llm.tasks import Batches, map_batches, map_groups, slices
 # A segment is common if more documents than this have it.
 MAX_RARE = 16
 
-_ENTRIES_AT_ONCE = 2**20
+_ENTRIES_AT_ONCE = 2**19
 _FIELDS = {"signature": np.uint32, "id": np.int64, "own": np.bool_, "weight": np.uint8}
 _TALLIES = ("shared_own", "shared_lower", "common_own", "common_lower")
 

@@ -43,22 +43,38 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def _release_memory() -> None:
+    """A worker waits to be reused, and meanwhile should not hold on to what Arrow has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that needs this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
     supply_library(rows.sparkSession)
     # Spark cannot hand over a column with a dot in its name. Results are matched by position.
     names = (name if name.isidentifier() else f"_column{n}" for n, name in enumerate(rows.columns))
-    return rows.toDF(*names).mapInArrow(task, schema)
+    return rows.toDF(*names).mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Like ``applyInArrow``, for a function that needs this library. Groups must be bounded."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = task(group)
+        _release_memory()
+        return result
+
     supply_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: task(group), schema)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Batches:
