@@ -14,7 +14,6 @@ from mortise.llm.secret_scan.examples import ExampleMaker
 from mortise.llm.secret_scan.features import N_FEATURES, Tokens
 from mortise.llm.secret_scan.patterns import Span, pattern_spans, text_at
 from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
-from mortise.operators.ordering import first_within
 
 TAGGED = "tagged"
 
@@ -58,9 +57,12 @@ def train_secret_tagger(
     which label them. The generated lines teach other forms of secrets in the corpus's own prose,
     and suffice on their own if there are no texts. The same texts always give the same tagger.
     """
-    cut = derive_columns(docs.select(text_column), text_column, _excerpts, "text string, hit boolean")
-    drawn = first_within(cut.distinct(), max_excerpts // 2, ["hit"], [F.xxhash64("text"), "text"])
-    excerpts = sorted(drawn.select("position", "hit", "text").collect())
+    texts = docs.select(text_column)
+    cut = derive_columns(texts, text_column, _excerpts, "text string, hit boolean")
+    # Each place in the sample goes to the lowest hash that falls on it, so copies count once.
+    rank = F.xxhash64("text")
+    drawn = cut.groupBy(F.pmod(rank, F.lit(max_excerpts // 2)), "hit").agg(F.min_by("text", rank))
+    excerpts = sorted(drawn.collect())
     maker = ExampleMaker([text for _, hit, text in excerpts if not hit])
     examples = [(text, []) for _, _, text in excerpts] + [maker.example() for _ in range(n_made)]
     n_batches = -(-len(examples) // _EXAMPLES_PER_BATCH)
