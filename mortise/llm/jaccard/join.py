@@ -31,7 +31,7 @@ _PROFILE = (
 
 
 def _in_full_tasks(links: DataFrame) -> DataFrame:
-    """Give each task as many links as it can hold: the more it sees, the fewer passes are needed."""
+    """Give each task as many links as it can hold: the more it sees, the fewer the passes."""
     return links.coalesce(links.count() // EDGES_IN_MEMORY + 1)
 
 
@@ -41,7 +41,8 @@ class _SelfJoin:
     def __init__(self, docs: DataFrame, width: int, threshold: float, block_shingles: int):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be in (0, 1].")
-        self._docs = docs.toDF("id", "text").selectExpr("bigint(id) AS id", "text").dropna(subset="id")
+        docs = docs.toDF("id", "text").dropna(subset="id")
+        self._docs = docs.selectExpr("bigint(id) AS id", "text")
         self._width, self._block_weight = width, block_shingles
         self._bands = Bands(Fraction(threshold).limit_denominator(10**6))
 
@@ -77,7 +78,7 @@ class _SelfJoin:
         return derive_columns(self._docs, "text", profile, _PROFILE)
 
     def _place_contenders(self, n_segments: int) -> DataFrame:
-        """Deal the sets that pass the screen into blocks, in an order that keeps alike ones close."""
+        """Deal the sets that pass the screen into blocks, keeping alike ones together."""
         contenders = (
             self.classes.where("id = first")
             .join(tally_segments(self._docs, self._width, self._bands, n_segments), "id")
@@ -133,7 +134,7 @@ class _SelfJoin:
         )
         if rest.isEmpty():
             return _in_full_tasks(links)
-        groups = materialize(connected_components(_in_full_tasks(links)))
+        groups = connected_components(_in_full_tasks(links))
         late = self._verify(self._visits_across_groups(rest, groups), spanning=True)
         return _in_full_tasks(materialize(groups.union(late.select("a", "b"))))
 
@@ -208,7 +209,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep the rows of the lowest id in each of the :func:`similarity_groups`, and those without."""
+    """Keep the lowest id of each of the :func:`similarity_groups`, and all rows without an id."""
     groups = similarity_groups(docs, width, threshold, id_column=id_column, text_column=text_column)
     later = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
     return without_ids(docs, later, id_column)

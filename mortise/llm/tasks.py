@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import mortise
 from mortise.sources import files
-from mortise.sources.scratch import scratch_folder
+from mortise.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,7 +37,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark)}/mortise-library.zip"
+    path = f"{files.folder_until_exit(spark, shared_folder(spark))}/mortise-library.zip"
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(files.qualified(spark, path))
     _supplied.add(context)
