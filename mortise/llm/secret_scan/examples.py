@@ -90,6 +90,8 @@ class ExampleMaker:
             draw(ascii_uppercase, 2, 3) + draw("-", 0, 1) + draw(digits, 2, 20),
             draw(self._random.choice([ascii_lowercase, ascii_uppercase]), 10, 40),
             draw(ascii_lowercase, 10, 40).title() + draw("!#$%&*.", 1) * self._random.randint(0, 3),
+            draw("=-_+/.*#", 1) * self._random.randint(2, 60),
+            draw("=-_+/.", 1).join(draw(_HEX, 1, 3) for _ in range(self._random.randint(3, 20))),
             draw(digits, 1, 19),
             draw(_HEX, 6, 10),
             word(),

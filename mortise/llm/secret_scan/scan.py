@@ -16,6 +16,8 @@ from mortise.llm.secret_scan.patterns import Span, pattern_spans, text_at
 from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
 
 TAGGED = "tagged"
+# Nothing shorter serves as a credential, however odd it looks.
+MIN_TAGGED_LENGTH = 8
 
 _EXCERPT_REACH = 120
 _EXAMPLES_PER_BATCH = 400
@@ -88,7 +90,8 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     (starts, ends), rows = tokens.places(), tokens.records.owner_of(firsts)
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, start, end in zip(rows.tolist(), starts[firsts].tolist(), ends[lasts].tolist()):
-        spans[row].append(Span(TAGGED, start, end))
+        if end - start >= MIN_TAGGED_LENGTH:
+            spans[row].append(Span(TAGGED, start, end))
     return spans
 
 

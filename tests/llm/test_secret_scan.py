@@ -105,8 +105,9 @@ def test_look_alikes_are_left_alone(tagger):
         "Write to ida.42@mail8.example.test or call +1 (555) 555-0100 about 10.2.33.4.",
         "id = 123e4567-e89b-42d3-a456-426614174000, commit 9fceb02, version 2.10.3",
         "The password is required. token = None. See getUserAccountSettings().",
+        "SSer SSer SSer iOS4\n" + "=" * 80,
     ]
-    assert secret_spans(pa.array(harmless), tagger) == [[], [], []]
+    assert secret_spans(pa.array(harmless), tagger) == [[]] * len(harmless)
 
 
 def test_held_out_lines_are_tagged_accurately(tagger):
