@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators.joins import lookup, union_all
 from mortise.operators.ordering import first_within, running_sum
-from mortise.sources.scratch import materialize, materialize_all
+from mortise.sources.scratch import keeping_only_its_result, materialize, materialize_all
 
 _COLUMNS = ("id", "owner", "kind", "turn", "amount", "room")
 _SAME_KIND = ["owner", "kind"]
@@ -49,6 +49,7 @@ def _settle_up_to_event(rows: DataFrame) -> list[DataFrame]:
     return [admitted.select("id"), later.select(*_COLUMNS)]
 
 
+@keeping_only_its_result
 def admit_within_budget(rows: DataFrame) -> DataFrame:
     """Return the ``id`` of each admitted row, given ``(id, owner, kind, turn, amount, room)``.
 

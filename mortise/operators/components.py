@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.operators.joins import lookup
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import keeping_only_its_result, materialize
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -56,6 +56,7 @@ def _local_roots(edges_in_memory: int) -> Callable[[_Batches], _Batches]:
     return contract_in_chunks
 
 
+@keeping_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node of ``edges``, two columns of non-null nodes.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators.components import connected_components
 from mortise.operators.joins import lookup, union_all
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import keeping_only_its_result, materialize
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -82,6 +82,7 @@ def _winners_by_parity(claims: DataFrame) -> DataFrame:
     return statements.join(truths, "meaning", "left_semi").select("claimant")
 
 
+@keeping_only_its_result
 def losing_claimants(claims: DataFrame) -> DataFrame:
     """Return each ``claimant`` that loses, given distinct ``(claimant, token)`` claims.
 

@@ -14,7 +14,7 @@ from mortise.operators.admission import ACCEPTED, MISSING, UniqueKeys, unique_to
 from mortise.operators.first_come import losing_claimants
 from mortise.operators.joins import lookup, union_all
 from mortise.operators.ordering import running_max, running_min
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import keeping_only_its_result, materialize
 
 ALWAYS = -(2**63) + 1
 NEVER = 2**63 - 1
@@ -93,6 +93,7 @@ def lowest_id_alive(probes: DataFrame, history: DataFrame, column: str, name: st
     )
 
 
+@keeping_only_its_result
 def clashing_inserts(history: DataFrame, keys: UniqueKeys) -> DataFrame:
     """Return the ``request_id`` of each insert that finds one of its unique ``keys`` in use.
 

@@ -98,8 +98,10 @@ def best_matches(postings: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     Scores are compared to ``SCORE_DECIMALS`` decimals, so that the order of a floating-point sum
     cannot decide a place; ties go to the lower ``_id``.
     """
-    terms = F.explode(F.array_distinct(search_terms(F.col("search"))))
-    scores = score_postings(postings.join(searches.withColumn("term", terms), "term"), "search")
+    terms = searches.withColumn("term", F.explode(F.array_distinct(search_terms(F.col("search")))))
+    # A posting is shuffled once, not once per search, and only the best scores of a task move on.
+    wanted = postings.join(terms, "term", "left_semi").repartition("_id")
+    scores = score_postings(wanted.join(terms, "term"), "search")
     best_first = [rounded_for_ranking("score", SCORE_DECIMALS).desc(), "_id"]
     return first_within(scores, k, ["search"], best_first).select(
         "search", "position", "_id", "score"

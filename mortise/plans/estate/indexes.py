@@ -46,13 +46,17 @@ class ListingIndex:
         store.stamp(self.name, origin)
         return written["base"]
 
+    def is_current(self, origin: str) -> bool:
+        """Tell whether the index, with its changes, is that of the listings from ``origin``."""
+        changed = self.store.has(self.name) and self.store.has(self._changes())
+        return self.store.is_stamped(self._changes() if changed else self.name, origin)
+
     def follow(self, listings: DataFrame, origin: str) -> DataFrame:
         """Return the index of ``listings``, first indexing those that differ from what it holds."""
         store = self.store
         if not (store.has(self.name) and store.is_stamped(self._digests, self._base_version())):
             return self.build(listings, origin)
-        changes = self._changes()
-        if not store.is_stamped(changes if store.has(changes) else self.name, origin):
+        if not self.is_current(origin):
             with scratch_scope(store.spark):
                 held = self._patched(store.read(self._digests), "_noted").toDF("_id", "_held")
                 both = self._digest(listings).join(held, "_id", "full")

@@ -120,14 +120,12 @@ def refresh_text_index(
     differs: ``term, _id, field, change`` (added, removed or changed) and the new ``tf, n_tokens``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    before, after = source.fingerprint([LISTINGS]), source.fingerprint([LISTINGS, APP_REQUESTS])
-    index = text_index(store)
-    steps = {
-        "index": partial(index.follow, source.spread(LISTINGS, *SEARCHED_FIELDS), before),
-        "edited": partial(_edited_texts, source),
-    }
-    edited = store.side_by_side(steps)["edited"]
-    index.update(edited.select("_id"), edited, f"edited-{after}")
+    before = source.fingerprint([LISTINGS])
+    after = f"edited-{source.fingerprint([LISTINGS, APP_REQUESTS])}"
+    index, edited = text_index(store), _edited_texts(source)
+    if not index.is_current(after):
+        index.follow(source.spread(LISTINGS, *SEARCHED_FIELDS), before)
+        index.update(edited.select("_id"), edited, after)
     return text_search.diff_postings(
         text_search.build_postings(edited.select("old.*"), SEARCHED_FIELDS),
         text_search.build_postings(edited, SEARCHED_FIELDS),

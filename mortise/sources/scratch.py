@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import Context, ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +82,17 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return list(in_parallel(tables[0].sparkSession, actions).values()) if tables else []
 
 
+def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator that works in passes materialize its result and remove all other scratch."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        with scratch_scope(rows.sparkSession) as outside:
+            return outside.run(materialize, operator(rows, *arguments))
+
+    return run
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of the block, as a table of the session ``spark``."""

@@ -64,3 +64,8 @@ def test_tangles_and_hot_tokens_are_served_in_turn(spark):
         (f"number {chance.randrange(90)}", chance.choice(["hot", f"own {n}"])) for n in range(99)
     ]
     assert_served_in_turn(spark, ladder + crowd + [("alone",)])
+
+
+def test_ordinary_clashes_are_settled_without_python(spark, monkeypatch):
+    monkeypatch.setattr(first_come, "_winners_by_scan", pytest.fail)
+    assert_served_in_turn(spark, [("a", "b"), ("a", "c"), ("c", "d"), ("e", "b"), ("f",)])
