@@ -18,6 +18,8 @@ from mortise.llm.toxicity import drop_toxic
 from mortise.sources.scratch import scratch_folder
 from mortise.sources.store import Store
 
+PLACEHOLDER = "[SECRET]"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` rejects; without labels, none."""
@@ -38,9 +40,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount ``n_chars``; a null text stays as it is."""
-    redacted = redact_secrets(docs, train_secret_tagger(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace credentials by a placeholder and recount ``n_chars``; other rows stay as they are."""
+    redacted = redact_secrets(docs, train_secret_tagger(docs), placeholder=PLACEHOLDER)
+    recounted = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
