@@ -12,7 +12,6 @@ again, which makes the time linear in the length of the word.
 import json
 import re
 from array import array
-from functools import lru_cache
 from math import inf
 
 import ahocorasick
@@ -25,6 +24,7 @@ from mortise.llm.pieces import PieceConverter
 from mortise.llm.ragged import Ragged
 from mortise.llm.tasks import derive_columns
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE, id_type, read_tokenizer
+from mortise.llm.workers import once_per_step
 
 MAX_REMEMBERED_PAIRS = 300_000
 
@@ -171,7 +171,7 @@ class Codec:
         return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
-@lru_cache(maxsize=1)
+@once_per_step
 def _codec(definition: str) -> Codec:
     return Codec(definition)
 

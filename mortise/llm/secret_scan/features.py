@@ -16,6 +16,7 @@ import pyarrow as pa
 
 from mortise.llm.pieces import PieceConverter
 from mortise.llm.ragged import Ragged, offsets_of
+from mortise.llm.workers import once_per_step
 
 N_FEATURES = 2**16
 
@@ -82,7 +83,7 @@ def _records(piece: str) -> bytes:
     return b"".join(records)
 
 
-@cache
+@once_per_step
 def _converter() -> PieceConverter:
     return PieceConverter.one_by_one(_records, _RECORD)
 

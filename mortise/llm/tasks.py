@@ -1,6 +1,7 @@
 """Running this package's Python on the executors, over Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import mortise
+from mortise.llm.workers import working_on
 from mortise.sources import files
 from mortise.sources.scratch import shared_folder
 
@@ -43,19 +45,15 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def _release_memory() -> None:
-    """A worker waits to be reused, and meanwhile should not hold on to what Arrow has freed."""
-    pa.default_memory_pool().release_unused()
-
-
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that needs this library."""
+    step = uuid.uuid4()
 
     def run(batches: Batches) -> Batches:
-        yield from task(batches)
-        _release_memory()
+        with working_on(step):
+            yield from task(batches)
 
     supply_library(rows.sparkSession)
     # Spark cannot hand over a column with a dot in its name. Results are matched by position.
@@ -67,11 +65,11 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Like ``applyInArrow``, for a function that needs this library. Groups must be bounded."""
+    step = uuid.uuid4()
 
     def run(group: pa.Table) -> pa.Table:
-        result = task(group)
-        _release_memory()
-        return result
+        with working_on(step):
+            return task(group)
 
     supply_library(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(run, schema)

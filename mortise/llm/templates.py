@@ -4,12 +4,12 @@ import re
 import struct
 import unicodedata
 from enum import IntEnum
-from functools import cache
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from mortise.llm.pieces import PieceConverter
+from mortise.llm.workers import once_per_step
 
 TOKEN = np.dtype([("value", "<u8"), ("kind", "u1")])
 
@@ -63,7 +63,7 @@ def classify(token: str) -> Kind:
     return Kind.NAME if len(token) > 1 and token.istitle() and folded not in _OPENERS else Kind.WORD
 
 
-@cache
+@once_per_step
 def template_tokens() -> PieceConverter:
     """Return the worker's converter of texts to tokens: their kind and their hash, without case.
 

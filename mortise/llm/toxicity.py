@@ -15,7 +15,6 @@ Two things make the distance sharp enough for the few words that set a toxic tex
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from xxhash import xxh3_64_digest
 from mortise.llm.pieces import PieceConverter
 from mortise.llm.ragged import Ragged, offsets_of, ranges, window_hashes
 from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
+from mortise.llm.workers import once_per_step
 from mortise.operators.ordering import first_within
 from mortise.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ _PADDING = bytes(48)
 _WORD = re.compile(r"[^\W_]+")
 
 
-@cache
+@once_per_step
 def _word_codes() -> PieceConverter:
     def codes(piece: str) -> bytes:
         return b"".join(map(xxh3_64_digest, map(str.encode, _WORD.findall(piece.casefold()))))
@@ -57,7 +57,7 @@ def _word_codes() -> PieceConverter:
     return PieceConverter.one_by_one(codes, np.uint64)
 
 
-@lru_cache(maxsize=2 * _FOLDS)
+@once_per_step
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
