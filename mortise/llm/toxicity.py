@@ -42,6 +42,7 @@ _MIN_EVIDENCE = 5.5
 _NOISE_BYTES = 1
 _FOLDS = 5
 _CODE_BYTES = 8
+_PAGE_WORDS = 512
 _CELLS_PER_UNIT = 16
 _RIDGE = 0.05
 # Zstandard stores a window raw unless it saves enough, and skips matches at its very end.
@@ -82,7 +83,7 @@ class Dictionaries:
     toxic: bytes
 
     def measure(self, words: Ragged) -> np.ndarray:
-        """Return a row per text: the logarithms of its total, highest and per-length gain."""
+        """Return a row per text: the logarithms of its gain per page, per window and at most."""
         counts = -(-words.lengths // WINDOW_WORDS)
         starts = np.repeat(words.offsets[:-1], counts) + WINDOW_WORDS * ranges(0 * counts, counts)
         ends = np.minimum(starts + WINDOW_WORDS, np.repeat(words.offsets[1:], counts))
@@ -94,9 +95,11 @@ class Dictionaries:
         )
         gains = np.where(ordinary - toxic > _NOISE_BYTES, ordinary - toxic, 0)
         by_text = Ragged(gains / _CODE_BYTES, offsets_of(counts))
+        # Both are gains per word, which chance matches do not raise however long a text is.
         total = by_text.reduce(np.add)
-        per_length = 4 * WINDOW_WORDS * total / (words.lengths + WINDOW_WORDS)
-        return np.log1p(np.column_stack([total, by_text.reduce(np.maximum), per_length]))
+        per_page = _PAGE_WORDS * total / (words.lengths + _PAGE_WORDS)
+        per_window = 4 * WINDOW_WORDS * total / (words.lengths + WINDOW_WORDS)
+        return np.log1p(np.column_stack([per_page, per_window, by_text.reduce(np.maximum)]))
 
 
 @dataclass(frozen=True)
@@ -188,7 +191,7 @@ def _calibrate(labelled: DataFrame, without_fold: Sequence[Dictionaries]) -> tup
             measures[rows] = dictionaries.measure(words.take(rows))
         return list(np.rint(measures.T * _CELLS_PER_UNIT) / _CELLS_PER_UNIT)
 
-    measured = derive_columns(labelled, "text", measure, "total double, peak double, rate double")
+    measured = derive_columns(labelled, "text", measure, "page double, window double, peak double")
     histogram = np.array(sorted(measured.groupBy(*measured.columns).count().collect()))
     labels, *measures, counts = histogram.reshape(-1, 5).T
     inputs = np.column_stack([np.ones(len(labels)), *measures])
@@ -207,7 +210,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from all rows whose label is 0 or 1; rows with any other label are ignored.
 
-    Spark does the counting, so no text reaches the driver. Without labelled rows every text will
+    Spark does the counting, and no text is ever collected. Without labelled rows every text will
     score 0.5, and with only one class all texts will score alike.
     """
     labelled = labelled.select(F.col(label_column).try_cast("int"), text_column)
