@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_SIZE = 2 * 2**20
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -45,6 +47,17 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the library, and ask for small batches unless the session has chosen a size.
+
+    A batch is held several times over, outside the heap and in Python. The setting has to stay,
+    as it is read when a result is computed; no result depends on it.
+    """
+    supply_library(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, 2 * SLICE_SIZE)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
@@ -55,7 +68,7 @@ def map_batches(
         with working_on(step):
             yield from task(batches)
 
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Spark cannot hand over a column with a dot in its name. Results are matched by position.
     names = (name if name.isidentifier() else f"_column{n}" for n, name in enumerate(rows.columns))
     return rows.toDF(*names).mapInArrow(run, schema)
@@ -71,7 +84,7 @@ def map_groups(
         with working_on(step):
             return task(group)
 
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
