@@ -26,7 +26,7 @@ from mortise.llm.tasks import derive_columns
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE, id_type, read_tokenizer
 from mortise.llm.workers import once_per_step
 
-MAX_REMEMBERED_PAIRS = 300_000
+MAX_REMEMBERED_PAIRS = 80_000
 
 
 def _byte_of_letter() -> dict[int, int]:

@@ -15,7 +15,7 @@ from numpy.typing import DTypeLike
 
 from mortise.llm.ragged import Ragged
 
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 12 * 2**20
 
 _BYTES_PER_ENTRY = 120
 
@@ -43,9 +43,15 @@ class PieceConverter:
     ``convert`` takes a list of pieces and gives, for each, the bytes of its items of ``dtype``.
     """
 
-    def __init__(self, convert: Callable[[list[str]], Iterable[bytes]], dtype: DTypeLike):
+    def __init__(
+        self,
+        convert: Callable[[list[str]], Iterable[bytes]],
+        dtype: DTypeLike,
+        cache_bytes: int | None = None,
+    ):
         self.dtype = np.dtype(dtype)
         self._convert = convert
+        self._cache_bytes = cache_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -71,7 +77,7 @@ class PieceConverter:
         for number, piece, items in zip(missing, new_pieces, converted):
             found[number] = self._known[piece] = items
             self._known_bytes += len(piece) + len(items) + _BYTES_PER_ENTRY
-        while self._known_bytes > CACHE_BYTES:
+        while self._known_bytes > (self._cache_bytes or CACHE_BYTES):
             self._forget_newest()
         return pa.array(found, pa.large_binary())
 

@@ -22,7 +22,7 @@ from mortise.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_SIZE = 2 * 2**20
+SLICE_SIZE = 2**20
 
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -55,7 +55,7 @@ def _prepare(spark: SparkSession) -> None:
     """
     supply_library(spark)
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(_BATCH_SIZE_SETTING, 2 * SLICE_SIZE)
+        spark.conf.set(_BATCH_SIZE_SETTING, 4 * SLICE_SIZE)
 
 
 def map_batches(
