@@ -12,6 +12,7 @@ again, which makes the time linear in the length of the word.
 import json
 import re
 from array import array
+from functools import partial
 from math import inf
 
 import ahocorasick
@@ -26,7 +27,9 @@ from mortise.llm.tasks import derive_columns
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE, id_type, read_tokenizer
 from mortise.llm.workers import once_per_step
 
-MAX_REMEMBERED_PAIRS = 80_000
+DEFAULT_CACHE_BYTES = 64 * 2**20
+
+_CACHE_BYTES_PER_PAIR = 160
 
 
 def _byte_of_letter() -> dict[int, int]:
@@ -56,7 +59,8 @@ def _require_plain_byte_level(spec: dict) -> None:
 class BacktrackingEncoder:
     """Encodes single words, spelled in the letters of the vocabulary."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]]):
+    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], max_pairs: int = 2**16):
+        self._max_pairs = max_pairs
         self._size = max(vocabulary.values()) + 1
         self._merge_rank: dict[tuple[int, int], int] = {}
         self._rank = [-1] * self._size
@@ -98,7 +102,7 @@ class BacktrackingEncoder:
     def encode(self, word: str) -> list[int]:
         """Return the tokens that merging by rank would give."""
         length, shorter, compatible = self._length, self._shorter, self._compatible
-        if len(compatible) > MAX_REMEMBERED_PAIRS:
+        if len(compatible) > self._max_pairs:
             compatible.clear()
         longest = [-1] * (len(word) + 1)
         for last, token in self._automaton.iter(word):
@@ -131,11 +135,11 @@ class BacktrackingEncoder:
 class Codec:
     """Encodes and decodes batches of whole texts, given the content of a tokenizer file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = DEFAULT_CACHE_BYTES):
         spec = json.loads(definition)
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self._words = BacktrackingEncoder(vocabulary, merges)
+        self._words = BacktrackingEncoder(vocabulary, merges, cache_bytes // _CACHE_BYTES_PER_PAIR)
         # Words end where the file's own library ends them, whose Unicode version decides that.
         self._splitter = ByteLevel(add_prefix_space=False)
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -150,7 +154,7 @@ class Codec:
         for text, token in self._specials.items():
             contents[token] = text.encode()
         self._contents = pa.array(contents, pa.large_binary())
-        self.encode = PieceConverter.one_by_one(self._encode_piece, id_type(size))
+        self.encode = PieceConverter(partial(map, self._encode_piece), id_type(size), cache_bytes)
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = array(self.encode.dtype.char)
@@ -172,8 +176,8 @@ class Codec:
 
 
 @once_per_step
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+def _codec(definition: str, cache_bytes: int = DEFAULT_CACHE_BYTES) -> Codec:
+    return Codec(definition, cache_bytes)
 
 
 def _read_supported(tokenizer_file: str) -> str:
@@ -189,11 +193,13 @@ def encode_texts(
     *,
     packed: bool = False,
     decode_again: bool = False,
+    cache_bytes: int = DEFAULT_CACHE_BYTES,
 ) -> DataFrame:
     """Replace each row's text by ``n_tokens`` and ``ids``, without a shuffle.
 
     ``ids`` is an array or, if ``packed``, binary with 32 little-endian bits per id. With
-    ``decode_again``, the same task also adds ``decoded``, the text that the ids stand for.
+    ``decode_again``, the same task also adds ``decoded``, the text that the ids stand for. A
+    worker keeps about ``cache_bytes`` of encoded words, which affects nothing but speed.
 
     Texts are encoded whole, and a null or empty one has no ids. A special token that a text spells
     out gets its own id; none is added. Repeated rows are all encoded. Other columns pass through,
@@ -202,7 +208,7 @@ def encode_texts(
     definition = _read_supported(tokenizer_file)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        codec = _codec(definition)
+        codec = _codec(definition, cache_bytes)
         ids = codec.encode(texts)
         wide = Ragged(ids.values.astype("<u4"), ids.offsets)
         columns = [pa.array(ids.lengths), wide.to_binary() if packed else wide.to_lists(np.int32)]

@@ -10,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mortise.llm import pieces
 from mortise.llm.bpe import BacktrackingEncoder, Codec, decode_ids, encode_texts
 from mortise.llm.jobs import bpe_round_trip
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE, WORD_LEVEL_FILE, library_encoder, read_tokenizer
@@ -66,8 +65,8 @@ def test_calling_the_library_word_by_word_changes_nothing(name, texts):
     assert [own.tolist() for own in ids] == [library_ids(name, text) for text in texts]
 
 
-def test_a_full_cache_forgets_words_but_gives_the_same_ids(codec, monkeypatch):
-    monkeypatch.setattr(pieces, "CACHE_BYTES", 2000)
+def test_a_full_cache_forgets_words_but_gives_the_same_ids():
+    codec = Codec(read_tokenizer(BYTE_LEVEL_FILE), cache_bytes=2000)
     for seed in range(3):
         text = prose(500, seed)
         assert codec.encode(pa.array([text]))[0].tolist() == library_ids(BYTE_LEVEL_FILE, text)
