@@ -20,6 +20,9 @@ from mortise.sources.store import Store
 
 PLACEHOLDER = "[SECRET]"
 
+# The similarity join has filled the executors' heaps by the time that texts are tokenised.
+_CACHE_BYTES = 12 * 2**20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` rejects; without labels, none."""
@@ -53,7 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     texts = docs.select("doc_id", "lang", "source", "text", digest)
-    encoded = encode_texts(texts, decode_again=True)
+    encoded = encode_texts(texts, decode_again=True, cache_bytes=_CACHE_BYTES)
     lossless = F.sha2("decoded", 256) == F.col("digest")
     return encoded.withColumn("lossless", lossless).drop("digest", "decoded")
 
