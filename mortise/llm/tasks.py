@@ -88,15 +88,15 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Batches:
-    """Cut batches so that ``column`` holds about ``SLICE_SIZE`` bytes or items in each.
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Batches:
+    """Cut batches so that ``column`` holds about ``size`` bytes or items in each.
 
     A task's working memory then follows this size and its longest row. No row is divided.
     """
     for batch in batches:
         values = batch[column]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        parts = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+        parts = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

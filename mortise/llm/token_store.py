@@ -32,6 +32,7 @@ _MAGIC = b"MDAC0001"
 _HEADER = struct.Struct("<8sQQQ")
 _LEVEL = struct.Struct("<QQ")
 _BYTES_PER_DOCUMENT = 16
+_TEXT_BYTES_AT_ONCE = 5 * 2**20
 _POSITIONS_PER_PAGE = 2**22
 
 
@@ -94,7 +95,7 @@ class _ShardWriter:
         encode = library_encoder(self.definition)
         dtype = np.promote_types(encode.dtype, np.min_scalar_type(self.end_id))
         doc_ids, tokens, lengths = [], [], []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids = encode(batch["text"])
             doc_ids += batch["doc_id"].to_pylist()
             tokens.append(np.insert(ids.values.astype(dtype), ids.offsets[1:], self.end_id))

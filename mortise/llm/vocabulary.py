@@ -1,21 +1,25 @@
 """Tokenizer files of the ``tokenizers`` library, and encoding with that library."""
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from mortise.llm.pieces import PieceConverter
-from mortise.llm.ragged import Ragged, offsets_of
+from mortise.llm.workers import once_per_step
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 WORD_LEVEL_FILE = "word_bpe_49k.json"
 
-_PIECES_PER_CALL = 512
+# A word costs the library several times what it costs other converters, so more are kept.
+_CACHE_BYTES = 64 * 2**20
+_PIECES_PER_CALL = 128
+_ASCII_BLANKS = " \t\n\r\v\f"
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,7 +35,20 @@ def id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
 
 
-@lru_cache(maxsize=1)
+def _joinable(pieces: list[str]) -> Iterator[list[str]]:
+    """Group pieces so that each group, joined into one text, would be cut into the same pieces."""
+    group: list[str] = []
+    for piece in pieces:
+        follows = group and piece[0] in _ASCII_BLANKS and not group[-1][-1].isspace()
+        if group and (not follows or len(group) == _PIECES_PER_CALL):
+            yield group
+            group = []
+        group.append(piece)
+    if group:
+        yield group
+
+
+@once_per_step
 def library_encoder(definition: str, specials_as_text: bool = False) -> PieceConverter:
     """Return the worker's encoder of texts, which calls the library once per distinct word.
 
@@ -44,15 +61,14 @@ def library_encoder(definition: str, specials_as_text: bool = False) -> PieceCon
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
     dtype = id_type(tokenizer.get_vocab_size())
+    width = dtype.itemsize
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        for group in _joinable(pieces):
+            found = tokenizer.encode("".join(group), add_special_tokens=False)
+            token_starts = [start for start, _ in found.offsets]
+            bounds = np.searchsorted(token_starts, list(accumulate(map(len, group), initial=0)))
+            ids = np.array(found.ids, dtype).tobytes()
+            yield from (ids[start:end] for start, end in pairwise((bounds * width).tolist()))
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        encoded: list[bytes] = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            ids = Ragged(np.array(found.ids, dtype), offsets_of(lengths))
-            encoded.extend(ids.to_binary().to_numpy(zero_copy_only=False))
-        return encoded
-
-    return PieceConverter(encode, dtype)
+    return PieceConverter(encode, dtype, _CACHE_BYTES)
