@@ -20,11 +20,12 @@ CACHE_BYTES = 12 * 2**20
 _BYTES_PER_ENTRY = 120
 
 
-def piece_bounds(texts: Ragged) -> np.ndarray:
+def piece_bounds(texts: Ragged, before_stops: bool = False) -> np.ndarray:
     """Cut UTF-8 texts between each other, and where ASCII white space follows a visible character.
 
     A piece is thus a word with the white space before it. No run of white space is ever divided,
-    whichever Unicode spaces it holds: those all begin with the byte C2, E1, E2 or E3.
+    whichever Unicode spaces it holds: those all begin with the byte C2, E1, E2 or E3. With
+    ``before_stops``, texts are also cut between a small ASCII letter and a full stop or comma.
     """
     data = texts.values
     blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
@@ -33,6 +34,9 @@ def piece_bounds(texts: Ragged) -> np.ndarray:
     may_end_blank[2:] |= data[:-2] - np.uint8(0xE1) < 3
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = blank[1:] & ~may_end_blank[:-1]
+    if before_stops:
+        stops = (data[1:] == ord(".")) | (data[1:] == ord(","))
+        cut[1:-1] |= stops & (data[:-1] - np.uint8(ord("a")) < 26)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 
@@ -48,10 +52,12 @@ class PieceConverter:
         convert: Callable[[list[str]], Iterable[bytes]],
         dtype: DTypeLike,
         cache_bytes: int | None = None,
+        before_stops: bool = False,
     ):
         self.dtype = np.dtype(dtype)
         self._convert = convert
         self._cache_bytes = cache_bytes
+        self._before_stops = before_stops
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -63,7 +69,7 @@ class PieceConverter:
     def __call__(self, texts: pa.Array) -> Ragged:
         """Convert a string column; a null text counts as empty."""
         utf8 = Ragged.from_binary(texts)
-        bounds = piece_bounds(utf8)
+        bounds = piece_bounds(utf8, self._before_stops)
         pieces = Ragged(utf8.values, bounds).to_binary().dictionary_encode()
         converted = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
         items = Ragged.from_binary(converted.take(pieces.indices), self.dtype)

@@ -53,7 +53,7 @@ def library_encoder(definition: str, specials_as_text: bool = False) -> PieceCon
     """Return the worker's encoder of texts, which calls the library once per distinct word.
 
     The ids are those of ``encode(text, add_special_tokens=False)`` for any tokenizer that starts
-    afresh where white space follows a word, as byte-level and word-level BPE do. With
+    afresh at white space, a full stop or a comma after a word, as byte and word-level BPE do. With
     ``specials_as_text``, the spelling of a special token in a text is encoded like other text.
     """
     tokenizer = Tokenizer.from_str(definition)
@@ -71,4 +71,4 @@ def library_encoder(definition: str, specials_as_text: bool = False) -> PieceCon
             ids = np.array(found.ids, dtype).tobytes()
             yield from (ids[start:end] for start, end in pairwise((bounds * width).tolist()))
 
-    return PieceConverter(encode, dtype, _CACHE_BYTES)
+    return PieceConverter(encode, dtype, _CACHE_BYTES, before_stops=True)
