@@ -72,6 +72,7 @@ class DatabaseLoad:
         quarantine = quarantine_of(table.name)
         written = self.store.write_all({table.name: rows, quarantine: admission.refused(judged)})
         self.loaded[table], self.quarantined[table] = written[table.name], written[quarantine]
+        self.store.mark_without_copies(table.name)
         self.store.stamp(table.name, self.origin)
 
     def load(self, table: Table) -> None:

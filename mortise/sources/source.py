@@ -1,6 +1,7 @@
 """An input folder, read with the declared schemas."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _ANY_AGE = "36500d"
 
 
+class _Scan(NamedTuple):
+    rows: DataFrame
+    may_have_copies: bool
+
+
 class Source:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
@@ -27,7 +33,7 @@ class Source:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._scans: dict[Table, DataFrame] = {}
+        self._scans: dict[Table, _Scan] = {}
 
     def locations(self, table: Table) -> list[str]:
         """Return where the table's files are; one that was appended to lies in several places."""
@@ -43,26 +49,40 @@ class Source:
         digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
         return listing.selectExpr(f"hex({digest})").first()[0]
 
+    def _scan(self, table: Table) -> _Scan:
+        if table not in self._scans:
+            paths = self.locations(table)
+            rows = self.spark.read.schema(table.ddl).parquet(*paths)
+            self._scans.setdefault(table, _Scan(rows, self._may_have_copies(table, paths)))
+        return self._scans[table]
+
+    def _may_have_copies(self, table: Table, paths: list[str]) -> bool:
+        if not table.feed:
+            return False
+        loaded = Store(self.spark, self.folder).versions_without_copies(table.name)
+        return len(paths) > 1 or paths[0] not in loaded
+
+    def _once_each(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.distinct() if self._scan(table).may_have_copies else rows
+
     def delivered(self, table: Table) -> DataFrame:
         """Read a table as it was delivered, with every copy of a repeated row.
 
         Its files are listed once, so all steps of a job see the same ones even while more arrive.
         """
-        if table not in self._scans:
-            scan = self.spark.read.schema(table.ddl).parquet(*self.locations(table))
-            self._scans.setdefault(table, scan)
-        return self._scans[table]
+        return self._scan(table).rows
 
     def rows(self, table: Table, *columns: str) -> DataFrame:
         """Read each row of a table once: its key and ``columns``, or all if none are named.
 
         Name the columns of a feed, because removing its copies shuffles whatever is read. Copies
-        are merged before the shuffle too, so a row delivered a billion times does no harm.
+        are merged before the shuffle too, so a row delivered a billion times does no harm. A table
+        that a load wrote has no copies, and is not shuffled.
         """
         rows = self.delivered(table)
         if columns:
             rows = rows.select(table.key, *columns)
-        return rows.distinct() if table.feed else rows
+        return self._once_each(table, rows)
 
     def rows_for(self, table: Table, column: str, values: DataFrame, *columns: str) -> DataFrame:
         """Like :meth:`rows`, for the rows whose ``column`` is among ``values``, a single column.
@@ -71,12 +91,12 @@ class Source:
         """
         rows = self.delivered(table).select(*dict.fromkeys([table.key, column, *columns]))
         rows = lookup(rows, values.toDF(column).distinct(), column, "left_semi")
-        return rows.distinct() if table.feed else rows
+        return self._once_each(table, rows)
 
     def keys(self, table: Table, alias: str | None = None) -> DataFrame:
         """Read the key of each row, optionally under the name by which its children know it."""
         keys = self.delivered(table).select(table.key).toDF(alias or table.key)
-        return keys.distinct() if table.feed else keys
+        return self._once_each(table, keys)
 
     def spread(self, table: Table, *columns: str) -> DataFrame:
         """Like :meth:`rows`, for work that costs far more than the scan.

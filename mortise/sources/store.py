@@ -27,6 +27,7 @@ JSON_OPTIONS = {
     "mode": "FAILFAST",
 }
 _APPENDS_TO = "_appends-to"
+_NO_COPIES = "_no-copies"
 _VERSION_DIGITS = 6
 _ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
 
@@ -141,6 +142,15 @@ class Store:
         """Tell whether the table's current version was made from ``origin``."""
         return self.has(name) and files.exists(self.spark, f"{self.location(name)}/_from-{origin}")
 
+    def mark_without_copies(self, name: str) -> None:
+        """Note that the table's current version has each row once, so readers need merge none."""
+        files.make_empty_file(self.spark, f"{self.location(name)}/{_NO_COPIES}")
+
+    def versions_without_copies(self, name: str) -> list[str]:
+        """Return the folders of the table's versions that are known to have each row once."""
+        markers = files.glob(self.spark, self.root, f"{name}/{_ANY_VERSION}/{_NO_COPIES}")
+        return [marker.removesuffix(f"/{_NO_COPIES}") for marker in markers]
+
     def _next_version(self, name: str) -> str:
         folder = f"{self.root}/{name}"
         begun = files.glob(self.spark, folder, _ANY_VERSION)

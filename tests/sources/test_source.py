@@ -1,6 +1,10 @@
 """Reading input folders."""
 
+from datetime import date
+
 from mortise import Source
+from mortise.operators.admission import accept_all
+from mortise.plans.loading import DatabaseLoad
 from mortise.schemas.campus import ENROLLMENTS, STUDENTS
 from mortise.streaming.runner import catch_up
 from tests.support.frames import plan_of, rows_of
@@ -38,3 +42,17 @@ def test_a_table_that_is_a_single_file_streams_too(spark, store, data_dir):
     for _ in range(2):
         catch_up(stream, store, "count", lambda batch, _: counts.append(batch.count()))
     assert sum(counts) == source.delivered(ENROLLMENTS).count()
+
+
+def test_a_loaded_feed_is_not_shuffled_until_it_is_written_again(spark, store, tmp_path):
+    seat = (1, 5, 7, date(2025, 1, 1))
+    source = Source(spark, make_input(tmp_path, enrollments=[seat, seat]))
+    load = DatabaseLoad(source, store, "campus", [ENROLLMENTS])
+    load.write(ENROLLMENTS, accept_all(source.rows(ENROLLMENTS)))
+    loaded = Source(spark, store.root).rows(ENROLLMENTS, "student_id")
+    assert rows_of(loaded) == [(1, 5)] and "Exchange" not in plan_of(loaded)
+
+    store.append(ENROLLMENTS.name, source.rows(ENROLLMENTS), store.parts(ENROLLMENTS.name))
+    assert rows_of(Source(spark, store.root).keys(ENROLLMENTS)) == [(1,)]
+    store.write(ENROLLMENTS.name, source.delivered(ENROLLMENTS))
+    assert rows_of(Source(spark, store.root).keys(ENROLLMENTS)) == [(1,)]
