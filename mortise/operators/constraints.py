@@ -1,6 +1,6 @@
 """The constraints of a relational table as table-wide checks. Parquet enforces none of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.text import declared_spelling
-from mortise.operators.joins import lookup
+from mortise.operators.joins import flag_matches, lookup
 from mortise.schemas.tables import Table
 from mortise.sources.scratch import materialize
 
@@ -122,12 +122,18 @@ def check_unique(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return lookup(members, sizes, "first_id").select("row_id", "group_size", "first_id")
 
 
-def check_foreign_key(rows: DataFrame, key: str, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Return ``(row_id, missing_id)`` for every non-null ``column`` that no parent has as key."""
-    references = rows.select(key, column).toDF("row_id", "missing_id")
-    references = references.where("missing_id IS NOT NULL")
-    orphans = lookup(references, parent_keys.toDF("missing_id"), "missing_id", "left_anti")
-    return orphans.select("row_id", "missing_id")
+def check_foreign_keys(rows: DataFrame, key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Return ``(row_id, column_name, missing_id)`` for every non-null reference without a parent.
+
+    ``parents`` has, for each referring column, its parent's distinct keys. The rows are read once.
+    """
+    rows = rows.select(key, *parents)
+    for column, keys in parents.items():
+        flagged = flag_matches(rows, column, keys, "_found")
+        rows = flagged.withColumn(column, F.when(~F.col("_found"), F.col(column))).drop("_found")
+    orphans = rows.dropna(how="all", subset=list(parents))
+    missing = orphans.unpivot(key, list(parents), "column_name", "missing_id")
+    return missing.dropna(subset="missing_id").withColumnRenamed(key, "row_id")
 
 
 def in_declared_spelling(rows: DataFrame, table: Table) -> DataFrame:

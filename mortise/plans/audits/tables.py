@@ -12,7 +12,7 @@ from mortise.operators.joins import union_all
 from mortise.plans.campus.staff import read_staff
 from mortise.schemas.campus import CAMPUS_TABLES
 from mortise.schemas.restaurant import RESTAURANT_TABLES
-from mortise.schemas.tables import Attribute, ForeignKey, Table
+from mortise.schemas.tables import Attribute, Table
 from mortise.session import in_parallel
 from mortise.sources.source import Source
 
@@ -135,15 +135,9 @@ def audit_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     def parent_keys(table: Table) -> DataFrame:
         return source.keys(table) if table.landed else source.requested_keys(table, "INSERT")
 
-    def orphans(table: Table, link: ForeignKey) -> DataFrame:
+    def orphans(table: Table) -> DataFrame:
         rows = source.delivered(table) if table.landed else read_staff(source, table)
-        found = constraints.check_foreign_key(
-            rows, table.key, link.column, parent_keys(link.parent)
-        )
-        return found.selectExpr("row_id", f"'{link.column}' AS column_name", "missing_id")
+        parents = {link.column: parent_keys(link.parent) for link in table.foreign_keys}
+        return _labelled(table, constraints.check_foreign_keys(rows, table.key, parents))
 
-    return union_all(
-        _labelled(table, orphans(table, link))
-        for table in ALL_TABLES
-        for link in table.foreign_keys
-    ).distinct()
+    return union_all(orphans(table) for table in ALL_TABLES if table.foreign_keys).distinct()
