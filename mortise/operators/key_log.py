@@ -81,8 +81,9 @@ def _probes(requests: DataFrame, references: DataFrame, parents: Collection[Tabl
 
 
 def _first_occupants(writes: DataFrame) -> DataFrame:
-    """A stored reference means the first row to have that key, even one that is inserted later."""
-    return writes.where("row IS NOT NULL").groupBy(*_SLOT).agg(F.min_by("row", "at").alias("row"))
+    """A stored reference means the first ``row`` to have that key, ``since`` the row got it."""
+    first = F.min_by("row", "at").alias("row"), F.min("at").alias("since")
+    return writes.where("row IS NOT NULL").groupBy(*_SLOT).agg(*first)
 
 
 class KeyLog:
@@ -117,7 +118,7 @@ class KeyLog:
         wanted = claims.where(INSERTED).select("token").distinct()
         self.stored_slots, self.stored_children, self.claims = materialize_all(
             lookup(slots, probed, _SLOT, "left_semi"),
-            children.groupBy(*_SLOT, "holder", "born").agg(F.max("died").alias("died")),
+            children.groupBy(*_SLOT, "holder").agg(F.max("died").alias("died")),
             lookup(claims, wanted, "token", "left_semi"),
         )
 
@@ -140,7 +141,7 @@ class KeyLog:
                 applied = self._applied(verdicts)
                 if same_rows(assumed, applied, ["request_id", "row"]):
                     return outside.run(Settlement, verdicts, _first_occupants(writes), seen)
-                assumed = save(self._along_chains(applied, seen))
+                assumed = outside.run(save, self._along_chains(applied, seen))
 
     def _applied(self, verdicts: DataFrame) -> DataFrame:
         influential = F.col("target").isin(self.influential)
@@ -176,6 +177,7 @@ class KeyLog:
         """Find the inserts whose unique key, and the deletes whose row, some live row holds."""
         new_children = seen.where("restricts")
         stored_children = lookup(self.stored_children, _first_occupants(writes), _SLOT)
+        stored_children = stored_children.withColumnRenamed("since", "born")
         children = union_all([new_children, stored_children]).withColumnRenamed("row", "token")
         holds = union_all([children, self.claims]).dropna(subset="token")
         holds = holds.where(STORED).unionByName(
@@ -222,6 +224,7 @@ class Settlement:
 
     def __init__(self, verdicts: DataFrame, first_occupants: DataFrame, seen: DataFrame):
         changes = admission.accepted(verdicts).where("op <> 'INSERT'")
+        self._has_inserts = not verdicts.where("op = 'INSERT'").isEmpty()
         self._kinds_of_change = set(changes.select("target", "op").distinct().collect())
         fates = changes.groupBy("row").agg(
             F.expr("max_by(new_id, at) FILTER (WHERE op = 'REKEY') AS new_id"),
@@ -244,11 +247,14 @@ class Settlement:
         """
         of_parent = F.col("target") == parent.name
         of_stored = self._of_stored.where(of_parent).selectExpr(f"id AS {column}", "fate")
+        stored = lookup(history.where(STORED), of_stored, column, "left")
+        if not self._has_inserts:
+            return stored
         of_inserted = self._of_inserted.where(of_parent).drop("target")
         inserted = history.where(INSERTED).join(
             of_inserted.withColumnRenamed("id", column), ["request_id", column], "left"
         )
-        return lookup(history.where(STORED), of_stored, column, "left").unionByName(inserted)
+        return stored.unionByName(inserted)
 
     def without_refused(self, history: DataFrame) -> DataFrame:
         """Drop the rows whose insert failed."""
@@ -258,8 +264,11 @@ class Settlement:
 
     def apply(self, table: Table, history: DataFrame) -> DataFrame:
         """Return the history that really came about, with every key as it is at the end."""
+        return self.follow_keys(table, self.without_refused(history))
+
+    def follow_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Carry the key changes and deletes through a history that has no refused inserts."""
         keys = [(link.column, link.parent, link.on_delete) for link in table.foreign_keys]
-        rows = self.without_refused(history)
         for column, parent, on_delete in [(table.key, table, OnDelete.CASCADE), *keys]:
             felt = ["REKEY"] if on_delete is OnDelete.RESTRICT else ["REKEY", "DELETE"]
             if self._kinds_of_change.isdisjoint((parent.name, op) for op in felt):
