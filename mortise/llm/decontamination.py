@@ -49,7 +49,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], choose: _Choice) -> DataFr
 
     def task(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            tokens = template_tokens()(batch["text"])
+            tokens = template_tokens(batch["text"])
             lengths = np.repeat(tokens.lengths, tokens.lengths)
             for width in widths:
                 keys = _window_keys(tokens.values, width)

@@ -1,23 +1,26 @@
-"""Converting texts word by word, with Python run only for words that a worker has not yet seen.
+"""Converting texts word by word, with the work done once for each distinct word.
 
 Tokenising, hashing and classifying all depend on one word at a time, and words repeat. So a batch
-of texts is cut into *pieces*, Arrow finds the distinct ones, and only those missing from a cache
-of bounded size are converted.
+of texts is cut into *pieces*, and Arrow finds the distinct ones. Cheap conversions handle those in
+bulk (:func:`find_tokens`); dear ones keep a cache of bounded size (:class:`PieceConverter`).
 """
 
+import re
 from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
-from mortise.llm.ragged import Ragged
+from mortise.llm.ragged import Ragged, offsets_of
 
 CACHE_BYTES = 12 * 2**20
 
 _BYTES_PER_ENTRY = 120
+# A lone surrogate, which no decoded text can hold.
+_END_OF_PIECE = "\ud800"
 
 
 def piece_bounds(texts: Ragged, before_stops: bool = False) -> np.ndarray:
@@ -41,6 +44,42 @@ def piece_bounds(texts: Ragged, before_stops: bool = False) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _by_piece(
+    texts: pa.Array, convert: Callable[[np.ndarray], pa.Array], dtype: DTypeLike, before_stops: bool
+) -> Ragged:
+    """Lay end to end the items that ``convert`` gives, as binary, for each distinct piece."""
+    utf8 = Ragged.from_binary(texts)
+    bounds = piece_bounds(utf8, before_stops)
+    pieces = Ragged(utf8.values, bounds).to_binary().dictionary_encode()
+    converted = convert(pieces.dictionary.to_numpy(zero_copy_only=False))
+    items = Ragged.from_binary(converted.take(pieces.indices), dtype)
+    return Ragged(items.values, items.offsets[np.searchsorted(bounds, utf8.offsets)])
+
+
+def find_tokens(
+    texts: pa.Array,
+    normalise: Callable[[str], str],
+    pattern: str,
+    describe: Callable[[list[str]], np.ndarray],
+    dtype: DTypeLike,
+) -> Ragged:
+    """Return an item of ``dtype`` for each match of ``pattern`` in each normalised text.
+
+    ``describe`` turns a list of matches into their items. The pattern has no groups, and matches
+    neither white space nor a letter together with the stop after it. A null text counts as empty.
+    """
+
+    def convert(pieces: np.ndarray) -> pa.Array:
+        decoded = map(bytes.decode, pieces, repeat("utf-8"), repeat("replace"))
+        joined = _END_OF_PIECE.join([*map(normalise, decoded), ""])
+        found = np.array(re.findall(f"{_END_OF_PIECE}|{pattern}", joined), object)
+        ends = found == _END_OF_PIECE
+        counts = np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        return Ragged(describe(found[~ends].tolist()), offsets_of(counts)).to_binary()
+
+    return _by_piece(texts, convert, dtype, before_stops=True)
+
+
 class PieceConverter:
     """Turns each text into the items of its pieces, laid end to end.
 
@@ -68,12 +107,7 @@ class PieceConverter:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """Convert a string column; a null text counts as empty."""
-        utf8 = Ragged.from_binary(texts)
-        bounds = piece_bounds(utf8, self._before_stops)
-        pieces = Ragged(utf8.values, bounds).to_binary().dictionary_encode()
-        converted = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
-        items = Ragged.from_binary(converted.take(pieces.indices), self.dtype)
-        return Ragged(items.values, items.offsets[np.searchsorted(bounds, utf8.offsets)])
+        return _by_piece(texts, self._look_up, self.dtype, self._before_stops)
 
     def _look_up(self, pieces: np.ndarray) -> pa.Array:
         found = list(map(self._known.get, pieces))

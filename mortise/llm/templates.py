@@ -1,20 +1,19 @@
 """Texts as templates, in which numbers, names and units are typed placeholders."""
 
-import re
-import struct
 import unicodedata
 from enum import IntEnum
+from functools import partial
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from mortise.llm.pieces import PieceConverter
-from mortise.llm.workers import once_per_step
+from mortise.llm.pieces import find_tokens
+from mortise.llm.ragged import Ragged
 
 TOKEN = np.dtype([("value", "<u8"), ("kind", "u1")])
 
-_PACK = struct.Struct("<QB").pack
-
 # English words for numbers.
 _NUMBER_WORDS = frozenset(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -41,7 +40,7 @@ _OPENERS = frozenset(
 )
 # Scripts without spaces between words give a token per character.
 _IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[^\W\d_{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}$€£¥%°]")
+_TOKEN = rf"\d+(?:[.,:/]\d+)*|[^\W\d_{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}$€£¥%°]"
 
 
 class Kind(IntEnum):
@@ -53,25 +52,36 @@ class Kind(IntEnum):
     UNIT = 3
 
 
-def classify(token: str) -> Kind:
-    """Tell the kind of a token. No neighbour is asked, so a passage is read alike anywhere."""
-    folded = token.casefold()
-    if token[0].isdigit() or folded in _NUMBER_WORDS:
-        return Kind.NUMBER
-    if folded in _UNITS:
-        return Kind.UNIT
-    return Kind.NAME if len(token) > 1 and token.istitle() and folded not in _OPENERS else Kind.WORD
+_LISTED_KINDS = {
+    **dict.fromkeys(_OPENERS, Kind.WORD.value),
+    **dict.fromkeys(_UNITS, Kind.UNIT.value),
+    **dict.fromkeys(_NUMBER_WORDS, Kind.NUMBER.value),
+}
+_NOT_LISTED = -1
 
 
-@once_per_step
-def template_tokens() -> PieceConverter:
-    """Return the worker's converter of texts to tokens: their kind and their hash, without case.
+def _describe(tokens: list[str]) -> np.ndarray:
+    """Hash and classify tokens. No neighbour is asked, so a passage is read alike anywhere."""
+    folded = list(map(str.casefold, tokens))
+    listed = np.fromiter(map(_LISTED_KINDS.get, folded, repeat(_NOT_LISTED)), np.int8)
+    described = np.empty(len(tokens), TOKEN)
+    described["value"] = np.fromiter(map(xxh3_64_intdigest, map(str.encode, folded)), np.uint64)
+    described["kind"] = np.where(listed == _NOT_LISTED, Kind.WORD, listed)
+    lower_case = np.fromiter(map(str.islower, tokens), bool)
+    others = np.flatnonzero((listed == _NOT_LISTED) & ~lower_case)
+    described["kind"][others] = [_kind_by_spelling(tokens[place]) for place in others.tolist()]
+    return described
 
-    Punctuation and white space give no tokens.
-    """
 
-    def tokens(piece: str) -> bytes:
-        found = _TOKEN.findall(unicodedata.normalize("NFKC", piece))
-        return b"".join(_PACK(xxh3_64_intdigest(t.casefold().encode()), classify(t)) for t in found)
+def _kind_by_spelling(token: str) -> Kind:
+    if token[0].isdigit():
+        return Kind.NUMBER
+    return Kind.NAME if len(token) > 1 and token.istitle() else Kind.WORD
 
-    return PieceConverter.one_by_one(tokens, TOKEN)
+
+def template_tokens(texts: pa.Array) -> Ragged:
+    """Return each text's tokens: their kind and their hash, without case.
+
+    Punctuation and white space give no tokens, nor does a null text.
+    """
+    return find_tokens(texts, partial(unicodedata.normalize, "NFKC"), _TOKEN, _describe, TOKEN)
