@@ -12,7 +12,6 @@ Two things make the distance sharp enough for the few words that set a toxic tex
   own trainer keeps only the commonest strings, in which the classes do not differ.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from mortise.llm.pieces import PieceConverter
+from mortise.llm.pieces import find_tokens
 from mortise.llm.ragged import Ragged, offsets_of, ranges, window_hashes
 from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
 from mortise.llm.workers import once_per_step
@@ -47,15 +46,14 @@ _CELLS_PER_UNIT = 16
 _RIDGE = 0.05
 # Zstandard stores a window raw unless it saves enough, and skips matches at its very end.
 _PADDING = bytes(48)
-_WORD = re.compile(r"[^\W_]+")
+_WORD = r"[^\W_]+"
 
 
-@once_per_step
-def _word_codes() -> PieceConverter:
-    def codes(piece: str) -> bytes:
-        return b"".join(map(xxh3_64_digest, map(str.encode, _WORD.findall(piece.casefold()))))
+def _word_codes(texts: pa.Array) -> Ragged:
+    def codes(words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(xxh3_64_digest, map(str.encode, words))), np.uint64)
 
-    return PieceConverter.one_by_one(codes, np.uint64)
+    return find_tokens(texts, str.casefold, _WORD, codes, np.uint64)
 
 
 @once_per_step
@@ -111,7 +109,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Return the probability that each text is toxic."""
-        measures = self.dictionaries.measure(_word_codes()(texts))
+        measures = self.dictionaries.measure(_word_codes(texts))
         return _sigmoid(self.calibration[0] + (measures * self.calibration[1:]).sum(axis=1))
 
 
@@ -134,7 +132,7 @@ def _count_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """
 
     def describe(texts: pa.Array) -> list:
-        words = _word_codes()(texts)
+        words = _word_codes(texts)
         return [_families(words), words.reduce(np.add).view(np.int64), words.to_lists(np.int64)]
 
     schema = "family bigint, digest bigint, words array<bigint>"
@@ -184,7 +182,7 @@ def _calibrate(labelled: DataFrame, without_fold: Sequence[Dictionaries]) -> tup
     """
 
     def measure(texts: pa.Array) -> list:
-        words = _word_codes()(texts)
+        words = _word_codes(texts)
         folds, measures = _families(words) % _FOLDS, np.zeros((len(words), 3))
         for fold, dictionaries in enumerate(without_fold):
             rows = np.flatnonzero(folds == fold)
