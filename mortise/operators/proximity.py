@@ -21,7 +21,7 @@ from mortise.functions.geo import EARTH_RADIUS_M, cartesian, great_circle_m
 from mortise.operators.components import label_clusters
 from mortise.operators.joins import lookup, union_all
 from mortise.operators.ordering import first_within, rounded_for_ranking
-from mortise.sources.scratch import materialize
+from mortise.sources.scratch import keeping_only_its_result, materialize
 
 # A cube with at most this many points is compared point by point. A radius join keeps most of what
 # it compares, so it can afford larger ones.
@@ -115,24 +115,32 @@ def _compare(
     edges: set[float],
     leaf_points: int,
     by: Sequence[str] = (),
-    narrow: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Descend from the covering cubes of ``sites`` to the targets that are worth comparing.
 
     Returns the site's columns, the struct ``target`` and ``distance_m``. At each depth ``narrow``
     is given the pairs of a site and a cube in its reach, with the cube's summary in ``held``, and
-    drops those that cannot matter.
+    drops those that cannot matter. Without it, a pair whose cube needs no opening is set aside at
+    once, and only the others are written again.
     """
     is_crowded = F.expr(f"held.n > {leaf_points} AND {_BOX_DIAGONAL} > {_ONE_SPOT_M}D")
     pairs = lookup(sites, _summaries(targets, edges, by), [*by, *_CUBE])
+    set_aside = []
     while True:
-        pairs = materialize(narrow(pairs.where(f"{_NEAREST_IN_BOX} <= reach")))
+        pairs = pairs.where(f"{_NEAREST_IN_BOX} <= reach")
+        pairs = materialize(narrow(pairs) if narrow else pairs)
         finer = {edge / _SPLIT for edge in _edges_in(pairs.where(is_crowded))}
         if not finer:
             break
-        opened = _open(pairs.where(is_crowded), targets, finer, by)
-        pairs, edges = pairs.where(~is_crowded).unionByName(opened), edges | finer
-
+        settled = pairs.where(~is_crowded)
+        pairs, edges = _open(pairs.where(is_crowded), targets, finer, by), edges | finer
+        if narrow:
+            pairs = settled.unionByName(pairs)
+        else:
+            set_aside.append(settled)
+
+    pairs = union_all([*set_aside, pairs])
     target = F.struct(*(name for name in targets.columns if name not in (*_AXES, *by)))
     members = _in_cubes(targets, edges).select(*by, *_CUBE, target.alias("target"))
     return pairs.join(members, [*by, *_CUBE]).withColumn("distance_m", _distance_to("target"))
@@ -159,6 +167,7 @@ def _one_spelling(points: DataFrame) -> DataFrame:
     return points.withColumn("longitude", F.expr("IF(abs(latitude) = 90, 0, longitude)"))
 
 
+@keeping_only_its_result
 def nearest_join(
     probes: DataFrame, targets: DataFrame, k: int, radius_m: float, by: Sequence[str], key: str
 ) -> DataFrame:
@@ -198,6 +207,7 @@ def nearest_join(
     return lookup(probes, nearest, spot).select(*probes.columns, "position", "target", "distance_m")
 
 
+@keeping_only_its_result
 def cluster_points(points: DataFrame, key: str, distance_m: float) -> DataFrame:
     """Group the points that chains of steps of at most ``distance_m`` join (single linkage).
 

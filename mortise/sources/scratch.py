@@ -86,9 +86,10 @@ def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     """Make an operator that works in passes materialize its result and remove all other scratch."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+    def run(*arguments: object, **options: object) -> DataFrame:
+        rows = next(each for each in (*arguments, *options.values()) if isinstance(each, DataFrame))
         with scratch_scope(rows.sparkSession) as outside:
-            return outside.run(materialize, operator(rows, *arguments))
+            return outside.run(materialize, operator(*arguments, **options))
 
     return run
 
