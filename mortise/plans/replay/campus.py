@@ -109,7 +109,7 @@ def replay_campus(replay: Replay) -> dict[str, DataFrame]:
 
     db = {table: history_of(stored(table), inserts.get(table)) for table in CAMPUS_TABLES}
     requests = [rows for table, rows in inserts.items() if table is not STUDENTS]
-    requests.append(replay.key_requests(_PARENTS, SECTIONS))
+    requests.append(replay.key_requests(_PARENTS, [SECTIONS]))
     # Students and the tables that lead to sections have no bearing on each other.
     students, settlement = in_parallel(
         source.spark,

@@ -92,7 +92,7 @@ def replay_restaurant(replay: Replay) -> dict[str, DataFrame]:
     _end_orders_and_lines(replay, db)
 
     settlement = replay.settle(
-        [*inserts.values(), replay.key_requests(_PARENTS, DINERS)], db, _PARENTS
+        [*inserts.values(), replay.key_requests(_PARENTS, [DINERS])], db, _PARENTS
     )
     replay.record(settlement.verdicts)
     db = {table: settlement.apply(table, history) for table, history in db.items()}

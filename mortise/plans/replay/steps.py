@@ -11,6 +11,7 @@ from mortise.operators.key_log import KeyLog, Settlement
 from mortise.operators.keys import assign_ids, highest_id
 from mortise.operators.merge import latest_values
 from mortise.operators.referential import Database
+from mortise.schemas.requests import APP_REQUESTS
 from mortise.schemas.tables import Table
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
@@ -65,14 +66,20 @@ class Replay:
             rows = assign_ids(rows, highest_id(self.source.delivered(table)), ["request_id"])
         return rows
 
-    def key_requests(self, deleted: Sequence[Table], rekeyed: Table) -> DataFrame:
+    def key_requests(
+        self, deleted: Sequence[Table], rekeyed: Sequence[Table], feed: Table = APP_REQUESTS
+    ) -> DataFrame:
         """Read the deletes and key changes that go into a :class:`KeyLog`."""
-        columns = ("target", "op", "row_id")
-        deletes = self.source.requests([table.name for table in deleted], "DELETE", *columns)
-        rekeys = admission.accept_all(
-            self.source.requests(rekeyed.name, "REKEY", *columns, "new_id")
-        )
-        rekeys = admission.refuse_invalid(rekeys.withColumn("id", F.col("new_id")), rekeyed, ["id"])
+
+        def read(tables: Sequence[Table], op: str, *more: str) -> DataFrame:
+            names = [table.name for table in tables]
+            return self.source.requests(names, op, "target", "op", "row_id", *more, feed=feed)
+
+        def screen(table: Table) -> DataFrame:
+            sent = read([table], "REKEY", "new_id").withColumn("id", F.col("new_id"))
+            return admission.refuse_invalid(admission.accept_all(sent), table, ["id"])
+
+        deletes, rekeys = read(deleted, "DELETE"), union_all(map(screen, rekeyed))
         self.record(admission.refused(rekeys), key=None)
         return union_all([deletes, admission.accepted(rekeys)]).withColumns(
             {"id": F.col("row_id"), "at": F.col("request_id")}

@@ -1,4 +1,6 @@
-"""The feed of requests that the applications of all three domains send."""
+"""The feeds of requests that the applications and the back offices send."""
+
+from dataclasses import replace
 
 from mortise.schemas.tables import Attribute, Table
 
@@ -16,3 +18,6 @@ APP_REQUESTS = Table(
     ),
     feed=True,
 )
+
+# The back offices of the restaurant and the campus number their requests on their own.
+OFFICE_REQUESTS = replace(APP_REQUESTS, name="office_requests")

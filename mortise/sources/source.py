@@ -111,11 +111,13 @@ class Source:
             return rows.repartition(cores, table.key)
         return rows
 
-    def requests(self, target: str | list[str], op: str, *columns: str) -> DataFrame:
+    def requests(
+        self, target: str | list[str], op: str, *columns: str, feed: Table = APP_REQUESTS
+    ) -> DataFrame:
         """Read each request for some targets and one operation once, as :meth:`rows` does."""
-        requests = select_requests(self.delivered(APP_REQUESTS), target, op)
+        requests = select_requests(self.delivered(feed), target, op)
         if columns:
-            requests = requests.select(APP_REQUESTS.key, *columns)
+            requests = requests.select(feed.key, *columns)
         return requests.distinct()
 
     def requested_keys(self, table: Table, op: str) -> DataFrame:

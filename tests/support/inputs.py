@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from mortise.schemas.campus import CAMPUS_TABLES
 from mortise.schemas.estate import LISTINGS
-from mortise.schemas.requests import APP_REQUESTS
+from mortise.schemas.requests import APP_REQUESTS, OFFICE_REQUESTS
 from mortise.schemas.restaurant import RESTAURANT_TABLES
 
 TABLES = {
-    table.name: table for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS)
+    table.name: table
+    for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS, OFFICE_REQUESTS)
 }
 LANDED = [name for name, table in TABLES.items() if table.landed]
 
@@ -65,7 +66,7 @@ def add_file(folder: Path, name: str, rows: Rows) -> Path:
 
 
 def make_input(folder: Path, tables: Mapping[str, Rows] | None = None, **more: Rows) -> str:
-    """Write all twelve tables under ``folder / "input"``; those not given are empty."""
+    """Write all input tables under ``folder / "input"``; those not given are empty."""
     given = {**(tables or {}), **more}
     for name in LANDED:
         add_file(folder / "input", name, given.get(name, ()))
@@ -73,7 +74,7 @@ def make_input(folder: Path, tables: Mapping[str, Rows] | None = None, **more: R
 
 
 def read_sample(folder: Path) -> dict[str, list[dict]]:
-    """Read the twelve tables of a sample folder."""
+    """Read the input tables of a sample folder."""
     return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in LANDED}
 
 
