@@ -25,6 +25,7 @@ DINERS = Table(
         Attribute("email", "string", nullable=True, max_length=255),
         _CREATED_AT,
     ),
+    counter_follows=True,
 )
 
 MENU_ITEMS = Table(
@@ -37,6 +38,7 @@ MENU_ITEMS = Table(
         Attribute("available", "boolean", default=True),
         _CREATED_AT,
     ),
+    counter_follows=True,
 )
 
 RESERVATIONS = Table(
@@ -51,6 +53,7 @@ RESERVATIONS = Table(
     ),
     foreign_keys=(ForeignKey("customer_id", DINERS, OnDelete.RESTRICT),),
     feed=True,
+    counter_follows=True,
 )
 
 FOOD_ORDERS = Table(
@@ -64,6 +67,7 @@ FOOD_ORDERS = Table(
         _CREATED_AT,
     ),
     foreign_keys=(ForeignKey("customer_id", DINERS, OnDelete.RESTRICT),),
+    counter_follows=True,
 )
 
 ORDER_ITEMS = Table(
@@ -82,6 +86,7 @@ ORDER_ITEMS = Table(
         ForeignKey("menu_item_id", MENU_ITEMS, OnDelete.RESTRICT),
     ),
     feed=True,
+    counter_follows=True,
 )
 
 RESTAURANT_TABLES = (DINERS, MENU_ITEMS, RESERVATIONS, FOOD_ORDERS, ORDER_ITEMS)

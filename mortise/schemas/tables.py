@@ -64,6 +64,8 @@ class Table:
 
     A ``feed`` may deliver a row more than once; rows with the same key are then exact copies.
     A table that is not ``landed`` has no files in an input folder; its rows come as requests.
+    A row that brings no id draws one from the table's counter. If ``counter_follows``, the counter
+    jumps to any higher id that is stored; otherwise only drawing moves it.
     """
 
     name: str
@@ -73,6 +75,7 @@ class Table:
     checks: tuple[Check, ...] = ()
     feed: bool = False
     landed: bool = True
+    counter_follows: bool = False
 
     @property
     def key(self) -> str:
