@@ -19,7 +19,8 @@ from mortise.schemas.campus import (
     TERMS,
 )
 from mortise.schemas.tables import Table
-from mortise.sources.source import open_folders
+from mortise.sources.source import Source, open_folders
+from mortise.sources.store import Store
 
 # The tables of a step refer only to those of earlier steps.
 _STEPS = ((DEPARTMENTS, STUDENTS, TERMS), (INSTRUCTORS, COURSES), (SECTIONS,), (ENROLLMENTS,))
@@ -34,6 +35,14 @@ def _load_table(load: DatabaseLoad, table: Table) -> None:
         load.write(table, refuse_duplicates(judged, [(table.key,), *table.unique], "request_id"))
 
 
+def load_campus(source: Source, store: Store) -> DatabaseLoad:
+    """Write the seven tables and their quarantines, parents first."""
+    load = DatabaseLoad(source, store, "campus", CAMPUS_TABLES)
+    for step in _STEPS:
+        store.side_by_side({table: partial(_load_table, load, table) for table in step})
+    return load
+
+
 def campus_load(
     spark: SparkSession,
     input_dir: str,
@@ -53,9 +62,7 @@ def campus_load(
     ``table_name, outcome, n_rows``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    load = DatabaseLoad(source, store, "campus", CAMPUS_TABLES)
-    for step in _STEPS:
-        store.side_by_side({table: partial(_load_table, load, table) for table in step})
+    load = load_campus(source, store)
     counts = load.finish()
     store.write_all(
         {

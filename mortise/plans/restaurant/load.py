@@ -20,7 +20,8 @@ from mortise.schemas.restaurant import (
     RESTAURANT_TABLES,
 )
 from mortise.sources.scratch import materialize
-from mortise.sources.source import open_folders
+from mortise.sources.source import Source, open_folders
+from mortise.sources.store import Store
 
 OVERFLOW = "overflow"
 
@@ -52,6 +53,19 @@ def _load_orders_and_lines(load: DatabaseLoad) -> None:
     load.write(ORDER_ITEMS, lines.drop("too_large"))
 
 
+def load_restaurant(source: Source, store: Store) -> DatabaseLoad:
+    """Write the five tables and their quarantines, parents first."""
+    load = DatabaseLoad(source, store, "restaurant", RESTAURANT_TABLES)
+    load.load_together(DINERS, MENU_ITEMS)
+    store.side_by_side(
+        {
+            RESERVATIONS: partial(load.load, RESERVATIONS),
+            FOOD_ORDERS: partial(_load_orders_and_lines, load),
+        }
+    )
+    return load
+
+
 def restaurant_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, day: date = REPORT_DAY
 ) -> DataFrame:
@@ -66,14 +80,7 @@ def restaurant_load(
     outcome, n_rows, subtotal_cents``; the last is the sum over the loaded orders.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    load = DatabaseLoad(source, store, "restaurant", RESTAURANT_TABLES)
-    load.load_together(DINERS, MENU_ITEMS)
-    store.side_by_side(
-        {
-            RESERVATIONS: partial(load.load, RESERVATIONS),
-            FOOD_ORDERS: partial(_load_orders_and_lines, load),
-        }
-    )
+    load = load_restaurant(source, store)
     counts = load.finish()
 
     db = load.loaded

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -47,6 +47,10 @@ class Store:
         root = root or f"{shared_folder(spark)}/mortise-output/{uuid.uuid4().hex}"
         self.root = files.qualified(spark, str(root))
 
+    def folder(self, name: str) -> "Store":
+        """Return a sub-folder as a store of its own."""
+        return Store(self.spark, f"{self.root}/{name}")
+
     def locations(self, pattern: str) -> dict[str, str]:
         """Map each table whose name matches a glob pattern to the folder of its current version."""
         markers = files.glob(self.spark, self.root, f"{pattern}/{_ANY_VERSION}/_SUCCESS")
@@ -81,9 +85,9 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Replace a table, with a sub-folder per value of ``folders``, and return it as written."""
-        path = self._next_version(name)
+        path = self.next_version(name)
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.options(**_COMMIT_OPTIONS).partitionBy(*folders).parquet(path)
+            rows.write.options(**COMMIT_OPTIONS).partitionBy(*folders).parquet(path)
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -92,10 +96,10 @@ class Store:
 
         The stored files are referred to and must stay. Appending again replaces the new rows.
         """
-        path = self._next_version(name)
+        path = self.next_version(name)
         files.write_bytes(self.spark, f"{path}/{_APPENDS_TO}", json.dumps(stored_in).encode())
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.options(**_COMMIT_OPTIONS).parquet(path, mode="append")
+            rows.write.options(**COMMIT_OPTIONS).parquet(path, mode="append")
         log.info("Wrote %s", path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -121,14 +125,14 @@ class Store:
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a JSON Lines export, keeping nesting, nulls and microseconds; read it back."""
-        path = self._next_version(name)
-        rows.write.options(**_COMMIT_OPTIONS, **JSON_OPTIONS).json(path)
+        path = self.next_version(name)
+        rows.write.options(**COMMIT_OPTIONS, **JSON_OPTIONS).json(path)
         log.info("Wrote %s", path)
         return self.read_json(name, rows.schema)
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Replace a fitted Spark ML model, and return the folder to load it from."""
-        path = self._next_version(name)
+        path = self.next_version(name)
         model.save(path)
         files.make_empty_file(self.spark, f"{path}/_SUCCESS")
         log.info("Wrote %s", path)
@@ -151,7 +155,8 @@ class Store:
         markers = files.glob(self.spark, self.root, f"{name}/{_ANY_VERSION}/{_NO_COPIES}")
         return [marker.removesuffix(f"/{_NO_COPIES}") for marker in markers]
 
-    def _next_version(self, name: str) -> str:
+    def next_version(self, name: str) -> str:
+        """Name the folder that will replace the table once a write marks it complete."""
         folder = f"{self.root}/{name}"
         begun = files.glob(self.spark, folder, _ANY_VERSION)
         last = int(begun[-1][-_VERSION_DIGITS:]) if begun else 0

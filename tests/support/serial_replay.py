@@ -73,6 +73,10 @@ def _read(value: object, field: Field) -> object:
 
 
 def _values(request: dict) -> dict:
+    return payload_values(request, _PAYLOADS[f"{request['target']} {request['op']}"])
+
+
+def payload_values(request: dict, fields: tuple[Field, ...]) -> dict:
     """Return a request's payload, typed and checked against everything but other rows."""
     target, op = request["target"], request["op"]
     try:
@@ -81,7 +85,7 @@ def _values(request: dict) -> dict:
         document = None
     is_document = target in _COLLECTIONS and op == "INSERT"
     _require(type(document) is dict, "malformed" if is_document else "invalid")
-    values = _read(document, Field("$", Kind.OBJECT, fields=_PAYLOADS[f"{target} {op}"]))
+    values = _read(document, Field("$", Kind.OBJECT, fields=fields))
     for column in TABLES[target].columns if target in TABLES else ():
         value = values.get(column.name)
         if value is not None and column.one_of:
