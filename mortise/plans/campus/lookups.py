@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mortise.operators.joins import flag_matches, rows_for_keys
 from mortise.operators.ordering import number_within
 from mortise.plans.campus.reports import REPORT_TERM
-from mortise.plans.layouts import laid_out, sorted_copy
+from mortise.plans.layouts import laid_out, look_up
 from mortise.schemas.campus import ENROLLMENTS, SECTIONS, STUDENTS, TERMS
 from mortise.schemas.tables import Table
 from mortise.sources.source import Source, open_folders
@@ -47,8 +47,8 @@ def term_sections(
 
 def _enrollments_by(source: Source, store: Store, parent: Table, key: str, other: str) -> DataFrame:
     by_sign_up = [F.asc_nulls_last("enrolled_on"), "id"]
-    stored = sorted_copy(source, store, ENROLLMENTS, [key, *by_sign_up])
-    found = rows_for_keys(stored, key, source.requested_keys(parent, "FIND"))
+    wanted = source.requested_keys(parent, "FIND")
+    found = look_up(source, store, ENROLLMENTS, [key, *by_sign_up], wanted)
     return number_within(found.select("id", key, other, "enrolled_on", "grade"), [key], by_sign_up)
 
 

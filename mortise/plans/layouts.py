@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from mortise.operators.joins import MAX_PUSHED_KEYS, rows_for_keys
 from mortise.schemas.tables import Table
+from mortise.sources.ranges import FILE, RangedTable
 from mortise.sources.source import Source
 from mortise.sources.store import Store
 
@@ -43,3 +45,16 @@ def sorted_copy(
 ) -> DataFrame:
     """Return one of the source's tables :func:`laid_out` under its own name."""
     return laid_out(source, store, table.name, [table], lambda: source.rows(table), sort_by)
+
+
+def look_up(
+    source: Source, store: Store, table: Table, sort_by: Sequence[str | Column], keys: DataFrame
+) -> DataFrame:
+    """Find the distinct ``keys`` in the first column of a :func:`sorted_copy`, skipping other data.
+
+    A few keys become a filter for the Parquet reader. More are first joined to the files' ranges.
+    """
+    stored, column = sorted_copy(source, store, table, sort_by), sort_by[0]
+    if keys.limit(MAX_PUSHED_KEYS + 1).count() <= MAX_PUSHED_KEYS:
+        return rows_for_keys(stored, column, keys)
+    return RangedTable.of(store, table.name, [column]).rows_for(column, keys).drop(FILE)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from mortise.functions.clock import instant, wall_time
 from mortise.functions.money import line_amount
-from mortise.operators.joins import rows_for_keys
 from mortise.operators.ordering import number_within
-from mortise.plans.layouts import sorted_copy
+from mortise.plans.layouts import look_up
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
 from mortise.schemas.tables import Table
 from mortise.sources.source import Source, open_folders
@@ -27,9 +26,9 @@ def _customer_history(
     period: tuple[Column, Column],
     details: tuple[str, ...],
 ) -> DataFrame:
-    stored = sorted_copy(source, store, table, ["customer_id", time, "id"])
-    in_period = stored.where((F.col(time) >= period[0]) & (F.col(time) < period[1]))
-    found = rows_for_keys(in_period, "customer_id", source.requested_keys(DINERS, "FIND"))
+    customers = source.requested_keys(DINERS, "FIND")
+    found = look_up(source, store, table, ["customer_id", time, "id"], customers)
+    found = found.where((F.col(time) >= period[0]) & (F.col(time) < period[1]))
     return number_within(
         found.select("id", "customer_id", time, *details), ["customer_id"], [time, "id"]
     )
@@ -83,8 +82,8 @@ def menu_item_sales(
     order_id, qty, unit_price_cents, amount_cents``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    stored = sorted_copy(source, store, ORDER_ITEMS, ["menu_item_id", "id"])
-    sales = rows_for_keys(stored, "menu_item_id", source.requested_keys(MENU_ITEMS, "FIND"))
+    dishes = source.requested_keys(MENU_ITEMS, "FIND")
+    sales = look_up(source, store, ORDER_ITEMS, ["menu_item_id", "id"], dishes)
     return sales.select("id", "menu_item_id", "order_id", "qty", "unit_price_cents").withColumn(
         "amount_cents", line_amount()
     )
