@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from mortise.jobs import Job, all_jobs
 from mortise.session import build_session
@@ -46,6 +46,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=_converter(parameter.annotation),
+                    nargs="*" if get_origin(parameter.annotation) is tuple else None,
                     default=parameter.default,
                     help="default: %(default)s",
                 )
