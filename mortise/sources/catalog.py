@@ -3,8 +3,10 @@
 import hashlib
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import DataFrame
+
 from mortise.sources import files
-from mortise.sources.store import Store
+from mortise.sources.store import COMMIT_OPTIONS, Store
 
 
 def create_tables(store: Store, domain: str, schemas: Mapping[str, str]) -> str:
@@ -31,3 +33,26 @@ def publish_tables(store: Store, database: str, names: Iterable[str]) -> None:
     for name in names:
         current = {"current": store.location(name)}
         store.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION :current", current)
+
+
+def _name_of_version(store: Store, folder: str) -> str:
+    return f"{create_tables(store, 'buckets', {})}.t{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
+def write_bucketed(store: Store, name: str, rows: DataFrame, key: str, n_buckets: int) -> None:
+    """Replace a table with one that has a sorted file for each bucket of ``key``."""
+    folder = store.next_version(name)
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(_name_of_version(store, folder), "parquet", path=folder, **COMMIT_OPTIONS)
+
+
+def read_bucketed(store: Store, name: str, key: str, n_buckets: int) -> DataFrame:
+    """Read a table of :func:`write_bucketed`, in any session, so that Spark knows of its buckets."""
+    folder = store.location(name)
+    table = _name_of_version(store, folder)
+    store.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({store.read(name).schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets:d} BUCKETS LOCATION :folder",
+        {"folder": folder},
+    )
+    return store.spark.table(table)
