@@ -147,3 +147,13 @@ LISTING_EDIT = (
 )
 TEXT_SEARCH = (Field("search"),)
 RADIUS_SEARCH = (_lon_lat("near", Kind.NUMBER), _maybe("max_m", Kind.NUMBER, minimum=0))
+
+# What partner agencies advertise: texts only, in any language.
+PARTNER_LISTINGS = Table(
+    "partner_listings",
+    (
+        Attribute("id", "bigint"),
+        Attribute("title", "string"),
+        Attribute("description", "string", nullable=True),
+    ),
+)

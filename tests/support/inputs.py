@@ -12,14 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mortise.schemas.campus import CAMPUS_TABLES
-from mortise.schemas.estate import LISTINGS
+from mortise.schemas.estate import LISTINGS, PARTNER_LISTINGS
 from mortise.schemas.requests import APP_REQUESTS, OFFICE_REQUESTS
 from mortise.schemas.restaurant import RESTAURANT_TABLES
 
-TABLES = {
-    table.name: table
-    for table in (*RESTAURANT_TABLES, *CAMPUS_TABLES, LISTINGS, APP_REQUESTS, OFFICE_REQUESTS)
-}
+_OTHERS = (LISTINGS, PARTNER_LISTINGS, APP_REQUESTS, OFFICE_REQUESTS)
+TABLES = {table.name: table for table in RESTAURANT_TABLES + CAMPUS_TABLES + _OTHERS}
 LANDED = [name for name, table in TABLES.items() if table.landed]
 
 NOON = datetime(2025, 8, 1, 12, tzinfo=timezone.utc)
