@@ -1,50 +1,60 @@
 """The listings' text and location indexes, kept in step with the listings.
 
-An index is a large clustered table, the *base*, and a small table of the listings that have
-changed since, whose entries replace theirs in the base. Both note a digest of each listing, so the
-changes can be found whatever made them. An index is stamped with the *origin* of its listings, such
-as a fingerprint of their files, and answers only once it has that stamp.
+An index is a large clustered table, the *base*, under a few *parts* with the listings that have
+changed since; a listing's entries are those of the newest part that notes it. Each batch adds a
+part, which takes in the earlier ones that are not much larger. So there are logarithmically many,
+an entry is rewritten as seldom, and in the end they are merged into a new base.
+
+A digest of each listing is noted too, so changes can be found whatever made them. An index is stamped
+with the *origin* of its listings, such as a fingerprint of their files, and answers only then.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mortise.functions.stemming import english_terms
+from mortise.functions.text import search_terms
+from mortise.operators.curves import clustered_on_curve
 from mortise.operators.joins import union_all
 from mortise.operators.spatial import with_coordinates, with_grid_cells
 from mortise.operators.text_search import build_postings
 from mortise.schemas.estate import LISTINGS, SEARCHED_FIELDS
+from mortise.sources import files
 from mortise.sources.scratch import materialize, scratch_scope
-from mortise.sources.store import JSON_OPTIONS, Store
+from mortise.sources.store import JSON_OPTIONS, Store, clustered
 
+ANALYSERS = {"plain": search_terms, "english": english_terms}
 CELL_DEGREES = 0.0625
+# Smaller parts cost a search too little to be worth a new base.
+BYTES_WORTH_MERGING = 2**26
+
+_SIZE_RATIO = 2
+
+
+def _under(rows: DataFrame, part: DataFrame) -> DataFrame:
+    """Keep the rows of the listings that a later part does not note."""
+    return rows.join(part.where("_noted").select("_id"), "_id", "left_anti").select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class ListingIndex:
-    """An index named ``name``, whose ``entries`` are made from some ``columns`` of listings."""
+    """An index of the ``entries`` made from some ``columns`` of listings, laid out by ``arrange``."""
 
     store: Store
     name: str
     columns: Sequence[str]
     entries: Callable[[DataFrame], DataFrame]
-    sort_by: Sequence[str]
+    arrange: Callable[[DataFrame], DataFrame]
 
     def build(self, listings: DataFrame, origin: str) -> DataFrame:
         """Index all listings as a new base, which makes all earlier changes obsolete."""
-        store, rows = self.store, listings.select(*self.columns)
-        written = store.side_by_side(
-            {
-                "base": lambda: store.write_clustered(self.name, self.entries(rows), self.sort_by),
-                "digests": partial(store.write, self._digests, self._digest(rows)),
-            }
-        )
-        store.stamp(self._digests, self._base_version())
-        store.stamp(self.name, origin)
-        return written["base"]
+        rows = listings.select(*self.columns)
+        return self._write_base(partial(self.entries, rows), self._digest(rows), origin)
 
     def is_current(self, origin: str) -> bool:
         """Tell whether the index, with its changes, is that of the listings from ``origin``."""
@@ -65,25 +75,45 @@ class ListingIndex:
         return self.read()
 
     def update(self, touched: DataFrame, listings: DataFrame, origin: str) -> None:
-        """Replace the entries of the ``touched`` ids by those of ``listings``. The base stays."""
+        """Replace the entries of the ``touched`` ids by those of ``listings``, in a new part."""
         store, name, rows = self.store, self._changes(), listings.select(*self.columns)
         notes = touched.join(self._digest(rows), "_id", "left").withColumn("_noted", F.lit(True))
-        parts = [self.entries(rows).withColumn("_noted", F.lit(False)), notes]
-        if store.has(name):
-            parts.append(store.read(name).join(touched, "_id", "left_anti"))
-        store.write_clustered(name, union_all(parts), self.sort_by)
+        part = materialize(union_all([self.entries(rows).withColumn("_noted", F.lit(False)), notes]))
+        size_of = partial(files.size_in_bytes, store.spark)
+        kept, size = self._parts(), sum(size_of(unquote(path)) for path in part.inputFiles())
+        while kept and size_of(kept[-1]) <= _SIZE_RATIO * size:
+            size += size_of(kept[-1])
+            part = materialize(_under(store.spark.read.parquet(kept.pop()), part).unionByName(part))
+        store.append(name, self.arrange(part), kept)
         store.stamp(name, origin)
+        if size >= max(size_of(store.location(self.name)) / _SIZE_RATIO, BYTES_WORTH_MERGING):
+            self._write_base(self.read, self._patched(store.read(self._digests), "_noted"), origin)
 
     def read(self) -> DataFrame:
         """Return the current entries. A filter on them reaches both the base and the changes."""
         return self._patched(self.store.read(self.name), "NOT _noted")
 
     def _patched(self, base: DataFrame, kind: str) -> DataFrame:
-        if not self.store.has(self._changes()):
-            return base
-        changes = self.store.read(self._changes())
-        kept = base.join(changes.where("_noted").select("_id"), "_id", "left_anti")
-        return kept.select(*base.columns).union(changes.where(kind).select(*base.columns))
+        for part in map(self.store.spark.read.parquet, self._parts()):
+            base = _under(base, part).union(part.where(kind).select(*base.columns))
+        return base
+
+    def _parts(self) -> list[str]:
+        return self.store.parts(self._changes()) if self.store.has(self._changes()) else []
+
+    def _write_base(
+        self, entries: Callable[[], DataFrame], digests: DataFrame, origin: str
+    ) -> DataFrame:
+        store = self.store
+        written = store.side_by_side(
+            {
+                "base": lambda: store.write(self.name, self.arrange(entries())),
+                "digests": partial(store.write, self._digests, digests),
+            }
+        )
+        store.stamp(self._digests, self._base_version())
+        store.stamp(self.name, origin)
+        return written["base"]
 
     def _digest(self, listings: DataFrame) -> DataFrame:
         content = F.to_json(F.struct(*self.columns), JSON_OPTIONS)
@@ -100,18 +130,23 @@ class ListingIndex:
         return self.store.location(self.name).rpartition("/")[2]
 
 
-def text_index(store: Store) -> ListingIndex:
+def text_index(store: Store, analyser: str = "plain") -> ListingIndex:
     """Postings clustered by term, so that a search reads little but its own terms."""
 
     def postings(listings: DataFrame) -> DataFrame:
         # Clustering samples its input first, which must not cut every text a second time.
-        return materialize(build_postings(listings, SEARCHED_FIELDS))
+        return materialize(build_postings(listings, SEARCHED_FIELDS, ANALYSERS[analyser]))
 
-    return ListingIndex(store, "indexes/text", ["_id", *SEARCHED_FIELDS], postings, ["term", "_id"])
+    name = "indexes/text" if analyser == "plain" else f"indexes/text_{analyser}"
+    by_term = partial(clustered, sort_by=["term", "_id"])
+    return ListingIndex(store, name, ["_id", *SEARCHED_FIELDS], postings, by_term)
 
 
 def location_index(store: Store, cell_degrees: float | None = None) -> ListingIndex:
-    """Whole listings clustered by grid cell. Unless a size is given, the cells keep theirs."""
+    """Whole listings by grid cell, along a curve so that a search skips on both axes.
+
+    Unless a size is given, the cells keep theirs.
+    """
     name = "indexes/location"
     if cell_degrees is None:
         stored = store.read(name).select("cell_degrees").first() if store.has(name) else None
@@ -120,4 +155,5 @@ def location_index(store: Store, cell_degrees: float | None = None) -> ListingIn
     def cells(listings: DataFrame) -> DataFrame:
         return with_grid_cells(with_coordinates(listings), cell_degrees)
 
-    return ListingIndex(store, name, LISTINGS.names, cells, ["cell_y", "cell_x", "_id"])
+    by_place = partial(clustered_on_curve, x="cell_x", y="cell_y", unique="_id")
+    return ListingIndex(store, name, LISTINGS.names, cells, by_place)

@@ -1,7 +1,8 @@
 """Changing the listings and keeping their indexes in step, as one job."""
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from mortise.operators.merge import latest_values, upsert
 from mortise.operators.spatial import search_cells
 from mortise.operators.text_search import search_index
 from mortise.plans.estate import changes, places
-from mortise.plans.estate.indexes import location_index, text_index
+from mortise.plans.estate.indexes import ListingIndex, location_index, text_index
 from mortise.plans.estate.search import DEFAULT_SEARCH
 from mortise.plans.layouts import digest_of
 from mortise.schemas.estate import EDITABLE_FIELDS, LISTINGS
@@ -22,29 +23,51 @@ from mortise.sources.source import Source, open_folders
 from mortise.sources.store import Store
 
 
-def _upserted(source: Source) -> DataFrame:
-    incoming = materialize(changes.last_upserts(changes.screen_upserts(source)))
-    return upsert(source.rows(LISTINGS), incoming, ["_id"])
+@dataclass(frozen=True)
+class _Stage:
+    """The listings from ``origin``: those of the stage ``before``, with a batch of whole listings.
 
+    ``make_batch`` gets the listings as they were before, or nothing if this is the first stage.
+    """
 
-def _edited(source: Source, store: Store, upserted_origin: str) -> DataFrame:
-    at_hand = store.is_stamped(LISTINGS.name, upserted_origin)
-    edits = admission.accepted(changes.screen_listing_edits(source))
-    return changes.apply_listing_edits(
-        store.read(LISTINGS.name) if at_hand else _upserted(source),
-        latest_values(edits, "_id", EDITABLE_FIELDS),
-    )
+    store: Store
+    origin: str
+    make_batch: Callable[..., DataFrame]
+    before: "_Stage | None" = None
+
+    @cached_property
+    def batch(self) -> DataFrame:
+        return materialize(self.make_batch(self.before.listings()).select(*LISTINGS.names))
+
+    def listings(self) -> DataFrame:
+        if self.store.is_stamped(LISTINGS.name, self.origin):
+            return self.store.read(LISTINGS.name)
+        return upsert(self.before.listings(), self.batch, ["_id"]) if self.before else self.make_batch()
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Write the listings and bring both indexes up to them, as far as that is still to do."""
+        store = self.store
+        if not store.is_stamped(LISTINGS.name, self.origin):
+            store.write(LISTINGS.name, self.listings())
+            store.stamp(LISTINGS.name, self.origin)
+        indexes = {"text": text_index(store), "radius": location_index(store)}
+        return store.side_by_side({k: partial(self._indexed, index) for k, index in indexes.items()})
 
+    def _indexed(self, index: ListingIndex) -> DataFrame:
+        # Only an index that is out of step has to compare all listings with its digests.
+        if self.before and index.is_current(self.before.origin):
+            index.update(self.batch.select("_id"), self.batch, self.origin)
+        return index.follow(self.listings(), self.origin)
 
-def _publish(store: Store, listings: Callable[[], DataFrame], origin: str) -> dict[str, DataFrame]:
-    """Write the listings and bring both indexes up to them, as far as that is still to do."""
-    if not store.is_stamped(LISTINGS.name, origin):
-        store.write(LISTINGS.name, listings().select(*LISTINGS.names))
-        store.stamp(LISTINGS.name, origin)
-    written = store.read(LISTINGS.name)
-    indexes = {"text": text_index(store), "radius": location_index(store)}
-    steps = {kind: partial(index.follow, written, origin) for kind, index in indexes.items()}
-    return store.side_by_side(steps)
+
+def _upserted(source: Source, _: DataFrame) -> DataFrame:
+    return changes.last_upserts(changes.screen_upserts(source))
+
+
+def _edited(source: Source, listings: DataFrame) -> DataFrame:
+    edits = admission.accepted(changes.screen_listing_edits(source))
+    merged = changes.apply_listing_edits(listings, latest_values(edits, "_id", EDITABLE_FIELDS))
+    return merged.where("n_edits IS NOT NULL")
 
 
 def maintain_listing_indexes(
@@ -66,16 +89,15 @@ def maintain_listing_indexes(
     """
     source, store = open_folders(spark, input_dir, output_dir)
     sent = source.fingerprint([LISTINGS, APP_REQUESTS])
-    stages = {
-        "stored": (partial(source.spread, LISTINGS), source.fingerprint([LISTINGS])),
-        "upserted": (partial(_upserted, source), f"upserted-{sent}"),
-        "edited": (partial(_edited, source, store, f"upserted-{sent}"), f"upserted-edited-{sent}"),
-    }
+    stored = _Stage(store, source.fingerprint([LISTINGS]), partial(source.spread, LISTINGS))
+    upserted = _Stage(store, f"upserted-{sent}", partial(_upserted, source), stored)
+    edited = _Stage(store, f"upserted-edited-{sent}", partial(_edited, source), upserted)
+    stages = {"stored": stored, "upserted": upserted, "edited": edited}
     asked = digest_of(sent, search, longitude, latitude, radius_m)
-    for stage, (listings, origin) in stages.items():
+    for stage in stages:
         if store.is_stamped(f"searches/{stage}", asked):
             continue
-        indexes = _publish(store, listings, origin)
+        indexes = stages[stage].publish()
         found = {
             "text": store.read(LISTINGS.name).join(search_index(indexes["text"], search), "_id"),
             "radius": search_cells(indexes["radius"], longitude, latitude, radius_m),
@@ -85,5 +107,5 @@ def maintain_listing_indexes(
         store.write(f"searches/{stage}", answers.select(F.lit(stage).alias("stage"), *columns))
         store.stamp(f"searches/{stage}", asked)
     # Another job may have replaced the listings or an index since the last stage was answered.
-    _publish(store, *stages["edited"])
+    edited.publish()
     return union_all(store.read(f"searches/{stage}") for stage in stages)

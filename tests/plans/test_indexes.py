@@ -5,9 +5,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from mortise import Source
 from mortise.jobs import all_jobs
 from mortise.plans.estate import indexes, places, search
 from mortise.plans.estate.upkeep import maintain_listing_indexes
+from mortise.schemas.estate import LISTINGS
 from tests.support.documents import listing, point, stored_listing
 from tests.support.frames import assert_same_rows, rows_of, tuples
 from tests.support.inputs import add_file, make_input, oid, request
@@ -93,3 +95,45 @@ def test_a_lookup_sees_rows_that_arrived_after_its_layout(spark, store, tmp_path
         found = all_jobs()["listings_in_city"](spark, folder, store.root, city="Elmby")
         assert found.count() == count
         add_file(tmp_path / "input", "listings", [stored_listing(count + 1)])
+
+
+def test_a_batch_digests_only_its_own_listings(spark, store, tmp_path, monkeypatch):
+    sent = [
+        request(1, "listings UPDATE", {"_id": oid(2), "description": "Bare"}),
+        request(2, "listings INSERT", listing(_id=oid(50))),
+    ]
+    folder = make_input(tmp_path, listings=list(map(stored_listing, range(30))), app_requests=sent)
+    digest, sizes = indexes.ListingIndex._digest, []
+
+    def counted(index, listings):
+        sizes.append(listings.count())
+        return digest(index, listings)
+
+    monkeypatch.setattr(indexes.ListingIndex, "_digest", counted)
+    maintain_listing_indexes(spark, folder, store.root)
+    assert sizes == [30, 30, 1, 1, 1, 1]
+
+
+def test_parts_are_merged_by_size_and_then_into_the_base(spark, store, data_dir, monkeypatch):
+    listings = Source(spark, str(data_dir / "sf0.01")).rows(LISTINGS, "title", "description")
+    ids = [key for (key,) in rows_of(listings, "_id")]
+    index = indexes.text_index(store)
+    index.build(listings, "start")
+
+    def retitle(some: list[str], title: str) -> list[str]:
+        nonlocal listings
+        batch = listings.where(listings["_id"].isin(some)).selectExpr("_id", f"'{title}'", "description")
+        batch = batch.toDF(*listings.columns)
+        listings = store.write("current", listings.where(~listings["_id"].isin(some)).union(batch))
+        index.update(batch.select("_id"), batch, title)
+        return index._parts()
+
+    (large,) = retitle(ids[:400], "first")
+    assert retitle(ids[:1], "second")[:-1] == [large]
+    assert retitle(ids[:2], "third")[:-1] == [large]
+    assert rows_of(index.read()) == rows_of(index.entries(listings))
+
+    monkeypatch.setattr(indexes, "BYTES_WORTH_MERGING", 0)
+    assert retitle(ids[300:900], "fourth") == []
+    assert index.is_current("fourth")
+    assert rows_of(index.follow(listings, "later")) == rows_of(index.entries(listings))
