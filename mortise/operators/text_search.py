@@ -19,6 +19,7 @@ from mortise.operators.ordering import first_within, rounded_for_ranking
 Analyser = Callable[[Column], Column]
 
 POSTING_KEY = ("term", "_id", "field")
+GAIN = "0.5D + 0.5D * tf / n_tokens"
 SCORE_DECIMALS = 9
 
 
@@ -81,9 +82,7 @@ def build_postings(
 
 def score_postings(postings: DataFrame, *group_by: str) -> DataFrame:
     """Add up matching postings to one ``score`` per ``_id`` and further ``group_by`` columns."""
-    return postings.groupBy(*group_by, "_id").agg(
-        F.expr("sum(0.5D + 0.5D * tf / n_tokens) AS score")
-    )
+    return postings.groupBy(*group_by, "_id").agg(F.expr(f"sum({GAIN}) AS score"))
 
 
 def search_index(postings: DataFrame, search: str, analyse: Analyser = search_terms) -> DataFrame:
@@ -93,15 +92,19 @@ def search_index(postings: DataFrame, search: str, analyse: Analyser = search_te
 
 
 def best_matches(postings: DataFrame, searches: DataFrame, k: int) -> DataFrame:
-    """Return ``(search, position, _id, score)``: the ``k`` best documents per distinct ``search``.
+    """Score all matches of each distinct ``search``, and return their :func:`top_scores`."""
+    terms = searches.withColumn("term", F.explode(F.array_distinct(search_terms(F.col("search")))))
+    # A posting is shuffled once, not once per search, and only the best scores of a task move on.
+    wanted = postings.join(terms, "term", "left_semi").repartition("_id")
+    return top_scores(score_postings(wanted.join(terms, "term"), "search"), k)
+
+
+def top_scores(scores: DataFrame, k: int) -> DataFrame:
+    """Return ``(search, position, _id, score)``: the ``k`` best of the scored documents per search.
 
     Scores are compared to ``SCORE_DECIMALS`` decimals, so that the order of a floating-point sum
     cannot decide a place; ties go to the lower ``_id``.
     """
-    terms = searches.withColumn("term", F.explode(F.array_distinct(search_terms(F.col("search")))))
-    # A posting is shuffled once, not once per search, and only the best scores of a task move on.
-    wanted = postings.join(terms, "term", "left_semi").repartition("_id")
-    scores = score_postings(wanted.join(terms, "term"), "search")
     best_first = [rounded_for_ranking("score", SCORE_DECIMALS).desc(), "_id"]
     return first_within(scores, k, ["search"], best_first).select(
         "search", "position", "_id", "score"

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from mortise.functions.stemming import english_terms
 from mortise.functions.text import words
-from mortise.operators import admission, text_search
+from mortise.operators import admission, block_max, text_search
 from mortise.operators.documents import sound_documents
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.estate.arrivals import as_exported
-from mortise.plans.estate.indexes import text_index
+from mortise.plans.estate.indexes import ANALYSERS, text_index
+from mortise.plans.layouts import laid_out
 from mortise.schemas.estate import LISTING_EDIT, LISTINGS, SEARCHED_FIELDS, TEXT_SEARCH
 from mortise.schemas.requests import APP_REQUESTS
+from mortise.sources.ranges import RangedTable
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders
 from mortise.sources.store import Store
@@ -87,17 +89,18 @@ def search_text_index(
     output_dir: str | None = None,
     *,
     search: str = DEFAULT_SEARCH,
+    analyser: str = "plain",
 ) -> DataFrame:
     """Answer a text search from the output folder's text index, which is kept current.
 
     While the listings' files are unchanged, a search reads its own terms' postings and no text at
-    all. Otherwise the listings that differ are indexed first. Columns, best match first: ``_id,
-    title, status, price, score``.
+    all. Otherwise the listings that differ are indexed first. The ``analyser`` "english" has an
+    index of its own, with full stemming. Columns, best first: ``_id, title, status, price, score``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     origin = source.fingerprint([LISTINGS])
-    postings = text_index(store).follow(source.spread(LISTINGS, *SEARCHED_FIELDS), origin)
-    scores = text_search.search_index(postings, search)
+    postings = text_index(store, analyser).follow(source.spread(LISTINGS, *SEARCHED_FIELDS), origin)
+    scores = text_search.search_index(postings, search, ANALYSERS[analyser])
     return best_first(source.rows(LISTINGS, "title", "status", "price").join(scores, "_id"))
 
 
@@ -132,15 +135,44 @@ def refresh_text_index(
     )
 
 
+def _saved_searches(source: Source) -> DataFrame:
+    saved = sound_documents(source.requests(LISTINGS.name, "FIND", "payload"), TEXT_SEARCH)
+    return materialize(saved.select("search").distinct())
+
+
 def batch_text_search(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
     """Answer all saved text searches in one pass over the listings, with the ``k`` best for each.
 
     A text that many people saved is searched once. Columns: ``search, position, _id, score``.
     """
     source = Source(spark, input_dir)
-    saved = sound_documents(source.requests(LISTINGS.name, "FIND", "payload"), TEXT_SEARCH)
-    searches = materialize(saved.select("search").distinct())
     postings = text_search.build_postings(
         source.spread(LISTINGS, *SEARCHED_FIELDS), SEARCHED_FIELDS
     )
-    return text_search.best_matches(postings, searches, k)
+    return text_search.best_matches(postings, _saved_searches(source), k)
+
+
+def top_matches_from_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 10,
+    analyser: str = "plain",
+) -> DataFrame:
+    """Give the answers of ``batch_text_search`` from a stored index, scoring only likely listings.
+
+    Writes postings in blocks with their highest scores to ``indexes/blocks_<analyser>``, unless
+    they are there for these listings. Columns: ``search, position, _id, score``.
+    """
+    source, store = open_folders(spark, input_dir, output_dir)
+    name, analyse = f"indexes/blocks_{analyser}", ANALYSERS[analyser]
+
+    def blocks() -> DataFrame:
+        texts = source.spread(LISTINGS, *SEARCHED_FIELDS)
+        postings = text_search.build_postings(texts, SEARCHED_FIELDS, analyse)
+        return block_max.block_postings(postings, source.keys(LISTINGS).count())
+
+    laid_out(source, store, name, [LISTINGS], blocks, ["term", "entry.block"])
+    index = RangedTable.of(store, name, block_max.RANGED_COLUMNS)
+    return text_search.top_scores(block_max.contenders(index, _saved_searches(source), k, analyse), k)
