@@ -52,36 +52,23 @@ def rows_for_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.where(f"`{column}` IN ({listed})" if few else "false")
 
 
-def rows_near_keys(rows: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+def rows_near_keys(rows: DataFrame, column: str, batch: DataFrame, margin: int = 0) -> DataFrame:
     """Narrow ``rows`` to a few ranges of an integer ``column`` that hold all keys of ``batch``.
 
-    The ranges reach the Parquet reader, so a stray key costs the read of its own surroundings and
-    not of all that lies in between. A batch that is spread very widely narrows nothing.
+    The ranges reach ``margin`` beyond the keys, and get to the Parquet reader. So a stray key costs
+    the read of its own surroundings and not of all that lies in between. A batch that is spread very
+    widely narrows nothing.
     """
-    blocks = batch.dropna(subset=column).groupBy(F.shiftright(column, _BLOCK_BITS))
+    block = F.shiftright(column, max(_BLOCK_BITS, margin.bit_length()))
+    blocks = batch.dropna(subset=column).groupBy(block)
     spans = sorted(blocks.agg(F.min(column), F.max(column)).take(_MAX_BLOCKS + 1))
     if not 0 < len(spans) <= _MAX_BLOCKS:
         return rows if spans else rows.limit(0)
     _, lows, highs = zip(*spans)
     gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = sorted([lows[0], highs[-1], *(end for gap in gaps for end in gap)])
-    return rows.where(reduce(or_, map(F.col(column).between, ends[::2], ends[1::2])))
-
-
-def rows_in_span(rows: DataFrame, column: str, batch: DataFrame, margin: int = 0) -> DataFrame:
-    """Keep the rows whose ``column`` lies within ``margin`` of the span that ``batch`` has.
-
-    Where the column grows over time, this filter lets the reader skip most of a large table before
-    it is joined to a recent batch.
-    """
-    # Through Arrow a timestamp keeps its zone.
-    ends = batch.agg(F.min(column), F.max(column)).toArrow()
-    low, high = (end[0].as_py() for end in ends.columns)
-    if low is None:
-        return rows.limit(0)
-    if margin:
-        low, high = low - margin, high + margin
-    return rows.where(F.col(column).between(low, high))
+    near = (F.col(column).between(a - margin, b + margin) for a, b in zip(ends[::2], ends[1::2]))
+    return rows.where(reduce(or_, near))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

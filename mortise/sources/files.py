@@ -5,7 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default a stream skips a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,6 +35,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest the names, sizes and times of the files at or under ``paths``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+    return listing.selectExpr(f"hex({digest})").first()[0]
+
+
 def escape_glob(path: str) -> str:
     """Return a glob pattern that matches ``path`` and nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -42,6 +53,17 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def stream_of(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream of its files, however old they are."""
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    # Given as a pattern, the path may be a single file as well as a folder.
+    parent, _, name = path.rpartition("/")
+    return reader.parquet(f"{escape_glob(parent)}/{{{name}}}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

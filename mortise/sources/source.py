@@ -14,9 +14,6 @@ from mortise.sources.store import Store
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
-# By default a stream skips a file that is dated a week before the newest one.
-_ANY_AGE = "36500d"
-
 
 class _Scan(NamedTuple):
     rows: DataFrame
@@ -44,10 +41,8 @@ class Source:
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """Digest the names, sizes and times of the tables' files, without reading them."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = listing.load([path for t in tables if t.landed for path in self.locations(t)])
-        digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
-        return listing.selectExpr(f"hex({digest})").first()[0]
+        paths = [path for table in tables if table.landed for path in self.locations(table)]
+        return files.fingerprint(self.spark, paths)
 
     def _scan(self, table: Table) -> _Scan:
         if table not in self._scans:
@@ -127,13 +122,8 @@ class Source:
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """Read a table as a stream of its files, copies included."""
-        reader = self.spark.readStream.schema(table.ddl)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        # Given as a pattern, a location may be a single file as well as a folder.
-        paths = (path.rpartition("/") for path in self.locations(table))
-        return union_all(
-            reader.parquet(f"{files.escape_glob(parent)}/{{{name}}}") for parent, _, name in paths
-        )
+        paths = self.locations(table)
+        return union_all(files.stream_of(self.spark, p, table.ddl, files_per_batch) for p in paths)
 
 
 def select_requests(requests: DataFrame, target: str | list[str], op: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import rows_near_keys
+from mortise.operators.joins import lookup, rows_near_keys
 from mortise.plans.campus.reports import SEAT, offerings
 from mortise.schemas.campus import COURSES, ENROLLMENTS, SECTIONS, STUDENTS
-from mortise.sources.scratch import materialize
 from mortise.sources.source import open_folders
-from mortise.streaming.runner import FILES_PER_BATCH, catch_up
+from mortise.streaming.runner import FILES_PER_BATCH, catch_up, relay
 from mortise.streaming.tables import BatchTable
 
 
@@ -21,16 +20,21 @@ def stream_term_credits(
 ) -> DataFrame:
     """Keep each student's sections and credit hours per term current while enrollments arrive.
 
-    A student takes a section once, however often and under whichever ids the pair arrives. The
-    pairs and totals are Spark's keyed state, and each batch upserts the totals that it touched
-    into ``term_credits``. Columns: ``student_id, term_id, n_sections, credit_hours``.
+    A student takes a section once, however often and under whichever ids the pair arrives. Each
+    batch first looks up its own sections. The pairs and totals are then Spark's keyed state, which
+    is spread by student, and each batch upserts the totals that it touched into ``term_credits``.
+    Columns: ``student_id, term_id, n_sections, credit_hours``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     sections = offerings(source.rows(SECTIONS).where("term_id IS NOT NULL"), source.rows(COURSES))
+    sections = sections.select("section_id", "term_id", "credit_hours")
+
+    def with_credits(seats: DataFrame) -> DataFrame:
+        return lookup(seats.distinct(), rows_near_keys(sections, "section_id", seats), "section_id")
+
+    arrivals = source.stream(ENROLLMENTS, files_per_batch).select(*SEAT)
     credits = (
-        source.stream(ENROLLMENTS, files_per_batch)
-        .select(*SEAT)
-        .join(materialize(sections.select("section_id", "term_id", "credit_hours")), "section_id")
+        relay(arrivals, store, "credited_seats", with_credits, files_per_batch)
         .dropDuplicates(SEAT)
         .groupBy("student_id", "term_id")
         .agg(F.count("*").alias("n_sections"), F.sum("credit_hours").alias("credit_hours"))

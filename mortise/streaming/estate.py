@@ -156,7 +156,7 @@ def stream_inquiry_viewings(
 
     A match is for the same listing and, ignoring case, the same email. Each is appended once to
     ``inquiry_viewings``. What has arrived is kept in the table ``leads``, of which a batch reads
-    the part near it in time; a stream-stream join could not split a hot key. Columns:
+    only the periods that it touches; a stream-stream join could not split a hot key. Columns:
     ``inquiry_request_id, appointment_request_id, property_id, wait_ms``.
     """
     source, store = open_folders(spark, input_dir, output_dir)

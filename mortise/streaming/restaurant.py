@@ -12,8 +12,9 @@ from mortise.plans.restaurant.changes import EDITABLE_COLUMNS, screen_order_edit
 from mortise.plans.restaurant.reports import dish_categories
 from mortise.plans.restaurant.subtotals import AMOUNT_COLUMNS, order_totals
 from mortise.schemas.requests import APP_REQUESTS
-from mortise.schemas.restaurant import FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS
+from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
 from mortise.sources.source import open_folders, select_requests
+from mortise.streaming.references import ReferenceGate
 from mortise.streaming.runner import FILES_PER_BATCH, catch_up
 from mortise.streaming.tables import BatchTable
 
@@ -109,3 +110,23 @@ def stream_order_updates(
     catch_up(changes, store, orders.name, merge, "update")
     updated_orders = orders.read().where("updated_at IS NOT NULL")
     return updated_orders.select("id", *EDITABLE_COLUMNS, "updated_at")
+
+
+def stream_late_parents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Store diners, reservations, orders and lines as they arrive, but never before their parents.
+
+    A row that breaks one of its own rules is quarantined. Any other waits until its diner, or its
+    order and dish, are stored, so the lines of a waiting order wait too. The menu is static. Each
+    row is appended to its table once, whatever the order of arrival. Columns: ``table_name, id,
+    outcome`` (stored, waiting or invalid) and the column that a waiting row ``waits_for``.
+    """
+    source, store = open_folders(spark, input_dir, output_dir)
+    gate = ReferenceGate(source, store, [DINERS, RESERVATIONS, FOOD_ORDERS, ORDER_ITEMS])
+    gate.run(files_per_batch)
+    return gate.outcomes()

@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mortise.session import default_settings, is_local
+from mortise.sources import files
 from mortise.sources.scratch import scratch_scope, staged
 from mortise.sources.store import Store
 
@@ -58,3 +60,29 @@ def catch_up(
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def without_rows(stream: DataFrame) -> DataFrame:
+    """Return an empty table with the columns of a stream."""
+    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in stream.schema)
+    return stream.sparkSession.range(0).select(*nulls)
+
+
+def relay(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    files_per_batch: int,
+) -> DataFrame:
+    """Pass each batch through ``transform`` as a table, and return the results as a new stream.
+
+    Inside a stream, a join shuffles all of its static side per batch and cannot split a hot key;
+    here it can do better on both counts. A batch that is replayed is relayed twice, so the new
+    stream must drop duplicates.
+    """
+    folder = f"{store.root}/relays/{name}"
+    files.make_folder(store.spark, folder)
+    catch_up(stream, store, name, lambda batch, _: transform(batch).write.parquet(folder, "append"))
+    schema = transform(without_rows(stream)).schema
+    return files.stream_of(store.spark, folder, schema, files_per_batch)

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortise.operators.joins import rows_in_span
+from mortise.operators.joins import rows_near_keys
 from mortise.operators.merge import upsert
 from mortise.operators.ordering import first_within
 from mortise.sources.store import Store
+from mortise.streaming.runner import without_rows
 
 BATCHES_PER_GROUP = 64
 
@@ -37,10 +38,7 @@ class BatchTable:
     def create(self, rows: DataFrame) -> "BatchTable":
         """Start the table with ``rows``, unless it exists. A stream gives only its columns."""
         if not self.store.has(f"{self.name}/start"):
-            if rows.isStreaming:
-                nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema)
-                rows = self.store.spark.range(0).select(*nulls)
-            self.store.write(f"{self.name}/start", rows)
+            self.store.write(f"{self.name}/start", without_rows(rows) if rows.isStreaming else rows)
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -67,8 +65,8 @@ class BatchTable:
         return upsert(start, changes, self.key) if self.key else start.unionByName(changes)
 
     def read_near(self, batch: DataFrame, batch_id: int, margin: int = 0) -> DataFrame:
-        """Return the earlier rows that lie within ``margin`` of the batch's span ``along``."""
-        return rows_in_span(self.read(before=batch_id), self.along, batch, margin)
+        """Return some earlier rows: all that lie within ``margin`` of one of the batch's ``along``."""
+        return rows_near_keys(self.read(before=batch_id), self.along, batch, margin)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_within(rows, 1, self.key, [F.desc("_batch")], "_newest").drop("_newest")

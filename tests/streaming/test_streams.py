@@ -11,7 +11,11 @@ from mortise.operators.joins import rows_near_keys
 from mortise.sql_text import sql_for
 from mortise.streaming import tables
 from mortise.streaming.estate import stream_inquiry_viewings, stream_unique_users
-from mortise.streaming.restaurant import stream_order_subtotals, stream_order_updates
+from mortise.streaming.restaurant import (
+    stream_late_parents,
+    stream_order_subtotals,
+    stream_order_updates,
+)
 from mortise.streaming.tables import BatchTable
 from tests.support.documents import appointment, inquiry, user
 from tests.support.frames import assert_same_rows, rows_of, run_sql, tuples
@@ -139,3 +143,38 @@ def test_a_stray_key_does_not_widen_what_a_batch_reads(spark):
     near = rows_near_keys(spark.range(100_000), "id", batch)
     assert rows_of(near) == [(3,), (90_000,), (90_001,), (90_002,)]
     assert rows_near_keys(spark.range(9), "id", batch.limit(0)).isEmpty()
+
+
+def test_children_wait_for_parents_across_batches_and_a_stop(
+    spark, store, data_dir, tmp_path, monkeypatch
+):
+    sample = roughened(read_sample(data_dir / "sf0.001"))
+    streamed = ["diners", "reservations", "food_orders", "order_items"]
+    folder = make_input(tmp_path, sample | {name: sample[name][0::3] for name in streamed})
+
+    def run():
+        return stream_late_parents(spark, folder, store.root, files_per_batch=1)
+
+    for name in streamed:
+        add_file(tmp_path / "input", name, sample[name][1::3])
+    stop_after_writing(monkeypatch, run, batch_id=1)
+    for name in streamed:
+        add_file(tmp_path / "input", name, sample[name][2::3])
+    assert_same_rows(tuples(run()), tuples(run_sql(folder, sql_for("stream_late_parents"))))
+
+    def with_batches(name: str):
+        return spark.read.parquet(*store.locations(f"{name}/group-0/*").values())
+
+    for child, column, parent in [
+        ("food_orders", "customer_id", "diners"),
+        ("order_items", "order_id", "food_orders"),
+    ]:
+        stored_with = dict(tuples(with_batches(parent), "id", "_batch"))
+        assert all(stored_with[key] <= n for key, n in tuples(with_batches(child), column, "_batch"))
+
+
+def test_one_late_row_does_not_widen_the_read_of_a_batch(spark, store):
+    table = BatchTable(store, "times", along="id").create(spark.range(0, 10**7, 100))
+    batch = spark.createDataFrame([(500,), (9_000_000,), (9_000_200,)], "id bigint")
+    near = [value for (value,) in rows_of(table.read_near(batch, 0, margin=100))]
+    assert near == [400, 500, 600, *range(8_999_900, 9_000_400, 100)]
