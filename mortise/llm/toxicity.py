@@ -2,7 +2,9 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a
 document is compressed with both. Where the toxic dictionary gives the shorter result, the window
-*gains* the difference, and a calibration turns a document's gains into a probability.
+*gains* the difference. A document is judged by its worst passage: the run of windows whose gains
+most exceed a calibrated threshold. Clean text around that passage does not hide it, and only raises
+the bar by the logarithm of the number of windows, as it gives chance more tries.
 
 Two things make the distance sharp enough for the few words that set a toxic text apart:
 
@@ -12,6 +14,7 @@ Two things make the distance sharp enough for the few words that set a toxic tex
   own trainer keeps only the commonest strings, in which the classes do not differ.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,7 +44,7 @@ _MIN_EVIDENCE = 5.5
 _NOISE_BYTES = 1
 _FOLDS = 5
 _CODE_BYTES = 8
-_PAGE_WORDS = 512
+_BYTES_SAVED_PER_MATCH = 5
 _CELLS_PER_UNIT = 16
 _RIDGE = 0.05
 # Zstandard stores a window raw unless it saves enough, and skips matches at its very end.
@@ -80,8 +83,8 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
-    def measure(self, words: Ragged) -> np.ndarray:
-        """Return a row per text: the logarithms of its gain per page, per window and at most."""
+    def gains(self, words: Ragged) -> Ragged:
+        """Return for each window of each text the bytes that the toxic dictionary saves."""
         counts = -(-words.lengths // WINDOW_WORDS)
         starts = np.repeat(words.offsets[:-1], counts) + WINDOW_WORDS * ranges(0 * counts, counts)
         ends = np.minimum(starts + WINDOW_WORDS, np.repeat(words.offsets[1:], counts))
@@ -91,26 +94,47 @@ class Dictionaries:
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
             for content in (self.ordinary, self.toxic)
         )
-        gains = np.where(ordinary - toxic > _NOISE_BYTES, ordinary - toxic, 0)
-        by_text = Ragged(gains / _CODE_BYTES, offsets_of(counts))
-        # Both are gains per word, which chance matches do not raise however long a text is.
-        total = by_text.reduce(np.add)
-        per_page = _PAGE_WORDS * total / (words.lengths + _PAGE_WORDS)
-        per_window = 4 * WINDOW_WORDS * total / (words.lengths + WINDOW_WORDS)
-        return np.log1p(np.column_stack([per_page, per_window, by_text.reduce(np.maximum)]))
+        saved = ordinary - toxic
+        return Ragged(np.where(saved > _NOISE_BYTES, saved, 0), offsets_of(counts))
+
+
+@dataclass(frozen=True)
+class WindowScale:
+    """The gain from which a window speaks for toxicity, and the log-odds of each byte beyond it."""
+
+    threshold: float
+    odds_per_byte: float
+
+    @classmethod
+    def between(cls, ordinary: float, toxic: float) -> "WindowScale":
+        """Weigh two Poisson rates of matches per window against each other."""
+        if toxic <= ordinary:
+            return cls(0.0, 0.0)
+        odds = math.log(toxic / ordinary) / _BYTES_SAVED_PER_MATCH
+        # Sums of such fractions are exact, so no score depends on the other texts of its batch.
+        return cls(math.ceil((toxic - ordinary) / odds * 16) / 16, odds)
+
+    def evidence(self, gains: Ragged) -> np.ndarray:
+        """Return on a logarithmic scale the log-odds of each text's worst run, less those of luck."""
+        steps = gains.values - self.threshold
+        totals = np.cumsum(steps) - gains.owners * (np.abs(steps).sum() + 1)
+        runs = Ragged(totals - np.minimum.accumulate(totals - steps), gains.offsets)
+        luck = np.log(np.maximum(gains.lengths, 1))
+        return np.log1p(np.maximum(self.odds_per_byte * runs.reduce(np.maximum) - luck, 0))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, and the calibration: an intercept and a weight for each measure."""
+    """The dictionaries, the scale of their gains, and the intercept and slope of the calibration."""
 
     dictionaries: Dictionaries
-    calibration: tuple[float, ...]
+    scale: WindowScale
+    calibration: tuple[float, float]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Return the probability that each text is toxic."""
-        measures = self.dictionaries.measure(_word_codes(texts))
-        return _sigmoid(self.calibration[0] + (measures * self.calibration[1:]).sum(axis=1))
+        intercept, slope = self.calibration
+        return _sigmoid(intercept + slope * self.scale.evidence(self.dictionaries.gains(_word_codes(texts))))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -125,7 +149,7 @@ def _families(words: Ragged) -> np.ndarray:
     return np.where(counts > 0, lowest.reduce(np.minimum), words.reduce(np.add)).view(np.int64)
 
 
-def _count_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_words(labelled: DataFrame, n_listed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count the texts that hold each word, by fold and label; near copies count once.
 
     Returns the words that can enter a dictionary, their counts, and the counts of all words.
@@ -153,12 +177,14 @@ def _count_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
         counts.where(own > other * (_MIN_ODDS / 2)).orderBy(own.desc(), "word")
         for own, other in ((toxic, ordinary), (ordinary, toxic), (toxic + ordinary, F.lit(0)))
     ]
-    rows = {tuple(row) for found in shortlists for row in found.take(2 * TYPICAL_WORDS)}
+    rows = {tuple(row) for found in shortlists for row in found.take(n_listed)}
     table = np.array(sorted(rows), np.int64).reshape(-1, 1 + len(cells))
     return table[:, 0], table[:, 1:].reshape(-1, _FOLDS, 2), totals.reshape(_FOLDS, 2)
 
 
-def _train_dictionaries(words: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Dictionaries:
+def _train_dictionaries(
+    words: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_typical: int, n_common: int
+) -> Dictionaries:
     """Choose the contents, given each word's count in both classes and the classes' totals."""
     shares = (totals + 1) / (totals.sum() + 2)
     overall = counts.sum(axis=1)
@@ -171,28 +197,41 @@ def _train_dictionaries(words: np.ndarray, counts: np.ndarray, totals: np.ndarra
         return words[chosen][np.argsort(merit[chosen], kind="stable")][-limit:].tobytes()
 
     # Standing last, the common words lie at the same distances in both, and so cost the same.
-    common = best(~typical.any(axis=1), overall, COMMON_WORDS)
-    return Dictionaries(*(best(own, evidence, TYPICAL_WORDS) + common for own in typical.T))
+    common = best(~typical.any(axis=1), overall, n_common)
+    return Dictionaries(*(best(own, evidence, n_typical) + common for own in typical.T))
 
 
-def _calibrate(labelled: DataFrame, without_fold: Sequence[Dictionaries]) -> tuple[float, ...]:
+def _window_scale(
+    words: np.ndarray, counts: np.ndarray, totals: np.ndarray, without_fold: Sequence[Dictionaries]
+) -> WindowScale:
+    """Measure how often each class meets the toxic words of dictionaries that have not seen it."""
+    matches = np.zeros(2)
+    for fold, found in enumerate(without_fold):
+        toxic, ordinary = (np.frombuffer(content, np.int64) for content in (found.toxic, found.ordinary))
+        matches += counts[np.isin(words, np.setdiff1d(toxic, ordinary)), fold].sum(axis=0)
+    return WindowScale.between(*(WINDOW_WORDS * (matches + 1) / (totals + WINDOW_WORDS)).tolist())
+
+
+def _calibrate(
+    labelled: DataFrame, without_fold: Sequence[Dictionaries], scale: WindowScale
+) -> tuple[float, float]:
     """Fit a logistic curve to all rows, each measured by dictionaries that have not seen it.
 
-    The measures are rounded to a grid, so only a histogram of bounded size leaves the executors.
+    The evidence is rounded to a grid, so only a histogram of bounded size leaves the executors.
     """
 
     def measure(texts: pa.Array) -> list:
         words = _word_codes(texts)
-        folds, measures = _families(words) % _FOLDS, np.zeros((len(words), 3))
+        folds, evidence = _families(words) % _FOLDS, np.zeros(len(words))
         for fold, dictionaries in enumerate(without_fold):
             rows = np.flatnonzero(folds == fold)
-            measures[rows] = dictionaries.measure(words.take(rows))
-        return list(np.rint(measures.T * _CELLS_PER_UNIT) / _CELLS_PER_UNIT)
+            evidence[rows] = scale.evidence(dictionaries.gains(words.take(rows)))
+        return [np.rint(evidence * _CELLS_PER_UNIT) / _CELLS_PER_UNIT]
 
-    measured = derive_columns(labelled, "text", measure, "page double, window double, peak double")
+    measured = derive_columns(labelled, "text", measure, "evidence double")
     histogram = np.array(sorted(measured.groupBy(*measured.columns).count().collect()))
-    labels, *measures, counts = histogram.reshape(-1, 5).T
-    inputs = np.column_stack([np.ones(len(labels)), *measures])
+    labels, evidence, counts = histogram.reshape(-1, 3).T
+    inputs = np.column_stack([np.ones(len(labels)), evidence])
     weights = np.zeros(inputs.shape[1])
     for _ in range(100):
         likely = _sigmoid(inputs @ weights)
@@ -204,23 +243,31 @@ def _calibrate(labelled: DataFrame, without_fold: Sequence[Dictionaries]) -> tup
 
 
 def train_toxicity(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "toxic"
+    labelled: DataFrame,
+    text_column: str = "text",
+    label_column: str = "toxic",
+    *,
+    typical_words: int = TYPICAL_WORDS,
+    common_words: int = COMMON_WORDS,
 ) -> ToxicityModel:
     """Learn from all rows whose label is 0 or 1; rows with any other label are ignored.
 
-    Spark does the counting, and no text is ever collected. Without labelled rows every text will
-    score 0.5, and with only one class all texts will score alike.
+    Spark does the counting, and no text is ever collected. A dictionary holds up to ``typical_words``
+    of its class and ``common_words`` of both. Without labelled rows every text will score 0.5, and
+    with only one class all texts will score alike.
     """
     labelled = labelled.select(F.col(label_column).try_cast("int"), text_column)
     labelled = labelled.toDF("label", "text").where("label IN (0, 1)")
-    words, counts, totals = _count_words(labelled)
+    sizes = typical_words, common_words
+    words, counts, totals = _count_words(labelled, 2 * max(sizes))
     all_counts, all_totals = counts.sum(axis=1), totals.sum(axis=0)
     without_fold = [
-        _train_dictionaries(words, all_counts - counts[:, fold], all_totals - totals[fold])
+        _train_dictionaries(words, all_counts - counts[:, fold], all_totals - totals[fold], *sizes)
         for fold in range(_FOLDS)
     ]
-    dictionaries = _train_dictionaries(words, all_counts, all_totals)
-    return ToxicityModel(dictionaries, _calibrate(labelled, without_fold))
+    dictionaries = _train_dictionaries(words, all_counts, all_totals, *sizes)
+    scale = _window_scale(words, counts, all_totals, without_fold)
+    return ToxicityModel(dictionaries, scale, _calibrate(labelled, without_fold, scale))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -1,13 +1,20 @@
 """The compression distance tells toxic texts from others that it has not seen."""
 
+import math
 import random
+import re
+import zlib
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_digest
 
+from mortise.llm import toxicity
 from mortise.llm.jobs import learn_toxicity, toxicity_scores
+from mortise.llm.tables import read_documents, read_table
 from mortise.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, words
 from tests.support.frames import rows_of
 
 # Invented words stand in for abuse.
@@ -43,6 +50,46 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     assert kept == [(*row, "own") for row in [*enumerate(clean), (None, "ka"), (None, "ka")]]
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """Compress one window after the other, and try every run of them."""
+    codes = [xxh3_64_digest(word.encode()) for word in re.findall(r"[^\W_]+", text.casefold())]
+    excesses = []
+    for start in range(0, len(codes), toxicity.WINDOW_WORDS):
+        window = b"".join(codes[start : start + toxicity.WINDOW_WORDS]) + bytes(48)
+        contents = model.dictionaries.ordinary, model.dictionaries.toxic
+        ordinary, toxic = (len(toxicity._compressor(own).compress(window)) for own in contents)
+        excesses.append((ordinary - toxic > 1) * (ordinary - toxic) - model.scale.threshold)
+    runs = [sum(excesses[a:b]) for a, b in combinations(range(len(excesses) + 1), 2)]
+    odds = model.scale.odds_per_byte * max(runs, default=0) - math.log(len(excesses) or 1)
+    intercept, slope = model.calibration
+    return 1 / (1 + math.exp(-intercept - slope * math.log1p(max(odds, 0))))
+
+
+def test_scores_equal_a_plain_version(model):
+    texts = ["", *(f"{insulting(n, n)} {prose(9 * n, n)} {'zog' * (n % 2)}" for n in range(0, 300, 7))]
+    texts += [prose(n, n) for n in (1, 500)]
+    assert model.score(pa.array(texts)) == pytest.approx([plain_score(model, t) for t in texts])
+
+
+def test_clean_text_neither_hides_a_toxic_passage_nor_adds_up_to_one(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    labels, texts = read_table(spark, str(folder), "labels"), sample_texts(folder)
+    model = learn_toxicity(read_documents(spark, str(folder)), labels)
+    held_out = [row for row in rows_of(labels, "doc_id", "toxic") if zlib.crc32(b"%d" % row[0]) % 3 == 1]
+    clean, toxic = ([texts[n] for n, label in held_out if label == wanted] for wanted in (0, 1))
+
+    def filler(n_words: int, seed: int) -> str:
+        return " ".join(" ".join(random.Random(seed).sample(clean, 100)).split()[:n_words])
+
+    for n_words, least_caught in [(0, 0.9), (1000, 0.85), (20_000, 0.8)]:
+        caught, false_alarms = (
+            (model.score(pa.array(f"{t} {filler(n_words, n)}" for n, t in enumerate(own))) >= 0.7).mean()
+            for own in (toxic, clean[:200])
+        )
+        print("DILUTED", n_words, caught, false_alarms, model.scale, model.calibration)
+        assert caught >= least_caught and false_alarms <= 0.05
+
+
 def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     copied = "quibble wobble " + insulting(50, 1)
     rows = labelled_texts() + [(copied, 1)] * 100
