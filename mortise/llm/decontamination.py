@@ -1,10 +1,12 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Both sides are turned into templates (:mod:`mortise.llm.templates`), and windows of the templates
-are joined on their hashes. The windows that place an item at the same position of a document make
-an *alignment*. It counts if its slots are consistent, as in a question that was merely filled in
-anew: each name or unit is replaced by one and the same throughout, no two names become one, and
-numbers that were equal mostly stay so. Windows that match word for word always count.
+Both sides are read twice (:mod:`mortise.llm.templates`), word for word and as templates, and windows
+of both readings are joined on their hashes. Windows that match word for word always count. Template
+windows that place an item at the same position of a document make an *alignment*. It counts if its
+slots are consistent, as in a question that was merely filled in anew: each name or unit is replaced
+by one and the same throughout, no two names become one, and numbers that were equal mostly stay so.
+
+Items with the same template are one *family*, and are joined once however many they are.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,131 +17,148 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.llm.marks import without_ids
-from mortise.llm.ragged import Ragged, offsets_of, ranges, window_hashes
-from mortise.llm.tasks import Batches, map_batches, slices
-from mortise.llm.templates import Kind, template_tokens
+from mortise.llm.ragged import Ragged, window_hashes
+from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
+from mortise.llm.templates import HashSet, Kind, Reading, plain_words, read_twice
+from mortise.operators.joins import lookup
 from mortise.sources.scratch import materialize
 
 WINDOW_TOKENS = 8
-MIN_ITEM_TOKENS = 5
 
-# With fewer words between its slots, a window says too little, and has to match word for word.
-_MIN_TEMPLATE_WORDS = 4
 _NUMBERS_PER_CONFLICT = 4
 _FILTER_BITS = 2**26
 _WINDOW_SCHEMA = (
-    "id bigint, form bigint, n_tokens bigint, place bigint, key bigint, "
-    "values array<bigint>, kinds array<tinyint>"
+    "id bigint, form bigint, literal boolean, n_tokens bigint, position bigint, key bigint, "
+    "bounds array<int>, values array<bigint>, kinds array<tinyint>"
 )
 
-# Takes the windows' keys, their width, and their texts' lengths; returns a mask.
+# Takes the windows' keys, their width, and their readings' lengths; returns a mask.
 _Choice = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
 
-def _window_keys(tokens: np.ndarray, width: int) -> np.ndarray:
-    values, kinds = np.ascontiguousarray(tokens["value"]), tokens["kind"]
-    words = offsets_of(kinds == Kind.WORD)
-    telling = words[width:] - words[:-width] >= _MIN_TEMPLATE_WORDS
-    template = np.where(kinds == Kind.WORD, values, kinds)
-    return np.where(telling, window_hashes(template, width), window_hashes(values, width))
+def _hash_set(hashes: DataFrame) -> HashSet:
+    """Return a test for the hashes in a column. Being a bitmap of fixed size, it lets a few more pass."""
+    bits = hashes.select(hashes[0].bitwiseAND(_FILTER_BITS - 1).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    places, contents = (column.to_numpy() for column in words.toArrow().columns)
+    bitmap = np.zeros(_FILTER_BITS // 64, "<i8")
+    bitmap[places] = contents
+    shared = hashes.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+
+    def holds(values: np.ndarray) -> np.ndarray:
+        bit = values.view(np.int64) & (_FILTER_BITS - 1)
+        return (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)
+
+    return holds
+
+
+def _chosen(texts: pa.RecordBatch, reading: Reading, width: int, choose: _Choice) -> pa.RecordBatch:
+    symbols = reading.symbols
+    keys = window_hashes(symbols.values, width) + np.uint64(reading.literal)
+    starts = np.flatnonzero(choose(keys, width, symbols.lengths))
+    starts = starts[symbols.owner_of(starts) == symbols.owner_of(starts + width - 1)]
+    inside = starts[:, None] + np.arange(width)
+    if not reading.literal:
+        # Slots alone would match any run of numbers or names.
+        inside = inside[(reading.kinds[inside] == Kind.WORD).any(axis=1)]
+    starts, rows = inside[:, 0], symbols.owner_of(inside[:, 0])
+    bounds = np.column_stack([reading.firsts[inside], reading.lasts[inside[:, -1]] + 1])
+    bounds -= reading.text_starts[rows, None]
+
+    def lists(matrix: np.ndarray, dtype: type) -> pa.Array:
+        return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists(dtype)
+
+    return pa.record_batch(
+        {
+            "id": texts["id"].take(rows),
+            "form": texts["form"].take(rows),
+            "literal": np.full(len(rows), reading.literal),
+            "n_tokens": np.diff(reading.text_starts)[rows],
+            "position": starts - symbols.offsets[rows],
+            "key": keys[starts].view(np.int64),
+            "bounds": lists(bounds, np.int32),
+            "values": lists(reading.values[inside], np.int64),
+            "kinds": lists(reading.kinds[inside], np.int8),
+        }
+    )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], choose: _Choice) -> DataFrame:
-    """Return the chosen windows of ``(id, text)`` rows. ``form`` tells one id's texts apart."""
+def _windows(texts: DataFrame, known: HashSet, widths: Sequence[int], choose: _Choice) -> DataFrame:
+    """Return the chosen windows of ``(id, form, text)`` rows. ``form`` tells one id's texts apart."""
 
     def task(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            tokens = template_tokens(batch["text"])
-            lengths = np.repeat(tokens.lengths, tokens.lengths)
-            for width in widths:
-                keys = _window_keys(tokens.values, width)
-                starts = np.flatnonzero(choose(keys, width, lengths[: len(keys)]))
-                starts = starts[tokens.owner_of(starts) == tokens.owner_of(starts + width - 1)]
-                rows, sizes = tokens.owner_of(starts), np.full(len(starts), width)
-                inside, offsets = tokens.values[ranges(starts, sizes)], offsets_of(sizes)
-                yield pa.record_batch(
-                    {
-                        "id": batch["id"].take(rows),
-                        "form": batch["form"].take(rows),
-                        "n_tokens": lengths[starts],
-                        "place": starts - tokens.offsets[rows],
-                        "key": keys[starts].view(np.int64),
-                        "values": Ragged(inside["value"], offsets).to_lists(np.int64),
-                        "kinds": Ragged(inside["kind"], offsets).to_lists(np.int8),
-                    }
-                )
-
-    named = texts.selectExpr("bigint(id) AS id", "xxhash64(text) AS form", "text")
-    return map_batches(named, task, _WINDOW_SCHEMA)
-
-
-def _item_windows(items: DataFrame) -> DataFrame:
-    """An item is also indexed in lower case, as a copy without capitals shows no names."""
-    forms = items.selectExpr("id", "explode(array(text, lower(text))) AS text").distinct()
-    widths = range(MIN_ITEM_TOKENS, WINDOW_TOKENS + 1)
-    return _windows(forms, widths, lambda _, width, n: np.minimum(n, WINDOW_TOKENS) == width)
-
-
-def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A bitmap of fixed size keeps most windows that cannot match from ever leaving their task."""
-    bits = wanted.select(F.col("key").bitwiseAND(_FILTER_BITS - 1).alias("bit"))
-    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-    places, contents = (column.to_numpy() for column in words.toArrow().columns)
-    bitmap = np.zeros(_FILTER_BITS // 64, "<i8")
-    bitmap[places] = contents
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+            for reading in read_twice(batch["text"], known):
+                yield from (_chosen(batch, reading, width, choose) for width in widths)
 
-    def may_match(keys: np.ndarray, *_: object) -> np.ndarray:
-        bit = keys.view(np.int64) & (_FILTER_BITS - 1)
-        return shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+    return map_batches(texts, task, _WINDOW_SCHEMA)
 
-    widths = [width for (width,) in wanted.select(F.size("values")).distinct().collect()]
-    return _windows(docs, widths, may_match)
-
-
-def _alignments(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Return for each alignment the places of the item that count, and how many slots changed."""
-    alignment = ["id", "form", "item_id", "item_form", "item_tokens", "shift"]
-    tokens = (
-        found.alias("doc")
-        .join(wanted.alias("item"), "key")
-        .selectExpr(
-            "doc.id",
-            "doc.form",
-            "item.id AS item_id",
-            "item.form AS item_form",
-            "item.n_tokens AS item_tokens",
-            "doc.place - item.place AS shift",
-            "doc.values = item.values AS verbatim",
-            "inline(transform(item.values, (old, i) -> named_struct("
-            "'place', item.place + i, 'kind', item.kinds[i], 'old', old, 'new', doc.values[i])))",
-        )
-        .groupBy(*alignment, "place", "kind", "old", "new")
-        .agg(F.bool_or("verbatim").alias("verbatim"))
-    )
 
-    def distinct(value: str, *kinds: Kind) -> str:
-        listed = ", ".join(f"{kind:d}" for kind in kinds)
-        return f"size(collect_set(if(kind IN ({listed}), {value}, NULL)))"
+def _vocabulary(items: DataFrame) -> HashSet:
+    def words(texts: pa.Array) -> list[pa.Array]:
+        return [plain_words(texts).to_lists(np.int64)]
+
+    listed = derive_columns(items.select("text"), "text", words, "words array<bigint>")
+    return _hash_set(listed.select(F.explode("words")))
 
-    def conflicts(side: str, *kinds: Kind) -> str:
-        return f"({distinct('xxhash64(old, new)', *kinds)} - {distinct(side, *kinds)})"
+
+def _families(items: DataFrame, known: HashSet) -> tuple[DataFrame, DataFrame]:
+    """Return the families as ``(family, item_id, n_items)``, and their distinct windows.
+
+    An item is also read in lower case, where fewer of its words are taken for names.
+    """
+
+    def whole_if_short(keys: np.ndarray, width: int, lengths: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum(lengths, WINDOW_TOKENS) == width, lengths)[: len(keys)]
+
+    items = items.withColumn("id", F.xxhash64("text"))
+    forms = items.selectExpr("id", "posexplode(array(text, lower(text))) AS (form, text)").distinct()
+    forms = forms.withColumn("form", F.col("form").cast("bigint"))
+    windows = materialize(_windows(forms, known, range(1, WINDOW_TOKENS + 1), whole_if_short))
+    repeats = "transform(values, value -> array_position(values, value))"
+    shape = f"bit_xor(xxhash64(form, key, bounds, {repeats})) FILTER (WHERE NOT literal)"
+    members = materialize(windows.groupBy("id").agg(F.expr(f"coalesce({shape}, id) AS family")))
+
+    families = items.join(members, "id").groupBy("family")
+    families = materialize(families.agg(F.min(F.struct("item_id", "id")), F.count("*")).toDF(
+        "family", "first", "n_items"
+    ))
+    # The slots of a family's template are those of its first item.
+    templates = windows.where("NOT literal").join(families.select("family", "first.id"), "id")
+    wordings = windows.where("literal").join(members, "id").withColumn("form", F.lit(0))
+    wordings = wordings.withColumn("kinds", F.lit(None))
+    wanted = materialize(templates.unionByName(wordings).drop("id").distinct())
+    return families.select("family", "first.item_id", "n_items"), wanted
+
+
+def _aligned_places(matches: DataFrame, min_kept_tokens: int, max_changed_share: float) -> DataFrame:
+    """Return the item's ``places`` and the ``changed`` slots of each alignment that counts."""
+    alignment = ["id", "family", "n_tokens", "forms", "shift"]
+    token = "'first', bounds[i], 'last', bounds[i + 1] - 1, 'kind', kinds[i], 'old', old, 'new', found[i]"
+    tokens = matches.selectExpr(*alignment, f"inline(transform(values, (old, i) -> named_struct({token})))")
+    # At either end of the item, a name may have run into one that stands beside it.
+    names = f"(kind = {Kind.NAME:d} AND first > 0 AND last < n_tokens - 1)"
+    numbers, units = (f"kind = {kind:d}" for kind in (Kind.NUMBER, Kind.UNIT))
+
+    def conflicts(side: str, slots: str) -> str:
+        pairs, own = (f"size(collect_set(if({slots}, {v}, NULL)))" for v in ("xxhash64(old, new)", side))
+        return f"({pairs} - {own})"
 
     consistent = (
-        f"{conflicts('old', Kind.NAME, Kind.UNIT)} + {conflicts('new', Kind.NAME)} = 0 AND "
-        f"{conflicts('old', Kind.NUMBER)} * {_NUMBERS_PER_CONFLICT} "
-        f"<= count_if(kind = {Kind.NUMBER:d})"
+        f"{conflicts('old', f'{names} OR {units}')} + {conflicts('new', names)} = 0 AND "
+        f"{conflicts('old', numbers)} * {_NUMBERS_PER_CONFLICT} <= count_if({numbers})"
     )
-    judged = tokens.groupBy(*alignment).agg(
-        F.expr(consistent).alias("consistent"),
-        F.expr("collect_list(place) AS places"),
-        F.expr("collect_list(if(verbatim, place, NULL)) AS verbatim_places"),
-        F.expr("count_if(old <> new) AS changed"),
-    )
-    return judged.selectExpr(
-        *alignment,
-        "if(consistent, places, verbatim_places) AS places",
-        "if(consistent, changed, 0) AS changed",
+    changed, kept = F.count_if(F.expr("old <> new")), F.count_if(F.expr("old = new"))
+    recognisable = (kept >= min_kept_tokens) & (changed <= max_changed_share * F.count("*"))
+    return (
+        tokens.distinct()
+        .groupBy(*alignment)
+        .agg(
+            (F.expr(consistent) & recognisable).alias("counts"),
+            F.expr("flatten(collect_list(sequence(first, last))) AS places"),
+            changed.alias("changed"),
+        )
+        .where("counts")
     )
 
 
@@ -149,33 +168,54 @@ def find_contamination(
     *,
     min_tokens: int = 13,
     min_share: float = 0.6,
+    min_kept_tokens: int = 4,
+    max_changed_share: float = 0.7,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Return ``(id, item_id, matched_tokens, item_tokens, changed_slots)`` for every leak.
+    """Return ``(id, item_id, matched_tokens, item_tokens, changed_slots, n_items)`` for every leak.
 
     ``benchmark`` has ``item_id`` and ``text``. A document leaks an item if it matches at least
     ``min_tokens`` of the item's tokens, or ``min_share`` of them, in windows of ``WINDOW_TOKENS``.
-    A shorter item has to match whole, and one of fewer than ``MIN_ITEM_TOKENS`` proves nothing.
-    Case, punctuation and white space do not matter, and texts are searched whole.
+    A shorter item, of any length, has to match whole. A passage with other slots is recognised if
+    it keeps ``min_kept_tokens`` and changes no more than ``max_changed_share`` of its tokens. Case,
+    punctuation and white space do not matter, and texts are searched whole. The ``n_items`` of a
+    family leak together, and have one row under their lowest id.
 
     Null and empty texts match nothing, and documents without an id are left out. Items without
     an id are reported under null. Repeated rows count once, and other columns are ignored.
     """
-    wanted = materialize(_item_windows(benchmark.select("item_id", "text").toDF("id", "text")))
+    items = benchmark.selectExpr("bigint(item_id)", "text").distinct()
+    known = _vocabulary(items)
+    families, wanted = _families(items, known)
+    widths = [width for (width,) in wanted.select(F.size("values")).distinct().collect()]
+    may_match = _hash_set(wanted.select("key"))
+
     texts = docs.select(id_column, text_column).toDF("id", "text").dropna(subset="id")
-    enough = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
-    return (
-        _alignments(_document_windows(texts, wanted), wanted)
+    texts = texts.selectExpr("bigint(id) AS id", "xxhash64(text) AS form", "text")
+    found = _windows(texts, known, widths, lambda keys, *_: may_match(keys)).selectExpr(
+        "id", "key", "form AS own_form", "position AS own_position", "IF(literal, NULL, values) AS found"
+    )
+    matches = lookup(materialize(found), wanted, "key").withColumns(
+        {"forms": F.struct("own_form", "form"), "shift": F.expr("own_position - position")}
+    )
+    copied = matches.where("literal").withColumn("places", F.expr("sequence(bounds[0], array_max(bounds) - 1)"))
+    aligned = _aligned_places(matches.where("NOT literal"), min_kept_tokens, max_changed_share)
+    leaks = (
+        copied.unionByName(aligned, allowMissingColumns=True)
         .withColumn("place", F.explode("places"))
-        .groupBy("id", "item_id")
+        .groupBy("id", "family")
         .agg(
-            F.size(F.collect_set("place")).cast("bigint").alias("matched_tokens"),
-            F.min("item_tokens").alias("item_tokens"),
-            F.max("changed").alias("changed_slots"),
+            F.expr("bigint(size(collect_set(place))) AS matched_tokens"),
+            F.expr("size(collect_set(IF(literal, place, NULL))) AS copied_tokens"),
+            F.min("n_tokens").alias("item_tokens"),
+            F.max("changed").alias("changed"),
         )
-        .where(F.col("matched_tokens") >= enough)
-        .withColumnRenamed("id", id_column)
+        .where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), F.col("item_tokens") * min_share))
+    )
+    changed = F.expr("IF(copied_tokens = matched_tokens, 0, changed) AS changed_slots")
+    return lookup(leaks, families, "family").select(
+        F.col("id").alias(id_column), "item_id", "matched_tokens", "item_tokens", changed, "n_items"
     )
 
 

@@ -1,6 +1,9 @@
 """Texts as templates, in which numbers, names and units are typed placeholders."""
 
+import re
 import unicodedata
+from collections.abc import Callable
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
 from itertools import repeat
@@ -10,7 +13,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from mortise.llm.pieces import find_tokens
-from mortise.llm.ragged import Ragged
+from mortise.llm.ragged import Ragged, offsets_of
 
 TOKEN = np.dtype([("value", "<u8"), ("kind", "u1")])
 
@@ -40,48 +43,112 @@ _OPENERS = frozenset(
 )
 # Scripts without spaces between words give a token per character.
 _IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = rf"\d+(?:[.,:/]\d+)*|[^\W\d_{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}$€£¥%°]"
+_OPERATORS = "+-−*×/÷^=<>"
+# Signs that end a name, so that the words on their two sides are never one.
+_BREAKS = '.,;:!?()"\n'
+_TOKEN = "|".join(
+    [
+        r"\d+(?:[.,:/]\d+)*",
+        rf"[^\W\d_{_IDEOGRAPHS}]+",
+        r"(?<![^\W\d])-|-(?![^\W\d])",
+        f"[{_IDEOGRAPHS}$€£¥%°{re.escape(_OPERATORS.replace('-', '') + _BREAKS)}]",
+    ]
+)
+
+# Tells for each of some hashes whether it is in a set.
+HashSet = Callable[[np.ndarray], np.ndarray]
 
 
 class Kind(IntEnum):
-    """What a token stands for. All kinds but ``WORD`` are slots of the template."""
+    """What a token stands for. A template has only the first four, and all but words are slots."""
 
     WORD = 0
     NUMBER = 1
     NAME = 2
     UNIT = 3
+    UNKNOWN_WORD = 4
+    OPERATOR = 5
+    BREAK = 6
 
 
+_IN_TEMPLATE = np.array([*range(Kind.UNKNOWN_WORD), Kind.NAME, Kind.WORD], np.uint8)
 _LISTED_KINDS = {
     **dict.fromkeys(_OPENERS, Kind.WORD.value),
     **dict.fromkeys(_UNITS, Kind.UNIT.value),
     **dict.fromkeys(_NUMBER_WORDS, Kind.NUMBER.value),
+    **dict.fromkeys(_OPERATORS, Kind.OPERATOR.value),
+    **dict.fromkeys(_BREAKS, Kind.BREAK.value),
 }
 _NOT_LISTED = -1
 
 
-def _describe(tokens: list[str]) -> np.ndarray:
+@dataclass(frozen=True)
+class Reading:
+    """Texts as ``symbols`` to be matched, each with the hash and the kind of what it stands for.
+
+    A symbol covers the batch's tokens from ``firsts`` to ``lasts``, and ``text_starts`` tells where
+    the texts begin among those.
+    """
+
+    literal: bool
+    symbols: Ragged
+    values: np.ndarray
+    kinds: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    text_starts: np.ndarray
+
+
+def _describe(tokens: list[str], known: HashSet | None) -> np.ndarray:
     """Hash and classify tokens. No neighbour is asked, so a passage is read alike anywhere."""
     folded = list(map(str.casefold, tokens))
-    listed = np.fromiter(map(_LISTED_KINDS.get, folded, repeat(_NOT_LISTED)), np.int8)
-    described = np.empty(len(tokens), TOKEN)
-    described["value"] = np.fromiter(map(xxh3_64_intdigest, map(str.encode, folded)), np.uint64)
-    described["kind"] = np.where(listed == _NOT_LISTED, Kind.WORD, listed)
-    lower_case = np.fromiter(map(str.islower, tokens), bool)
-    others = np.flatnonzero((listed == _NOT_LISTED) & ~lower_case)
-    described["kind"][others] = [_kind_by_spelling(tokens[place]) for place in others.tolist()]
-    return described
+    kinds = np.fromiter(map(_LISTED_KINDS.get, folded, repeat(_NOT_LISTED)), np.int8)
+    values = np.fromiter(map(xxh3_64_intdigest, map(str.encode, folded)), np.uint64)
+    others = np.flatnonzero((kinds == _NOT_LISTED) & ~np.fromiter(map(str.islower, tokens), bool))
+    kinds[others] = [_kind_by_spelling(tokens[place]) for place in others.tolist()]
+    kinds[kinds == _NOT_LISTED] = Kind.WORD
+    if known:
+        kinds[(kinds == Kind.WORD) & ~known(values)] = Kind.UNKNOWN_WORD
+    return np.rec.fromarrays([values, kinds], TOKEN)
 
 
 def _kind_by_spelling(token: str) -> Kind:
     if token[0].isdigit():
         return Kind.NUMBER
-    return Kind.NAME if len(token) > 1 and token.istitle() else Kind.WORD
+    return Kind.WORD if token in (token.upper(), token.lower()) else Kind.NAME
+
+
+def _tokens(texts: pa.Array, known: HashSet | None) -> Ragged:
+    normalise = partial(unicodedata.normalize, "NFKC")
+    return find_tokens(texts, normalise, _TOKEN, partial(_describe, known=known), TOKEN)
+
+
+def plain_words(texts: pa.Array) -> Ragged:
+    """Return the hashes of each text's words that are no numbers, units or names."""
+    tokens = _tokens(texts, None)
+    plain = tokens.values["kind"] == Kind.WORD
+    return Ragged(tokens.values["value"][plain], offsets_of(plain)[tokens.offsets])
 
 
-def template_tokens(texts: pa.Array) -> Ragged:
-    """Return each text's tokens: their kind and their hash, without case.
+def read_twice(texts: pa.Array, known: HashSet) -> tuple[Reading, Reading]:
+    """Read texts word for word, and as templates. Case and punctuation count in neither.
 
-    Punctuation and white space give no tokens, nor does a null text.
+    A template keeps the operators of arithmetic. A run of words with capitals is one name there, and
+    so is any word that is not ``known``: that is how a name is told in a text without capitals.
     """
-    return find_tokens(texts, partial(unicodedata.normalize, "NFKC"), _TOKEN, _describe, TOKEN)
+    tokens = _tokens(texts, known)
+    places = np.flatnonzero(tokens.values["kind"] != Kind.BREAK)
+    values, kinds = tokens.values["value"][places], tokens.values["kind"][places]
+    starts = np.searchsorted(places, tokens.offsets)
+
+    words = np.flatnonzero(kinds != Kind.OPERATOR)
+    symbols = Ragged(values[words], np.searchsorted(words, starts))
+    literal = Reading(True, symbols, symbols.values, kinds[words], words, words, starts)
+
+    opens = np.ones(len(kinds) + 1, bool)
+    opens[1:-1] = (kinds[1:] != Kind.NAME) | (kinds[:-1] != Kind.NAME) | (np.diff(places) > 1)
+    opens[starts] = True
+    bounds = np.flatnonzero(opens)
+    values, kinds = np.add.reduceat(values, bounds[:-1]), _IN_TEMPLATE[kinds[bounds[:-1]]]
+    symbols = Ragged(np.where(kinds == Kind.WORD, values, kinds), np.searchsorted(bounds, starts))
+    return literal, Reading(False, symbols, values, kinds, bounds[:-1], bounds[1:] - 1, starts)

@@ -1,5 +1,7 @@
 """Benchmark items are found as they are and filled in anew, and other texts are left alone."""
 
+import random
+
 import pyarrow.parquet as pq
 
 from mortise.llm.decontamination import drop_contaminated, find_contamination
@@ -35,7 +37,7 @@ def test_a_question_is_found_with_other_names_numbers_and_units(spark):
     embedded = [f"{prose(30, n)} {text} {prose(30, -n)}" for n, text in enumerate(texts)]
     docs = documents(spark, embedded)
     found = rows_of(find_contamination(docs, benchmark(spark, question())))
-    assert found == [(n, 0, 30, 30, changed) for n, changed in enumerate([0, 9, 5, 0, 0])]
+    assert found == [(n, 0, 30, 30, changed, 1) for n, changed in enumerate([0, 9, 5, 0, 0])]
 
 
 def test_a_template_filled_in_inconsistently_is_another_question(spark):
@@ -47,10 +49,64 @@ def test_a_template_filled_in_inconsistently_is_another_question(spark):
     assert find_contamination(documents(spark, texts), benchmark(spark, question())).isEmpty()
 
 
-def test_items_with_few_words_must_match_word_for_word_and_whole(spark):
+def test_names_are_found_however_they_are_spelled(spark):
+    refilled = question("Lena", "Omar", "4", "6")
+    texts = [
+        question("Mary Ann", "John Smith"),
+        question("McCoy", "DeShawn"),
+        refilled.lower(),
+        refilled.upper(),
+        f"Exercise {refilled}",
+        question().title().replace(" ", " ** "),
+    ]
+    found = find_contamination(documents(spark, texts), benchmark(spark, question()))
+    assert rows_of(found, "doc_id", "matched_tokens") == [(n, 30) for n in range(len(texts))]
+
+
+def test_sums_are_found_with_other_numbers_and_short_items_whole(spark):
+    items = [SUMS, SHORT, "Yes or no", "Who wrote Grey Harbour?", " ".join(map(str, range(20)))]
     texts = [SUMS, SUMS.replace("1", "3"), f"so {SHORT} then", SHORT[:-7], "Yes or no", "past old"]
-    found = find_contamination(documents(spark, texts), benchmark(spark, SUMS, SHORT, "Yes or no"))
-    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (2, 1)]
+    texts += ["who wrote grey harbour", "Who wrote Blue Hills?", " ".join(map(str, range(50, 90)))]
+    found = find_contamination(documents(spark, texts), benchmark(spark, *items))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 1), (4, 2), (6, 3)]
+
+
+def plainly_refills(item: str, text: str) -> bool:
+    """Lay the item over every place of the text, and look for a one-to-one map of names and numbers."""
+
+    def kind(word: str) -> str:
+        return "number" if word.isdigit() else "name" if word.istitle() else word
+
+    wanted, words = item.split(), text.split()
+    for start in range(len(words) - len(wanted) + 1):
+        pairs = set(zip(wanted, words[start:]))
+        if all(kind(old) == kind(new) for old, new in pairs):
+            names = [pair for pair in pairs if kind(pair[0]) == "name"]
+            if all(len(set(side)) == len(names) for side in zip(*names)):
+                return True
+    return False
+
+
+def test_families_equal_a_plain_matcher_at_one_row_per_document(spark):
+    chance = random.Random(1)
+
+    def filled(template: int, consistent: bool = True) -> str:
+        a, b, c = chance.sample(["Ama", "Kofi", "Lena", "Omar", "Yuki", "Ravi"], 3)
+        x, y = chance.sample(range(10_000), 2)
+        slots = [a, x, b, a if consistent else c, y, b, ""]
+        return " ".join(f"{prose(2, (template, n))} {slot}" for n, slot in enumerate(slots))
+
+    items = [filled(n % 4) for n in range(400)]
+    texts = [f"{prose(9, n)} {filled(n % 5, n % 3 > 0)} {prose(9, -n)}" for n in range(300)]
+    expected = [
+        (n, first, 100)
+        for n, text in enumerate(texts)
+        for first in range(4)
+        if plainly_refills(items[first], text)
+    ]
+    found = find_contamination(documents(spark, texts), benchmark(spark, *items))
+    assert rows_of(found, "doc_id", "item_id", "n_items") == expected
+    assert len(expected) == 160
 
 
 def test_a_part_counts_from_thirteen_tokens_and_never_across_documents(spark):
