@@ -1,8 +1,11 @@
 """A linear-chain conditional random field over the tags outside, begin and inside.
 
-No secret holds white space, so the chain starts afresh with every word, while features look
-across. All chains of a batch advance together, one *layer* of tokens at a time: the second tokens
-of all words, then the third ones, and so on.
+A chain is a line of text. In training, where lines are short, all chains of a batch advance
+together, one *layer* of tokens at a time: their second tokens, then the third ones, and so on.
+
+A line to be tagged may be a whole file. So Viterbi's recursion, which is a product of matrices in
+the max-plus algebra, runs through blocks of tokens side by side, once for each tag that may come
+before a block. One short pass over the blocks then joins their paths into the best of all.
 """
 
 from collections.abc import Sequence
@@ -13,6 +16,8 @@ import numpy as np
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 
+BLOCK_TOKENS = 256
+
 _N_TAGS = 3
 _NEVER = -1e4
 
@@ -38,6 +43,35 @@ def _normalised(scores: np.ndarray) -> np.ndarray:
     return scaled / scaled.sum(axis=1, keepdims=True)
 
 
+def _through_blocks(
+    scores: np.ndarray, linked: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the best score by ``[tag before, last tag, block]``, and each step's previous tags."""
+    best = np.where(np.eye(_N_TAGS), 0, -np.inf).astype(scores.dtype)[:, :, None]
+    origins = np.empty((len(scores), _N_TAGS, *scores.shape[1:]), np.int8)
+    for step, own in enumerate(scores):
+        moves = transitions[:, :, None] * linked[step]
+        outside, begin, inside = (best[:, tag, None] + moves[tag] for tag in range(_N_TAGS))
+        better = np.maximum(outside, begin)
+        origins[step] = np.maximum(begin > outside, (inside > better) * np.int8(INSIDE))
+        best = np.maximum(better, inside) + own
+    return best, origins
+
+
+def _best_joints(across: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the tag before each block, and its last one, on the best path through all."""
+    best, origins = np.zeros(_N_TAGS), []
+    for matrix in across.transpose(2, 0, 1):
+        ways = best[:, None] + matrix
+        origins.append(ways.argmax(axis=0))
+        best = ways.max(axis=0)
+    joints = [best.argmax()]
+    for origin in reversed(origins):
+        joints.append(origin[joints[-1]])
+    joints = np.array(joints[::-1])
+    return joints[:-1], joints[1:]
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A weight for each feature and tag, and one for each tag that follows another."""
@@ -53,17 +87,25 @@ class Tagger:
         scores[:, INSIDE] += starts * scores.dtype.type(_NEVER)
         return scores
 
-    def decode(self, features: Sequence[np.ndarray], starts: np.ndarray) -> np.ndarray:
+    def decode(
+        self, features: Sequence[np.ndarray], starts: np.ndarray, block: int = BLOCK_TOKENS
+    ) -> np.ndarray:
         """Return the tags of the best path through each chain, by Viterbi's algorithm."""
-        best, layers, origins = self.emissions(features, starts), _layers(starts), []
-        for layer in layers:
-            ways = best[layer - 1, :, None] + self.transitions
-            origins.append(ways.argmax(axis=1))
-            best[layer] += ways.max(axis=1)
-        tags = best.argmax(axis=1)
-        for layer, origin in zip(reversed(layers), reversed(origins)):
-            tags[layer - 1] = origin[np.arange(len(layer)), tags[layer]]
-        return tags
+        n_blocks = -(-len(starts) // block)
+        padding = n_blocks * block - len(starts)
+        # Scores are taken relative to tagging all outside, which keeps their sums small.
+        scores = self.emissions(features, starts)
+        scores = np.pad(scores - scores[:, :1], [(0, padding), (0, 0)])
+        scores = np.ascontiguousarray(scores.reshape(n_blocks, block, _N_TAGS).transpose(1, 2, 0))
+        linked = np.pad(~starts, (0, padding)).reshape(n_blocks, block).T
+        across, origins = _through_blocks(scores, linked, self.transitions - self.transitions[0, 0])
+
+        entries, tag = _best_joints(across)
+        tags, blocks = np.empty((block, n_blocks), np.int8), np.arange(n_blocks)
+        for step in reversed(range(block)):
+            tags[step] = tag
+            tag = origins[step, entries, tag, blocks]
+        return tags.T.ravel()[: len(starts)]
 
     def gradients(self, batch: Labelled) -> tuple[np.ndarray, np.ndarray]:
         """Differentiate the negative log-likelihood, by the forward-backward algorithm."""

@@ -22,10 +22,13 @@ _SECRET_NAMES = """password pwd pass passphrase secret token api_key api-key api
     access_key secret_key private_key client_secret auth_token db_pass X-Api-Key""".split()
 _PLAIN_NAMES = """id name host port user path url mode version commit build ref uuid etag title
     timeout region level format request_id created_at""".split()
+_QUOTED = (
+    *('{name}="{value}"', '{name} = "{value}"', "{name} = '{value}'", '{name}: "{value}"'),
+    *('"{name}": "{value}",', '{"{name}":"{value}"}', "{name} => '{value}',"),
+)
 _ASSIGNMENTS = (
     *("{name}={value}", "{name} = {value}", "{name}: {value}", "export {name}={value}"),
-    *('{name}="{value}"', '{name} = "{value}"', "{name} = '{value}'", '"{name}": "{value}",'),
-    *("{name} := {value}", "{name} => '{value}',", "--{name} {value}", "the {name} is {value}"),
+    *("{name} := {value}", "--{name} {value}", "the {name} is {value}", *_QUOTED),
 )
 _BARE = ("{value}", "{value}", "{value},", "{value}.", '"{value}"', "({value})", "`{value}`")
 _HEADERS = ("Authorization: Bearer {value}", "Authorization: Basic {value}", "Bearer {value}")
@@ -68,12 +71,16 @@ class ExampleMaker:
         draw = self._string
         forms = [
             draw(_ALPHANUMERIC, 8, 20),
+            draw(_ALPHANUMERIC, 2, 3) + draw(digits, 1) + draw(_ALPHANUMERIC, 2, 3),
             draw(_HEX, 12, 30),
             draw(_ALPHANUMERIC, 3, 8) + draw("!#$%&*@^_-", 1) + draw(_ALPHANUMERIC, 4, 9),
             self._word().title() + self._word() + draw(digits, 2, 4),
         ]
         return self._random.choice(forms)
 
+    def _phrase(self) -> str:
+        return " ".join(self._word() for _ in range(self._random.randint(2, 6)))
+
     def _look_alike(self) -> str:
         draw, word, number = self._string, self._word, lambda: self._string(digits, 1, 3)
         forms = [
@@ -94,6 +101,8 @@ class ExampleMaker:
             draw("=-_+/.", 1).join(draw(_HEX, 1, 3) for _ in range(self._random.randint(3, 20))),
             draw(digits, 1, 19),
             draw(_HEX, 6, 10),
+            draw(_ALPHANUMERIC, 2, 7),
+            " ".join([draw(ascii_letters, 2, 7)] * self._random.randint(1, 4)),
             word(),
         ]
         return self._random.choice(forms)
@@ -102,9 +111,9 @@ class ExampleMaker:
         """Return a line with ``{value}`` in it, the value, and whether that is a secret."""
         choose = self._random.choice
 
-        def assigned(names: Sequence[str]) -> str:
+        def assigned(names: Sequence[str], lines: Sequence[str] = _ASSIGNMENTS) -> str:
             name = choose([str, str, str.upper])(choose(names))
-            return choose(_ASSIGNMENTS).replace("{name}", name)
+            return choose(lines).replace("{name}", name)
 
         scheme = choose(["postgres", "https", "redis"])
         address = f"{scheme}://{self._word()}:{{value}}@{self._word()}"
@@ -113,6 +122,8 @@ class ExampleMaker:
             (assigned(_SECRET_NAMES), choose([self._chosen, self._issued]), True),
             (choose(_BARE + _HEADERS), self._issued, True),
             (choose([address, *_HEADERS[:1]]), self._chosen, True),
+            (assigned(_SECRET_NAMES, _QUOTED), self._phrase, True),
+            (assigned(_PLAIN_NAMES, _QUOTED), self._phrase, False),
             (assigned(_SECRET_NAMES), lambda: choose(_NO_SECRETS), False),
             (f"the {choose(_SECRET_NAMES)} {choose(['is ', ''])}{{value}}", self._word, False),
             *[(assigned(_PLAIN_NAMES), self._look_alike, False)] * 2,

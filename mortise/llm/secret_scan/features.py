@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from mortise.llm.pieces import PieceConverter
-from mortise.llm.ragged import Ragged, offsets_of
+from mortise.llm.ragged import Ragged, offsets_of, ranges
 from mortise.llm.workers import once_per_step
 
 N_FEATURES = 2**16
@@ -41,7 +41,7 @@ _CUE_WORDS = {
 _CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 _KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ")
 
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_GAP_AND_TOKEN = re.compile(r"(\s*)([^\W_]+|\S)")
 _STRETCH = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _MIXED = re.compile(r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]{2}")
 _LENGTHS = (2, 4, 6, 8, 12, 16, 20, 32)
@@ -75,12 +75,19 @@ def _describe(token: str) -> tuple[int, int, int]:
 
 def _records(piece: str) -> bytes:
     word = bisect(_LENGTHS, len(piece.strip())) // 2, min(len(_MIXED.findall(piece)), 3)
-    records, end = [], 0
-    for token in _TOKEN.finditer(piece):
-        gap, end = piece[end : token.start()], token.end()
-        setting = _feature("setting", bool(gap) or not records, end == len(piece), word)
-        records.append(_PACK(len(gap), len(token[0]), "\n" in gap, *_describe(token[0]), setting))
-    return b"".join(records)
+
+    def record(found: tuple[str, str], first: bool = False, last: bool = False) -> bytes:
+        gap, token = found
+        setting = _feature("setting", bool(gap) or first, last, word)
+        return _PACK(len(gap), len(token), "\n" in gap, *_describe(token), setting)
+
+    tokens = _GAP_AND_TOKEN.findall(piece.rstrip())
+    if len(tokens) < 2:
+        return record(tokens[0], True, True) if tokens else b""
+    # Text without spaces is one long piece, in which most tokens repeat.
+    inner = {found: record(found) for found in set(tokens[1:-1])}
+    middle = map(inner.get, tokens[1:-1])
+    return b"".join([record(tokens[0], first=True), *middle, record(tokens[-1], last=True)])
 
 
 @once_per_step
@@ -103,6 +110,23 @@ def _file_features(records: Ragged) -> np.ndarray:
     return np.array([_feature("file", *own) for own in traits], np.uint16)
 
 
+def _quoting_features(cues: np.ndarray, line_starts: np.ndarray) -> np.ndarray:
+    """Tell which tokens lie between quotes that are assigned to a name for a credential."""
+
+    def has(places: np.ndarray, *names: str) -> np.ndarray:
+        return np.isin(cues[places], [_feature("cue", name) for name in names])
+
+    features, lines = np.full(len(cues), _feature("quoted", False), np.uint16), np.flatnonzero(line_starts)
+    for quote in "\"'":
+        places = np.flatnonzero(cues == _feature("cue", quote))
+        opening, closing = places[:-1], places[1:]
+        name = np.where(has(opening - 2, "credential"), opening - 2, np.maximum(opening - 3, -1))
+        one_line = np.searchsorted(lines, name, "right") == np.searchsorted(lines, closing, "right")
+        assigned = one_line & has(opening - 1, *":=>") & has(name, "credential")
+        features[ranges(opening[assigned] + 1, (closing - opening - 1)[assigned])] = _feature("quoted", True)
+    return features
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of a batch of texts."""
@@ -114,9 +138,9 @@ class Tokens:
         """Tokenise whole texts."""
         return cls(_converter()(texts))
 
-    def word_starts(self) -> np.ndarray:
-        """Tell for each token whether white space or the start of its text precedes it."""
-        starts = np.append(self.records.values["gap"] > 0, True)
+    def line_starts(self) -> np.ndarray:
+        """Tell for each token whether it is the first of its line."""
+        starts = np.append(self.records.values["new_line"], True)
         starts[self.records.offsets] = True
         return starts[:-1]
 
@@ -132,6 +156,7 @@ class Tokens:
         records = self.records
         own = {name: np.ascontiguousarray(records.values[name]) for name in _OWN}
         columns = [*own.values(), np.repeat(_file_features(records), records.lengths)]
+        columns.append(_quoting_features(own["cue"], self.line_starts()))
         for name, distance in _NEIGHBOURS:
             neighbours = np.roll(own[name], -distance)
             beyond_text = np.add.outer(records.offsets, np.arange(*sorted((0, -distance)))).ravel()

@@ -16,8 +16,6 @@ from mortise.llm.secret_scan.patterns import Span, pattern_spans, text_at
 from mortise.llm.tasks import Batches, derive_columns, map_batches, slices
 
 TAGGED = "tagged"
-# Nothing shorter serves as a credential, however odd it looks.
-MIN_TAGGED_LENGTH = 8
 
 _EXCERPT_REACH = 120
 _EXAMPLES_PER_BATCH = 400
@@ -47,7 +45,7 @@ def _label(examples: Sequence[tuple[str, list[Span]]]) -> Labelled:
         for start, end in _merged(made or matched):
             inside = np.flatnonzero((ends[own] > start) & (starts[own] < end))
             tags[own][inside] = np.where(inside == inside[0], BEGIN, INSIDE)
-    return Labelled(tokens.features(), tokens.word_starts(), tags)
+    return Labelled(tokens.features(), tokens.line_starts(), tags)
 
 
 def train_secret_tagger(
@@ -84,14 +82,13 @@ def _merged(spans: Sequence[Span]) -> list[list[int]]:
 
 def _tagged_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     tokens = Tokens.of(texts)
-    tags = tagger.decode(tokens.features(), tokens.word_starts())
+    tags = tagger.decode(tokens.features(), tokens.line_starts())
     firsts = np.flatnonzero(tags == BEGIN)
     lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
     (starts, ends), rows = tokens.places(), tokens.records.owner_of(firsts)
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, start, end in zip(rows.tolist(), starts[firsts].tolist(), ends[lasts].tolist()):
-        if end - start >= MIN_TAGGED_LENGTH:
-            spans[row].append(Span(TAGGED, start, end))
+        spans[row].append(Span(TAGGED, start, end))
     return spans
 
 

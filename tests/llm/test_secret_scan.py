@@ -1,7 +1,9 @@
 """Patterns and the tagger find credentials and spare look-alikes. No credential here is real."""
 
 import hashlib
+import json
 import re
+import time
 from itertools import compress, pairwise, product
 
 import numpy as np
@@ -58,7 +60,8 @@ def path_scores(tagger: Tagger, batch: Labelled) -> dict[tuple, float]:
 def test_viterbi_finds_the_best_of_all_paths(seed):
     tagger, batch = random_chain(seed)
     scores = path_scores(tagger, batch)
-    assert tuple(tagger.decode(batch.features, batch.starts)) == max(scores, key=scores.get)
+    for block in (1, 2, 4, 256):
+        assert tuple(tagger.decode(batch.features, batch.starts, block)) == max(scores, key=scores.get)
 
 
 def test_the_gradient_is_that_of_the_likelihood_over_all_paths():
@@ -100,6 +103,34 @@ def test_the_tagger_adds_forms_that_no_pattern_knows(tagger):
         assert spans == [[("tagged", start, start + len(secret))]]
 
 
+def test_short_passwords_phrases_and_forms_that_it_never_saw_are_tagged(tagger):
+    lines = {
+        'db_pass = "{}"': "x8Kq2mZ",
+        'passphrase: "{}"': "correct horse battery staple",
+        "connect(host='db', pwd='{}', port=5)": "open sesame 42",
+        "<key>{}</key>": RANDOM,
+        "curl -H 'X-Auth-Token: {}' localhost": RANDOM[:28],
+    }
+    for line, secret in lines.items():
+        start = line.index("{")
+        spans = secret_spans(pa.array([line.format(secret)]), tagger)
+        assert [span[1:] for span in spans[0]] == [(start, start + len(secret))]
+
+
+def test_text_without_spaces_costs_about_what_prose_does(tagger):
+    records = [{"id": n, "name": prose(1, n), "tags": ["a", "b"]} for n in range(25_000)]
+    minified = json.dumps([*records, {"pwd": "x8Kq2mZp"}], separators=(",", ":"))
+
+    def timed(text: str) -> tuple[float, list]:
+        started = time.process_time()
+        (spans,) = secret_spans(pa.array([text]), tagger)
+        return (time.process_time() - started) / len(re.findall(r"\w+|\S", text)), spans
+
+    (unbroken, spans), (spaced, _) = timed(minified), timed(prose(150_000, "spaced"))
+    assert [minified[start:end] for _, start, end in spans] == ["x8Kq2mZp"]
+    assert unbroken < 3 * spaced
+
+
 def test_look_alikes_are_left_alone(tagger):
     harmless = [
         "Write to ida.42@mail8.example.test or call +1 (555) 555-0100 about 10.2.33.4.",
