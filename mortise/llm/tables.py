@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """Digest which files the tables have, without reading them."""
+    return files.fingerprint(spark, [f"{folder}/{name}.parquet" for name in names])
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``(doc_id, text)`` for work that costs far more than the scan.
 

@@ -1,8 +1,10 @@
 """Each stage of the pipeline acts on what it is for, and passes all else on."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from mortise.llm.vocabulary import BYTE_LEVEL_FILE
-from tests.llm.corpus import library_ids, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, write_corpus
 from tests.llm.test_toxicity import insulting, labelled_texts
 from tests.support.frames import rows_of
 
@@ -41,6 +43,23 @@ def test_every_stage_takes_effect(spark, store, tmp_path):
     encoded = [(n, library_ids(BYTE_LEVEL_FILE, text), True) for n, text in texts.items()]
     assert rows_of(result, "doc_id", "ids", "lossless") == encoded
 
+    written = store.locations("*")
+    assert rows_of(corpus_pipeline.run(spark, folder, store.root)) == rows_of(result)
+    assert store.locations("*") == written
+
+
+def test_every_stage_passes_odd_rows_and_clashing_columns_on(spark, store, tmp_path):
+    folder = write_corpus(tmp_path, [], {}, [prose(20, "item")])
+    rows = [*enumerate(ODD_TEXTS), (50, prose(100_000, "long")), (51, "twice"), (51, "twice"), (None, "a")]
+    extras = dict.fromkeys(["id", "score", "digest", "decoded", "others", "a.b"], F.lit("own"))
+    docs = documents(spark, rows).withColumns(extras)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store.write(name, stage(spark, docs, folder))
+        assert rows_of(docs) == [(*row, *["own"] * len(extras)) for row in rows]
+    encoded = [(n, library_ids(BYTE_LEVEL_FILE, text)) for n, text in rows]
+    result = corpus_pipeline.tokenize(spark, docs.withColumn("ids", F.lit("own")), folder)
+    assert rows_of(result) == [(n, *["own"] * len(extras), len(ids), ids, True) for n, ids in encoded]
+
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).isEmpty()
