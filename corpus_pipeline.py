@@ -13,9 +13,9 @@ from mortise.llm.decontamination import drop_contaminated
 from mortise.llm.jaccard import drop_near_duplicates
 from mortise.llm.jobs import learn_toxicity
 from mortise.llm.secret_scan import redact_secrets, train_secret_tagger
-from mortise.llm.tables import read_table
+from mortise.llm.tables import fingerprint, read_table
 from mortise.llm.toxicity import drop_toxic
-from mortise.sources.scratch import scratch_folder
+from mortise.sources.scratch import scratch_folder, scratch_scope
 from mortise.sources.store import Store
 
 PLACEHOLDER = "[SECRET]"
@@ -25,40 +25,56 @@ _CACHE_BYTES = 12 * 2**20
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` rejects; without labels, none."""
+    """Drop the documents that a model learned from ``labels`` rejects; without labels, none.
+
+    A text of any length is judged by its worst passage. Null and empty texts stay, repeated rows
+    are judged alike, and all columns pass through.
+    """
     return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of their five-word shingles.
+    """Keep the lowest id of each group linked by 80% of the five-word shingles of their whole texts.
 
-    Documents without words are no duplicates of anything, and all stay.
+    Rows without words or without an id are no duplicates of anything. Rows that repeat an id stay
+    or go together, and all columns pass through.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, as it is or filled in anew."""
+    """Drop the documents that hold an item of ``benchmark`` anywhere, as it is or filled in anew.
+
+    Rows without a text or an id stay. Rows that repeat an id stay or go together, and all columns
+    pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount ``n_chars``; other rows stay as they are."""
+    """Replace the credentials of whole texts by a placeholder, and recount ``n_chars`` if it is there.
+
+    Every row stays, also a repeated one or one with a null text, and all columns pass through.
+    """
     redacted = redact_secrets(docs, train_secret_tagger(docs), placeholder=PLACEHOLDER)
+    if "n_chars" not in docs.columns:
+        return redacted
     recounted = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    recounted = recounted.cast(docs.schema["n_chars"].dataType)
     return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id, lang, source, n_tokens, ids`` and whether the ids decode to the text.
+    """Replace each whole text by ``n_tokens``, ``ids`` and whether those decode to it (``lossless``).
 
-    A null text counts as empty.
+    A null text counts as empty, and every row stays, also a repeated one. Other columns pass
+    through, but for those with one of the three names.
     """
+    others = [F.col(f"`{name}`") for name in docs.drop("text", "n_tokens", "ids", "lossless").columns]
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    texts = docs.select("doc_id", "lang", "source", "text", digest)
+    texts = docs.select(F.struct(*others).alias("others"), "text", digest)
     encoded = encode_texts(texts, decode_again=True, cache_bytes=_CACHE_BYTES)
-    lossless = F.sha2("decoded", 256) == F.col("digest")
-    return encoded.withColumn("lossless", lossless).drop("digest", "decoded")
+    return encoded.selectExpr("others.*", "n_tokens", "ids", "sha2(decoded, 256) = digest AS lossless")
 
 
 STAGES = [
@@ -74,10 +90,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents of ``sf_dir``, and return the last one's result.
 
     Each result is written as Parquet under its stage's name, and read again by the next stage.
-    Without ``output_dir`` the results last until the application ends.
+    A rerun on the same input goes on after the last stage that was finished. Without ``output_dir``
+    the results last until the application ends.
     """
     store = Store(spark, output_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
+    origin = fingerprint(spark, sf_dir, "documents", "labels", "benchmark")
     for name, stage in STAGES:
-        docs = store.write(name, stage(spark, docs, sf_dir))
+        if not store.is_stamped(name, origin):
+            with scratch_scope(spark):
+                store.write(name, stage(spark, docs, sf_dir))
+            store.stamp(name, origin)
+        docs = store.read(name)
     return docs
