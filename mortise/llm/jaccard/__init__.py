@@ -6,7 +6,7 @@ by one shingle. So only sets that meet in an index of segments and their one-del
 are compared, and each set chooses the cheapest parts of the index that are sure to be enough.
 
 * :mod:`.shingles` turns texts into sets, and :mod:`.segments` cuts those by size band.
-* :mod:`.screen` sets aside the many documents that share too few segments to have any partner.
+* :mod:`.screen` sets aside the many documents that share too little to have any partner.
 * :mod:`.allocation` indexes the others and chooses what each looks up.
 * :mod:`.verify` compares the candidates exactly, in tiles of bounded size.
 * :mod:`.join` runs these steps.

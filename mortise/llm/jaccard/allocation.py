@@ -22,10 +22,19 @@ from mortise.llm.ragged import Ragged
 from mortise.llm.tasks import Batches, map_batches, slices
 from mortise.operators.joins import lookup
 
-_ENTRY_SCHEMA = (
-    "id bigint, block bigint, crowded boolean, own boolean, spare bigint, segment bigint, "
-    "deleted boolean, signature bigint"
-)
+# An entry is shuffled as three numbers. Its ``place`` holds three flags, its segment, and the
+# number of steps that its set may leave out.
+_FLAGS = ("deleted", "own", "crowded")
+_SPARE_SHIFT = 33
+_PLACE = {
+    **{name: f"bit_get(place, {bit}) = 1" for bit, name in enumerate(_FLAGS)},
+    "segment": f"shiftright(place % {2**_SPARE_SHIFT}, {len(_FLAGS)})",
+    "spare": f"shiftright(place, {_SPARE_SHIFT})",
+}
+
+
+def _unpacked(entries: DataFrame) -> DataFrame:
+    return entries.withColumns({name: F.expr(value) for name, value in _PLACE.items()})
 
 
 def _entries(batch: pa.RecordBatch, bands: Bands, own: bool) -> pa.RecordBatch:
@@ -39,16 +48,11 @@ def _entries(batch: pa.RecordBatch, bands: Bands, own: bool) -> pa.RecordBatch:
     owners = cut.sums.owners[segments]
     rows = cut.rows[owners]
     signatures = np.concatenate([cut.signatures(), cut.deletion_signatures(deleted)])
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(rows) for name in ("id", "block", "crowded")},
-            "own": np.full(len(rows), own),
-            "spare": spare[rows],
-            "segment": segments - cut.sums.offsets[owners],
-            "deleted": np.arange(len(rows)) >= n_whole,
-            "signature": signatures.view(np.int64),
-        }
-    )
+    places = spare[rows] << _SPARE_SHIFT | (segments - cut.sums.offsets[owners]) << len(_FLAGS)
+    for bit, flag in enumerate([np.arange(len(rows)) >= n_whole, own, crowded[rows]]):
+        places |= flag * 2**bit
+    columns = [batch["id"].take(rows), places, signatures.view(np.int64)]
+    return pa.record_batch(columns, ["id", "place", "signature"])
 
 
 def shared_entries(sets: DataFrame, bands: Bands) -> DataFrame:
@@ -58,8 +62,8 @@ def shared_entries(sets: DataFrame, bands: Bands) -> DataFrame:
         for batch in slices(batches, "shingles"):
             yield from (_entries(batch, bands, own) for own in (True, False))
 
-    entries = map_batches(sets, task, _ENTRY_SCHEMA)
-    lengths = entries.groupBy("signature").agg(
+    entries = map_batches(sets, task, "id bigint, place bigint, signature bigint")
+    lengths = _unpacked(entries).groupBy("signature").agg(
         F.expr("count_if(own AND NOT deleted) AS n_whole"),
         F.expr("count_if(own AND deleted) AS n_deleted"),
         F.expr("count(*) > 1 AND bool_or(own) AND NOT bool_and(deleted) AS met"),
@@ -68,15 +72,15 @@ def shared_entries(sets: DataFrame, bands: Bands) -> DataFrame:
 
 
 def postings(entries: DataFrame) -> DataFrame:
-    """Return the index as ``(key, id, block)``. A neighbour's key is its signature inverted."""
+    """Return the index as ``(key, id)``. A neighbour's key is its signature inverted."""
     key = "if(deleted, ~signature, signature) AS key"
-    return entries.where("own").selectExpr(key, "id", "block")
+    return _unpacked(entries).where("own").selectExpr(key, "id")
 
 
 def allocate_probes(entries: DataFrame) -> DataFrame:
     """Return ``(id, probes)``: the keys of the lists that each set has to read."""
     segments = (
-        entries.repartition("id")
+        _unpacked(entries.repartition("id"))
         .groupBy("id", "crowded", "own", "spare", "segment")
         .agg(
             F.expr("sum(if(deleted, 0, n_whole - int(own))) AS first_cost"),

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.llm.jaccard import allocation
-from mortise.llm.jaccard.screen import tally_segments
+from mortise.llm.jaccard.screen import count_shared_shingles, tally_segments
 from mortise.llm.jaccard.segments import Bands
 from mortise.llm.jaccard.shingles import fingerprints, shingle_sets
-from mortise.llm.jaccard.verify import plan_visits, verify_visits
+from mortise.llm.jaccard.verify import largest_partner, plan_visits, verify_visits
 from mortise.llm.marks import join_marks, without_ids
 from mortise.llm.tasks import derive_columns
 from mortise.operators.components import EDGES_IN_MEMORY, connected_components, label_clusters
 from mortise.operators.joins import lookup
 from mortise.operators.ordering import first_within, running_sum
-from mortise.sources.scratch import keeping_only_its_result, materialize, materialize_all
+from mortise.sources.scratch import (
+    keeping_only_its_result,
+    materialize,
+    materialize_all,
+    scratch_scope,
+)
 
 BLOCK_SHINGLES = 2**18
 
@@ -56,14 +61,14 @@ class _SelfJoin:
         classed = lookup(profiles, firsts, "fingerprint")
         self.classes = materialize(classed.withColumn("first", F.expr("if(size = 0, id, first)")))
 
-        self._members = materialize(self._place_contenders(n_segments))
-        sets = self._read_sets()
+        contenders = materialize(self._contenders(n_segments))
+        sets = self._read_sets(contenders)
         self._sets = materialize(sets.dropDuplicates(["id"]) if ids_repeat else sets)
-        entries = materialize(allocation.shared_entries(self._sets, self._bands))
-        self._probes = materialize(allocation.allocate_probes(entries))
-        self._probed = self._probes.select("id", F.explode("probes").alias("key"))
-        read = self._probed.select("key").distinct()
-        self._postings = materialize(lookup(allocation.postings(entries), read, "key", "left_semi"))
+        members = materialize(self._place(contenders))
+        self._probes, self._postings = self._index(members)
+        self._probed = self._probes.join(members, "id").select(
+            "id", "size", "reach", "weight", F.explode("probes").alias("key")
+        )
 
     def _profile(self) -> DataFrame:
         width, bands = self._width, self._bands
@@ -77,46 +82,60 @@ class _SelfJoin:
 
         return derive_columns(self._docs, "text", profile, _PROFILE)
 
-    def _place_contenders(self, n_segments: int) -> DataFrame:
-        """Deal the sets that pass the screen into blocks, keeping alike ones together."""
-        contenders = (
+    def _contenders(self, n_segments: int) -> DataFrame:
+        """Return the classes that share enough segments to have a partner."""
+        crowded = "common_own >= needs_own OR common_lower >= needs_lower AS crowded"
+        return (
             self.classes.where("id = first")
             .join(tally_segments(self._docs, self._width, self._bands, n_segments), "id")
             .where("shared_own >= needs_own OR shared_lower >= needs_lower")
-            .selectExpr(
-                "id",
-                "fingerprint AS wanted",
-                "lowest",
-                f"size + {_EXTRA_WEIGHT_PER_SET} AS weight",
-                "common_own >= needs_own OR common_lower >= needs_lower AS crowded",
-            )
+            .selectExpr("id", "fingerprint AS wanted", "lowest", "size", crowded)
         )
-        placed = running_sum(materialize(contenders), "end", F.col("weight"), [], ["lowest", "id"])
-        block = f"(end - weight) div {self._block_weight:d} AS block"
-        return placed.selectExpr("id", "wanted", "weight", "crowded", block)
 
-    def _read_sets(self) -> DataFrame:
+    def _read_sets(self, contenders: DataFrame) -> DataFrame:
         width = self._width
 
         def read(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, width)
             return [fingerprints(sets), sets.to_binary()]
 
-        texts = join_marks(self._docs, self._members, "id")
+        texts = join_marks(self._docs, contenders.select("id", "wanted"), "id")
         sets = derive_columns(texts, "text", read, "fingerprint binary, shingles binary")
-        return sets.where("fingerprint = wanted").select("id", "block", "crowded", "shingles")
-
-    def _verify(self, visits: DataFrame, spanning: bool) -> DataFrame:
-        keys = self._postings.groupBy("id").agg(F.collect_list("key").alias("keys"))
-        sets = self._sets.select("id", "shingles").join(keys, "id", "left")
-        sets = sets.join(self._probes, "id", "left")
-        threshold = self._bands.threshold
-        return verify_visits(self._members, sets, visits, threshold, self._block_weight, spanning)
+        return sets.where("fingerprint = wanted").select("id", "shingles")
+
+    def _place(self, contenders: DataFrame) -> DataFrame:
+        """Deal the sets that also share enough shingles into blocks, alike ones together."""
+        threshold, size, shared = self._bands.threshold, F.col("size"), F.col("n_shared")
+        n_shingles = contenders.agg(F.sum(size)).first()[0] or 0
+        members = (
+            contenders.join(count_shared_shingles(self._sets, n_shingles), "id")
+            .where(shared * threshold.denominator >= size * threshold.numerator)
+            .withColumn("reach", F.floor(largest_partner(size, shared, threshold)))
+            .withColumn("weight", size + _EXTRA_WEIGHT_PER_SET)
+        )
+        placed = running_sum(materialize(members), "end", F.col("weight"), [], ["lowest", "id"])
+        block = f"(end - weight) div {self._block_weight:d} AS block"
+        return placed.selectExpr("id", "size", "reach", "weight", "crowded", block)
+
+    def _index(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the members' probes, and the postings that one of those reads."""
+        with scratch_scope(members.sparkSession) as outside:
+            sets = join_marks(self._sets, members.select("id", "crowded"), "id")
+            entries = materialize(allocation.shared_entries(sets, self._bands))
+            probes = outside.run(materialize, allocation.allocate_probes(entries))
+            read = probes.select(F.explode("probes").alias("key")).distinct()
+            postings = lookup(allocation.postings(entries), read, "key", "left_semi")
+            postings = postings.join(members.select("id", "block", "size", "reach"), "id")
+            return probes, outside.run(materialize, postings)
+
+    def _verify(self, visits: DataFrame, postings: DataFrame, spanning: bool) -> DataFrame:
+        limits = self._bands.threshold, self._block_weight
+        return verify_visits(self._sets, postings, self._probes, visits, *limits, spanning)
 
     def all_links(self) -> DataFrame:
         """Return every link between two classes."""
         visits = plan_visits(self._probed, self._postings, ["key"])
-        return self._verify(visits, spanning=False).distinct()
+        return self._verify(visits, self._postings, spanning=False).distinct()
 
     def spanning_links(self) -> DataFrame:
         """Return enough links to connect all that :meth:`all_links` would.
@@ -125,17 +144,16 @@ class _SelfJoin:
         its size. The rest of a list is then read only where it can join two different groups.
         """
         blocks = self._postings.select("key", "block").distinct()
-        heads = materialize(first_within(blocks, _FIRST_BLOCKS + 1, ["key"], ["block"]))
-        early = plan_visits(self._probed, heads.where(f"position <= {_FIRST_BLOCKS}"), ["key"])
-        tails = heads.where(f"position > {_FIRST_BLOCKS}").selectExpr("key", "block AS tail")
-        links, rest = materialize_all(
-            self._verify(early, spanning=True).select("a", "b"),
-            lookup(self._postings, tails, "key").where("block >= tail"),
-        )
+        firsts = first_within(blocks, _FIRST_BLOCKS + 1, ["key"], ["block"])
+        tails = firsts.where(f"position > {_FIRST_BLOCKS}").selectExpr("key", "block AS tail")
+        postings = lookup(self._postings, materialize(tails), "key", "left")
+        heads = postings.where("tail IS NULL OR block < tail")
+        early = self._verify(plan_visits(self._probed, heads, ["key"]), heads, spanning=True)
+        links, rest = materialize_all(early.select("a", "b"), postings.where("block >= tail"))
         if rest.isEmpty():
             return _in_full_tasks(links)
         groups = connected_components(_in_full_tasks(links))
-        late = self._verify(self._visits_across_groups(rest, groups), spanning=True)
+        late = self._verify(self._visits_across_groups(rest, groups), rest, spanning=True)
         return _in_full_tasks(materialize(groups.union(late.select("a", "b"))))
 
     def _visits_across_groups(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -145,7 +163,8 @@ class _SelfJoin:
             found = rows.join(groups.toDF("id", "group"), "id", "left")
             return found.withColumn("group", F.coalesce("group", "id"))
 
-        listed = materialize(with_group(postings).groupBy("key", "group", "block").count())
+        summary = map(F.expr, ("count(*) AS count", "min(size) AS size", "max(reach) AS reach"))
+        listed = materialize(with_group(postings).groupBy("key", "group", "block").agg(*summary))
         sizes = listed.groupBy("key", "group").agg(F.sum("count").alias("size"))
         mains = materialize(sizes.groupBy("key").agg(F.expr("max((size, `group`)).group AS main")))
         lists = lookup(listed, mains, "key").withColumn(

@@ -1,11 +1,12 @@
-"""Counting for every document how many of its segments other documents have too.
+"""Counting for every document how many of its segments, or shingles, other documents have too.
 
 This is the only step that shuffles something of every document, so signatures travel packed: a
-row holds all that a task has for one bucket, at 32 bits each beyond those of the bucket. Should
-two collide, a document merely stays in the join when it could have left.
+row holds all that a task has for one bucket, at 30 bits each beyond those of the bucket, with their
+ids as narrow offsets. Should two collide, a document merely stays in the join when it could have
+left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -22,28 +23,29 @@ from mortise.llm.tasks import Batches, map_batches, map_groups, slices
 MAX_RARE = 16
 
 _ENTRIES_AT_ONCE = 2**19
-_FIELDS = {"signature": np.uint32, "id": np.int64, "own": np.bool_, "weight": np.uint8}
+# The two lowest bits of a packed signature are flags.
+_OWN, _COMMON = 1, 2
+_PACKED = "bucket bigint, first_id bigint, signatures binary, id_offsets binary"
 _TALLIES = ("shared_own", "shared_lower", "common_own", "common_lower")
 
+# Signatures, the ids of their documents, and whether each is of the document's own band.
+_Entries = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-def _entries(batches: Batches, width: int, bands: Bands) -> Iterator[list[np.ndarray]]:
+
+def _in_portions(entries: _Entries) -> _Entries:
     held = []
-    for batch in slices(batches, "text"):
-        sets, ids = shingle_sets(batch["text"], width), batch["id"].to_numpy()
-        for own in (True, False):
-            cut = bands.cut(sets, own)
-            owners = np.repeat(ids[cut.rows], cut.sums.lengths)
-            held.append((cut.signatures(), owners, np.full(len(owners), own)))
+    for entry in entries:
+        held.append(entry)
         if sum(len(signatures) for signatures, _, _ in held) >= _ENTRIES_AT_ONCE:
-            yield [np.concatenate(column) for column in zip(*held)]
+            yield tuple(map(np.concatenate, zip(*held)))
             held = []
-    if held:
-        yield [np.concatenate(column) for column in zip(*held)]
+    if any(len(signatures) for signatures, _, _ in held):
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _pack(signatures: np.ndarray, ids: np.ndarray, own: np.ndarray, buckets: int) -> pa.RecordBatch:
     # A segment that is common here already sends one witness to its bucket. Its other entries
-    # carry the verdict in their weight and are scattered, so that no bucket grows with it.
+    # carry the verdict as a flag and are scattered, so that no bucket grows with it.
     _, firsts, kinds, counts = np.unique_all(signatures)
     common = counts[kinds] > MAX_RARE
     scattered = common.copy()
@@ -53,22 +55,25 @@ def _pack(signatures: np.ndarray, ids: np.ndarray, own: np.ndarray, buckets: int
     bucket = ((signatures >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     filled, sizes = np.unique(bucket, return_counts=True)
-    columns = zip(_FIELDS.items(), (signatures, ids, own, np.where(common, MAX_RARE + 1, 1)))
-    packed = {
-        name: Ragged(values[order].astype(dtype), offsets_of(sizes)).to_binary()
-        for (name, dtype), values in columns
-    }
-    return pa.record_batch({"bucket": filled, **packed})
+    flagged = signatures.astype(np.uint32) << 2 | (_OWN * own + _COMMON * common).astype(np.uint32)
+    offsets = (ids - ids.min()).view(np.uint64)
+    offsets = offsets.astype(np.min_scalar_type(offsets.max()))
+    packed = (Ragged(values[order], offsets_of(sizes)).to_binary() for values in (flagged, offsets))
+    columns = [filled, np.full(len(filled), ids.min()), *packed]
+    return pa.record_batch(columns, ["bucket", "first_id", "signatures", "id_offsets"])
 
 
 def _tally_bucket(bucket: pa.Table) -> pa.Table:
-    signatures, ids, own, weights = (
-        Ragged.from_binary(bucket[name].combine_chunks(), dtype).values
-        for name, dtype in _FIELDS.items()
-    )
-    kinds = pa.array(signatures).dictionary_encode().indices.to_numpy()
-    holders = np.bincount(kinds, weights)[kinds]
-    shared, common = holders > 1, holders > MAX_RARE
+    flagged = Ragged.from_binary(bucket["signatures"].combine_chunks(), np.uint32)
+    offsets = Ragged.from_binary(bucket["id_offsets"].combine_chunks())
+    ids, widths = np.repeat(bucket["first_id"], flagged.lengths), offsets.lengths // flagged.lengths
+    for width in np.unique(widths):
+        narrow = offsets.take(np.flatnonzero(widths == width)).values.view(f"u{width}")
+        ids[np.repeat(widths == width, flagged.lengths)] += narrow.astype(np.int64)
+
+    kinds = pa.array(flagged.values >> 2).dictionary_encode().indices.to_numpy()
+    holders = np.bincount(kinds, np.where(flagged.values & _COMMON, MAX_RARE + 1, 1))[kinds]
+    own, shared, common = flagged.values & _OWN > 0, holders > 1, holders > MAX_RARE
     flags = (own, ~own, common & own, common & ~own)
     found = pa.table([ids, *flags], ["id", *_TALLIES]).filter(shared)
     sums = found.group_by("id", use_threads=False).aggregate([(name, "sum") for name in _TALLIES])
@@ -76,19 +81,43 @@ def _tally_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"id": sums["id"], **counts})
 
 
+def _tally(rows: DataFrame, entries: Callable[[Batches], _Entries], n_entries: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(ceil(n_entries / _ENTRIES_AT_ONCE), 4 * cores)
+
+    def pack(batches: Batches) -> Batches:
+        return (_pack(*portion, buckets) for portion in _in_portions(entries(batches)))
+
+    schema = "id bigint, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+    tallies = map_groups(map_batches(rows, pack, _PACKED), ["bucket"], _tally_bucket, schema)
+    return tallies.groupBy("id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
 def tally_segments(docs: DataFrame, width: int, bands: Bands, n_segments: int) -> DataFrame:
     """Count the shared and the common segments of ``(id, text)`` rows, in each of their bands.
 
     ``n_segments``, the total over all rows, sizes the buckets. Documents that share nothing have
     no row.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(ceil(n_segments / _ENTRIES_AT_ONCE), 4 * cores)
 
-    def pack(batches: Batches) -> Batches:
-        return (_pack(*entries, buckets) for entries in _entries(batches, width, bands))
+    def entries(batches: Batches) -> _Entries:
+        for batch in slices(batches, "text"):
+            sets, ids = shingle_sets(batch["text"], width), batch["id"].to_numpy()
+            for own in (True, False):
+                cut = bands.cut(sets, own)
+                owners = np.repeat(ids[cut.rows], cut.sums.lengths)
+                yield cut.signatures(), owners, np.full(len(owners), own)
 
-    packed = map_batches(docs, pack, "bucket bigint, " + ", ".join(f"{f} binary" for f in _FIELDS))
-    schema = "id bigint, " + ", ".join(f"{name} bigint" for name in _TALLIES)
-    tallies = map_groups(packed, ["bucket"], _tally_bucket, schema)
-    return tallies.groupBy("id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    return _tally(docs, entries, n_segments)
+
+
+def count_shared_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
+    """Return ``(id, n_shared)`` for ``(id, shingles)`` rows: a bound on any overlap among them."""
+
+    def entries(batches: Batches) -> _Entries:
+        for batch in slices(batches, "shingles"):
+            shingles = Ragged.from_binary(batch["shingles"], np.uint64)
+            owners = np.repeat(batch["id"].to_numpy(), shingles.lengths)
+            yield shingles.values, owners, np.ones(len(owners), bool)
+
+    return _tally(sets, entries, n_shingles).selectExpr("id", "shared_own AS n_shared")

@@ -7,32 +7,54 @@ are read, and each candidate's shingles are counted against the visitor's.
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mortise.llm.marks import join_marks
 from mortise.llm.ragged import Ragged, ranges
 from mortise.llm.tasks import map_groups
-from mortise.operators.joins import lookup
+from mortise.operators.joins import lookup, union_all
 from mortise.sources.scratch import materialize
 
+Count = TypeVar("Count", Column, np.ndarray)
+
+_SEAT = ("id", "block", "share")
 _LINK_COLUMNS = ("a", "b", "n_common", "n_either")
 _BLOCKS_PER_ROW = 256
 _VISITORS_PER_RESIDENT = 4
 
 
+def largest_partner(size: Count, n_shared: Count, threshold: Fraction) -> Count:
+    """Return a set's *reach*: the size that a partner can have if they overlap in ``n_shared``."""
+    part, whole = threshold.as_integer_ratio()
+    return n_shared * (whole + part) / part - size
+
+
 def plan_visits(probes: DataFrame, lists: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Return the distinct ``(id, block)`` that probes lead to, given the blocks of each list."""
-    packed = lists.groupBy(*on, F.expr(f"block div {_BLOCKS_PER_ROW} AS range")).agg(
-        F.collect_set("block").alias("blocks")
+    """Return the distinct ``(id, weight, block)`` that probes lead to, given each list's blocks.
+
+    Both have a ``size`` and a ``reach``. A block is passed over if all the list's sets there are
+    too large for the visitor, or it for them. So texts on one template that each have too much of
+    their own to be linked make no visits at all.
+    """
+    stops = lists.groupBy(*on, "block").agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach")
     )
+    packed = stops.groupBy(*on, F.expr(f"block div {_BLOCKS_PER_ROW} AS range")).agg(
+        F.min("size").alias("smallest"),
+        F.collect_list(F.struct("block", "size", "reach")).alias("stops"),
+    )
+    promising = "filter(stops, stop -> stop.size <= reach AND size <= stop.reach).block"
     return (
         lookup(probes, packed, on)
-        .groupBy("id", "range")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-        .select("id", F.explode("blocks").alias("block"))
+        .where("smallest <= reach")
+        .groupBy("id", "weight", "range")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.expr(promising)))).alias("blocks"))
+        .select("id", "weight", F.explode("blocks").alias("block"))
     )
 
 
@@ -56,9 +78,12 @@ def _links(tile: pa.Table, threshold: Fraction, spanning: bool) -> Iterator[tupl
     sets = Ragged(numbered.indices.to_numpy(), hashed.offsets)
     ids, sizes = tile["id"].to_numpy(), sets.lengths
     marked, group = np.zeros(len(numbered.dictionary), bool), np.arange(len(tile))
+    shared = Ragged((np.bincount(sets.values) > 1)[sets.values].astype(np.int32), sets.offsets)
+    reaches = largest_partner(sizes, shared.reduce(np.add).astype(np.int64), threshold)
 
     for visitor, listed in _candidates(tile):
         size = sizes[visitor]
+        listed &= (sizes <= reaches[visitor]) & (size <= reaches)
         listed &= np.minimum(sizes, size) * whole >= np.maximum(sizes, size) * part
         waiting, at_once = np.flatnonzero(listed), 8
         marked[sets[visitor]] = True
@@ -77,46 +102,53 @@ def _links(tile: pa.Table, threshold: Fraction, spanning: bool) -> Iterator[tupl
         marked[sets[visitor]] = False
 
 
-def verify_visits(
-    members: DataFrame,
-    sets: DataFrame,
-    visits: DataFrame,
-    threshold: Fraction,
-    block_weight: int,
-    spanning: bool,
-) -> DataFrame:
-    """Return the links that ``visits`` find, as ``(a, b, n_common, n_either)`` with ``a < b``.
-
-    ``members`` has each set's ``block`` and ``weight``, and ``sets`` its ``shingles``, index
-    ``keys`` and ``probes``. If ``spanning``, a tile skips sets that it has connected already.
-    """
-    visits = materialize(visits.join(members.select("id", "weight"), "id"))
+def _seats(visits: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
+    """Return ``(id, block, share)`` for each tile in which a set ``visits`` or ``resides``."""
     shares = visits.groupBy("block").agg(
         F.ceil(F.sum("weight") / (_VISITORS_PER_RESIDENT * block_weight)).alias("shares")
     )
     visitors = lookup(visits, shares, "block").selectExpr(
         "id", "block", "pmod(xxhash64(id), shares) AS share", "true AS visits"
     )
-    residents = members.join(shares, "block").selectExpr(
+    residents = postings.select("id", "block").distinct().join(shares, "block")
+    residents = residents.selectExpr(
         "id", "block", "explode(sequence(0, shares - 1)) AS share", "false AS visits"
     )
-    seats = (
+    return (
         visitors.unionByName(residents)
-        .groupBy("id", "block", "share")
+        .groupBy(*_SEAT)
         .agg(F.expr("bool_or(visits) AS visits"), F.expr("bool_or(NOT visits) AS resides"))
     )
-    seated = seats.join(sets, "id").selectExpr(
-        "id",
-        "block",
-        "share",
-        "shingles",
-        "if(resides, keys, NULL) AS keys",
-        "if(visits, probes, NULL) AS probes",
+
+
+def verify_visits(
+    sets: DataFrame,
+    postings: DataFrame,
+    probes: DataFrame,
+    visits: DataFrame,
+    threshold: Fraction,
+    block_weight: int,
+    spanning: bool,
+) -> DataFrame:
+    """Return the links that ``visits`` find, as ``(a, b, n_common, n_either)`` with ``a < b``.
+
+    The shingles of ``sets`` go straight to their tiles, and only if they visit or are on one of the
+    lists of ``postings``. If ``spanning``, a tile skips sets that it has connected already.
+    """
+    seats = materialize(_seats(materialize(visits), postings, block_weight))
+    keys = postings.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    roles = seats.join(keys, "id", "left").join(probes, "id", "left").selectExpr(
+        *_SEAT, "if(resides, keys, NULL) AS keys", "if(visits, probes, NULL) AS probes"
     )
+    contents = join_marks(sets, seats.select(*_SEAT), "id")
 
-    def verify(tile: pa.Table) -> pa.Table:
+    def verify(rows: pa.Table) -> pa.Table:
+        is_role = rows["shingles"].is_null().to_numpy()
+        rows = rows.take(np.lexsort((rows["id"], is_role)))
+        own_contents, own_roles = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        tile = own_roles.drop("shingles").append_column("shingles", own_contents["shingles"])
         links = np.array(list(_links(tile, threshold, spanning)), np.int64)
         return pa.table(dict(zip(_LINK_COLUMNS, links.reshape(-1, len(_LINK_COLUMNS)).T)))
 
     schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
-    return map_groups(seated, ["block", "share"], verify, schema)
+    return map_groups(union_all([contents, roles]), ["block", "share"], verify, schema)

@@ -12,7 +12,7 @@ _ROW_OVERHEAD_BYTES = 24
 
 
 def join_marks(rows: DataFrame, marks: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join wide ``rows`` to ``marks``, a table of numbers and strings with one row per key.
+    """Join wide ``rows`` to ``marks``, a table of numbers and strings with few rows per key.
 
     The marks are computed and measured first. Up to ``MAX_BROADCAST_BYTES`` they are broadcast,
     which is worth far more than Spark's own limit assumes when the other side holds a corpus.

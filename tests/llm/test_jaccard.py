@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mortise.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
+from mortise.llm.jaccard import drop_near_duplicates, join, similar_pairs, similarity_groups
 from mortise.llm.jaccard.segments import Bands
 from mortise.llm.ragged import Ragged, offsets_of
 from mortise.sources import files
@@ -97,6 +97,24 @@ def test_groups_are_whole_however_many_blocks_they_span(spark, many_tasks, width
     assert rows_of(groups) == all_groups(texts, width, threshold)
 
 
+def test_texts_on_one_template_visit_only_the_blocks_that_can_link_them(spark, monkeypatch):
+    def filled(template: str, n: int, n_own: int) -> str:
+        return " ".join([prose(180, template), *(f"{template}{n}.{k}" for k in range(n_own))])
+
+    texts = [filled(template, n, 20) for template in "ab" for n in range(600)]
+    plan, n_visits = join.plan_visits, []
+
+    def counted(*arguments):
+        n_visits.append((visits := plan(*arguments)).count())
+        return visits
+
+    monkeypatch.setattr(join, "plan_visits", counted)
+    docs = documents(spark, [*texts, (2**62, filled("b", 0, 2))])
+    groups = similarity_groups(docs, 4, 0.85, block_shingles=5000)
+    assert rows_of(groups, "component_id") == [(min(n, 600),) for n in range(1201)]
+    assert sum(n_visits) < 700
+
+
 def scratch_tables(spark) -> set[str]:
     return set(files.glob(spark, shared_folder(spark), "*/*/_SUCCESS"))
 
