@@ -24,7 +24,7 @@ def _with_sort_keys(turns: DataFrame) -> DataFrame:
 
 
 def _cut(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add each turn's ``part``, the ``last_part``, and whether an earlier part has it (``echo``)."""
+    """Add each turn's ``part``, the ``last_part``, and ``echo`` if an earlier part has it too."""
     # The input partition breaks ties, so that any number of equal rows can be spread out.
     keyed = _with_sort_keys(turns).withColumn("origin", F.spark_partition_id())
     weight = F.least(F.expr(_WEIGHT), F.lit(part_bytes))
@@ -70,6 +70,6 @@ def conversation_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
             "id",
             "part",
             "is_last",
-            f"transform(turns, (t, i) -> struct(t.turn, t.role, t.text, {fault} AS fault)) AS turns",
+            f"transform(turns, (t, i) -> (t.turn, t.role, t.text, {fault} AS fault)) AS turns",
         )
     )

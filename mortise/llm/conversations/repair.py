@@ -103,7 +103,9 @@ def repair_conversations(
         _choose_ways(parts.withColumn("ways", ways))
         .withColumn("messages", F.expr(_EDITED))
         .withColumn("messages", F.expr(_WITH_ROLES))
-        .selectExpr("id AS conv_id", "part", "is_last", "turns", "way.audit", "way.cost", "messages")
+        .selectExpr(
+            "id AS conv_id", "part", "is_last", "turns", "way.audit", "way.cost", "messages"
+        )
     )
 
 

@@ -1,10 +1,11 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Both sides are read twice (:mod:`mortise.llm.templates`), word for word and as templates, and windows
-of both readings are joined on their hashes. Windows that match word for word always count. Template
-windows that place an item at the same position of a document make an *alignment*. It counts if its
-slots are consistent, as in a question that was merely filled in anew: each name or unit is replaced
-by one and the same throughout, no two names become one, and numbers that were equal mostly stay so.
+Both sides are read twice (:mod:`mortise.llm.templates`), word for word and as templates, and
+windows of both readings are joined on their hashes. Windows that match word for word always count.
+Template windows that place an item at the same position of a document make an *alignment*. It
+counts if its slots are consistent, as in a question that was merely filled in anew: each name or
+unit is replaced by one and the same throughout, no two names become one, and numbers that were
+equal mostly stay so.
 
 Items with the same template are one *family*, and are joined once however many they are.
 """
@@ -37,7 +38,7 @@ _Choice = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
 
 def _hash_set(hashes: DataFrame) -> HashSet:
-    """Return a test for the hashes in a column. Being a bitmap of fixed size, it lets a few more pass."""
+    """Return a test for a column's hashes. As a bitmap of fixed size, it passes a few more."""
     bits = hashes.select(hashes[0].bitwiseAND(_FILTER_BITS - 1).alias("bit"))
     words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
     places, contents = (column.to_numpy() for column in words.toArrow().columns)
@@ -84,7 +85,7 @@ def _chosen(texts: pa.RecordBatch, reading: Reading, width: int, choose: _Choice
 
 
 def _windows(texts: DataFrame, known: HashSet, widths: Sequence[int], choose: _Choice) -> DataFrame:
-    """Return the chosen windows of ``(id, form, text)`` rows. ``form`` tells one id's texts apart."""
+    """Return the chosen windows of ``(id, form, text)``. ``form`` tells one id's texts apart."""
 
     def task(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
@@ -112,7 +113,9 @@ def _families(items: DataFrame, known: HashSet) -> tuple[DataFrame, DataFrame]:
         return np.repeat(np.minimum(lengths, WINDOW_TOKENS) == width, lengths)[: len(keys)]
 
     items = items.withColumn("id", F.xxhash64("text"))
-    forms = items.selectExpr("id", "posexplode(array(text, lower(text))) AS (form, text)").distinct()
+    forms = (
+        items.selectExpr("id", "posexplode(array(text, lower(text))) AS (form, text)").distinct()
+    )
     forms = forms.withColumn("form", F.col("form").cast("bigint"))
     windows = materialize(_windows(forms, known, range(1, WINDOW_TOKENS + 1), whole_if_short))
     repeats = "transform(values, value -> array_position(values, value))"
@@ -131,17 +134,26 @@ def _families(items: DataFrame, known: HashSet) -> tuple[DataFrame, DataFrame]:
     return families.select("family", "first.item_id", "n_items"), wanted
 
 
-def _aligned_places(matches: DataFrame, min_kept_tokens: int, max_changed_share: float) -> DataFrame:
+def _aligned_places(
+    matches: DataFrame, min_kept_tokens: int, max_changed_share: float
+) -> DataFrame:
     """Return the item's ``places`` and the ``changed`` slots of each alignment that counts."""
     alignment = ["id", "family", "n_tokens", "forms", "shift"]
-    token = "'first', bounds[i], 'last', bounds[i + 1] - 1, 'kind', kinds[i], 'old', old, 'new', found[i]"
-    tokens = matches.selectExpr(*alignment, f"inline(transform(values, (old, i) -> named_struct({token})))")
+    token = (
+        "'first', bounds[i], 'last', bounds[i + 1] - 1, "
+        "'kind', kinds[i], 'old', old, 'new', found[i]"
+    )
+    tokens = matches.selectExpr(
+        *alignment, f"inline(transform(values, (old, i) -> named_struct({token})))"
+    )
     # At either end of the item, a name may have run into one that stands beside it.
     names = f"(kind = {Kind.NAME:d} AND first > 0 AND last < n_tokens - 1)"
     numbers, units = (f"kind = {kind:d}" for kind in (Kind.NUMBER, Kind.UNIT))
 
     def conflicts(side: str, slots: str) -> str:
-        pairs, own = (f"size(collect_set(if({slots}, {v}, NULL)))" for v in ("xxhash64(old, new)", side))
+        pairs, own = (
+            f"size(collect_set(if({slots}, {v}, NULL)))" for v in ("xxhash64(old, new)", side)
+        )
         return f"({pairs} - {own})"
 
     consistent = (
@@ -194,12 +206,18 @@ def find_contamination(
     texts = docs.select(id_column, text_column).toDF("id", "text").dropna(subset="id")
     texts = texts.selectExpr("bigint(id) AS id", "xxhash64(text) AS form", "text")
     found = _windows(texts, known, widths, lambda keys, *_: may_match(keys)).selectExpr(
-        "id", "key", "form AS own_form", "position AS own_position", "IF(literal, NULL, values) AS found"
+        "id",
+        "key",
+        "form AS own_form",
+        "position AS own_position",
+        "IF(literal, NULL, values) AS found",
     )
     matches = lookup(materialize(found), wanted, "key").withColumns(
         {"forms": F.struct("own_form", "form"), "shift": F.expr("own_position - position")}
     )
-    copied = matches.where("literal").withColumn("places", F.expr("sequence(bounds[0], array_max(bounds) - 1)"))
+    copied = matches.where("literal").withColumn(
+        "places", F.expr("sequence(bounds[0], array_max(bounds) - 1)")
+    )
     aligned = _aligned_places(matches.where("NOT literal"), min_kept_tokens, max_changed_share)
     leaks = (
         copied.unionByName(aligned, allowMissingColumns=True)
@@ -211,7 +229,9 @@ def find_contamination(
             F.min("n_tokens").alias("item_tokens"),
             F.max("changed").alias("changed"),
         )
-        .where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), F.col("item_tokens") * min_share))
+        .where(
+            F.col("matched_tokens") >= F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
+        )
     )
     changed = F.expr("IF(copied_tokens = matched_tokens, 0, changed) AS changed_slots")
     return lookup(leaks, families, "family").select(

@@ -107,7 +107,9 @@ def _search_tile(sides: list[pa.StructArray], scale: int, k: int, same_label: bo
             alike = anchors.labels[rows, None] == candidates.labels[columns]
             eligible = exact & (alike == same_label) & (anchors.ids[rows, None] != ids)
             scores = scores[owners]
-            inside = eligible[owners] & (scores >= floors[:, None]) & (scores <= highs[windows, None])
+            inside = eligible[owners] & (scores >= floors[:, None]) & (
+                scores <= highs[windows, None]
+            )
             for window in np.flatnonzero(inside.any(axis=1)):
                 _offer(heaps[window], scores[window, inside[window]], ids[inside[window]], k)
                 if len(heaps[window]) == k:

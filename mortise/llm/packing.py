@@ -5,9 +5,9 @@ ever cut. The pieces are then placed longest first, each into the open window th
 tightly, which a segment tree over the remaining capacities finds.
 
 Pieces of one length are interchangeable, and so are windows with the same room. The algorithm
-therefore runs on the histogram of lengths, moving whole runs of windows at once. Its plan grows with
-the window and not with the corpus, yet is that of one best-fit pass over all pieces. Spark numbers
-the pieces and reads each one's place off the plan.
+therefore runs on the histogram of lengths, moving whole runs of windows at once. Its plan grows
+with the window and not with the corpus, yet is that of one best-fit pass over all pieces. Spark
+numbers the pieces and reads each one's place off the plan.
 """
 
 import struct
@@ -186,6 +186,7 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     it is. ``spans`` lists ``(offset, length, doc_id, start)``, as an attention mask needs them.
     """
     span = F.struct("offset", "length", "doc_id", "start")
+    padded_length = f"IF(bit_count(n_tokens) = 1, n_tokens, {window:d})"
     padding = f"X'{struct.pack('<I', pad_id).hex()}'"
     return (
         placed.groupBy("sequence_id")
@@ -197,7 +198,7 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
             "sequence_id",
             "n_tokens",
             "rpad(aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)), "
-            f"{_ID.itemsize} * IF(bit_count(n_tokens) = 1, n_tokens, {window:d}), {padding}) AS ids",
+            f"{_ID.itemsize} * {padded_length}, {padding}) AS ids",
             "pieces.span AS spans",
         )
     )

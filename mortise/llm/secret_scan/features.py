@@ -116,14 +116,18 @@ def _quoting_features(cues: np.ndarray, line_starts: np.ndarray) -> np.ndarray:
     def has(places: np.ndarray, *names: str) -> np.ndarray:
         return np.isin(cues[places], [_feature("cue", name) for name in names])
 
-    features, lines = np.full(len(cues), _feature("quoted", False), np.uint16), np.flatnonzero(line_starts)
+    features, lines = (
+        np.full(len(cues), _feature("quoted", False), np.uint16), np.flatnonzero(line_starts)
+    )
     for quote in "\"'":
         places = np.flatnonzero(cues == _feature("cue", quote))
         opening, closing = places[:-1], places[1:]
         name = np.where(has(opening - 2, "credential"), opening - 2, np.maximum(opening - 3, -1))
         one_line = np.searchsorted(lines, name, "right") == np.searchsorted(lines, closing, "right")
         assigned = one_line & has(opening - 1, *":=>") & has(name, "credential")
-        features[ranges(opening[assigned] + 1, (closing - opening - 1)[assigned])] = _feature("quoted", True)
+        features[ranges(opening[assigned] + 1, (closing - opening - 1)[assigned])] = _feature(
+            "quoted", True
+        )
     return features
 
 

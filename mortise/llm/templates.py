@@ -133,8 +133,8 @@ def plain_words(texts: pa.Array) -> Ragged:
 def read_twice(texts: pa.Array, known: HashSet) -> tuple[Reading, Reading]:
     """Read texts word for word, and as templates. Case and punctuation count in neither.
 
-    A template keeps the operators of arithmetic. A run of words with capitals is one name there, and
-    so is any word that is not ``known``: that is how a name is told in a text without capitals.
+    A template keeps the operators of arithmetic. A run of words with capitals is one name there,
+    and so is any word that is not ``known``: that is how a name is told in a text without capitals.
     """
     tokens = _tokens(texts, known)
     places = np.flatnonzero(tokens.values["kind"] != Kind.BREAK)

@@ -115,7 +115,7 @@ class WindowScale:
         return cls(math.ceil((toxic - ordinary) / odds * 16) / 16, odds)
 
     def evidence(self, gains: Ragged) -> np.ndarray:
-        """Return on a logarithmic scale the log-odds of each text's worst run, less those of luck."""
+        """Return the log-odds of each text's worst run, less luck, on a logarithmic scale."""
         steps = gains.values - self.threshold
         totals = np.cumsum(steps) - gains.owners * (np.abs(steps).sum() + 1)
         runs = Ragged(totals - np.minimum.accumulate(totals - steps), gains.offsets)
@@ -125,7 +125,7 @@ class WindowScale:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the scale of their gains, and the intercept and slope of the calibration."""
+    """The dictionaries, the scale of their gains, and the calibration's intercept and slope."""
 
     dictionaries: Dictionaries
     scale: WindowScale
@@ -134,7 +134,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Return the probability that each text is toxic."""
         intercept, slope = self.calibration
-        return _sigmoid(intercept + slope * self.scale.evidence(self.dictionaries.gains(_word_codes(texts))))
+        return _sigmoid(
+            intercept + slope * self.scale.evidence(self.dictionaries.gains(_word_codes(texts)))
+        )
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -207,7 +209,9 @@ def _window_scale(
     """Measure how often each class meets the toxic words of dictionaries that have not seen it."""
     matches = np.zeros(2)
     for fold, found in enumerate(without_fold):
-        toxic, ordinary = (np.frombuffer(content, np.int64) for content in (found.toxic, found.ordinary))
+        toxic, ordinary = (
+            np.frombuffer(content, np.int64) for content in (found.toxic, found.ordinary)
+        )
         matches += counts[np.isin(words, np.setdiff1d(toxic, ordinary)), fold].sum(axis=0)
     return WindowScale.between(*(WINDOW_WORDS * (matches + 1) / (totals + WINDOW_WORDS)).tolist())
 
@@ -252,9 +256,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from all rows whose label is 0 or 1; rows with any other label are ignored.
 
-    Spark does the counting, and no text is ever collected. A dictionary holds up to ``typical_words``
-    of its class and ``common_words`` of both. Without labelled rows every text will score 0.5, and
-    with only one class all texts will score alike.
+    Spark does the counting, and no text is ever collected. A dictionary holds up to
+    ``typical_words`` of its class and ``common_words`` of both. Without labelled rows every text
+    will score 0.5, and with only one class all texts will score alike.
     """
     labelled = labelled.select(F.col(label_column).try_cast("int"), text_column)
     labelled = labelled.toDF("label", "text").where("label IN (0, 1)")

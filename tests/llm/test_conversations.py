@@ -24,7 +24,9 @@ def random_turns(conversation: int, count: int) -> list[tuple]:
             conversation,
             chance.choice([*[2 * number] * 8, 0, None]),
             chance.choice(ROLES),
-            chance.choice([chance.choice(TEXTS), f"Turn {number}.", f"Turn {number}!", f"{number}"]),
+            chance.choice(
+                [chance.choice(TEXTS), f"Turn {number}.", f"Turn {number}!", f"{number}"]
+            ),
         )
         for number in range(count)
     ]

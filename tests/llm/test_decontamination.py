@@ -72,7 +72,7 @@ def test_sums_are_found_with_other_numbers_and_short_items_whole(spark):
 
 
 def plainly_refills(item: str, text: str) -> bool:
-    """Lay the item over every place of the text, and look for a one-to-one map of names and numbers."""
+    """Lay the item over every place of the text, and look for a one-to-one map of the names."""
 
     def kind(word: str) -> str:
         return "number" if word.isdigit() else "name" if word.istitle() else word

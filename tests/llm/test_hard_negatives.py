@@ -40,7 +40,8 @@ def plain_triples(rows: list[tuple], anchor_every: int) -> list[tuple]:
 def random_rows(count: int, length: int) -> list[tuple]:
     chance = random.Random(count)
     return [
-        (n, chance.randrange(3), [chance.gauss(0, 0.2) for _ in range(length)]) for n in range(count)
+        (n, chance.randrange(3), [chance.gauss(0, 0.2) for _ in range(length)])
+        for n in range(count)
     ]
 
 

@@ -50,7 +50,7 @@ def test_every_stage_takes_effect(spark, store, tmp_path):
 
 def test_every_stage_passes_odd_rows_and_clashing_columns_on(spark, store, tmp_path):
     folder = write_corpus(tmp_path, [], {}, [prose(20, "item")])
-    rows = [*enumerate(ODD_TEXTS), (50, prose(100_000, "long")), (51, "twice"), (51, "twice"), (None, "a")]
+    rows = [*enumerate(ODD_TEXTS), (50, prose(100_000, "long")), *[(51, "twice")] * 2, (None, "a")]
     extras = dict.fromkeys(["id", "score", "digest", "decoded", "others", "a.b"], F.lit("own"))
     docs = documents(spark, rows).withColumns(extras)
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -58,7 +58,9 @@ def test_every_stage_passes_odd_rows_and_clashing_columns_on(spark, store, tmp_p
         assert rows_of(docs) == [(*row, *["own"] * len(extras)) for row in rows]
     encoded = [(n, library_ids(BYTE_LEVEL_FILE, text)) for n, text in rows]
     result = corpus_pipeline.tokenize(spark, docs.withColumn("ids", F.lit("own")), folder)
-    assert rows_of(result) == [(n, *["own"] * len(extras), len(ids), ids, True) for n, ids in encoded]
+    assert rows_of(result) == [
+        (n, *["own"] * len(extras), len(ids), ids, True) for n, ids in encoded
+    ]
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):

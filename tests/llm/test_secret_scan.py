@@ -61,7 +61,9 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     tagger, batch = random_chain(seed)
     scores = path_scores(tagger, batch)
     for block in (1, 2, 4, 256):
-        assert tuple(tagger.decode(batch.features, batch.starts, block)) == max(scores, key=scores.get)
+        assert tuple(tagger.decode(batch.features, batch.starts, block)) == max(
+            scores, key=scores.get
+        )
 
 
 def test_the_gradient_is_that_of_the_likelihood_over_all_paths():

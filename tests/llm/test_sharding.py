@@ -1,7 +1,9 @@
 """Shards are even, stable under change, and placed without Python."""
 
+import hashlib
 import re
 from collections import Counter
+from itertools import cycle, islice
 
 import pytest
 import xxhash
@@ -60,3 +62,17 @@ def test_the_job_writes_every_document_to_its_shard(spark, data_dir, tmp_path):
     slots = {doc_id: slot_of(doc_id, len(table)) for doc_id in sorted(texts)}
     assert rows_of(result) == [(n, table[s], s, len(texts[n].encode())) for n, s in slots.items()]
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 4
+
+    again = shard_documents(spark, str(data_dir / "sf0.001"), str(tmp_path), n_shards=4)
+    assert rows_of(again) == rows_of(result) and (tmp_path / "shards-2").exists()
+
+
+def test_the_table_equals_taking_turns_with_written_out_preferences():
+    size, wishes, owners = 211, {}, {}
+    for name in "abcde":
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        first, stride = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        wishes[name] = [(first + step * stride) % size for step in range(size)]
+    for name in islice(cycle(wishes), size):
+        owners[[slot for slot in wishes[name] if slot not in owners][0]] = name
+    assert fill_table("edcba", size) == [owners[slot] for slot in range(size)]

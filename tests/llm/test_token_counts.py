@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from mortise.llm.jobs import count_token_files
 from mortise.llm.token_counts import count_tokens, list_token_files
 from tests.support.frames import rows_of
 
@@ -64,3 +65,10 @@ def test_no_files_give_no_documents_and_half_a_token_is_an_error(spark, tmp_path
     (tmp_path / "torn.bin").write_bytes(b"abc")
     with pytest.raises(Exception, match="ends in the middle of a token"):
         count_tokens(list_token_files(spark, str(tmp_path)), 0)
+
+
+def test_the_job_counts_the_files_of_a_folder(spark, tmp_path):
+    ids = [7, 7, SEPARATOR, SEPARATOR, 7]
+    np.array(ids, "<u2").tofile(tmp_path / "tokens.bin")
+    counts = count_token_files(spark, str(tmp_path), separator=SEPARATOR)
+    assert rows_of(counts, *COLUMNS) == one_by_one(ids)

@@ -66,7 +66,9 @@ def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
 
 
 def test_scores_equal_a_plain_version(model):
-    texts = ["", *(f"{insulting(n, n)} {prose(9 * n, n)} {'zog' * (n % 2)}" for n in range(0, 300, 7))]
+    texts = [
+        "", *(f"{insulting(n, n)} {prose(9 * n, n)} {'zog' * (n % 2)}" for n in range(0, 300, 7))
+    ]
     texts += [prose(n, n) for n in (1, 500)]
     assert model.score(pa.array(texts)) == pytest.approx([plain_score(model, t) for t in texts])
 
@@ -75,17 +77,20 @@ def test_clean_text_neither_hides_a_toxic_passage_nor_adds_up_to_one(spark, data
     folder = data_dir / "sf0.1"
     labels, texts = read_table(spark, str(folder), "labels"), sample_texts(folder)
     model = learn_toxicity(read_documents(spark, str(folder)), labels)
-    held_out = [row for row in rows_of(labels, "doc_id", "toxic") if zlib.crc32(b"%d" % row[0]) % 3 == 1]
+    held_out = [
+        row for row in rows_of(labels, "doc_id", "toxic") if zlib.crc32(b"%d" % row[0]) % 3 == 1
+    ]
     clean, toxic = ([texts[n] for n, label in held_out if label == wanted] for wanted in (0, 1))
 
     def filler(n_words: int, seed: int) -> str:
         return " ".join(" ".join(random.Random(seed).sample(clean, 100)).split()[:n_words])
 
+    def rejected(own: list[str], n_words: int) -> float:
+        lengthened = pa.array(f"{text} {filler(n_words, n)}" for n, text in enumerate(own))
+        return (model.score(lengthened) >= 0.7).mean()
+
     for n_words, least_caught in [(0, 0.9), (1000, 0.85), (20_000, 0.8)]:
-        caught, false_alarms = (
-            (model.score(pa.array(f"{t} {filler(n_words, n)}" for n, t in enumerate(own))) >= 0.7).mean()
-            for own in (toxic, clean[:200])
-        )
+        caught, false_alarms = rejected(toxic, n_words), rejected(clean[:200], n_words)
         print("DILUTED", n_words, caught, false_alarms, model.scale, model.calibration)
         assert caught >= least_caught and false_alarms <= 0.05
 

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+from http.client import parse_headers
 
 import pytest
 from pyspark.errors import PythonException
@@ -91,3 +93,20 @@ def test_a_failed_attempt_leaves_nothing_and_a_repeated_one_replaces_its_file(tm
 def test_no_pages_give_an_empty_manifest(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], SCHEMA), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_reader_built_from_the_standard_library_gets_the_pages_back(spark, tmp_path):
+    rows = [(n, f"http://a.test/{n}", prose(100, n % 20)) for n in range(50)]
+    write_warc(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "out"), **SMALL)
+    stream = io.BytesIO(gzip.decompress(b"".join(archives(tmp_path / "out").values())))
+    payloads, pages = {}, []
+    while version := stream.readline():
+        fields = parse_headers(stream)
+        block = stream.read(int(fields["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        assert fields["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
+        payloads[fields["WARC-Record-ID"]] = block.partition(b"\r\n\r\n")[2]
+        if fields["WARC-Type"] != "warcinfo":
+            payload = payloads[fields["WARC-Refers-To"] or fields["WARC-Record-ID"]]
+            pages.append((fields["WARC-Target-URI"], payload.decode()))
+    assert pages == [row[1:] for row in rows]
