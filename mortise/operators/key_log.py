@@ -5,8 +5,9 @@ was inserted for a parent that got its key from a key change, and so on. Instead
 log, the verdicts are guessed, and all requests are then judged at once, each against the state that
 the *earlier* verdicts imply. That is repeated until no verdict changes. Since a verdict depends
 only on earlier ones, the result is exactly that of applying the log one request at a time. A chain
-of key changes, however long, takes one pass (:mod:`mortise.operators.key_chains`); a further one
-is needed only where a verdict overturns that of another kind of request.
+of key changes, however long, takes one pass (:mod:`mortise.operators.key_chains`), and so does
+a key that is inserted and deleted in turns. A further pass is needed only where a verdict overturns
+that of another kind of request.
 
 A row keeps a name, ``row``, through all changes of its key. A ``(target, id)`` pair is a *slot*,
 which different rows can occupy in turn. See :mod:`mortise.operators.lifetimes` for histories.
@@ -130,9 +131,7 @@ class KeyLog:
         ``save`` writes the requests that a pass takes to be applied, and returns them as written.
         Starting from the last ``saved`` ones resumes the work; any start leads to the same end.
         """
-        likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
-        first_guess = self.requests.where("op <> 'DELETE'").selectExpr("*", likely_row)
-        assumed = first_guess if saved is None else saved
+        assumed = self._first_guess() if saved is None else saved
         while True:
             with scratch_scope(self.requests.sparkSession) as outside:
                 writes = self._writes(assumed)
@@ -143,6 +142,18 @@ class KeyLog:
                     return outside.run(Settlement, verdicts, _first_occupants(writes), seen)
                 assumed = outside.run(save, self._along_chains(applied, seen))
 
+    def _first_guess(self) -> DataFrame:
+        """Assume all inserts and key changes, and the deletes that come next after an insert."""
+        likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
+        likely = self.requests.selectExpr("*", likely_row)
+        # Each request first asks which came last to its key, and then leaves its own mark.
+        timeline = likely.withColumn("marks", F.explode(F.lit([False, True])))
+        mark = F.when(F.col("marks"), F.struct("at", "op", "row"))
+        asked = running_max(timeline, "last", mark, _SLOT, ["at", "marks"]).where("NOT marks")
+        assumed = asked.where("op <> 'DELETE' OR last.op = 'INSERT'")
+        row = F.expr("IF(op = 'DELETE', last.row, row)")
+        return materialize(assumed.withColumn("row", row).select(*likely.columns))
+
     def _applied(self, verdicts: DataFrame) -> DataFrame:
         influential = F.col("target").isin(self.influential)
         return admission.accepted(verdicts).where(influential).drop("outcome")

@@ -99,7 +99,8 @@ def clashing_inserts(history: DataFrame, keys: UniqueKeys) -> DataFrame:
 
     When an inserted row is deleted, its keys are free again and count as new tokens from then on.
     Whether that happens depends on whether the row got in, so the two are worked out in turns
-    until they agree. Without such deletes one turn is enough.
+    until they agree. They start from all deletes succeeding, so one turn is enough for a key that
+    is taken and given up any number of times.
     """
     token = F.explode(unique_tokens(keys)).alias("token")
     claims = history.select("request_id", "born", "died", token).where("token IS NOT NULL")
@@ -109,22 +110,22 @@ def clashing_inserts(history: DataFrame, keys: UniqueKeys) -> DataFrame:
     too_early = materialize(too_early.distinct())
     claims = materialize(claims.join(too_early, "request_id", "left_anti"))
 
-    renewed, releases = claims, claims.limit(0).select("token", "died")
+    mortal = claims.where(f"died < {NEVER}L")
+    releases = mortal.select("token", "died")
     while True:
-        losers = losing_claimants(renewed.selectExpr("request_id AS claimant", "token"))
-        losers = losers.toDF("request_id")
-        deleted = claims.where(f"died < {NEVER}L").join(losers, "request_id", "left_anti")
-        assumed, releases = releases, materialize(deleted.select("token", "died"))
-        if same_rows(assumed, releases, releases.columns):
-            return losers.union(too_early)
         timeline = union_all(
             [claims, releases.selectExpr("token", "died AS born", "died AS since")]
         )
         renewed = (
             running_max(timeline, "since", F.col("since"), ["token"], ["born"])
             .where(INSERTED)
-            .withColumn("token", F.concat_ws(" since ", "token", "since"))
+            .select("request_id", F.concat_ws(" since ", "token", "since"))
         )
+        losers = losing_claimants(renewed.toDF("claimant", "token")).toDF("request_id")
+        deleted = mortal.join(losers, "request_id", "left_anti")
+        assumed, releases = releases, materialize(deleted.select("token", "died"))
+        if same_rows(assumed, releases, releases.columns):
+            return losers.union(too_early)
 
 
 def same_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> bool:

@@ -2,9 +2,11 @@
 
 import random
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 
+from mortise.operators import key_log, lifetimes
 from mortise.operators.key_log import Settlement
 from mortise.plans.replay.write_log import replay_write_log
 from mortise.schemas.campus import CAMPUS_TABLES
@@ -151,3 +153,28 @@ def test_long_chains_of_key_changes_take_a_few_passes(spark, store, tmp_path):
     assert rows_of(store.read("food_orders"), "customer_id") == [(2000,)]
     (last_guess,) = store.locations("progress/*/restaurant/applied").values()
     assert int(last_guess[-6:]) <= 3
+
+
+def test_alternating_deletes_and_inserts_take_a_few_passes(spark, store, tmp_path, monkeypatch):
+    cycles = (
+        [
+            ("instructors INSERT", {"full_name": "I", "email": "same"}, 7),
+            ("instructors DELETE", None, 7),
+            ("students INSERT", {"student_no": "same", "full_name": "S"}, None),
+            ("students DELETE", None, drawn),
+        ]
+        for drawn in range(1, 1001)
+    )
+    steps = enumerate(step for cycle in cycles for step in cycle)
+    log = [request(n, kind, payload, row_id=key) for n, (kind, payload, key) in steps]
+    tables = {name: [] for name in LANDED} | {"app_requests": log}
+    same_rows, passes = lifetimes.same_rows, count(1)
+
+    def counted(*arguments):
+        assert next(passes) <= 5
+        return same_rows(*arguments)
+
+    for module in (lifetimes, key_log):
+        monkeypatch.setattr(module, "same_rows", counted)
+    result = replay_write_log(spark, make_input(tmp_path, tables), store.root)
+    assert set(assert_replayed(result, store, tables).outcomes.values()) == {"accepted"}
