@@ -28,7 +28,7 @@ def _weighed(entries: DataFrame, limit: int) -> DataFrame:
 
 
 def running_totals(entries: DataFrame, limit: int) -> DataFrame:
-    """Add each entry's ``change``, and the ``total`` after it. Beyond the limit it is only a sign."""
+    """Add each entry's ``change`` and the ``total`` after it, which is exact within the limit."""
     weighed = _weighed(entries, limit)
     # Each entry first asks what its item weighed, and then leaves its own weight.
     timeline = weighed.withColumn("marks", F.explode(F.lit([False, True])))
@@ -48,24 +48,28 @@ def excessive_additions(entries: DataFrame, limit: int) -> DataFrame:
     the guess's first error, and a guess that the result bears out is right.
     """
     sums = _weighed(entries, limit).groupBy("account").agg(F.sum("weight").alias("weight"))
-    tight = materialize(lookup(entries, sums.where(F.col("weight") > limit), "account", "left_semi"))
+    tight = materialize(
+        lookup(entries, sums.where(F.col("weight") > limit), "account", "left_semi")
+    )
     if tight.isEmpty():
         return tight.select("at")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, drift = None, 0
         for batch in batches:
-            excessive, dropped = [], set()
+            # The items on which the guess was wrong, with their weights if they do count.
+            excessive, overturned = [], {}
             rows = zip(*(batch[name].to_pylist() for name in _WALKED))
             for account, item, adds, booked, eligible, weight, change, total in rows:
                 if account != current:
-                    current, drift, dropped = account, 0, set()
+                    current, drift, overturned = account, 0, {}
                 excessive.append(adds and total + drift - change + weight > limit)
-                if adds and eligible and not excessive[-1]:
-                    drift += weight - change
-                elif adds and booked or item in dropped:
+                if adds and booked != (eligible and not excessive[-1]):
+                    overturned[item] = None if booked else 0
+                if item in overturned:
                     drift -= change
-                    dropped.add(item)
+                    if overturned[item] is not None:
+                        drift, overturned[item] = drift + weight - overturned[item], weight
             yield batch.select(["at"]).filter(pa.array(excessive, pa.bool_()))
 
     order = ["account", "at", "item"]

@@ -1,4 +1,4 @@
-"""Applying a log of inserts, updates, deletes and key changes to a sound database, as if one by one.
+"""Applying a log of inserts, updates, deletes and key changes to a database, as if one by one.
 
 The verdicts of all steps are guessed. Prefix scans then tell each step what the *earlier* verdicts
 imply: which id it draws, who holds the keys that it looks at, and how many children its row has.

@@ -37,7 +37,9 @@ def key_text(table: Table, key: Sequence[str]) -> Column:
 
 def reference(cell: Column, action: OnDelete | None = None) -> Column:
     """Demand a holder of ``cell``. With an ``action`` the new row becomes that holder's child."""
-    return F.struct(cell.alias("cell"), F.lit(action and action.value).cast("string").alias("action"))
+    return F.struct(
+        cell.alias("cell"), F.lit(action and action.value).cast("string").alias("action")
+    )
 
 
 def references(table: Table, **cells: Column) -> Column:
@@ -50,7 +52,7 @@ def references(table: Table, **cells: Column) -> Column:
 
 
 def claims(table: Table, *further: Column) -> Column:
-    """List a row's unique keys and ``further`` cells: a text, and the references that complete it."""
+    """List a row's unique keys and ``further`` cells, each as a text and the references in it."""
     columns = [link.column for link in table.foreign_keys]
     keys = [
         (key_text(table, key), [columns.index(name) for name in key if name in columns])

@@ -13,7 +13,7 @@ BEFORE_THE_LOG = 0
 
 
 def named_cells(db: Database, steps: DataFrame) -> DataFrame:
-    """List each ``cell`` that the steps name, and the slots of parents that they find by a token."""
+    """List each ``cell`` that the steps name, and the slots of parents found by a token."""
     slots = F.array(*(cells.slot(F.col("target"), key) for key in ("id", "new_id")))
     listed = F.flatten(F.array_compact(F.array(slots, "refs.cell", "claims.text")))
     named = materialize(steps.select(F.explode(listed).alias("cell")).dropna().distinct())
@@ -41,7 +41,9 @@ def _noticed(table: Table, rows: DataFrame, named: DataFrame) -> DataFrame:
         rows = rows.drop("_known")
     flags = [f"_wanted{number}" for number in range(len(table.unique))]
     for key, flag in zip(table.unique, flags):
-        rows = flag_matches(rows.withColumn("_text", cells.key_text(table, key)), "_text", named, flag)
+        rows = flag_matches(
+            rows.withColumn("_text", cells.key_text(table, key)), "_text", named, flag
+        )
 
     refs, wanted = cells.references(table), F.array(*flags).cast("array<boolean>")
     contested = F.filter(cells.claims(table), lambda _, number: wanted[number])

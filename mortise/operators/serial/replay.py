@@ -28,23 +28,28 @@ VERDICTS = "verdicts"
 Trigger = Callable[[DataFrame], DataFrame]
 
 _PARENTS = "transform(refs, ref -> get(filter(seen, write -> write.cell = ref.cell), 0).row)"
-_ORPHANED = "exists(zip_with(refs, parents, (ref, row) -> ref.cell IS NOT NULL AND row IS NULL), x -> x)"
+_ORPHANED = (
+    "exists(zip_with(refs, parents, (ref, row) -> ref.cell IS NOT NULL AND row IS NULL), x -> x)"
+)
 # In order of precedence, a taken cell comes after the early refusals and before the late ones.
-_EARLY = f"CASE WHEN op = 'INSERT' AND slot IS NULL THEN '{INVALID}' WHEN {_ORPHANED} THEN '{ORPHAN}' END"
+_EARLY = f"""CASE
+    WHEN op = 'INSERT' AND slot IS NULL THEN '{INVALID}' WHEN {_ORPHANED} THEN '{ORPHAN}'
+END"""
 _LATE = f"coalesce(flaw, IF(op = 'DELETE' AND restricted, '{BLOCKED}', NULL), objection)"
 _OUTCOME = f"""coalesce(
-    early, CASE WHEN found IS NULL THEN '{MISSING}' WHEN taken THEN '{DUPLICATE}' END, late, '{APPLIED}'
+    early, IF(found IS NULL, '{MISSING}', NULL), IF(taken, '{DUPLICATE}', NULL), late, '{APPLIED}'
 )"""
 
 
 class SerialReplay:
     """A log of ``steps`` for the tables of ``db``, which must keep all their rules.
 
-    A step has a unique time ``at`` above 0, a ``target`` table and an ``op``: INSERT, UPDATE, DELETE
-    or REKEY. Its ``id`` names the row, and an insert without one draws from the table's counter
-    whether or not it succeeds. A key change has a ``new_id``; only tables that no cascade reaches
-    may have those. An insert has the ``refs`` and ``claims`` of :mod:`.cells`, and in ``flaw`` the
-    outcome that it gets if nothing else is wrong, or null. Further columns pass through.
+    A step has a unique time ``at`` above 0, a ``target`` table and an ``op``: INSERT, UPDATE,
+    DELETE or REKEY. Its ``id`` names the row, and an insert without one draws from the table's
+    counter whether or not it succeeds. A key change has a ``new_id``; only tables that no cascade
+    reaches may have those. An insert has the ``refs`` and ``claims`` of :mod:`.cells`, and in
+    ``flaw`` the outcome that it gets if nothing else is wrong, or null. Further columns pass
+    through.
     """
 
     def __init__(self, steps: DataFrame, db: Database, stretch_steps: int = STRETCH_STEPS):
@@ -58,13 +63,13 @@ class SerialReplay:
         self._start = starts[F.col("target")]
 
     def settle(self, trigger: Trigger, progress: Store) -> DataFrame:
-        """Return the steps with their ``outcome``, ``key`` (the id), ``row``, ``parents``, ``n_children``.
+        """Add to the steps their ``outcome``, id (``key``), ``row``, ``parents``, ``n_children``.
 
         Every pass is saved in ``progress``, and a later call goes on from the last one there.
         """
         starts = {
             "census": lambda: materialize(take_census(self.db, self.named).hint("rebalance")),
-            "guess": partial(progress.read, VERDICTS) if progress.has(VERDICTS) else self._first_guess,
+            "guess": partial(self._latest_guess, progress),
         }
         census, guess = in_parallel(progress.spark, starts).values()
         while unsettled := guess.where("unsettled").count():
@@ -73,14 +78,17 @@ class SerialReplay:
                 guess = progress.write(VERDICTS, self._judge(guess, census, trigger))
         return guess
 
-    def _first_guess(self) -> DataFrame:
-        """Assume that just the inserts succeed, and that every id means a stored row."""
+    def _latest_guess(self, progress: Store) -> DataFrame:
+        """At first, assume that just the inserts succeed, and that every id means a stored row."""
+        if progress.has(VERDICTS):
+            return progress.read(VERDICTS)
         draws = F.expr("op = 'INSERT' AND id IS NULL")
         new_row = F.when(F.col("op") == "INSERT", F.concat(F.lit("#"), "at"))
         guess = count_draws(self.steps, draws, "target", "at").withColumns(
             {
                 "outcome": F.expr(f"IF(op = 'INSERT', coalesce(flaw, '{APPLIED}'), '{MISSING}')"),
                 "row": new_row.otherwise(cells.slot(F.col("target"), "id")),
+                "meant": new_row,
                 "parents": F.col("refs.cell"),
                 "n_children": F.lit(0).cast("bigint"),
                 "unsettled": F.lit(True),
@@ -103,11 +111,15 @@ class SerialReplay:
         return materialize(keyed.withColumns(named))
 
     def _informed(self, guess: DataFrame, census: DataFrame) -> DataFrame:
-        guess = self._with_cells(guess.drop("n_children"))
+        guess = self._with_cells(guess.drop("n_children", "meant"))
         rows = materialize(timelines.lives(census, guess))
         scans = (timelines.holders_seen, timelines.children_met)
-        found = in_parallel(guess.sparkSession, {scan: partial(scan, rows, guess) for scan in scans})
-        expiring = rows.where("born > 0 AND expires IS NOT NULL").selectExpr("born AS at", "expires")
+        found = in_parallel(
+            guess.sparkSession, {scan: partial(scan, rows, guess) for scan in scans}
+        )
+        expiring = rows.where("born > 0 AND expires IS NOT NULL").selectExpr(
+            "born AS at", "expires"
+        )
         for facts in (*found.values(), expiring):
             guess = guess.join(facts, "at", "left")
         return guess
@@ -147,17 +159,18 @@ def fates_of(verdicts: DataFrame) -> DataFrame:
 
 
 def meet_fates(table: Table, rows: DataFrame, fates: DataFrame) -> DataFrame:
-    """Keep those of the named ``rows`` that are left at the end, with their keys as they are then."""
+    """Keep the named ``rows`` that are left at the end, with their keys as they are then."""
     keys = [(table.key, F.col("row"), table, OnDelete.CASCADE)] + [
         (link.column, F.col("parents")[place], link.parent, link.on_delete)
         for place, link in enumerate(table.foreign_keys)
     ]
     for column, meant, owner, on_delete in keys:
-        own_fates = fates.where(F.col("target") == owner.name).drop("target")
-        found = lookup(
-            rows.withColumn("meant", meant), own_fates.withColumnRenamed("row", "meant"), "meant", "left"
-        )
+        own_fates = fates.where(F.col("target") == owner.name)
+        own_fates = own_fates.selectExpr("row AS meant", "last_id", "deleted")
+        found = lookup(rows.withColumn("meant", meant), own_fates, "meant", "left")
         stays = F.expr("deleted IS NOT TRUE")
         found = found.withColumn(column, F.when(stays, F.coalesce("last_id", cells.id_in(meant))))
-        rows = (found.where(stays) if on_delete is OnDelete.CASCADE else found).select(*rows.columns)
+        rows = (found.where(stays) if on_delete is OnDelete.CASCADE else found).select(
+            *rows.columns
+        )
     return rows

@@ -1,9 +1,10 @@
 """Letting steps that compete for the same cells learn of each other's verdicts within one pass.
 
-Judged against a guess alone, a chain of key changes, or of deletes and inserts, would advance by one
-link per pass. So steps that share cells form a *lane*, a lane is cut into *stretches* of bounded
-length, and a stretch is judged in order: where it overturns a verdict, its later steps go by the
-new one. A guess that is borne out overturns nothing, so lanes bear on speed and never on results.
+Judged against a guess alone, a chain of key changes, or of deletes and inserts, would advance by
+one link per pass. So steps that share cells form a *lane*, a lane is cut into *stretches* of
+bounded length, and a stretch is judged in order: where it overturns a verdict, its later steps go
+by the new one. A guess that is borne out overturns nothing, so lanes bear on speed and never on
+results.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from mortise.operators.ordering import running_sum
 STRETCH_STEPS = 100_000
 
 _WALKED = ("at", "op", "slot", "takes", "vetoed", "expires", "row", "applied", "seen")
+_FINDINGS = "found string, meant string, taken boolean"
 
 
 def with_stretches(guess: DataFrame, length: int) -> DataFrame:
@@ -30,19 +32,22 @@ def with_stretches(guess: DataFrame, length: int) -> DataFrame:
     placed = lookup(guess, lanes.toDF("slot", "lane"), "slot", "left")
     placed = placed.withColumn("lane", F.coalesce("lane", "slot"))
     numbered = running_sum(placed, "stretch", F.lit(1), ["lane"], ["at"])
-    return numbered.withColumn("stretch", F.expr(f"xxhash64(lane, stretch div {length:d})")).drop("lane")
+    stretch = F.expr(f"xxhash64(lane, stretch div {length:d})")
+    return numbered.withColumn("stretch", stretch).drop("lane")
 
 
 def judge_in_stretches(steps: DataFrame) -> DataFrame:
-    """Add ``found``, the row that each step is about, and whether a cell that it ``takes`` is ``taken``.
+    """Add the row that each step ``found``, and whether a cell that it ``takes`` is ``taken``.
 
-    A step that is ``vetoed`` fails whatever it finds.
+    A step that is ``vetoed`` fails whatever it finds. ``meant`` is the row found or, without one,
+    that of a vetoed insert which the step would otherwise have found.
     """
 
     # Being local, the class is sent by value, so workers need no package.
     class Stretch:
         def __init__(self, name: int | None):
-            self.name, self.holders, self.ends, self.overturned = name, {}, {}, set()
+            self.name, self.overturned = name, set()
+            self.holders, self.ends, self.kept_out = {}, {}, {}
 
         def holder(self, cell: str | None, at: int) -> str | None:
             _, row = self.holders.get(cell, (None, None))
@@ -64,7 +69,9 @@ def judge_in_stretches(steps: DataFrame) -> DataFrame:
                 elif op != "UPDATE":
                     self.ends[found] = at if op == "DELETE" else expires or inf
                 self.holders.update(dict.fromkeys(takes, (at, found)))
-            return found, taken
+            elif op == "INSERT" and not taken:
+                self.kept_out[slot] = found
+            return found, found or self.kept_out.get(slot), taken
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = Stretch(None)
@@ -73,9 +80,10 @@ def judge_in_stretches(steps: DataFrame) -> DataFrame:
             for name, *step in zip(*(batch[each].to_pylist() for each in ("stretch", *_WALKED))):
                 stretch = stretch if stretch.name == name else Stretch(name)
                 findings.append(stretch.judge(*step))
-            found, taken = zip(*findings)
-            batch = batch.append_column("found", pa.array(found, pa.string()))
-            yield batch.append_column("taken", pa.array(taken))
+            added = map(pa.array, zip(*findings), (pa.string(), pa.string(), pa.bool_()))
+            yield pa.record_batch([*batch.columns, *added], schema.names)
 
-    schema = StructType([*steps.schema, *StructType.fromDDL("found string, taken boolean")])
-    return steps.repartition("stretch").sortWithinPartitions("stretch", "at").mapInArrow(walk, schema)
+    schema = StructType([*steps.schema, *StructType.fromDDL(_FINDINGS)])
+    return steps.repartition("stretch").sortWithinPartitions("stretch", "at").mapInArrow(
+        walk, schema
+    )

@@ -13,7 +13,7 @@ from mortise.schemas.tables import OnDelete
 
 
 def lives(census: DataFrame, guess: DataFrame) -> DataFrame:
-    """Extend the census by all inserts, and add when each row ``died`` and a cascade ``expires`` it.
+    """Add all inserts to the census, and when each row ``died`` or a cascade ``expires`` it.
 
     A refused insert counts as no rows, but still learns how long it would have lasted.
     """

@@ -95,7 +95,7 @@ def _replay(source: Source, store: Store, origin: str, stretch_steps: int) -> No
             "requests": partial(OfficeRequests, sent),
         }
     ).values()
-    replay = SerialReplay(requests.steps(), restaurant.loaded | campus.loaded, stretch_steps)
+    replay = SerialReplay(requests.steps, restaurant.loaded | campus.loaded, stretch_steps)
     ledger = OrderLedger(replay)
     verdicts = replay.settle(ledger.objections, store.folder(f"progress/{origin}"))
     fates, subtotals = materialize_all(fates_of(verdicts), ledger.subtotals(verdicts))
@@ -130,10 +130,10 @@ def replay_office_log(
 ) -> DataFrame:
     """Load the restaurant and the campus, and apply the offices' log as if request by request.
 
-    A request gets the first outcome that fits: ``invalid`` (its kind, payload or one of its values),
-    ``missing`` (no row to change), ``orphan``, ``duplicate``, ``blocked`` (a restricted delete),
-    ``overflow`` (the subtotal rule) or ``applied``. References follow key changes, deletes cascade
-    or blank, and updates set the fields that they send.
+    A request gets the first outcome that fits: ``invalid`` (its kind, payload or one of its
+    values), ``missing`` (no row to change), ``orphan``, ``duplicate``, ``blocked`` (a restricted
+    delete), ``overflow`` (the subtotal rule) or ``applied``. References follow key changes, deletes
+    cascade or blank, and updates set the fields that they send.
 
     An insert keeps the id that it brings. Without one it uses up its table's next, even if it is
     then refused, and so do the items of an order. The restaurant's counters jump to any higher id
@@ -142,8 +142,8 @@ def replay_office_log(
     Writes the databases as loaded to ``loaded/``, the twelve final tables and a quarantine. Started
     again, a stopped run goes on from its last pass over the log. No task judges more than
     ``stretch_steps`` requests in a row. Columns: ``request_id, outcome`` and, if applied, an
-    insert's ``id``, the ``subtotal_cents`` stored after a request for a line, and the ``n_children``
-    that a delete or key change removed or altered.
+    insert's ``id``, the ``subtotal_cents`` stored after a request for a line, and the
+    ``n_children`` that a delete or key change removed or altered.
     """
     source, store = open_folders(spark, input_dir, output_dir)
     origin = f"office-{source.fingerprint([*TABLES, APP_REQUESTS, OFFICE_REQUESTS])}"

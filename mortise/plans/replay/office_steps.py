@@ -107,7 +107,7 @@ def _insert_steps(table: Table, rows: DataFrame, **special: Column) -> DataFrame
 
 
 class OfficeRequests:
-    """Distinct requests, judged by all rules that need no other row."""
+    """Distinct requests, judged by all rules that need no other row, and their ``steps``."""
 
     def __init__(self, requests: DataFrame):
         requests = requests.withColumn("place", F.lit(OWN_PLACE))
@@ -116,9 +116,10 @@ class OfficeRequests:
         work = {kind: partial(screen, requests, kind[0]) for kind, screen in screens.items()}
         self._judged = in_parallel(requests.sparkSession, work)
         self._key_requests = _screen_key_requests(requests)
+        self.steps = self._numbered_steps()
 
     def screened(self) -> DataFrame:
-        """Return ``(request_id, outcome, reasons)`` for every request of a kind that offices send."""
+        """Return ``(request_id, outcome, reasons)`` for each request of a kind that is offered."""
         parts = (*self._judged.values(), self._key_requests)
         return union_all(part.select("request_id", "outcome", "reasons") for part in parts)
 
@@ -135,7 +136,7 @@ class OfficeRequests:
         parts = [self.valid(table, "INSERT"), *([self._items()] if table is ORDER_ITEMS else [])]
         return union_all(part.select(*STEP_KEY, *table.names) for part in parts)
 
-    def steps(self) -> DataFrame:
+    def _numbered_steps(self) -> DataFrame:
         """Return the steps of all valid requests, numbered in order of receipt.
 
         An order answers for its items: it needs their dishes, and fails by their flaws. They follow
@@ -167,4 +168,4 @@ class OfficeRequests:
             for table in UPDATE_PAYLOADS
         ]
         changes.append(admission.accepted(self._key_requests).selectExpr(*named, "new_id"))
-        return materialize(assign_ids(union_all(inserts + changes), 0, STEP_KEY, "at"))
+        return assign_ids(materialize(union_all(inserts + changes)), 0, STEP_KEY, "at")

@@ -25,7 +25,9 @@ class OrderLedger:
     def __init__(self, replay: SerialReplay):
         lines = replay.db[ORDER_ITEMS]
         lines = flag_matches(lines, "id", named_ids(replay.named, ORDER_ITEMS), "named")
-        reached = lines.where("named").select("order_id").union(named_ids(replay.named, FOOD_ORDERS))
+        reached = lines.where("named").select("order_id").union(
+            named_ids(replay.named, FOOD_ORDERS)
+        )
         reached = materialize(reached.distinct())
         self._orders = replay.db[FOOD_ORDERS].join(reached.toDF("id"), "id", "left_semi")
 
@@ -35,13 +37,16 @@ class OrderLedger:
         self._stored = materialize(
             lookup(lines, reached, "order_id", "left_semi")
             .groupBy(account.alias("account"), item.alias("item"), "named")
-            .agg(F.sum(wide_line_amount()).alias("amount"), F.max("unit_price_cents").alias("price"))
+            .agg(
+                F.sum(wide_line_amount()).alias("amount"), F.max("unit_price_cents").alias("price")
+            )
         )
 
     def _entries(self, verdicts: DataFrame) -> DataFrame:
+        """The changes of a refused line are listed too, unbooked, in case it turns out to fit."""
         steps = verdicts.where(F.col("target") == ORDER_ITEMS.name).selectExpr(
             "at",
-            "row AS item",
+            "meant AS item",
             "parents[0] AS account",
             "coalesce(qty, 0) AS qty",
             "unit_price_cents AS price",
@@ -50,11 +55,15 @@ class OrderLedger:
             f"outcome IN ('{APPLIED}', '{OVERFLOW}') AS eligible",
         )
         additions = steps.where("adds AND account IS NOT NULL")
-        items = union_all([self._stored.where("named"), additions]).select("item", "account", "price")
-        changes = lookup(steps.where("booked AND NOT adds").drop("account", "price"), items, "item")
-        logged = additions.unionByName(changes).withColumn("amount", wide_line_amount("qty", "price"))
+        items = union_all([self._stored.where("named"), additions]).select(
+            "item", "account", "price"
+        )
+        changes = lookup(steps.where("NOT adds").drop("account", "price"), items, "item")
+        logged = additions.unionByName(changes).withColumn(
+            "amount", wide_line_amount("qty", "price")
+        )
         opening = self._stored.selectExpr(
-            "account", "item", "amount", f"{BEFORE_THE_LOG}L AS at", "false AS adds", "true AS booked"
+            "account", "item", "amount", f"{BEFORE_THE_LOG}L AS at", "false adds", "true booked"
         )
         return union_all([opening, logged.drop("qty", "price")])
 
@@ -64,7 +73,7 @@ class OrderLedger:
         return excessive.withColumn("objection", F.lit(OVERFLOW))
 
     def subtotals(self, verdicts: DataFrame) -> DataFrame:
-        """Return ``(account, at, subtotal_cents)``: what is stored just after each applied line step."""
+        """Return ``(account, at, subtotal_cents)``, as stored just after each applied line step."""
         totals = running_totals(materialize(self._entries(verdicts.where("applied"))), MAX_CENTS)
         as_stored = self._orders.select(
             cells.slot(FOOD_ORDERS, "id").alias("account"),

@@ -44,10 +44,14 @@ def test_a_falling_total_admits_what_a_serial_ledger_admits(spark):
         else:
             held[at] = amount
 
-    entries = spark.createDataFrame(log, "account string, at int, item int, amount int, adds boolean")
+    entries = spark.createDataFrame(
+        log, "account string, at int, item int, amount int, adds boolean"
+    )
 
     def corrected(refused: set[int]) -> set[int]:
-        guess = entries.withColumns({"booked": ~F.col("item").isin(refused), "eligible": F.lit(True)})
+        guess = entries.withColumns(
+            {"booked": ~F.col("item").isin(refused), "eligible": F.lit(True)}
+        )
         return {at for (at,) in excessive_additions(guess, 100).collect()}
 
     assert len(expected) > 20

@@ -36,6 +36,18 @@ def n_passes(store: Store) -> int:
     return int(last[-6:])
 
 
+def stop_after(monkeypatch, store: Store, most_passes: int) -> None:
+    """Interrupt a replay that starts another pass after so many."""
+    judge = SerialReplay._judge
+
+    def judge_or_stop(*arguments):
+        if store.locations(f"progress/*/{VERDICTS}") and n_passes(store) == most_passes:
+            raise InterruptedError
+        return judge(*arguments)
+
+    monkeypatch.setattr(SerialReplay, "_judge", judge_or_stop)
+
+
 def line(order: int, dish: int, qty: int = 1, price: int = 100) -> dict:
     return {"order_id": order, "menu_item_id": dish, "qty": qty, "unit_price_cents": price}
 
@@ -129,7 +141,8 @@ def test_an_entangled_log_ends_as_if_applied_one_by_one(spark, store, tmp_path):
     assert rows_of(store.read("quarantine/office_requests"), "request_id", "outcome") == refused
 
 
-def test_long_chains_take_a_few_passes(spark, store, tmp_path):
+def test_long_chains_take_a_few_passes(spark, store, tmp_path, monkeypatch):
+    stop_after(monkeypatch, store, 8)
     student = {"student_no": "new", "full_name": "S"}
     cycles = [
         [
@@ -149,20 +162,14 @@ def test_long_chains_take_a_few_passes(spark, store, tmp_path):
     folder = sound_input(tmp_path, [request(n, k, p, **ids) for n, (k, p, ids) in enumerate(steps)])
     assert_replayed(replay_office_log(spark, folder, store.root, stretch_steps=700), folder, store)
     assert rows_of(store.read("reservations").select("customer_id").distinct()) == [(1100,)]
-    assert n_passes(store) <= 10
-
-
-def test_a_stopped_replay_resumes_and_its_changes_update_a_copy(spark, store, data_dir, monkeypatch):
-    sample, judge = str(data_dir / "sf0.01"), SerialReplay._judge
-    replayed = store.folder("replayed")
 
-    def stop_in_the_third_pass(*arguments):
-        if replayed.locations(f"progress/*/{VERDICTS}") and n_passes(replayed) == 2:
-            raise InterruptedError
-        return judge(*arguments)
 
+def test_a_stopped_replay_resumes_and_its_changes_update_a_copy(
+    spark, store, data_dir, monkeypatch
+):
+    sample, replayed = str(data_dir / "sf0.01"), store.folder("replayed")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SerialReplay, "_judge", stop_in_the_third_pass)
+        stop_after(patch, replayed, 2)
         diff_database_versions(spark, sample, store.root)
     changes = diff_database_versions(spark, sample, store.root)
     written = replayed.locations("*")
