@@ -113,19 +113,14 @@ def _families(items: DataFrame, known: HashSet) -> tuple[DataFrame, DataFrame]:
         return np.repeat(np.minimum(lengths, WINDOW_TOKENS) == width, lengths)[: len(keys)]
 
     items = items.withColumn("id", F.xxhash64("text"))
-    forms = (
-        items.selectExpr("id", "posexplode(array(text, lower(text))) AS (form, text)").distinct()
-    )
-    forms = forms.withColumn("form", F.col("form").cast("bigint"))
+    forms = items.selectExpr("id", "stack(2, 0L, text, 1L, lower(text)) AS (form, text)").distinct()
     windows = materialize(_windows(forms, known, range(1, WINDOW_TOKENS + 1), whole_if_short))
     repeats = "transform(values, value -> array_position(values, value))"
-    shape = f"bit_xor(xxhash64(form, key, bounds, {repeats})) FILTER (WHERE NOT literal)"
+    shape = f"bit_xor(xxhash64(form, n_tokens, key, bounds, {repeats})) FILTER (WHERE NOT literal)"
     members = materialize(windows.groupBy("id").agg(F.expr(f"coalesce({shape}, id) AS family")))
 
-    families = items.join(members, "id").groupBy("family")
-    families = materialize(families.agg(F.min(F.struct("item_id", "id")), F.count("*")).toDF(
-        "family", "first", "n_items"
-    ))
+    summary = F.expr("min((item_id, id)) AS first"), F.expr("count(*) AS n_items")
+    families = materialize(items.join(members, "id").groupBy("family").agg(*summary))
     # The slots of a family's template are those of its first item.
     templates = windows.where("NOT literal").join(families.select("family", "first.id"), "id")
     wordings = windows.where("literal").join(members, "id").withColumn("form", F.lit(0))
