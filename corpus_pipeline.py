@@ -34,7 +34,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of the five-word shingles of their whole texts.
+    """Keep the lowest id of each group linked by 80% of their whole texts' five-word shingles.
 
     Rows without words or without an id are no duplicates of anything. Rows that repeat an id stay
     or go together, and all columns pass through.
@@ -52,7 +52,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials of whole texts by a placeholder, and recount ``n_chars`` if it is there.
+    """Replace the credentials of whole texts by a placeholder, and recount any ``n_chars``.
 
     Every row stays, also a repeated one or one with a null text, and all columns pass through.
     """
@@ -65,16 +65,20 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each whole text by ``n_tokens``, ``ids`` and whether those decode to it (``lossless``).
+    """Replace each whole text by ``n_tokens``, ``ids`` and whether decoding them is ``lossless``.
 
     A null text counts as empty, and every row stays, also a repeated one. Other columns pass
     through, but for those with one of the three names.
     """
-    others = [F.col(f"`{name}`") for name in docs.drop("text", "n_tokens", "ids", "lossless").columns]
+    others = [
+        F.col(f"`{name}`") for name in docs.drop("text", "n_tokens", "ids", "lossless").columns
+    ]
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     texts = docs.select(F.struct(*others).alias("others"), "text", digest)
     encoded = encode_texts(texts, decode_again=True, cache_bytes=_CACHE_BYTES)
-    return encoded.selectExpr("others.*", "n_tokens", "ids", "sha2(decoded, 256) = digest AS lossless")
+    return encoded.selectExpr(
+        "others.*", "n_tokens", "ids", "sha2(decoded, 256) = digest AS lossless"
+    )
 
 
 STAGES = [

@@ -48,7 +48,7 @@ def _scores(index: RangedTable, blocks: DataFrame) -> DataFrame:
 def contenders(
     index: RangedTable, searches: DataFrame, k: int, analyse: Analyser = search_terms
 ) -> DataFrame:
-    """Return ``(search, _id, score)`` for some matches, among which are each search's ``k`` best."""
+    """Return ``(search, _id, score)`` for some matches, among them each search's ``k`` best."""
     terms = searches.withColumn("term", F.explode(F.array_distinct(analyse(F.col("search")))))
     bounds = materialize(
         lookup(index.rows_for("term", terms.select("term")), terms, "term")
@@ -56,7 +56,9 @@ def contenders(
         .agg(F.sum("best").alias("bound"), F.collect_list("entry").alias("entries"))
     )
     most_promising = [F.desc("bound"), "block"]
-    first = materialize(first_within(bounds, k * _FIRST_BLOCKS_PER_MATCH, ["search"], most_promising))
+    first = materialize(
+        first_within(bounds, k * _FIRST_BLOCKS_PER_MATCH, ["search"], most_promising)
+    )
     early = _scores(index, first)
 
     # Every block has a match, so a search with blocks left over has filled its last place.

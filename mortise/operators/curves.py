@@ -12,7 +12,7 @@ CURVE_BITS = 10
 
 
 def _with_ranks(rows: DataFrame, axes: dict[str, str], bits: int) -> DataFrame:
-    """Add for each axis the number of its quantiles that lie below the row's value; null has none."""
+    """Add for each axis the number of its quantiles below the row's value; null has none."""
     shares = F.expr(f"array({', '.join(f'{n / 2**bits}D' for n in range(1, 2**bits))})")
     found = rows.agg(*(F.approx_percentile(column, shares) for column in axes.values())).first()
     for (rank, column), values in zip(axes.items(), found):

@@ -16,7 +16,9 @@ def diff_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str])
     """
     before, after = (rows.select(key, F.struct(*old.columns)) for rows in (old, new))
     differing = (F.expr(f"IF(before.`{c}` <=> after.`{c}`, NULL, '{c}')") for c in sorted(compared))
-    change = F.when(F.isnull("before"), INSERTED).when(F.isnull("after"), DELETED).otherwise(UPDATED)
+    change = (
+        F.when(F.isnull("before"), INSERTED).when(F.isnull("after"), DELETED).otherwise(UPDATED)
+    )
     listed = F.when(F.col("change") == UPDATED, F.concat_ws(",", *differing))
     return (
         before.toDF(key, "before")
@@ -29,6 +31,6 @@ def diff_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str])
 
 
 def apply_diff(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Apply the result of :func:`diff_rows` to the old version. Applying it again changes nothing."""
+    """Apply the result of :func:`diff_rows` to the old version. Doing it twice does no harm."""
     untouched = rows.join(changes, key, "left_anti")
     return untouched.unionByName(changes.where("after IS NOT NULL").select("after.*"))

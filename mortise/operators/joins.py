@@ -56,8 +56,8 @@ def rows_near_keys(rows: DataFrame, column: str, batch: DataFrame, margin: int =
     """Narrow ``rows`` to a few ranges of an integer ``column`` that hold all keys of ``batch``.
 
     The ranges reach ``margin`` beyond the keys, and get to the Parquet reader. So a stray key costs
-    the read of its own surroundings and not of all that lies in between. A batch that is spread very
-    widely narrows nothing.
+    the read of its own surroundings and not of all that lies in between. A batch that is spread
+    very widely narrows nothing.
     """
     block = F.shiftright(column, max(_BLOCK_BITS, margin.bit_length()))
     blocks = batch.dropna(subset=column).groupBy(block)

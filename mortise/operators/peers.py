@@ -44,7 +44,9 @@ def _meetings_by_pair(own: DataFrame, others: DataFrame) -> DataFrame:
 
 
 @keeping_only_its_result
-def count_peers(seats: DataFrame, asked: DataFrame, max_listed: int = MAX_LISTED_GROUPS) -> DataFrame:
+def count_peers(
+    seats: DataFrame, asked: DataFrame, max_listed: int = MAX_LISTED_GROUPS
+) -> DataFrame:
     """Return ``(member, scope, n_groups, n_peers, n_frequent)`` for the ``asked`` members.
 
     ``seats`` are distinct ``(member, scope, group)`` without nulls, and a group lies in one scope.

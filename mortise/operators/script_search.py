@@ -1,8 +1,8 @@
 """Text search in any script, also where words are not set apart by spaces.
 
 A word of a spaced script is one term. A run of Japanese or Chinese characters has no known word
-boundaries, so each character and each pair of neighbours is a term, with its position. A search word
-of any length then occurs wherever the pairs that cover it line up.
+boundaries, so each character and each pair of neighbours is a term, with its position. A search
+word of any length then occurs wherever the pairs that cover it line up.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ _WORD = rf"[\p{{L}}\p{{N}}&&[{_UNSPACED}]]+|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 
 def script_words(text: Column) -> Column:
-    """Return a text's runs of spaced or of unspaced letters and digits, without case and accents."""
+    """Return the runs of spaced or of unspaced letters and digits, without case and accents."""
     return F.regexp_extract_all(strip_accents(F.lower(text)), F.lit(_WORD), 0)
 
 
@@ -54,11 +54,15 @@ def search_grams(postings: DataFrame, key: str, searches: Sequence[str]) -> Data
     asked = postings.sparkSession.sql("SELECT 1").select(F.explode(listed).alias("search"))
     asked = asked.withColumn("word", F.explode(F.array_distinct(script_words(F.col("search")))))
     # Every second pair covers a word, with its last pair to close an odd length.
-    shifts = "transform(sequence(0, size(units) - 1, 2), n -> greatest(least(n, size(units) - 2), 0))"
+    shifts = (
+        "transform(sequence(0, size(units) - 1, 2), n -> greatest(least(n, size(units) - 2), 0))"
+    )
     covers = (
         _with_units(asked.select("word").distinct())
         .selectExpr("*", f"explode({shifts}) AS shift", "ceil(size(units) / 2) AS n_terms")
-        .selectExpr("word", "n_terms", "shift", "array_join(slice(units, shift + 1, 2), '') AS term")
+        .selectExpr(
+            "word", "n_terms", "shift", "array_join(slice(units, shift + 1, 2), '') AS term"
+        )
     )
     terms = sorted({row.term for row in covers.collect()})
     hits = (

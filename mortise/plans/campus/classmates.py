@@ -22,7 +22,7 @@ _FEWEST_FILES = 16
 
 
 def enrollments_by_both_keys(source: Source, store: Store, rows_per_file: int) -> RangedTable:
-    """Return ``enrollments`` laid out by student and section at once, writing it if it is not so."""
+    """Return ``enrollments`` laid out by student and section at once, writing it if need be."""
     origin = digest_of(source.fingerprint([ENROLLMENTS]), "curve", rows_per_file)
     if not store.is_stamped(ENROLLMENTS.name, origin):
         with staged(source.rows(ENROLLMENTS), store.spark) as rows:

@@ -5,8 +5,9 @@ changed since; a listing's entries are those of the newest part that notes it. E
 part, which takes in the earlier ones that are not much larger. So there are logarithmically many,
 an entry is rewritten as seldom, and in the end they are merged into a new base.
 
-A digest of each listing is noted too, so changes can be found whatever made them. An index is stamped
-with the *origin* of its listings, such as a fingerprint of their files, and answers only then.
+A digest of each listing is noted too, so changes can be found whatever made them. An index is
+stamped with the *origin* of its listings, such as a fingerprint of their files, and answers only
+then.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,7 +44,7 @@ def _under(rows: DataFrame, part: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ListingIndex:
-    """An index of the ``entries`` made from some ``columns`` of listings, laid out by ``arrange``."""
+    """The ``entries`` made from some ``columns`` of listings, laid out by ``arrange``."""
 
     store: Store
     name: str
@@ -78,7 +79,9 @@ class ListingIndex:
         """Replace the entries of the ``touched`` ids by those of ``listings``, in a new part."""
         store, name, rows = self.store, self._changes(), listings.select(*self.columns)
         notes = touched.join(self._digest(rows), "_id", "left").withColumn("_noted", F.lit(True))
-        part = materialize(union_all([self.entries(rows).withColumn("_noted", F.lit(False)), notes]))
+        part = materialize(
+            union_all([self.entries(rows).withColumn("_noted", F.lit(False)), notes])
+        )
         size_of = partial(files.size_in_bytes, store.spark)
         kept, size = self._parts(), sum(size_of(unquote(path)) for path in part.inputFiles())
         while kept and size_of(kept[-1]) <= _SIZE_RATIO * size:

@@ -38,7 +38,9 @@ def search_any_script(
 
     def postings() -> DataFrame:
         # Clustering samples its input first, which must not cut every text a second time.
-        return materialize(build_gram_postings(source.spread(PARTNER_LISTINGS), "id", SEARCHED_FIELDS))
+        return materialize(
+            build_gram_postings(source.spread(PARTNER_LISTINGS), "id", SEARCHED_FIELDS)
+        )
 
     with scratch_scope(spark):
         index = laid_out(source, store, INDEX, [PARTNER_LISTINGS], postings, ["term", "id"])

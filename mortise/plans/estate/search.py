@@ -175,4 +175,6 @@ def top_matches_from_index(
 
     laid_out(source, store, name, [LISTINGS], blocks, ["term", "entry.block"])
     index = RangedTable.of(store, name, block_max.RANGED_COLUMNS)
-    return text_search.top_scores(block_max.contenders(index, _saved_searches(source), k, analyse), k)
+    return text_search.top_scores(
+        block_max.contenders(index, _saved_searches(source), k, analyse), k
+    )

@@ -42,7 +42,9 @@ class _Stage:
     def listings(self) -> DataFrame:
         if self.store.is_stamped(LISTINGS.name, self.origin):
             return self.store.read(LISTINGS.name)
-        return upsert(self.before.listings(), self.batch, ["_id"]) if self.before else self.make_batch()
+        if self.before is None:
+            return self.make_batch()
+        return upsert(self.before.listings(), self.batch, ["_id"])
 
     def publish(self) -> dict[str, DataFrame]:
         """Write the listings and bring both indexes up to them, as far as that is still to do."""
@@ -51,7 +53,9 @@ class _Stage:
             store.write(LISTINGS.name, self.listings())
             store.stamp(LISTINGS.name, self.origin)
         indexes = {"text": text_index(store), "radius": location_index(store)}
-        return store.side_by_side({k: partial(self._indexed, index) for k, index in indexes.items()})
+        return store.side_by_side(
+            {k: partial(self._indexed, index) for k, index in indexes.items()}
+        )
 
     def _indexed(self, index: ListingIndex) -> DataFrame:
         # Only an index that is out of step has to compare all listings with its digests.

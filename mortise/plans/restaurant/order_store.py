@@ -60,7 +60,9 @@ class OrderStore:
             return PatchedTable(store, table.name, schema, DAY, keys)
 
         self.store = store
-        self.orders, self.lines = laid_out(FOOD_ORDERS, "id"), laid_out(ORDER_ITEMS, "order_id", "id")
+        self.orders, self.lines = laid_out(FOOD_ORDERS, "id"), laid_out(
+            ORDER_ITEMS, "order_id", "id"
+        )
 
     def create(self, state: str, source: Source) -> None:
         """Store the source's orders as they are, and the lines of those orders."""
@@ -70,8 +72,10 @@ class OrderStore:
         self._on_both(lambda table: table.create(state, orders if table is self.orders else lines))
 
     def apply(self, before: str, state: str, requests: DataFrame) -> DataFrame:
-        """Make a state by applying distinct updates and deletes in order. Returns them as judged."""
-        locate = {t: partial(self._located, before, requests, t) for t in (FOOD_ORDERS, ORDER_ITEMS)}
+        """Make a state by applying distinct updates and deletes in order; return them judged."""
+        locate = {
+            t: partial(self._located, before, requests, t) for t in (FOOD_ORDERS, ORDER_ITEMS)
+        }
         of_orders, of_lines = self.store.side_by_side(locate).values()
         gone = _first_deletes(of_orders)
         of_lines = _refuse_after(of_lines, "order_id", gone)
@@ -88,7 +92,9 @@ class OrderStore:
                 return _changed(lookup(rows, parents, "order_id", "left_anti"), of_lines, ("qty",))
 
             parents = gone.selectExpr("id AS order_id")
-            touched = self.lines.at(before).rows_for("order_id", parents), admission.accepted(of_lines)
+            touched = (
+                self.lines.at(before).rows_for("order_id", parents), admission.accepted(of_lines)
+            )
             files = materialize(union_all(rows.select(FILE) for rows in touched).distinct())
             self.lines.patch(before, state, files, change)
 
@@ -124,7 +130,9 @@ class OrderStore:
 
     def _located(self, state: str, requests: DataFrame, table: Table) -> DataFrame:
         """Judge a table's requests by their payloads, and find the day and file of their rows."""
-        updates, deletes = (select_requests(requests, table.name, op) for op in ("UPDATE", "DELETE"))
+        updates, deletes = (
+            select_requests(requests, table.name, op) for op in ("UPDATE", "DELETE")
+        )
         judged = union_all([_SCREENS[table](updates), admission.accept_all(deletes)])
         judged = materialize(judged.withColumn("id", F.col("row_id")))
         stored = self.orders if table is FOOD_ORDERS else self.lines

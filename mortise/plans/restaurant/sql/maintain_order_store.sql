@@ -13,10 +13,13 @@ stored AS (
     SELECT 'food_orders' AS target, id, id AS order_id, created_at::DATE AS order_day, status
     FROM food_orders
     UNION BY NAME
-    SELECT 'order_items' AS target, l.id, order_id, created_at::DATE AS order_day, qty, unit_price_cents
+    SELECT 'order_items' AS target, l.id, order_id, created_at::DATE AS order_day, qty,
+        unit_price_cents
     FROM order_items l JOIN food_orders o ON order_id = o.id
 ),
-deletes AS (SELECT target, row_id, min(turn) AS turn FROM requests WHERE op = 'DELETE' GROUP BY ALL),
+deletes AS (
+    SELECT target, row_id, min(turn) AS turn FROM requests WHERE op = 'DELETE' GROUP BY ALL
+),
 lives AS (
     SELECT s.*, least(own.turn, parent.turn, [4]) AS last_turn
     FROM stored s
@@ -27,7 +30,8 @@ after_batch AS (
     SELECT b.batch, order_day, l.target, last_turn[1] > b.batch AS present,
         count(*) FILTER (r.batch = b.batch) AS n_requests,
         coalesce(arg_max(upper(strip_accents(text['status'])), turn), status) AS status,
-        coalesce(arg_max(TRY_CAST(text['qty'] AS INT), turn), qty)::HUGEINT * unit_price_cents AS cents
+        coalesce(arg_max(TRY_CAST(text['qty'] AS INT), turn), qty)::HUGEINT * unit_price_cents
+            AS cents
     FROM lives l
     CROSS JOIN (VALUES (1), (2), (3)) b (batch)
     LEFT JOIN requests r

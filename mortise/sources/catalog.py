@@ -36,7 +36,9 @@ def publish_tables(store: Store, database: str, names: Iterable[str]) -> None:
 
 
 def _name_of_version(store: Store, folder: str) -> str:
-    return f"{create_tables(store, 'buckets', {})}.t{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    return (
+        f"{create_tables(store, 'buckets', {})}.t{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    )
 
 
 def write_bucketed(store: Store, name: str, rows: DataFrame, key: str, n_buckets: int) -> None:
@@ -47,7 +49,7 @@ def write_bucketed(store: Store, name: str, rows: DataFrame, key: str, n_buckets
 
 
 def read_bucketed(store: Store, name: str, key: str, n_buckets: int) -> DataFrame:
-    """Read a table of :func:`write_bucketed`, in any session, so that Spark knows of its buckets."""
+    """Read a table of :func:`write_bucketed`, in any session, so that Spark knows its buckets."""
     folder = store.location(name)
     table = _name_of_version(store, folder)
     store.spark.sql(

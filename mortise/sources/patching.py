@@ -17,8 +17,8 @@ class PatchedTable:
     """A table that passes through named *states*, which share all files that they have in common.
 
     A file holds one value of ``divided_by`` and one range of ``keys``, of which the last must be
-    unique. Rows can be found by any of these columns. A state is the table of its files' ranges, and
-    exists once that is written; so a state is made whole or not at all, and never twice.
+    unique. Rows can be found by any of these columns. A state is the table of its files' ranges,
+    and exists once that is written; so a state is made whole or not at all, and never twice.
     """
 
     store: Store
@@ -39,10 +39,12 @@ class PatchedTable:
     def patch(
         self, before: str, state: str, files: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Make a state, unless it exists, by passing the rows of some ``files`` through ``change``."""
+        """Make a state, unless it exists, by passing the rows of ``files`` through ``change``."""
         if not self.store.has(self._ranges(state)):
             table = self.at(before)
-            self._write(state, change(table.read(files)), table.ranges.join(files, FILE, "left_anti"))
+            self._write(
+                state, change(table.read(files)), table.ranges.join(files, FILE, "left_anti")
+            )
 
     def publish(self, state: str) -> None:
         """Make a state the store's table of this name, without copying any file."""

@@ -55,7 +55,7 @@ class RangedTable:
         return cls(store.read(beside), stored.schema)
 
     def files_for(self, column: str, keys: DataFrame) -> DataFrame:
-        """Return each ``FILE`` whose range holds one of ``keys``, a single column. Null is a key too.
+        """Return each ``FILE`` whose range holds one of ``keys``, a single column; null counts.
 
         Keys and files are sorted together, and each file learns the first key from its low end on.
         So no key is compared with every file, even where the ranges overlap.

@@ -1,4 +1,4 @@
-"""Foreign keys on arriving rows: a child waits, for as long as it takes, until its parents are stored.
+"""Foreign keys on arriving rows: a child waits, however long, until its parents are stored.
 
 A row that has to wait is appended to its table's ``held`` rows, and never rewritten. A parent is
 stored only once, so a batch need only reconsider the held rows that name a parent which it stored
@@ -32,7 +32,7 @@ def _among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 
 class ReferenceGate:
-    """Stores the rows of ``tables``, given parents first. Any other parent is the source's table."""
+    """Stores the arriving rows of ``tables``. Any other parent is the source's static table."""
 
     def __init__(self, source: Source, store: Store, tables: Sequence[Table]):
         self.source, self.store, self.tables = source, store, tables
@@ -49,7 +49,9 @@ class ReferenceGate:
             starts |= dict.fromkeys([self.stored[table], self.held[table]], rows)
             starts[self.refused[table]] = admission.accept_all(rows)
         self.store.side_by_side({t: partial(t.create, rows) for t, rows in starts.items()})
-        arrivals = union_all(rows.withColumn("_table", F.lit(t.name)) for t, rows in streams.items())
+        arrivals = union_all(
+            rows.withColumn("_table", F.lit(t.name)) for t, rows in streams.items()
+        )
         catch_up(arrivals.dropDuplicates(["_table", "id"]), self.store, "references", self._admit)
 
     def outcomes(self) -> DataFrame:
@@ -73,10 +75,12 @@ class ReferenceGate:
         return self.stored[table].read().select("id") if streamed else self.source.keys(table)
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch generation by generation, so that no row is ever written before a parent."""
+        """Store a batch generation by generation, so that no row is written before a parent."""
         just_stored: dict[Table, DataFrame] = {}
         while pending := [table for table in self.tables if table not in just_stored]:
-            ready = [t for t in pending if all(link.parent not in pending for link in t.foreign_keys)]
+            ready = [
+                t for t in pending if all(link.parent not in pending for link in t.foreign_keys)
+            ]
             steps = {t: partial(self._admit_table, t, batch, batch_id, just_stored) for t in ready}
             just_stored |= self.store.side_by_side(steps)
 
@@ -85,14 +89,18 @@ class ReferenceGate:
     ) -> DataFrame:
         arrived = batch.where(F.col("_table") == table.name).select(*table.names)
         judged = admission.refuse_invalid(admission.accept_all(arrived), table)
-        new = in_declared_spelling(admission.accepted(judged), table).withColumn("_new", F.lit(True))
+        new = in_declared_spelling(admission.accepted(judged), table).withColumn(
+            "_new", F.lit(True)
+        )
         held = admission.accept_all(self.held[table].read(before=batch_id))
         recalled = [
             _among(held, link.column, just_stored[link.parent].select("id"))
             for link in table.foreign_keys
             if link.parent in just_stored
         ]
-        candidates = materialize(union_all([new, union_all(recalled).distinct()])) if recalled else new
+        candidates = (
+            materialize(union_all([new, union_all(recalled).distinct()])) if recalled else new
+        )
         parents = {
             link.column: _among(self._keys(link.parent), "id", candidates.select(link.column))
             for link in table.foreign_keys

@@ -15,14 +15,16 @@ visits AS (
 ),
 visit_rows AS (
     SELECT table_name, id,
-        if(customer_id IN (SELECT id FROM diner_rows WHERE valid), NULL, 'customer_id') AS waits_for,
+        if(customer_id IN (SELECT id FROM diner_rows WHERE valid), NULL, 'customer_id')
+            AS waits_for,
         sound AND id >= 0 AND customer_id >= 0 AND created_at IS NOT NULL AS valid
     FROM visits
 ),
 line_rows AS (
     SELECT DISTINCT id, CASE
         WHEN order_id NOT IN (
-            SELECT id FROM visit_rows WHERE table_name = 'food_orders' AND valid AND waits_for IS NULL
+            SELECT id FROM visit_rows
+            WHERE table_name = 'food_orders' AND valid AND waits_for IS NULL
         ) THEN 'order_id'
         WHEN menu_item_id NOT IN (SELECT id FROM menu_items) THEN 'menu_item_id'
     END AS waits_for, id >= 0 AND order_id >= 0 AND menu_item_id >= 0 AND qty IS NOT NULL
@@ -30,8 +32,7 @@ line_rows AS (
     FROM order_items
 )
 SELECT table_name, id,
-    CASE WHEN valid IS NOT TRUE THEN 'invalid' WHEN waits_for IS NULL THEN 'stored' ELSE 'waiting' END
-        AS outcome,
+    if(valid, if(waits_for IS NULL, 'stored', 'waiting'), 'invalid') AS outcome,
     if(valid, waits_for, NULL) AS waits_for
 FROM (
     FROM visit_rows

@@ -65,7 +65,7 @@ class BatchTable:
         return upsert(start, changes, self.key) if self.key else start.unionByName(changes)
 
     def read_near(self, batch: DataFrame, batch_id: int, margin: int = 0) -> DataFrame:
-        """Return some earlier rows: all that lie within ``margin`` of one of the batch's ``along``."""
+        """Return earlier rows, among them all within ``margin`` of a row of the batch."""
         return rows_near_keys(self.read(before=batch_id), self.along, batch, margin)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from tests.support.frames import rows_of
 def test_classes_and_busy_members_equal_all_pairs(spark):
     chance = random.Random(1)
     groups = [*range(30), *[0, 1, 2, 4] * 10]
-    seats = {(chance.randrange(80), g % 2, g) for g in chance.choices(groups, k=500)} | {(90, 5, 77)}
+    seats = (
+        {(chance.randrange(80), g % 2, g) for g in chance.choices(groups, k=500)} | {(90, 5, 77)}
+    )
     expected = []
     for member, scope in {seat[:2] for seat in seats if seat[0] % 3 == 0}:
         own = {group for who, where, group in seats if (who, where) == (member, scope)}

@@ -51,7 +51,9 @@ def test_any_script_equals_a_plain_substring_search(spark, store):
                 expected.append((search, key, sum(map(bool, hits)), sum(hits)))
 
     texts = spark.createDataFrame(rows, "id int, title string, description string")
-    index = store.write_clustered("grams", build_gram_postings(texts, "id", SEARCHED_FIELDS), ["term"])
+    index = store.write_clustered(
+        "grams", build_gram_postings(texts, "id", SEARCHED_FIELDS), ["term"]
+    )
     found = search_grams(index, "id", searches)
     assert rows_of(found) == sorted(expected)
     assert "PushedFilters: [In(term" in plan_of(found)
@@ -62,10 +64,14 @@ def test_block_bounds_give_the_same_top_ten_from_fewer_postings(spark, store, da
     sample = str(data_dir / "sf0.1")
     top_matches_from_index(spark, sample, store.root)
     index = RangedTable.of(store, "indexes/blocks_plain", block_max.RANGED_COLUMNS)
-    asked = ["garden", "garden modern", "quiet pool terrace", "the", "nosuchword", "modern nosuchword"]
+    asked = [
+        "garden", "garden modern", "quiet pool terrace", "the", "nosuchword", "modern nosuchword"
+    ]
     searches = spark.createDataFrame(zip(asked), "search string")
     texts = Source(spark, sample).spread(LISTINGS, *SEARCHED_FIELDS)
-    ranked = text_search.best_matches(text_search.build_postings(texts, SEARCHED_FIELDS), searches, 10**6)
+    ranked = text_search.best_matches(
+        text_search.build_postings(texts, SEARCHED_FIELDS), searches, 10**6
+    )
     ranked, scored = tuples(ranked), block_max.contenders(index, searches, 10)
 
     assert_same_rows(tuples(text_search.top_scores(scored, 10)), [r for r in ranked if r[1] <= 10])

@@ -122,7 +122,9 @@ def test_parts_are_merged_by_size_and_then_into_the_base(spark, store, data_dir,
 
     def retitle(some: list[str], title: str) -> list[str]:
         nonlocal listings
-        batch = listings.where(listings["_id"].isin(some)).selectExpr("_id", f"'{title}'", "description")
+        batch = listings.where(listings["_id"].isin(some)).selectExpr(
+            "_id", f"'{title}'", "description"
+        )
         batch = batch.toDF(*listings.columns)
         listings = store.write("current", listings.where(~listings["_id"].isin(some)).union(batch))
         index.update(batch.select("_id"), batch, title)

@@ -41,7 +41,8 @@ def test_thousands_of_keys_read_only_their_files(spark, store, tmp_path):
         found = look_up(source, store, ENROLLMENTS, ["student_id", "id"], wanted)
     expected = [row for row in rows[:-1] if 100 <= row[1] < 900 or row[1] >= 19_000]
     assert rows_of(found, "id", "student_id", "section_id") == expected
-    assert 0 < bytes_of(found, "enrollments") < bytes_of(store.read("enrollments"), "enrollments") / 4
+    whole = bytes_of(store.read("enrollments"), "enrollments")
+    assert 0 < bytes_of(found, "enrollments") < whole / 4
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -49,11 +50,15 @@ def test_overlapping_ranges_and_nulls_equal_comparing_every_key(spark, tmp_path)
     store = Store(spark, str(tmp_path / "a name with spaces"))
     spans = [(0, 90), (10, 20), (20, 20), (21, 29), (30, 40), (None, 5), (None, None)]
     rows = [(part, part, value) for part, span in enumerate(spans) for value in span]
-    store.write("spans", spark.createDataFrame(rows, "n int, part int, x bigint").coalesce(1), ["n"])
+    store.write(
+        "spans", spark.createDataFrame(rows, "n int, part int, x bigint").coalesce(1), ["n"]
+    )
     table = RangedTable.of(store, "spans", ["x"])
 
     def parts_for(*values: int | None) -> set[int]:
-        return {row.part for row in table.read(table.files_for("x", keys(spark, *values))).collect()}
+        return {
+            row.part for row in table.read(table.files_for("x", keys(spark, *values))).collect()
+        }
 
     assert parts_for(20, 30, 30) == {0, 1, 2, 4}
     assert parts_for(None, 91) == {5, 6}

@@ -170,7 +170,9 @@ def test_children_wait_for_parents_across_batches_and_a_stop(
         ("order_items", "order_id", "food_orders"),
     ]:
         stored_with = dict(tuples(with_batches(parent), "id", "_batch"))
-        assert all(stored_with[key] <= n for key, n in tuples(with_batches(child), column, "_batch"))
+        assert all(
+            stored_with[key] <= n for key, n in tuples(with_batches(child), column, "_batch")
+        )
 
 
 def test_one_late_row_does_not_widen_the_read_of_a_batch(spark, store):
