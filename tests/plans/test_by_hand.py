@@ -1,11 +1,20 @@
 """Reports and audits on a few made-up rows, against answers that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
+from math import radians
 
 import pytest
 
 from mortise.jobs import all_jobs
-from tests.support.documents import appointment, inquiry, listing, point, stored_listing, user
+from tests.support.documents import (
+    ABSENT,
+    appointment,
+    inquiry,
+    listing,
+    point,
+    stored_listing,
+    user,
+)
 from tests.support.frames import assert_same_rows, tuples
 from tests.support.inputs import NOON, hours, make_input, oid, request
 
@@ -24,6 +33,21 @@ def at(hour: int) -> str:
     return f"2025-08-01T{hour:02d}:00:00Z"
 
 
+def all_of(kind: str, *payloads: dict | str) -> dict[str, list[dict]]:
+    return {"app_requests": numbered(*((kind, payload) for payload in payloads))}
+
+
+def finds(table: str, *keys: int | None) -> list[dict]:
+    return [request(number, f"{table} FIND", row_id=key) for number, key in enumerate(keys)]
+
+
+def metres(degrees: float) -> float:
+    """Return the length of an arc along the equator or a meridian."""
+    return 6_378_100 * radians(degrees)
+
+
+JULY_1, SEPTEMBER_1 = datetime(2025, 7, 1), datetime(2025, 9, 1)
+SIGN_UPS = [(1, 5, 8, None), *[(2, 5, 8, SEPTEMBER, "A")] * 2, (3, 5, 9, AUGUST), (4, 6, 8, AUGUST)]
 ORDERS = {
     "menu_items": [(1, "A", "main"), (2, "B", "MÁIN"), (3, "C", None)],
     "food_orders": [
@@ -265,6 +289,170 @@ CASES = {
             ("terms", 1, "end_date", "date_order", "2025-08-01"),
         ],
     ),
+    "diner_identity_clusters": (
+        {
+            "diners": [
+                (1, "A", "+1 23", None),
+                (2, "B", "123", " A@x.test"),
+                (3, "C", "000", "a@X.test"),
+                (4, "D", "0-00", "none"),
+                (5, "D", None, "none"),
+            ]
+        },
+        [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)],
+    ),
+    "insert_diners": (
+        {"diners": [(7,)]}
+        | all_of(
+            "diners INSERT",
+            {"name": "", "phone": "1"},
+            {"name": "B", "phone": "1", "created_at": None},
+            {"name": "C", "phone": "1", "email": "c", "created_at": at(13)},
+        ),
+        [
+            (1, True, 8, "", "1", None, NOON),
+            (2, False, *[None] * 5),
+            (3, True, 9, "C", "1", "c", hours(1)),
+        ],
+    ),
+    "insert_students": (
+        all_of(
+            "students INSERT",
+            {"student_no": "1", "full_name": "A", "email": "x"},
+            {"student_no": "2", "full_name": "B", "email": "x"},
+            {"student_no": "2", "full_name": "C", "enrolled_at": "2025-09-01"},
+            {"student_no": 3, "full_name": "D"},
+        ),
+        [
+            (1, "accepted", 1, "1", "x", AUGUST),
+            (2, "duplicate", *[None] * 4),
+            (3, "accepted", 2, "2", None, SEPTEMBER),
+            (4, "invalid", *[None] * 4),
+        ],
+    ),
+    "customer_reservations": (
+        {
+            "app_requests": finds("diners", 5, 5, None),
+            "reservations": [*[(2, 5, JULY_1)] * 2, (1, 5, JULY_1, 4), (3, 5, SEPTEMBER_1), (4, 5)],
+        },
+        [(1, 5, JULY_1, 4, None, 1), (2, 5, JULY_1, None, None, 2)],
+    ),
+    "customer_orders": (
+        {**ORDERS, "app_requests": finds("diners", 1, 2)},
+        [(1, 1, NOON, "paid", 1, 1)],
+    ),
+    "dishes_ordered_together": (
+        {"order_items": [(n, n // 2, n % 2) for n in range(7)] + [(7, 0, 1), (8, 9, 5), (9, 8)]},
+        [(0, 1, 3, 3 * 5 / (4 * 3))],
+    ),
+    "student_enrollments": (
+        {"enrollments": SIGN_UPS, "app_requests": finds("students", 5)},
+        [(1, 5, 8, None, None, 3), (2, 5, 8, SEPTEMBER, "A", 2), (3, 5, 9, AUGUST, None, 1)],
+    ),
+    "section_enrollments": (
+        {"enrollments": SIGN_UPS, "app_requests": finds("sections", 8)},
+        [(1, 8, 5, None, None, 3), (2, 8, 5, SEPTEMBER, "A", 2), (4, 8, 6, AUGUST, None, 1)],
+    ),
+    "ingest_users": (
+        all_of("users INSERT", user(phone=None), user(full_name=" "), user(), "[]"),
+        [
+            (1, "invalid", *[None] * 4),
+            (2, "accepted", " ", "ida@example.test", "AGENT", NOON),
+            (3, "duplicate", *[None] * 4),
+            (4, "malformed", *[None] * 4),
+        ],
+    ),
+    "ingest_inquiries": (
+        all_of("inquiries INSERT", inquiry(_id=5), inquiry(status="new"), '{"a": 1, "a": 1}'),
+        [
+            (1, "accepted", oid(1), "obi@example.test", "NEW", NOON),
+            (2, "invalid", *[None] * 4),
+            (3, "malformed", *[None] * 4),
+        ],
+    ),
+    "ingest_appointments": (
+        all_of("appointments INSERT", appointment(attendee_email="?"), appointment(agent_id="1")),
+        [(1, "accepted", oid(1), oid(1), NOON, "?"), (2, "invalid", *[None] * 4)],
+    ),
+    "agent_double_bookings": (
+        all_of(
+            "appointments INSERT",
+            *(appointment(scheduled_at=time) for time in (at(12), at(13), "2025-08-01T12:30:00Z")),
+            appointment(agent_id=oid(2)),
+        ),
+        [(1, oid(1), NOON, 1), (2, oid(1), hours(1), 1), (3, oid(1), hours(0.5), 2)],
+    ),
+    "latest_inquiries": (
+        all_of("inquiries INSERT", *(inquiry(created_at=at(hour)) for hour in (12, 11, 13, 12))),
+        [
+            (oid(1), position, number, time, "Obi Fern", "obi@example.test", "NEW")
+            for position, number, time in [(1, 3, hours(1)), (2, 1, NOON), (3, 4, NOON)]
+        ],
+    ),
+    "property_schedule": (
+        all_of(
+            "appointments INSERT",
+            *(appointment(scheduled_at=time) for time in (at(0), "2025-10-01T00:00:00Z", at(12))),
+        ),
+        [(oid(1), 1, 3, NOON, oid(1), "Obi Fern"), (oid(1), 2, 1, hours(-12), oid(1), "Obi Fern")],
+    ),
+    "search_nearby_on_offer": (
+        {
+            "listings": [
+                stored_listing(1, title="T", location=point(-0.186964, 5.613717)),
+                stored_listing(2, status="SOLD"),
+                stored_listing(3, description="Gardening"),
+                stored_listing(4, location=point(-0.186964, 5.653717)),
+            ]
+        },
+        [(oid(1), "T", 250000.0, 2, metres(0.01))],
+    ),
+    "geo_cells": (
+        {
+            "listings": [
+                stored_listing(n, location=point(*place))
+                for n, place in enumerate([(180.0, -0.01), (0.0625, 0.06), (0.0, 91.0)])
+            ]
+        },
+        [(oid(0), 180.0, -0.01, 2880, -1), (oid(1), 0.0625, 0.06, 1, 0)],
+    ),
+    "nearest_sold_listings": (
+        {
+            "listings": [
+                stored_listing(1, location=point(179.99, 0.0)),
+                stored_listing(2, location=point(-179.99, 0.0), status="SOLD", price=None),
+                stored_listing(3, location=point(179.99, 0.0), status="SOLD"),
+                stored_listing(4, location=point(179.99, 0.0), status="SOLD", type="LAND"),
+            ]
+        },
+        [(oid(1), 1, oid(3), 250000.0, 0.0), (oid(1), 2, oid(2), None, metres(0.02))],
+    ),
+    "listing_neighbourhoods": (
+        {"listings": [stored_listing(n, location=point(0.0008 * n, 0.0)) for n in (1, 2, 3, 5)]},
+        [*((oid(n), oid(1), 3) for n in (1, 2, 3)), (oid(5), oid(5), 1)],
+    ),
+    "text_postings": (
+        {"listings": [stored_listing(1, title="Cafés, the cafe; balconies", description="Of a")]},
+        [("cafe", oid(1), "title", 2, 3), ("balcony", oid(1), "title", 1, 3)],
+    ),
+    "property_document_violations": (
+        all_of(
+            "listings INSERT",
+            listing(title=ABSENT, description=None, price=-1, location=point(1, 91.0)),
+            listing(bedrooms=None),
+            "{",
+        ),
+        [
+            *((1, *fault) for fault in [("title", "required"), ("description", "type")]),
+            *((1, "location.coordinates", rule) for rule in ("items", "range")),
+            (1, "price", "minimum"),
+            (3, "$", "malformed"),
+        ],
+    ),
+    "document_field_census": (
+        all_of("users INSERT", '{"a": 2, "A": null}', '{"a": 2.0}', '{"\\u0061": 3}', "["),
+        [("users", "a", "integer", 2), ("users", "a", "double", 1), ("users", "A", "null", 1)],
+    ),
 }
 
 
