@@ -2,23 +2,28 @@
 
 Tokenising, hashing and classifying all depend on one word at a time, and words repeat. So a batch
 of texts is cut into *pieces*, and Arrow finds the distinct ones. Cheap conversions handle those in
-bulk (:func:`find_tokens`); dear ones keep a cache of bounded size (:class:`PieceConverter`).
+bulk (:func:`find_tokens`); dear ones keep a cache of bounded size (:class:`PieceConverter`, or
+:class:`PieceTable` for results that are only a few numbers).
 """
 
 import re
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import DTypeLike
 
-from mortise.llm.ragged import Ragged, offsets_of
+from mortise.llm.ragged import Ragged, mix, offsets_of
 
 CACHE_BYTES = 12 * 2**20
 
 _BYTES_PER_ENTRY = 120
+_TABLE_SLOTS = 2**21
+_KEY_BYTES = 24
+_ITEMS_PER_SLOT = 11
 # A lone surrogate, which no decoded text can hold.
 _END_OF_PIECE = "\ud800"
 
@@ -45,13 +50,13 @@ def piece_bounds(texts: Ragged, before_stops: bool = False) -> np.ndarray:
 
 
 def _by_piece(
-    texts: pa.Array, convert: Callable[[np.ndarray], pa.Array], dtype: DTypeLike, before_stops: bool
+    texts: pa.Array, convert: Callable[[pa.Array], pa.Array], dtype: DTypeLike, before_stops: bool
 ) -> Ragged:
     """Lay end to end the items that ``convert`` gives, as binary, for each distinct piece."""
     utf8 = Ragged.from_binary(texts)
     bounds = piece_bounds(utf8, before_stops)
     pieces = Ragged(utf8.values, bounds).to_binary().dictionary_encode()
-    converted = convert(pieces.dictionary.to_numpy(zero_copy_only=False))
+    converted = convert(pieces.dictionary)
     items = Ragged.from_binary(converted.take(pieces.indices), dtype)
     return Ragged(items.values, items.offsets[np.searchsorted(bounds, utf8.offsets)])
 
@@ -69,7 +74,8 @@ def find_tokens(
     neither white space nor a letter together with the stop after it. A null text counts as empty.
     """
 
-    def convert(pieces: np.ndarray) -> pa.Array:
+    def convert(distinct: pa.Array) -> pa.Array:
+        pieces = distinct.to_numpy(zero_copy_only=False)
         decoded = map(bytes.decode, pieces, repeat("utf-8"), repeat("replace"))
         joined = _END_OF_PIECE.join([*map(normalise, decoded), ""])
         found = np.array(re.findall(f"{_END_OF_PIECE}|{pattern}", joined), object)
@@ -91,12 +97,10 @@ class PieceConverter:
         convert: Callable[[list[str]], Iterable[bytes]],
         dtype: DTypeLike,
         cache_bytes: int | None = None,
-        before_stops: bool = False,
     ):
         self.dtype = np.dtype(dtype)
         self._convert = convert
         self._cache_bytes = cache_bytes
-        self._before_stops = before_stops
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -107,9 +111,10 @@ class PieceConverter:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """Convert a string column; a null text counts as empty."""
-        return _by_piece(texts, self._look_up, self.dtype, self._before_stops)
+        return _by_piece(texts, self._look_up, self.dtype, before_stops=False)
 
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        pieces = distinct.to_numpy(zero_copy_only=False)
         found = list(map(self._known.get, pieces))
         missing = [number for number, items in enumerate(found) if items is None]
         new_pieces = pieces[missing]
@@ -125,3 +130,55 @@ class PieceConverter:
         """Common words come early, so the latest arrivals are the least likely to be needed."""
         for piece in list(islice(reversed(self._known), len(self._known) // 8 + 1)):
             self._known_bytes -= len(piece) + len(self._known.pop(piece)) + _BYTES_PER_ENTRY
+
+
+class PieceTable:
+    """A :class:`PieceConverter` that cuts before stops, and whose cache is an array.
+
+    A piece hashes to one slot, which keeps its bytes and its items until another piece takes it. So
+    a piece that is known costs no Python at all. One that does not fit a slot is converted anew.
+    """
+
+    def __init__(self, convert: Callable[[list[str]], Iterable[bytes]], dtype: DTypeLike):
+        self.dtype = np.dtype(dtype)
+        self._convert = convert
+        self._keys = np.zeros((_TABLE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        # The first number of a slot is the count of its items.
+        self._items = np.zeros((_TABLE_SLOTS, 1 + _ITEMS_PER_SLOT), dtype)
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        """Convert a string column; a null text counts as empty."""
+        return _by_piece(texts, self._look_up, self.dtype, before_stops=True)
+
+    @staticmethod
+    def _keys_of(pieces: Ragged) -> np.ndarray:
+        """Pad each piece with zeros, and end it with its length."""
+        windows = sliding_window_view(np.pad(pieces.values, (0, _KEY_BYTES)), _KEY_BYTES)
+        lengths = np.minimum(pieces.lengths, _KEY_BYTES).astype(np.uint8)
+        keys = windows[pieces.offsets[:-1]]
+        keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        pieces, places = Ragged.from_binary(distinct), np.arange(_ITEMS_PER_SLOT, dtype=self.dtype)
+        keys = self._keys_of(pieces)
+        hashes = reduce(lambda mixed, word: mix(mixed + word), keys.T, np.uint64(0))
+        slots = (hashes % _TABLE_SLOTS).astype(np.int64)
+        hit = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        held = self._items.take(slots[hit], axis=0)
+        known = Ragged(held[:, 1:][places < held[:, :1]], offsets_of(held[:, 0]))
+
+        missed = np.flatnonzero(~hit)
+        texts = distinct.take(missed).to_numpy(zero_copy_only=False)
+        new = pa.array(self._convert([text.decode(errors="replace") for text in texts]), "binary")
+        items = Ragged.from_binary(new, self.dtype)
+        fit = np.flatnonzero((pieces.lengths[missed] < _KEY_BYTES) & (items.lengths <= len(places)))
+        taken, firsts = np.unique(slots[missed[fit]], return_index=True)
+        items, rows = items.take(fit[firsts]), np.zeros((len(taken), 1 + len(places)), self.dtype)
+        rows[:, 0] = items.lengths
+        rows[:, 1:][places < rows[:, :1]] = items.values
+        self._keys[taken], self._items[taken] = keys[missed[fit[firsts]]], rows
+
+        order = np.where(hit, np.cumsum(hit), len(known) + np.cumsum(~hit)) - 1
+        return pa.concat_arrays([known.to_binary(), new]).take(order)

@@ -1,6 +1,8 @@
 """Tokenizer files of the ``tokenizers`` library, and encoding with that library."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -8,7 +10,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from mortise.llm.pieces import PieceConverter
+from mortise.llm.pieces import PieceTable
 from mortise.llm.workers import once_per_step
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -16,10 +18,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 WORD_LEVEL_FILE = "word_bpe_49k.json"
 
-# A word costs the library several times what it costs other converters, so more are kept.
-_CACHE_BYTES = 64 * 2**20
 _PIECES_PER_CALL = 128
 _ASCII_BLANKS = " \t\n\r\v\f"
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def read_tokenizer(path: str) -> str:
@@ -48,8 +49,30 @@ def _joinable(pieces: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """Find out how a space and the Latin letters after it reach the tokenizer's model.
+
+    Such a word can then skip the steps before the model, which cost most of the time. A letter at
+    which those steps would cut is left out, and so are all if a word could be an added token.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(f"{text}a".isalpha() for text in added):
+        return {}
+    spellings = {ord(" "): (space := "".join(pre_tokens(" a"))[:-1])}
+    for letter in _LATIN_LETTERS:
+        spelled = "".join(pre_tokens(f" {letter}")).removeprefix(space)
+        if pre_tokens(f" a{letter}{letter}a") == [f"{space}a{spelled}{spelled}a"]:
+            spellings[ord(letter)] = spelled
+    return spellings
+
+
 @once_per_step
-def library_encoder(definition: str, specials_as_text: bool = False) -> PieceConverter:
+def library_encoder(definition: str, specials_as_text: bool = False) -> PieceTable:
     """Return the worker's encoder of texts, which calls the library once per distinct word.
 
     The ids are those of ``encode(text, add_special_tokens=False)`` for any tokenizer that starts
@@ -61,9 +84,11 @@ def library_encoder(definition: str, specials_as_text: bool = False) -> PieceCon
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
     dtype = id_type(tokenizer.get_vocab_size())
-    width = dtype.itemsize
+    width, spellings, merge = dtype.itemsize, _model_spellings(tokenizer), tokenizer.model.tokenize
+    letters = "".join(map(chr, spellings)).strip()
+    is_plain_word = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
+    def in_groups(pieces: list[str]) -> Iterator[bytes]:
         for group in _joinable(pieces):
             found = tokenizer.encode("".join(group), add_special_tokens=False)
             token_starts = [start for start, _ in found.offsets]
@@ -71,4 +96,14 @@ def library_encoder(definition: str, specials_as_text: bool = False) -> PieceCon
             ids = np.array(found.ids, dtype).tobytes()
             yield from (ids[start:end] for start, end in pairwise((bounds * width).tolist()))
 
-    return PieceConverter(encode, dtype, _CACHE_BYTES, before_stops=True)
+    def encode(pieces: list[str]) -> list[bytes]:
+        plain = list(map(bool, map(is_plain_word, pieces)))
+        others = in_groups([piece for piece, is_plain in zip(pieces, plain) if not is_plain])
+        return [
+            array(dtype.char, [token.id for token in merge(piece.translate(spellings))]).tobytes()
+            if is_plain
+            else next(others)
+            for piece, is_plain in zip(pieces, plain)
+        ]
+
+    return PieceTable(encode, dtype)
