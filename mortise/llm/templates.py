@@ -118,14 +118,24 @@ def _kind_by_spelling(token: str) -> Kind:
     return Kind.WORD if token in (token.upper(), token.lower()) else Kind.NAME
 
 
-def _tokens(texts: pa.Array, known: HashSet | None) -> Ragged:
+def _tokens_and_breaks(texts: pa.Array, known: HashSet | None) -> Ragged:
     normalise = partial(unicodedata.normalize, "NFKC")
     return find_tokens(texts, normalise, _TOKEN, partial(_describe, known=known), TOKEN)
 
 
+def template_tokens(texts: pa.Array) -> Ragged:
+    """Return each text's tokens: their kind and their hash, without case.
+
+    Punctuation and white space give no tokens, nor does a null text.
+    """
+    found = _tokens_and_breaks(texts, None)
+    kept = found.values["kind"] != Kind.BREAK
+    return Ragged(found.values[kept], offsets_of(kept)[found.offsets])
+
+
 def plain_words(texts: pa.Array) -> Ragged:
     """Return the hashes of each text's words that are no numbers, units or names."""
-    tokens = _tokens(texts, None)
+    tokens = template_tokens(texts)
     plain = tokens.values["kind"] == Kind.WORD
     return Ragged(tokens.values["value"][plain], offsets_of(plain)[tokens.offsets])
 
@@ -136,7 +146,7 @@ def read_twice(texts: pa.Array, known: HashSet) -> tuple[Reading, Reading]:
     A template keeps the operators of arithmetic. A run of words with capitals is one name there,
     and so is any word that is not ``known``: that is how a name is told in a text without capitals.
     """
-    tokens = _tokens(texts, known)
+    tokens = _tokens_and_breaks(texts, known)
     places = np.flatnonzero(tokens.values["kind"] != Kind.BREAK)
     values, kinds = tokens.values["value"][places], tokens.values["kind"][places]
     starts = np.searchsorted(places, tokens.offsets)
