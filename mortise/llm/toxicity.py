@@ -4,7 +4,7 @@ Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. E
 document is compressed with both. Where the toxic dictionary gives the shorter result, the window
 *gains* the difference. A document is judged by its worst passage: the run of windows whose gains
 most exceed a calibrated threshold. Clean text around that passage does not hide it, and only raises
-the bar by the logarithm of the number of windows, as it gives chance more tries.
+the bar by the logarithm of the number of pages, as it gives chance more tries.
 
 Two things make the distance sharp enough for the few words that set a toxic text apart:
 
@@ -45,6 +45,7 @@ _NOISE_BYTES = 1
 _FOLDS = 5
 _CODE_BYTES = 8
 _BYTES_SAVED_PER_MATCH = 5
+_WINDOWS_PER_PAGE = 16
 _CELLS_PER_UNIT = 16
 _RIDGE = 0.05
 # Zstandard stores a window raw unless it saves enough, and skips matches at its very end.
@@ -119,7 +120,7 @@ class WindowScale:
         steps = gains.values - self.threshold
         totals = np.cumsum(steps) - gains.owners * (np.abs(steps).sum() + 1)
         runs = Ragged(totals - np.minimum.accumulate(totals - steps), gains.offsets)
-        luck = np.log(np.maximum(gains.lengths, 1))
+        luck = np.log1p(gains.lengths / _WINDOWS_PER_PAGE)
         return np.log1p(np.maximum(self.odds_per_byte * runs.reduce(np.maximum) - luck, 0))
 
 

@@ -60,7 +60,7 @@ def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
         ordinary, toxic = (len(toxicity._compressor(own).compress(window)) for own in contents)
         excesses.append((ordinary - toxic > 1) * (ordinary - toxic) - model.scale.threshold)
     runs = [sum(excesses[a:b]) for a, b in combinations(range(len(excesses) + 1), 2)]
-    odds = model.scale.odds_per_byte * max(runs, default=0) - math.log(len(excesses) or 1)
+    odds = model.scale.odds_per_byte * max(runs, default=0) - math.log1p(len(excesses) / 16)
     intercept, slope = model.calibration
     return 1 / (1 + math.exp(-intercept - slope * math.log1p(max(odds, 0))))
 
@@ -91,7 +91,6 @@ def test_clean_text_neither_hides_a_toxic_passage_nor_adds_up_to_one(spark, data
 
     for n_words, least_caught in [(0, 0.9), (1000, 0.85), (20_000, 0.8)]:
         caught, false_alarms = rejected(toxic, n_words), rejected(clean[:200], n_words)
-        print("DILUTED", n_words, caught, false_alarms, model.scale, model.calibration)
         assert caught >= least_caught and false_alarms <= 0.05
 
 
