@@ -33,7 +33,7 @@ def diff_database_versions(
     With ``new_dir``, the versions are the tables stored in the input folder and in that one.
     Without it they are the input as loaded, and what the offices' log then makes of it. Rows match
     by id alone, so a key change is a delete and an insert, and a row that was changed back is no
-    change. A line's ``sent_at`` is not compared.
+    change. A line's ``sent_at`` is not compared, and a table that neither version has is skipped.
 
     Writes ``changes/<table>`` with each row ``before`` and ``after``, for ``apply_diff`` to bring a
     copy up to date. Columns: ``table_name, id, change`` (inserted, deleted or updated) and an
@@ -45,8 +45,9 @@ def diff_database_versions(
         replay_office_log(spark, input_dir, new_dir)
         old = Source(spark, f"{new_dir}/{LOADED_FOLDER}")
     new = Source(spark, new_dir)
-    written = store.write_all({f"changes/{t.name}": table_changes(old, new, t) for t in TABLES})
+    tables = [table for table in TABLES if old.has(table) or new.has(table)]
+    written = store.write_all({f"changes/{t.name}": table_changes(old, new, t) for t in tables})
     return union_all(
         changes.select(F.lit(table.name).alias("table_name"), "id", "change", "changed_columns")
-        for table, changes in zip(TABLES, written.values())
+        for table, changes in zip(tables, written.values())
     )

@@ -32,6 +32,11 @@ class Source:
         self.folder = str(folder).rstrip("/")
         self._scans: dict[Table, _Scan] = {}
 
+    def has(self, table: Table) -> bool:
+        """Tell whether the folder has the table, as delivered or as a job wrote it."""
+        landed = files.exists(self.spark, f"{self.folder}/{table.name}.parquet")
+        return landed or Store(self.spark, self.folder).has(table.name)
+
     def locations(self, table: Table) -> list[str]:
         """Return where the table's files are; one that was appended to lies in several places."""
         landed = f"{self.folder}/{table.name}.parquet"
