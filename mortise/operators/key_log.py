@@ -143,16 +143,18 @@ class KeyLog:
                 assumed = outside.run(save, self._along_chains(applied, seen))
 
     def _first_guess(self) -> DataFrame:
-        """Assume all inserts and key changes, and the deletes that come next after an insert."""
+        """Assume all inserts and key changes, and the deletes that let a key be inserted again."""
         likely_row = "IF(op = 'INSERT', '#' || request_id, target || '/' || id) AS row"
         likely = self.requests.selectExpr("*", likely_row)
-        # Each request first asks which came last to its key, and then leaves its own mark.
-        timeline = likely.withColumn("marks", F.explode(F.lit([False, True])))
-        mark = F.when(F.col("marks"), F.struct("at", "op", "row"))
-        asked = running_max(timeline, "last", mark, _SLOT, ["at", "marks"]).where("NOT marks")
-        assumed = asked.where("op <> 'DELETE' OR last.op = 'INSERT'")
-        row = F.expr("IF(op = 'DELETE', last.row, row)")
-        return materialize(assumed.withColumn("row", row).select(*likely.columns))
+        assumed = likely.where("op <> 'DELETE'")
+        reused = likely.where("op = 'INSERT'").groupBy(*_SLOT).count().where("count > 1")
+        if reused.isEmpty():
+            return assumed
+        insert = F.when(F.col("op") == "INSERT", F.struct("at", "row"))
+        timeline = lookup(likely, reused, _SLOT, "left_semi")
+        timeline = running_max(timeline, "last", insert, _SLOT, ["at"])
+        deletes = timeline.where("op = 'DELETE' AND last IS NOT NULL")
+        return materialize(assumed.union(deletes.select(*self.requests.columns, "last.row")))
 
     def _applied(self, verdicts: DataFrame) -> DataFrame:
         influential = F.col("target").isin(self.influential)
