@@ -69,6 +69,18 @@ def deleted_keys(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(f"outcome = '{DELETED}'").select(verdicts.columns[0])
 
 
+def reached_by_deletes(
+    db: Database, deleted: Mapping[Table, DataFrame]
+) -> dict[Table, list[tuple[str, DataFrame]]]:
+    """List, for each table that the deletes can change, the columns and keys that mark its rows."""
+    reached = {table: [(table.key, keys)] for table, keys in deleted.items()}
+    for parent, keys in deleted.items():
+        for child, link in references_to(db, parent):
+            if link.on_delete is not OnDelete.RESTRICT:
+                reached.setdefault(child, []).append((link.column, keys))
+    return reached
+
+
 def apply_deletes(db: Database, deleted: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """Remove the rows with the ``deleted`` keys, and cascade to or blank their children.
 

@@ -8,12 +8,11 @@ from mortise.operators.joins import flag_matches, lookup, union_all
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.campus.staff import read_staff
 from mortise.plans.writing import (
-    quarantine_of,
     read_database,
-    refused_requests,
     rekey_table,
     requested_deletes,
-    write_database,
+    write_deletes,
+    write_edits,
 )
 from mortise.schemas.campus import (
     COURSES,
@@ -25,6 +24,7 @@ from mortise.schemas.campus import (
     STUDENTS,
 )
 from mortise.schemas.tables import OnDelete
+from mortise.sources.rewrite import Rewrite
 from mortise.sources.scratch import materialize
 from mortise.sources.source import open_folders
 
@@ -42,11 +42,10 @@ def post_grades(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     stored = source.delivered(ENROLLMENTS).selectExpr("id", "grade AS old_grade")
     graded = materialize(lookup(stored, postings.select("id", "grade"), "id").distinct())
-    enrollments = update_by_key(source.rows(ENROLLMENTS), graded.drop("old_grade"), "id", ["grade"])
+    rewrite = Rewrite.of(source, ENROLLMENTS, [("id", graded.select("id"))])
+    enrollments = update_by_key(rewrite.rows, graded.drop("old_grade"), "id", ["grade"])
     judged = admission.refuse_missing(judged, "id", graded.select("id"))
-    store.write_all(
-        {ENROLLMENTS.name: enrollments, quarantine_of(ENROLLMENTS.name): refused_requests(judged)}
-    )
+    write_edits(store, rewrite, enrollments, judged)
     return graded.selectExpr("id", "grade.request_id", "old_grade", "grade.value AS new_grade")
 
 
@@ -81,7 +80,7 @@ def delete_students_sections_cascade(
     db = read_database(source, STUDENTS, SECTIONS, ENROLLMENTS)
     verdicts = requested_deletes(source, db, STUDENTS, SECTIONS)
     deleted = {table: referential.deleted_keys(rows) for table, rows in verdicts.items()}
-    write_database(store, referential.apply_deletes(db, deleted))
+    write_deletes(source, store, db, deleted)
 
     seats = source.delivered(ENROLLMENTS).select("id", "student_id", "section_id")
     seats = flag_matches(seats, "student_id", deleted[STUDENTS], "student")
@@ -112,7 +111,7 @@ def delete_instructors_set_null(
         INSTRUCTORS: materialize(read_staff(source, INSTRUCTORS)), SECTIONS: source.rows(SECTIONS)
     }
     deleted = referential.deleted_keys(requested_deletes(source, db, INSTRUCTORS)[INSTRUCTORS])
-    write_database(store, referential.apply_deletes(db, {INSTRUCTORS: deleted}))
+    write_deletes(source, store, db, {INSTRUCTORS: deleted})
     return flag_matches(db[SECTIONS], "instructor_id", deleted, "cleared").selectExpr(
         "id",
         "course_id",
@@ -141,7 +140,7 @@ def delete_departments_mixed(
     )
     verdicts = requested_deletes(source, db, DEPARTMENTS)[DEPARTMENTS]
     deleted = {DEPARTMENTS: referential.deleted_keys(verdicts)}
-    write_database(store, referential.apply_deletes(db, deleted))
+    write_deletes(source, store, db, deleted)
     return referential.count_children(
         verdicts, db, DEPARTMENTS, OnDelete.SET_NULL, "n_instructors"
     ).selectExpr(

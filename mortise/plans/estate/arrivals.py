@@ -7,9 +7,10 @@ from mortise.operators import admission
 from mortise.operators.documents import MALFORMED, sound_documents, with_unknown_fields
 from mortise.operators.joins import lookup
 from mortise.operators.keys import assign_object_ids
-from mortise.plans.writing import quarantine_of, refused_requests
+from mortise.plans.writing import append_rows, quarantine_of, refused_requests
 from mortise.schemas.documents import Collection, Field, Kind
 from mortise.schemas.estate import UNKNOWN
+from mortise.schemas.tables import Table
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
 from mortise.sources.store import Store
@@ -57,13 +58,10 @@ def as_exported(documents: DataFrame) -> DataFrame:
     return documents.withColumn(UNKNOWN, F.try_parse_json(UNKNOWN))
 
 
-def insert_documents(
+def admit_documents(
     requests: DataFrame, collection: Collection, stored: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the JSON in ``(request_id, payload)`` rows to a collection; each passes or fails alone.
-
-    Returns the collection afterwards and the judged requests.
-    """
+    """Return the new documents that may join the ``stored`` ones, and the judged requests."""
     judged = materialize(screen_documents(requests, collection))
     judged = admission.refuse_duplicates(judged, collection.unique, "request_id", stored)
     # Where the _id is a unique key, no two accepted requests share one.
@@ -72,18 +70,32 @@ def insert_documents(
         accepted = assign_object_ids(accepted, "request_id", stored)
     else:
         accepted = with_ids(accepted, stored)
-    documents = as_stored(accepted, collection)
+    return as_stored(accepted, collection), judged
+
+
+def insert_documents(
+    requests: DataFrame, collection: Collection, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add the JSON in ``(request_id, payload)`` rows to a collection; each passes or fails alone.
+
+    Returns the collection afterwards and the judged requests.
+    """
+    documents, judged = admit_documents(requests, collection, stored)
     return documents if stored is None else stored.unionByName(documents), judged
 
 
 def ingest_collection(
-    source: Source, store: Store, collection: Collection, stored: DataFrame | None = None
+    source: Source, store: Store, collection: Collection, stored_as: Table | None = None
 ) -> DataFrame:
-    """Write the collection as ``stored`` plus the documents that pass; quarantine the others.
+    """Write the documents that pass, quarantine the others, and return the judged requests.
 
-    Returns the judged requests.
+    If the source has the collection ``stored_as`` a table, they are appended without copying it.
     """
-    name = collection.name
-    documents, judged = insert_documents(source.requests(name, "INSERT"), collection, stored)
-    store.write_all({name: documents, quarantine_of(name): refused_requests(judged)})
+    name, stored = collection.name, source.rows(stored_as) if stored_as else None
+    documents, judged = admit_documents(source.requests(name, "INSERT"), collection, stored)
+    quarantine = {quarantine_of(name): refused_requests(judged)}
+    if stored_as:
+        append_rows(source, store, {stored_as: documents}, quarantine)
+    else:
+        store.write_all({name: documents, **quarantine})
     return judged

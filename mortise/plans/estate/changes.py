@@ -7,8 +7,9 @@ from mortise.operators import admission
 from mortise.operators.merge import latest_values, update_by_key, upsert
 from mortise.operators.ordering import first_within
 from mortise.plans.estate.arrivals import as_exported, as_stored, screen_documents
-from mortise.plans.writing import quarantine_of, refused_requests
+from mortise.plans.writing import write_edits
 from mortise.schemas.estate import EDITABLE_FIELDS, LISTING_DOCUMENTS, LISTING_EDIT, LISTINGS
+from mortise.sources.rewrite import Rewrite
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source, open_folders
 
@@ -49,14 +50,9 @@ def update_listings(
     judged = screen_listing_edits(source)
     judged = materialize(admission.refuse_missing(judged, "_id", source.keys(LISTINGS)))
     changes = latest_values(admission.accepted(judged), "_id", EDITABLE_FIELDS)
-    listings = apply_listing_edits(source.rows(LISTINGS), changes)
-    store.write_all(
-        {
-            LISTINGS.name: listings.select(*LISTINGS.names),
-            quarantine_of(LISTINGS.name): refused_requests(judged),
-        }
-    )
-    return listings.selectExpr(
+    rewrite = Rewrite.of(source, LISTINGS, [("_id", changes.select("_id"))])
+    write_edits(store, rewrite, apply_listing_edits(rewrite.rows, changes), judged)
+    return apply_listing_edits(source.rows(LISTINGS), changes).selectExpr(
         "_id", *EDITABLE_FIELDS, "updated_at", "coalesce(n_edits, 0) AS n_updates"
     )
 
@@ -73,14 +69,10 @@ def upsert_listings(
     source, store = open_folders(spark, input_dir, output_dir)
     judged = materialize(screen_upserts(source))
     existing = source.keys(LISTINGS).withColumn("existed", F.lit(True))
-    incoming = last_upserts(judged).join(existing, "_id", "left")
-    listings = upsert(source.rows(LISTINGS), materialize(incoming), ["_id"])
-    store.write_all(
-        {
-            LISTINGS.name: listings.select(*LISTINGS.names),
-            quarantine_of(LISTINGS.name): refused_requests(judged),
-        }
-    )
+    incoming = materialize(last_upserts(judged).join(existing, "_id", "left"))
+    rewrite = Rewrite.of(source, LISTINGS, [("_id", incoming.select("_id"))])
+    write_edits(store, rewrite, upsert(rewrite.rows, incoming, ["_id"]), judged)
+    listings = upsert(source.rows(LISTINGS), incoming, ["_id"])
     outcome = """CASE
         WHEN request_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted'
     END AS outcome"""

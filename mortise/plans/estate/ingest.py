@@ -47,7 +47,7 @@ def ingest_properties(
     Columns: ``request_id, outcome, type, status, price, city, longitude, latitude, n_amenities``.
     """
     source, store = open_folders(spark, input_dir, output_dir)
-    judged = ingest_collection(source, store, LISTING_DOCUMENTS, source.rows(LISTINGS))
+    judged = ingest_collection(source, store, LISTING_DOCUMENTS, LISTINGS)
     flattened = {
         "city": F.col("address.city"),
         "longitude": F.get("location.coordinates", 0),

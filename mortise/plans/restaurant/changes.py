@@ -8,14 +8,14 @@ from mortise.operators.constraints import enum_rules, in_declared_spelling
 from mortise.operators.joins import lookup, union_all
 from mortise.operators.merge import latest_values, update_by_key
 from mortise.plans.writing import (
-    quarantine_of,
     read_database,
-    refused_requests,
     rekey_table,
     requested_deletes,
-    write_database,
+    write_deletes,
+    write_edits,
 )
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, ORDER_EDIT, ORDER_ITEMS, RESERVATIONS
+from mortise.sources.rewrite import Rewrite
 from mortise.sources.scratch import materialize
 from mortise.sources.source import open_folders
 
@@ -43,13 +43,10 @@ def update_orders_by_key(
     judged = screen_order_edits(source.requests(FOOD_ORDERS.name, "UPDATE"))
     judged = materialize(admission.refuse_missing(judged, "id", source.keys(FOOD_ORDERS)))
     changes = latest_values(admission.accepted(judged), "id", EDITABLE_COLUMNS)
+    rewrite = Rewrite.of(source, FOOD_ORDERS, [("id", changes.select("id"))])
+    edited = update_by_key(rewrite.rows, changes, "id", EDITABLE_COLUMNS)
+    write_edits(store, rewrite, edited, judged)
     orders = update_by_key(source.rows(FOOD_ORDERS), changes, "id", EDITABLE_COLUMNS)
-    store.write_all(
-        {
-            FOOD_ORDERS.name: orders.select(*FOOD_ORDERS.names),
-            quarantine_of(FOOD_ORDERS.name): refused_requests(judged),
-        }
-    )
     return orders.selectExpr("id", *EDITABLE_COLUMNS, "coalesce(n_edits, 0) AS n_updates")
 
 
@@ -65,7 +62,7 @@ def delete_orders_cascade(
     source, store = open_folders(spark, input_dir, output_dir)
     db = read_database(source, FOOD_ORDERS, ORDER_ITEMS)
     deleted = referential.deleted_keys(requested_deletes(source, db, FOOD_ORDERS)[FOOD_ORDERS])
-    write_database(store, referential.apply_deletes(db, {FOOD_ORDERS: deleted}))
+    write_deletes(source, store, db, {FOOD_ORDERS: deleted})
 
     lines = source.delivered(ORDER_ITEMS).select("id", "order_id")
     removed = {

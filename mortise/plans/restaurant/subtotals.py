@@ -14,6 +14,7 @@ from mortise.functions.money import wide_line_amount
 from mortise.operators.documents import sound_documents
 from mortise.operators.joins import lookup, union_all
 from mortise.schemas.restaurant import FOOD_ORDERS, LINE_EDIT, MAX_CENTS, ORDER_ITEMS
+from mortise.sources.rewrite import Rewrite
 from mortise.sources.scratch import materialize, materialize_all
 from mortise.sources.source import Source, open_folders
 
@@ -66,8 +67,9 @@ def refresh_order_subtotals(
     batch = source.delivered(ORDER_ITEMS).where(F.col("sent_at") >= instant(batch_start))
     lines = source.rows_for(ORDER_ITEMS, "order_id", batch.select("order_id"), *AMOUNT_COLUMNS)
     totals = materialize(order_totals(lines))
+    rewrite = Rewrite.of(source, FOOD_ORDERS, [("id", totals.select("order_id"))])
+    rewrite.write(store, refresh_subtotals(rewrite.rows, totals))
     orders = refresh_subtotals(source.rows(FOOD_ORDERS), totals)
-    store.write(FOOD_ORDERS.name, orders.drop("outcome"))
     return orders.selectExpr("id AS order_id", "outcome", "subtotal_cents")
 
 

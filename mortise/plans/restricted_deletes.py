@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mortise.operators import referential
 from mortise.operators.joins import union_all
-from mortise.plans.writing import read_database, write_database
+from mortise.plans.writing import read_database, write_deletes
 from mortise.schemas.campus import COURSES, SECTIONS, TERMS
 from mortise.schemas.restaurant import DINERS, FOOD_ORDERS, MENU_ITEMS, ORDER_ITEMS, RESERVATIONS
 from mortise.schemas.tables import Table
@@ -36,7 +36,7 @@ def delete_parents_restrict(
 
     verdicts = in_parallel(spark, {table: partial(judge, table) for table in _PARENTS})
     deleted = {table: referential.deleted_keys(rows) for table, rows in verdicts.items()}
-    write_database(store, referential.apply_deletes(db, deleted))
+    write_deletes(source, store, db, deleted)
     return union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", "outcome", "n_references")
         for table, rows in verdicts.items()

@@ -13,6 +13,7 @@ from mortise.schemas.documents import Field
 from mortise.schemas.requests import APP_REQUESTS
 from mortise.schemas.tables import Table
 from mortise.session import in_parallel
+from mortise.sources.rewrite import Rewrite
 from mortise.sources.scratch import materialize
 from mortise.sources.source import Source
 from mortise.sources.store import Store
@@ -82,6 +83,36 @@ def write_database(store: Store, db: Mapping[Table, DataFrame]) -> dict[Table, D
     return {table: written[table.name] for table in db}
 
 
+def write_edits(store: Store, rewrite: Rewrite, changed: DataFrame, judged: DataFrame) -> None:
+    """Write the rows that replace those of ``rewrite``, and quarantine the refused requests."""
+    quarantine = quarantine_of(rewrite.table.name)
+    store.side_by_side(
+        {
+            rewrite.table.name: partial(rewrite.write, store, changed),
+            quarantine: partial(store.write, quarantine, refused_requests(judged)),
+        }
+    )
+
+
+def write_deletes(
+    source: Source, store: Store, db: Mapping[Table, DataFrame], deleted: Mapping[Table, DataFrame]
+) -> None:
+    """Carry judged deletes through the source's tables, writing only the files that they reach."""
+    reached = referential.reached_by_deletes(db, deleted)
+
+    def divide(table: Table) -> Rewrite:
+        if not table.landed:
+            return Rewrite(table, db[table])
+        return Rewrite.of(source, table, reached[table])
+
+    rewrites = in_parallel(source.spark, {table: partial(divide, table) for table in reached})
+    touched = {table: rewrite.rows for table, rewrite in rewrites.items()}
+    changed = referential.apply_deletes({**db, **touched}, deleted)
+    store.side_by_side(
+        {table: partial(rewrites[table].write, store, rows) for table, rows in changed.items()}
+    )
+
+
 def requested_deletes(
     source: Source, db: Mapping[Table, DataFrame], *tables: Table
 ) -> dict[Table, DataFrame]:

@@ -60,10 +60,14 @@ class Source:
         if not table.feed:
             return False
         loaded = Store(self.spark, self.folder).versions_without_copies(table.name)
-        return len(paths) > 1 or paths[0] not in loaded
+        return paths[-1] not in loaded
 
     def _once_each(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.distinct() if self._scan(table).may_have_copies else rows
+        return rows.distinct() if self.may_have_copies(table) else rows
+
+    def may_have_copies(self, table: Table) -> bool:
+        """Tell whether the table is a feed that no job has freed of its repeated rows yet."""
+        return self._scan(table).may_have_copies
 
     def delivered(self, table: Table) -> DataFrame:
         """Read a table as it was delivered, with every copy of a repeated row.

@@ -76,8 +76,10 @@ class Store:
         return [*json.loads(files.read_bytes(self.spark, f"{own}/{_APPENDS_TO}")), own]
 
     def read(self, name: str) -> DataFrame:
-        """Read the current version of a Parquet table."""
-        return self.spark.read.parquet(*self.parts(name))
+        """Read the current version of a Parquet table, with the columns of its newest files."""
+        *shared, own = self.parts(name)
+        newest = self.spark.read.parquet(own)
+        return self.spark.read.schema(newest.schema).parquet(*shared, own) if shared else newest
 
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read the current version of a JSON export; a line that does not fit is an error."""
