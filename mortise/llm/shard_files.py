@@ -3,8 +3,13 @@
 A task writes under a temporary name and renames the finished file, so a lost executor leaves no
 half file under a final name, and a repeated task replaces its file by the same bytes. A folder is
 complete once Spark has committed its manifest, and readers open only what the manifest lists.
+
+A folder that is marked with the *origin* of its rows also gets a receipt for each finished shard.
+A run with the same origin and settings goes on there, and shuffles only the other shards' rows.
 """
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,11 +24,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mortise.llm.tasks import Batches, map_batches
+from mortise.operators.joins import lookup
 from mortise.operators.ordering import running_sum
 from mortise.sources import files
 
 MANIFEST = "manifest"
+RECEIPTS = "receipts"
 
+_ORIGIN_MARK = "_from-"
 _LOWEST_KEY = -(2**63)
 
 
@@ -55,26 +63,41 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system.move(temporary, f"{path}/{name}")
 
 
-def new_folder(spark: SparkSession, folder: str) -> str:
-    """Create an output folder and return its full location. One that holds anything is refused."""
+def new_folder(
+    spark: SparkSession, folder: str, origin: str | None = None, *settings: object
+) -> str:
+    """Create an output folder and return its full location.
+
+    One that holds anything is refused, unless it was begun with this ``origin`` and ``settings``.
+    """
     folder = files.qualified(spark, str(folder))
-    if files.glob(spark, folder, "*"):
+    digest = hashlib.sha256(repr((origin, settings)).encode()).hexdigest()
+    mark = f"{folder}/{_ORIGIN_MARK}{digest}"
+    if files.glob(spark, folder, "*") and not files.exists(spark, mark):
         raise FileExistsError(f"{folder} is not empty.")
     files.make_folder(spark, folder)
+    if origin:
+        files.make_empty_file(spark, mark)
+        files.make_folder(spark, f"{folder}/{RECEIPTS}")
     return folder
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether the folder's manifest is committed."""
+    return files.exists(spark, f"{folder}/{MANIFEST}/_SUCCESS")
+
+
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read the manifest of a complete folder."""
-    if not files.exists(spark, f"{folder}/{MANIFEST}/_SUCCESS"):
+    """Read the manifest of a complete folder. An entry that a stopped run wrote too counts once."""
+    if not is_complete(spark, folder):
         raise FileNotFoundError(f"{folder} has no committed manifest.")
-    return spark.read.schema(schema).json(f"{folder}/{MANIFEST}", mode="FAILFAST")
+    return spark.read.schema(schema).json(f"{folder}/{MANIFEST}", mode="FAILFAST").distinct()
 
 
 def commit_manifest(entries: DataFrame, folder: str) -> DataFrame:
     """Write the manifest as JSON Lines, which completes the folder, and return it as written."""
     writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.json(f"{folder}/{MANIFEST}")
+    writer.json(f"{folder}/{MANIFEST}", mode="append")
     return read_manifest(entries.sparkSession, folder, entries.schema.toDDL())
 
 
@@ -106,8 +129,14 @@ def _runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
             yield int(shards[start]), batch.slice(start, end - start)
 
 
+def _write_receipt(folder: str, shard: int, entries: pa.RecordBatch) -> None:
+    with new_file(folder, f"{shard:06d}.json") as stream:
+        stream.write(json.dumps({"shard": shard, "entries": entries.to_pylist()}).encode())
+
+
 def write_sorted_shards(
     rows: DataFrame,
+    folder: str,
     order_by: Sequence[str],
     bounds: np.ndarray,
     write: Callable[[int, Batches], list[dict]],
@@ -116,9 +145,12 @@ def write_sorted_shards(
     """Shuffle the rows once, and stream each shard to ``write`` in ascending order, nulls first.
 
     ``order_by`` begins with the key of ``bounds``. ``write`` takes the shard's number and rows and
-    returns entries for the manifest, which have ``schema`` and make up the lazy result.
+    returns entries for the manifest, which have ``schema`` and make up the lazy result. Shards with
+    a receipt in ``folder`` are not written again; their entries are taken from it.
     """
-    shared_bounds = rows.sparkSession.sparkContext.broadcast(bounds)
+    spark, receipts = rows.sparkSession, f"{folder}/{RECEIPTS}"
+    resumable = files.exists(spark, receipts)
+    shared_bounds = spark.sparkContext.broadcast(bounds)
     entry = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf("int")
@@ -128,11 +160,18 @@ def write_sorted_shards(
 
     def task(batches: Batches) -> Batches:
         for shard, runs in groupby(_runs(batches), key=lambda run: run[0]):
-            yield pa.RecordBatch.from_pylist(write(shard, (batch for _, batch in runs)), entry)
-
-    in_order = (
-        rows.withColumn("shard", shard_of(order_by[0]))
-        .repartitionById(len(bounds) + 1, "shard")
-        .sortWithinPartitions(*order_by)
-    )
-    return map_batches(in_order, task, schema)
+            entries = pa.RecordBatch.from_pylist(write(shard, (batch for _, batch in runs)), entry)
+            if resumable:
+                _write_receipt(receipts, shard, entries)
+            yield entries
+
+    def written(placed: DataFrame) -> DataFrame:
+        in_order = placed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(*order_by)
+        return map_batches(in_order, task, schema)
+
+    placed = rows.withColumn("shard", shard_of(order_by[0]))
+    if not (paths := files.glob(spark, receipts, "[0-9]*.json")):
+        return written(placed)
+    done = spark.read.json(paths, f"shard int, entries array<struct<{schema}>>", mode="FAILFAST")
+    remaining = lookup(placed, done.select("shard"), "shard", "left_anti").select(*placed.columns)
+    return written(remaining).union(done.select(F.inline("entries")))

@@ -113,6 +113,7 @@ def write_token_store(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = 32 * 2**20,
+    origin: str | None = None,
 ) -> DataFrame:
     """Tokenise whole texts into a new ``folder`` in ascending order of id; return its manifest.
 
@@ -120,17 +121,23 @@ def write_token_store(
     the documents of about ``shard_bytes`` of text. Documents without an id come first, those with
     equal ids are ordered by their text, and repeated rows are all stored. Other columns are
     ignored, and no rows give an empty manifest.
+
+    Given an ``origin`` that identifies the rows, such as a fingerprint of their files, a second
+    call with the same arguments tokenises only the shards that the first one did not finish.
     """
     if not 0 <= end_id < 2**32:
         raise ValueError("The end id must fit 32 bits without a sign.")
-    definition = read_tokenizer(tokenizer_file)
-    folder = shard_files.new_folder(docs.sparkSession, folder)
+    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
+    settings = definition, end_id, id_column, text_column, shard_bytes
+    folder = shard_files.new_folder(spark, folder, origin, *settings)
+    if shard_files.is_complete(spark, folder):
+        return shard_files.read_manifest(spark, folder, MANIFEST_SCHEMA)
     docs = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("doc_id", "text")
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_DOCUMENT
     bounds = shard_files.shard_bounds(docs, "doc_id", weight, shard_bytes)
-    writer = _ShardWriter(folder, definition, end_id)
+    writer, order = _ShardWriter(folder, definition, end_id), ["doc_id", "text"]
     entries = materialize(
-        shard_files.write_sorted_shards(docs, ["doc_id", "text"], bounds, writer, _ENTRY_SCHEMA)
+        shard_files.write_sorted_shards(docs, folder, order, bounds, writer, _ENTRY_SCHEMA)
     )
     ends = running_sum(entries, "end", F.col("n_tokens"), [], ["file"])
     manifest = ends.select(*entries.columns, F.expr("end - n_tokens AS start"))

@@ -144,6 +144,7 @@ def write_warc(
     shard_bytes: int = 64 * 2**20,
     file_bytes: int = 16 * 2**20,
     compression_level: int = 4,
+    origin: str | None = None,
 ) -> DataFrame:
     """Write a record per row to a new ``folder``, and return the committed manifest.
 
@@ -156,8 +157,16 @@ def write_warc(
     URL, such as a line break, is percent-encoded. Pages without an id come first and neither
     revisit nor are revisited. A repeated row gives the same record again. Other columns are
     ignored, and no rows give an empty manifest.
+
+    Given an ``origin`` that identifies the rows, such as a fingerprint of their files, a second
+    call with the same arguments finishes the folder that the first one began.
     """
-    folder = shard_files.new_folder(pages.sparkSession, folder)
+    spark, date = pages.sparkSession, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    columns = id_column, url_column, payload_column
+    sizes = min_revisit_bytes, shard_bytes, file_bytes, compression_level
+    folder = shard_files.new_folder(spark, folder, origin, columns, date, sizes)
+    if shard_files.is_complete(spark, folder):
+        return shard_files.read_manifest(spark, folder, MANIFEST_SCHEMA)
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     pages = pages.select(
         F.col(id_column).cast("bigint").alias("page_id"),
@@ -189,10 +198,11 @@ def write_warc(
         "digest",
         F.when(revisits, F.col("original")).alias("refers_to"),
     )
-    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = _ShardWriter(folder, date, file_bytes, compression_level)
     order = ["page_id", "digest", "url"]
-    entries = shard_files.write_sorted_shards(records, order, bounds, writer, MANIFEST_SCHEMA)
+    entries = shard_files.write_sorted_shards(
+        records, folder, order, bounds, writer, MANIFEST_SCHEMA
+    )
     return shard_files.commit_manifest(entries, folder)
 
 

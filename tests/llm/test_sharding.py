@@ -64,7 +64,10 @@ def test_the_job_writes_every_document_to_its_shard(spark, data_dir, tmp_path):
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 4
 
     again = shard_documents(spark, str(data_dir / "sf0.001"), str(tmp_path), n_shards=4)
-    assert rows_of(again) == rows_of(result) and (tmp_path / "shards-2").exists()
+    assert rows_of(again) == rows_of(result) and not (tmp_path / "shards-2").exists()
+    more = shard_documents(spark, str(data_dir / "sf0.001"), str(tmp_path), n_shards=5)
+    assert more.select("shard").distinct().count() == 5 and (tmp_path / "shards-2").exists()
+    assert rows_of(again) == rows_of(result)
 
 
 def test_the_table_equals_taking_turns_with_written_out_preferences():
