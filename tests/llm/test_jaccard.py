@@ -10,8 +10,7 @@ import pytest
 from mortise.llm.jaccard import drop_near_duplicates, join, similar_pairs, similarity_groups
 from mortise.llm.jaccard.segments import Bands
 from mortise.llm.ragged import Ragged, offsets_of
-from mortise.sources import files
-from mortise.sources.scratch import shared_folder
+from mortise.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support.frames import assert_same_rows, rows_of, tuples
 
@@ -115,17 +114,15 @@ def test_texts_on_one_template_visit_only_the_blocks_that_can_link_them(spark, m
     assert sum(n_visits) < 700
 
 
-def scratch_tables(spark) -> set[str]:
-    return set(files.glob(spark, shared_folder(spark), "*/*/_SUCCESS"))
-
-
-def test_a_pair_exactly_at_the_threshold_is_linked_and_only_the_result_is_kept(spark):
-    before = scratch_tables(spark)
+def test_a_pair_exactly_at_the_threshold_is_linked_and_only_the_result_is_kept(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     sizes = [("a", 17), ("a", 20), ("b", 84), ("b", 99)]
     texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]
     groups = similarity_groups(documents(spark, texts), 1, 0.85)
     assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
-    assert len(scratch_tables(spark) - before) == 1
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
 
 
 def test_one_of_each_group_stays_among_odd_rows(spark):
