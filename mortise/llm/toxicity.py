@@ -270,7 +270,10 @@ def train_toxicity(
         _train_dictionaries(words, all_counts - counts[:, fold], all_totals - totals[fold], *sizes)
         for fold in range(_FOLDS)
     ]
-    dictionaries = _train_dictionaries(words, all_counts, all_totals, *sizes)
+    # The calibration cannot speak for a word that none of its dictionaries holds.
+    contents = b"".join(found.ordinary + found.toxic for found in without_fold)
+    tried = np.isin(words, np.frombuffer(contents, np.int64))
+    dictionaries = _train_dictionaries(words[tried], all_counts[tried], all_totals, *sizes)
     scale = _window_scale(words, counts, all_totals, without_fold)
     return ToxicityModel(dictionaries, scale, _calibrate(labelled, without_fold, scale))
 
