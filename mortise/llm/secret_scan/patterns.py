@@ -30,13 +30,17 @@ _RULES = {
 KINDS = tuple(_RULES)
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Return each text's matches, kind by kind: leftmost first, and not overlapping in a kind."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Return each text's matches, kind by kind: leftmost first, and not overlapping in a kind.
+
+    The span of an assignment is its value or, with ``whole_matches``, starts at its name.
+    """
+    group = 0 if whole_matches else 1
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in _RULES.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)):
             matches = re.finditer(pattern, text_at(texts, row), re.ASCII)
-            spans[row] += [Span(kind, *each.span(1)) for each in matches if len(each[1]) >= least]
+            spans[row] += [Span(kind, *hit.span(group)) for hit in matches if len(hit[1]) >= least]
     return spans
 
 

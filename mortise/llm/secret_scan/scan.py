@@ -92,10 +92,10 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     return spans
 
 
-def secret_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
+def secret_spans(texts: pa.Array, tagger: Tagger, whole_matches: bool = False) -> list[list[Span]]:
     """Return each text's matches, and its tagged spans that reach beyond them, in order."""
     found = []
-    for matched, tagged in zip(pattern_spans(texts), _tagged_spans(texts, tagger)):
+    for matched, tagged in zip(pattern_spans(texts, whole_matches), _tagged_spans(texts, tagger)):
         spans, covered = [], 0
         for span in sorted(matched + tagged, key=lambda span: span.start):
             if span.kind != TAGGED or span.end > covered:
@@ -105,17 +105,21 @@ def secret_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     return found
 
 
-def find_secrets(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: Tagger, text_column: str = "text", *, whole_matches: bool = False
+) -> DataFrame:
     """Replace each row's text by ``secrets``, an array of ``(kind, start, end)``.
 
     Places count code points and leave out the end. Every match of a pattern is listed, under the
     kinds ``assign``, ``access`` and ``hex``, and the tagger adds spans of the kind ``tagged``.
     They are ordered by start, and then by kind as named here. Texts are searched whole, and a
     null or empty one has no secrets. Other columns pass through, but for one named ``secrets``.
+
+    An ``assign`` span is the assigned value or, with ``whole_matches``, starts at the name.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(secret_spans(texts, tagger), _SPANS)]
+        return [pa.array(secret_spans(texts, tagger, whole_matches), _SPANS)]
 
     added = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return derive_columns(docs, text_column, find, added)

@@ -23,11 +23,11 @@ HEX = "0123456789abcdef" * 2
 RANDOM = "q7Xk2Lm9Zr4Tb8Vn1Hs6Wd3Yc5Pf0JgAe2Ui"
 
 
-def plainly(text: str) -> list[tuple]:
+def plainly(text: str, whole_matches: bool = False) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in [*rules, ("hex", "[0-9a-f]+", 0, 32)]
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -179,8 +179,25 @@ def test_the_job_keeps_every_match_of_the_patterns(spark, data_dir):
     rows = rows_of(scan_for_secrets(spark, str(data_dir / "sf0.01")))
     assert [row[0] for row in rows] == sorted(texts)
     for doc_id, *counts, digest, spans in rows:
-        base = sorted(plainly(texts[doc_id]), key=lambda span: span[1])
+        base = sorted(plainly(texts[doc_id], whole_matches=True), key=lambda span: span[1])
         spelled = [":".join(map(str, span)) for span in base]
         assert counts == [[span[0] for span in base].count(k) for k in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(spelled).encode()).hexdigest()
         assert set(spelled) <= set(spans.split(","))
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f'😀\0Token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43"),
+        (f"api_key:AKIA{'A1' * 6}\r\n", (1, 1, 0), "assign:0:24,access:8:24"),
+        (f"passwd=1234567 AKIA{'B' * 11} {HEX[1:]}", (0, 0, 0), ""),
+        ("", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[:5] for row in rows_of(scan_for_secrets(spark, str(tmp_path)))] == [
+        (number, *counts, hashlib.sha256(base.encode()).hexdigest())
+        for number, (_, counts, base) in enumerate(cases)
+    ]
