@@ -1,8 +1,10 @@
 """The net row changes between two versions of a table, and bringing a copy up to date with them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSERTED, DELETED, UPDATED = "inserted", "deleted", "updated"
@@ -14,19 +16,34 @@ def diff_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str])
     ``key`` must be unique in both versions. Only the ``compared`` columns count, and null equals
     only null. ``changed_columns`` names those of an updated row that differ, in alphabetical order.
     """
-    before, after = (rows.select(key, F.struct(*old.columns)) for rows in (old, new))
-    differing = (F.expr(f"IF(before.`{c}` <=> after.`{c}`, NULL, '{c}')") for c in sorted(compared))
-    change = (
-        F.when(F.isnull("before"), INSERTED).when(F.isnull("after"), DELETED).otherwise(UPDATED)
-    )
-    listed = F.when(F.col("change") == UPDATED, F.concat_ws(",", *differing))
+    # Most rows are unchanged, so they are joined and compared as plain columns, with the key once.
+    # Only those that differ are packed and described.
+    values = [name for name in old.columns if name != key]
+
+    def side(rows: DataFrame, version: str) -> DataFrame:
+        return rows.select(key, *values, F.lit(True).alias(f"_in{version}")).alias(version)
+
+    def value(version: str, name: str) -> Column:
+        return F.col(key) if name == key else F.col(f"{version}.`{name}`")
+
+    def packed(version: str) -> Column:
+        row = F.struct(*(value(version, name).alias(name) for name in old.columns))
+        return F.when(F.col(f"_in{version}"), row)
+
+    differs = {name: ~value("_old", name).eqNullSafe(value("_new", name)) for name in compared}
+    inserted, deleted = F.isnull("_in_old"), F.isnull("_in_new")
+    listed = F.concat_ws(",", *(F.when(differs[name], name) for name in sorted(compared)))
     return (
-        before.toDF(key, "before")
-        .join(after.toDF(key, "after"), key, "full")
-        .withColumn("change", change)
-        .withColumn("changed_columns", listed)
-        .where("changed_columns IS DISTINCT FROM ''")
-        .select(key, "change", "changed_columns", "before", "after")
+        side(old, "_old")
+        .join(side(new, "_new"), key, "full")
+        .where(reduce(or_, differs.values(), inserted | deleted))
+        .select(
+            key,
+            F.when(inserted, INSERTED).when(deleted, DELETED).otherwise(UPDATED).alias("change"),
+            F.when(~inserted & ~deleted, listed).alias("changed_columns"),
+            packed("_old").alias("before"),
+            packed("_new").alias("after"),
+        )
     )
 
 
