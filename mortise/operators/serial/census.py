@@ -1,5 +1,8 @@
 """What a log can notice of the stored rows, gathered once so that no pass reads the tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +30,44 @@ def named_cells(db: Database, steps: DataFrame) -> DataFrame:
     return materialize(union_all([named, *found]).distinct())
 
 
-def named_ids(named: DataFrame, table: Table) -> DataFrame:
-    """Return the ids of one table among :func:`named_cells`."""
-    slots = named.where(F.col("cell").startswith(f"{table.name}/"))
-    return slots.select(cells.id_in(F.col("cell")).alias(table.key))
+def named_ids(named: DataFrame, db: Database) -> Database:
+    """Return each table's ids among :func:`named_cells`.
+
+    Each list is a table of its own, so a short one is broadcast however long the others are.
+    """
+
+    def ids_of(table: Table) -> DataFrame:
+        slots = named.where(F.col("cell").startswith(f"{table.name}/"))
+        return slots.select(cells.id_in(F.col("cell")).alias(table.key))
+
+    return dict(zip(db, materialize_all(*map(ids_of, db))))
+
 
+def _merge_alike(table: Table, rows: DataFrame, ids: Database) -> DataFrame:
+    """Blank the references that the log does not name, and count the rows that are then alike.
 
-def _noticed(table: Table, rows: DataFrame, named: DataFrame) -> DataFrame:
-    rows = flag_matches(rows, table.key, named_ids(named, table), "_named")
+    A row stays apart if it is ``_named``, or if all parents in one of its unique keys are.
+    This works on the ids as numbers, so that cells need be spelled only for what is left.
+    """
+    rows = flag_matches(rows, table.key, ids[table], "_named")
     for link in table.foreign_keys:
-        rows = flag_matches(rows, link.column, named_ids(named, link.parent), "_known")
+        rows = flag_matches(rows, link.column, ids[link.parent], "_known")
         rows = rows.withColumn(link.column, F.expr(f"IF(_known, {link.column}, NULL)"))
         rows = rows.drop("_known")
+    links = [link.column for link in table.foreign_keys]
+    claimable = (
+        " AND ".join(["true", *(f"{name} IS NOT NULL" for name in key if name in links)])
+        for key in table.unique
+    )
+    apart = F.expr(" OR ".join(["_named", *claimable]))
+    own = dict.fromkeys(name for key in [[table.key], *table.unique] for name in key)
+    kept = [F.when(apart, F.col(name)).alias(name) for name in own if name not in links]
+    matters = reduce(or_, map(F.isnotnull, links), apart)
+    return rows.where(matters).groupBy("_named", *links, *kept).agg(F.count("*").alias("n_rows"))
+
+
+def _noticed(table: Table, rows: DataFrame, named: DataFrame, ids: Database) -> DataFrame:
+    rows = _merge_alike(table, rows, ids)
     flags = [f"_wanted{number}" for number in range(len(table.unique))]
     for key, flag in zip(table.unique, flags):
         rows = flag_matches(
@@ -55,16 +84,16 @@ def _noticed(table: Table, rows: DataFrame, named: DataFrame) -> DataFrame:
         described.withColumn("slot", slot)
         .where("slot IS NOT NULL OR size(ties) > 0")
         .groupBy("slot", "tokens", "ties")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows"))
         .withColumn("row", F.coalesce("slot", F.concat(F.lit(table.name), F.to_json("ties"))))
     )
 
 
-def take_census(db: Database, named: DataFrame) -> DataFrame:
+def take_census(db: Database, named: DataFrame, ids: Database) -> DataFrame:
     """Return ``(row, born, n_rows, slot, tokens, ties)`` for the stored rows that can matter.
 
     A row matters in itself if the log names its id or could claim one of its tokens. Otherwise it
     only counts as a child, and all children of the same named parents are one entry.
     """
-    parts = materialize_all(*(_noticed(table, rows, named) for table, rows in db.items()))
+    parts = materialize_all(*(_noticed(table, rows, named, ids) for table, rows in db.items()))
     return union_all(parts).withColumn("born", F.lit(BEFORE_THE_LOG).cast("bigint"))

@@ -10,9 +10,11 @@ from mortise.operators.merge import latest_values, update_by_key
 from mortise.operators.serial.replay import (
     APPLIED,
     SerialReplay,
+    by_first_id,
+    fates_in,
     fates_of,
     meet_fates,
-    with_row_names,
+    meet_stored_fates,
 )
 from mortise.operators.serial.stretches import STRETCH_STEPS
 from mortise.plans.campus.load import load_campus
@@ -42,22 +44,39 @@ _RESULT = ("request_id", "outcome", "id", "subtotal_cents", "n_children")
 
 
 def _current_rows(
-    table: Table, stored: DataFrame, requests: OfficeRequests, verdicts: DataFrame
-) -> DataFrame:
-    """Return the stored and the inserted rows, named as in the verdicts and with their updates."""
+    table: Table,
+    stored: DataFrame,
+    requests: OfficeRequests,
+    verdicts: DataFrame,
+    subtotals: DataFrame,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Return the stored rows and any inserted ones, with their updates and subtotals.
+
+    An inserted ``row`` is named as in the verdicts, and a stored one goes by its first id.
+    """
     applied = verdicts.where("applied").where(F.col("target") == table.name)
-    applied, rows = applied.select(*STEP_KEY, "row", "parents"), with_row_names(table, stored)
-    if table in INSERT_PAYLOADS:
-        rows = rows.unionByName(requests.new_rows(table).join(applied, STEP_KEY).drop(*STEP_KEY))
+    applied, changes = applied.select(*STEP_KEY, "row", "parents"), []
     if table in UPDATE_PAYLOADS:
         columns = [field.name for field in UPDATE_PAYLOADS[table]]
         edits = requests.valid(table, "UPDATE").join(applied, STEP_KEY)
-        rows = update_by_key(rows, latest_values(edits, "row", columns, STEP_KEY), "row", columns)
-    return rows
-
-
-def _with_subtotals(orders: DataFrame, subtotals: DataFrame) -> DataFrame:
-    last = subtotals.groupBy("account").agg(F.max_by("subtotal_cents", "at")).toDF("row", "last")
+        latest = latest_values(edits, "row", columns, STEP_KEY)
+        changes.append((lambda rows, own: update_by_key(rows, own, "row", columns), latest))
+    if table is FOOD_ORDERS:
+        last = subtotals.groupBy("account").agg(F.max_by("subtotal_cents", "at"))
+        changes.append((_with_subtotals, last.toDF("row", "last")))
+
+    stored = stored.withColumn("row", F.col(table.key))
+    for change, facts in changes:
+        stored = change(stored, by_first_id(facts))
+    if table not in INSERT_PAYLOADS:
+        return stored, None
+    inserted = requests.new_rows(table).join(applied, STEP_KEY).drop(*STEP_KEY)
+    for change, facts in changes:
+        inserted = change(inserted, facts)
+    return stored, inserted
+
+
+def _with_subtotals(orders: DataFrame, last: DataFrame) -> DataFrame:
     refreshed = orders.join(last, "row", "left")
     return refreshed.withColumn("subtotal_cents", F.coalesce("last", "subtotal_cents"))
 
@@ -99,12 +118,14 @@ def _replay(source: Source, store: Store, origin: str, stretch_steps: int) -> No
     ledger = OrderLedger(replay)
     verdicts = replay.settle(ledger.objections, store.folder(f"progress/{origin}"))
     fates, subtotals = materialize_all(fates_of(verdicts), ledger.subtotals(verdicts))
+    stored_fates = store.side_by_side({t: partial(by_first_id, fates_in(t, fates)) for t in TABLES})
 
     def write_table(table: Table) -> None:
-        rows = _current_rows(table, replay.db[table], requests, verdicts)
-        if table is FOOD_ORDERS:
-            rows = _with_subtotals(rows, subtotals)
-        store.write(table.name, meet_fates(table, rows, fates).select(*table.names))
+        stored, inserted = _current_rows(table, replay.db[table], requests, verdicts, subtotals)
+        rows = meet_stored_fates(table, stored, stored_fates).select(*table.names)
+        if inserted is not None:
+            rows = rows.union(meet_fates(table, inserted, fates).select(*table.names))
+        store.write(table.name, rows)
         store.mark_without_copies(table.name)
         store.stamp(table.name, origin)
 

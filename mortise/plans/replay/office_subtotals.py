@@ -12,7 +12,7 @@ from mortise.operators.joins import flag_matches, lookup, union_all
 from mortise.operators.ledger import excessive_additions, running_totals
 from mortise.operators.ordering import running_max
 from mortise.operators.serial import cells
-from mortise.operators.serial.census import BEFORE_THE_LOG, named_ids
+from mortise.operators.serial.census import BEFORE_THE_LOG
 from mortise.operators.serial.replay import APPLIED, SerialReplay
 from mortise.plans.restaurant.lines import OVERFLOW
 from mortise.schemas.restaurant import FOOD_ORDERS, MAX_CENTS, ORDER_ITEMS
@@ -23,19 +23,16 @@ class OrderLedger:
     """The orders that a replay can reach as accounts, with their lines as items."""
 
     def __init__(self, replay: SerialReplay):
-        lines = replay.db[ORDER_ITEMS]
-        lines = flag_matches(lines, "id", named_ids(replay.named, ORDER_ITEMS), "named")
-        reached = lines.where("named").select("order_id").union(
-            named_ids(replay.named, FOOD_ORDERS)
-        )
-        reached = materialize(reached.distinct())
+        lines, named = replay.db[ORDER_ITEMS], replay.named_ids[ORDER_ITEMS]
+        reached = lines.join(named, "id", "left_semi").select("order_id")
+        reached = materialize(reached.union(replay.named_ids[FOOD_ORDERS]).distinct())
         self._orders = replay.db[FOOD_ORDERS].join(reached.toDF("id"), "id", "left_semi")
 
         # The lines of an order that no request names never change, and are a single item.
         account = cells.slot(FOOD_ORDERS, "order_id")
         item = F.when(F.col("named"), cells.slot(ORDER_ITEMS, "id")).otherwise("others")
         self._stored = materialize(
-            lookup(lines, reached, "order_id", "left_semi")
+            flag_matches(lookup(lines, reached, "order_id", "left_semi"), "id", named, "named")
             .groupBy(account.alias("account"), item.alias("item"), "named")
             .agg(
                 F.sum(wide_line_amount()).alias("amount"), F.max("unit_price_cents").alias("price")
