@@ -4,6 +4,9 @@ A row that has to wait is appended to its table's ``held`` rows, and never rewri
 stored only once, so a batch need only reconsider the held rows that name a parent which it stored
 itself. These joins run on each batch as a table, where Spark can split a very common parent between
 tasks; a join of two streams would keep all its children in one.
+
+Every row that has arrived is stored, held or quarantined, so those tables tell which ids have come
+before, and the stream needs no state of its own.
 """
 
 from collections.abc import Sequence
@@ -26,9 +29,12 @@ from mortise.streaming.tables import BatchTable
 STORED, WAITING = "stored", "waiting"
 
 
+def _matching(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys.toDF(column).distinct(), column, "left_semi")
+
+
 def _among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    keys = keys.toDF(column).distinct()
-    return lookup(rows_near_keys(rows, column, keys), keys, column, "left_semi")
+    return _matching(rows_near_keys(rows, column, keys.toDF(column)), column, keys)
 
 
 class ReferenceGate:
@@ -52,15 +58,19 @@ class ReferenceGate:
         arrivals = union_all(
             rows.withColumn("_table", F.lit(t.name)) for t, rows in streams.items()
         )
-        catch_up(arrivals.dropDuplicates(["_table", "id"]), self.store, "references", self._admit)
+        catch_up(arrivals, self.store, "references", self._admit)
 
     def outcomes(self) -> DataFrame:
         """Return ``(table_name, id, outcome, waits_for)`` for every row that has arrived."""
         parts = []
         for table in self.tables:
-            stored = self.stored[table].read()
-            parents = {link.column: self._keys(link.parent) for link in table.foreign_keys}
-            waiting = admission.accept_all(self.held[table].read().join(stored, "id", "left_anti"))
+            stored, held = self.stored[table].read(), self.held[table].read()
+            parents = {
+                link.column: _matching(self._keys(link.parent), "id", held.select(link.column))
+                for link in table.foreign_keys
+            }
+            released = _matching(stored.select("id"), "id", held.select("id"))
+            waiting = admission.accept_all(held.join(released, "id", "left_anti"))
             waiting = admission.refuse_orphans(waiting, parents, WAITING)
             own = [
                 stored.select("id", F.lit(STORED).alias("outcome")),
@@ -84,32 +94,59 @@ class ReferenceGate:
             steps = {t: partial(self._admit_table, t, batch, batch_id, just_stored) for t in ready}
             just_stored |= self.store.side_by_side(steps)
 
+    def _unseen(self, table: Table, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Return one row for each id that no earlier batch brought."""
+        rows = arrived.dropDuplicates(["id"])
+        if batch_id == 0:
+            return rows
+        stored, held, refused = (
+            kept[table].read(before=batch_id).select("id")
+            for kept in (self.stored, self.held, self.refused)
+        )
+        seen = _among(union_all([stored, held, refused]), "id", arrived.select("id"))
+        seen = seen.union(refused.where("id IS NULL")).toDF("_seen")
+        return rows.join(seen, F.expr("id <=> _seen"), "left_anti")
+
+    def _parent_keys(
+        self, parent: Table, wanted: DataFrame, batch_id: int, just_stored: dict[Table, DataFrame]
+    ) -> DataFrame:
+        """Return stored ids of ``parent``, among them all that are ``wanted``."""
+        if parent not in just_stored:
+            return _among(self.source.keys(parent), "id", wanted)
+        keys = just_stored[parent].select("id")
+        if batch_id == 0:
+            return keys
+        earlier = self.stored[parent].read(before=batch_id).select("id")
+        return keys.union(_among(earlier, "id", wanted))
+
     def _admit_table(
         self, table: Table, batch: DataFrame, batch_id: int, just_stored: dict[Table, DataFrame]
     ) -> DataFrame:
         arrived = batch.where(F.col("_table") == table.name).select(*table.names)
-        judged = admission.refuse_invalid(admission.accept_all(arrived), table)
-        new = in_declared_spelling(admission.accepted(judged), table).withColumn(
-            "_new", F.lit(True)
-        )
-        held = admission.accept_all(self.held[table].read(before=batch_id))
+        new = admission.accept_all(self._unseen(table, arrived, batch_id))
+        new = admission.refuse_invalid(new, table).withColumn("_new", F.lit(True))
+        held = self.held[table].read(before=batch_id)
         recalled = [
             _among(held, link.column, just_stored[link.parent].select("id"))
             for link in table.foreign_keys
-            if link.parent in just_stored
+            if batch_id > 0 and link.parent in just_stored
         ]
-        candidates = (
-            materialize(union_all([new, union_all(recalled).distinct()])) if recalled else new
-        )
+        if recalled:
+            recalled = [admission.accept_all(materialize(union_all(recalled).distinct()))]
+        children = union_all([arrived, *recalled])
         parents = {
-            link.column: _among(self._keys(link.parent), "id", candidates.select(link.column))
+            link.column: self._parent_keys(
+                link.parent, children.select(link.column), batch_id, just_stored
+            )
             for link in table.foreign_keys
         }
-        candidates = materialize(admission.refuse_orphans(candidates, parents, WAITING))
+        candidates = union_all([new, *recalled])
+        judged = materialize(admission.refuse_orphans(candidates, parents, WAITING))
+        outcome, spelled = F.col("outcome"), in_declared_spelling(judged, table)
         outputs = {
-            self.stored[table]: admission.accepted(candidates).select(*table.names),
-            self.held[table]: admission.refused(candidates).where("_new").select(*table.names),
-            self.refused[table]: admission.refused(judged),
+            self.stored[table]: admission.accepted(spelled).select(*table.names),
+            self.held[table]: spelled.where(outcome == WAITING).where("_new").select(*table.names),
+            self.refused[table]: judged.where(outcome == admission.INVALID).drop("_new"),
         }
         writes = {target: partial(target.write, rows, batch_id) for target, rows in outputs.items()}
         return self.store.side_by_side(writes)[self.stored[table]]

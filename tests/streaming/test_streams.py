@@ -180,3 +180,26 @@ def test_one_late_row_does_not_widen_the_read_of_a_batch(spark, store):
     batch = spark.createDataFrame([(500,), (9_000_000,), (9_000_200,)], "id bigint")
     near = [value for (value,) in rows_of(table.read_near(batch, 0, margin=100))]
     assert near == [400, 500, 600, *range(8_999_900, 9_000_400, 100)]
+
+
+def test_rows_delivered_again_count_once_without_keyed_state(spark, store, tmp_path):
+    def diner(number):
+        return number, "Ida Quill", "+999000", None, hours(0)
+
+    orders = [(1, 1, 1, "open"), (2, 2, 1, "OPEN"), (3, 3, 1, "OPEN"), (4, 1, 1, "LOST")]
+    orders = [(*order, 0, hours(0)) for order in [*orders, (None, 1, 1, "OPEN")]]
+    folder = make_input(tmp_path, diners=[diner(1)], food_orders=orders * 2)
+    stream_late_parents(spark, folder, store.root)
+    add_file(tmp_path / "input", "diners", [diner(1), diner(2)])
+    add_file(tmp_path / "input", "food_orders", orders)
+    assert rows_of(stream_late_parents(spark, folder, store.root)) == [
+        ("diners", 1, "stored", None),
+        ("diners", 2, "stored", None),
+        ("food_orders", 1, "stored", None),
+        ("food_orders", 2, "stored", None),
+        ("food_orders", 3, "waiting", "customer_id"),
+        ("food_orders", 4, "invalid", None),
+        ("food_orders", None, "invalid", None),
+    ]
+    assert rows_of(BatchTable(store, "food_orders").read(), "status") == [("OPEN",)] * 2
+    assert "state" not in os.listdir(tmp_path / "output" / "checkpoints" / "references")
