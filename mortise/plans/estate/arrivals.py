@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.documents import MALFORMED, sound_documents, with_unknown_fields
-from mortise.operators.joins import lookup
+from mortise.operators.joins import lookup_optional
 from mortise.operators.keys import assign_object_ids
 from mortise.plans.writing import append_rows, quarantine_of, refused_requests
 from mortise.schemas.documents import Collection, Field, Kind
@@ -38,7 +38,7 @@ def with_ids(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     The others get one that is made from the request's number, and so is the same on a rerun.
     """
     senders = accepted.dropna(subset="_id").groupBy("_id").agg(F.min("request_id").alias("_first"))
-    claimed = lookup(accepted, senders, "_id", "left")
+    claimed = lookup_optional(accepted, senders, "_id")
     own = claimed.withColumn("_id", F.expr("IF(request_id = _first, _id, NULL)")).drop("_first")
     return assign_object_ids(own, "request_id", stored)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.documents import sound_documents
-from mortise.operators.joins import flag_matches, union_all
+from mortise.operators.joins import lookup_optional, union_all
 from mortise.plans.estate.arrivals import as_stored, screen_documents, with_ids
 from mortise.plans.writing import quarantine_of, refused_requests
 from mortise.schemas.documents import Collection
@@ -56,10 +56,11 @@ def ingest_stream(
     def route(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("request_id IS NOT NULL")
         for name in ("_id", *unique):
-            values = batch.where(F.col("_field") == name).select("_debut")
-            rows = flag_matches(rows, name, values, f"_new_{name}")
+            values = batch.where(F.col("_field") == name)
+            values = values.selectExpr(f"_debut AS {name}", f"true AS _new_{name}")
+            rows = lookup_optional(rows, values, name)
         rows = rows.withColumn("_id", F.when(F.col("_new__id"), F.col("_id")))
-        known = {f"{n}: not unique": F.expr(f"{n} IS NOT NULL AND NOT _new_{n}") for n in unique}
+        known = {f"{n}: not unique": F.isnotnull(n) & F.isnull(f"_new_{n}") for n in unique}
         rows = materialize(admission.refuse(rows, admission.DUPLICATE, known))
         rows = admission.refuse_duplicates(rows, [(name,) for name in unique], "request_id")
         outputs = routes(with_ids(admission.accepted(rows)), rows)
