@@ -16,7 +16,7 @@ from mortise.functions.clock import utc_date
 from mortise.operators import documents
 from mortise.operators.constraints import row_rules
 from mortise.operators.first_come import losing_claimants
-from mortise.operators.joins import flag_matches, lookup, union_all
+from mortise.operators.joins import flag_matches, lookup, lookup_optional, union_all
 from mortise.operators.keys import assign_ids
 from mortise.schemas.documents import Field
 from mortise.schemas.tables import Attribute, Clock, Table
@@ -157,12 +157,26 @@ def _clash(key: Sequence[str]) -> str:
     return f"{','.join(key)}: not unique"
 
 
-def refuse_stored_keys(judged: DataFrame, keys: UniqueKeys, stored: DataFrame) -> DataFrame:
-    """Refuse rows that share a unique key with a stored row. Nulls never clash."""
+def _lookup_key(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], optional: str | None
+) -> DataFrame:
+    if list(key) == [optional]:
+        return lookup_optional(rows, per_key, optional)
+    return lookup(rows, per_key, key, "left")
+
+
+def refuse_stored_keys(
+    judged: DataFrame, keys: UniqueKeys, stored: DataFrame, optional: str | None = None
+) -> DataFrame:
+    """Refuse rows that share a unique key with a stored row. Nulls never clash.
+
+    ``optional`` names a key of one column that many rows leave null; it only bears on speed.
+    """
     columns, faults = judged.columns, {}
     for number, key in enumerate(keys):
         taken = _stored_among(stored, judged, key).distinct()
-        judged = lookup(judged, taken.withColumn(f"_taken{number}", F.lit(True)), key, "left")
+        taken = taken.withColumn(f"_taken{number}", F.lit(True))
+        judged = _lookup_key(judged, taken, key, optional)
         faults[_clash(key)] = F.col(f"_taken{number}")
     return refuse(judged, DUPLICATE, faults).select(*columns)
 
@@ -214,14 +228,18 @@ def unique_tokens(keys: UniqueKeys) -> Column:
 
 
 def refuse_duplicates_in_turn(
-    judged: DataFrame, keys: UniqueKeys, order: str, stored: DataFrame | None = None
+    judged: DataFrame,
+    keys: UniqueKeys,
+    order: str,
+    stored: DataFrame | None = None,
+    optional: str | None = None,
 ) -> DataFrame:
     """Refuse the rows that would fail if they were inserted one by one, in ``order``.
 
     Unlike in :func:`refuse_duplicates`, a row that loses one key does not block its other keys.
     """
     if stored is not None:
-        judged = materialize(refuse_stored_keys(judged, keys, stored))
+        judged = materialize(refuse_stored_keys(judged, keys, stored, optional))
     tokens = F.explode(unique_tokens(keys))
     claims = accepted(judged).select(order, tokens).toDF("claimant", "token")
     flagged = flag_matches(judged, order, losing_claimants(claims.dropna()), "_lost")

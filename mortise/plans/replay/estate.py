@@ -21,7 +21,7 @@ def _insert(replay: Replay, collection: Collection) -> DataFrame:
     judged = materialize(screen_documents(source.requests(collection.name, "INSERT"), collection))
     if collection.unique:
         judged = admission.refuse_duplicates_in_turn(
-            judged, collection.unique, "request_id", stored
+            judged, collection.unique, "request_id", stored, optional="_id"
         )
     documents = materialize(with_ids(admission.accepted(judged), stored))
     documents = as_stored(documents, collection, "request_id", "outcome")

@@ -33,3 +33,10 @@ def test_a_stream_joins_only_the_ids_that_were_sent(spark, store, tmp_path, join
     all_jobs()["stream_validated_inquiries"](spark, folder, store.root)
     assert rows_of(store.read("inquiries/group-0/batch-0"), "_id") == INQUIRY_IDS
     assert set(joined_without_id) == {0}
+
+
+def test_a_replay_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_without_id):
+    folder = make_input(tmp_path, app_requests=INQUIRIES + LISTINGS, listings=[stored_listing(7)])
+    outcomes = rows_of(all_jobs()["replay_write_log"](spark, folder), "request_id", "outcome")
+    assert outcomes == [(n, "duplicate" if n in (6, 8) else "accepted") for n in range(1, 9)]
+    assert set(joined_without_id) == {0}
