@@ -200,19 +200,24 @@ def _contested(
 
 
 def refuse_duplicates(
-    judged: DataFrame, keys: UniqueKeys, order: str, stored: DataFrame | None = None
+    judged: DataFrame,
+    keys: UniqueKeys,
+    order: str,
+    stored: DataFrame | None = None,
+    optional: str | None = None,
 ) -> DataFrame:
     """Refuse rows that share a unique key with a stored row or with an earlier candidate.
 
     The candidates are the rows accepted so far, and a lower ``order`` is earlier. Nulls never
     clash. ``judged`` is read once per key, so it should be cheap to read. Only the contested values
     are joined back to it; they are usually few, and then the whole rows are never shuffled.
+    ``optional`` is as in :func:`refuse_stored_keys`.
     """
     columns, faults = judged.columns, {}
     contested = materialize_all(*(_contested(accepted(judged), key, order, stored) for key in keys))
     for number, (key, values) in enumerate(zip(keys, contested)):
         holders = f"_holders{number}"
-        judged = lookup(judged, values.withColumnRenamed("_holders", holders), key, "left")
+        judged = _lookup_key(judged, values.withColumnRenamed("_holders", holders), key, optional)
         faults[_clash(key)] = F.expr(f"{holders} IS NOT NULL AND NOT {holders}.keeper <=> {order}")
     return refuse(judged, DUPLICATE, faults).select(*columns)
 

@@ -40,3 +40,13 @@ def test_a_replay_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_with
     outcomes = rows_of(all_jobs()["replay_write_log"](spark, folder), "request_id", "outcome")
     assert outcomes == [(n, "duplicate" if n in (6, 8) else "accepted") for n in range(1, 9)]
     assert set(joined_without_id) == {0}
+
+
+def test_a_load_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_without_id):
+    folder = make_input(tmp_path, app_requests=INQUIRIES + LISTINGS)
+    assert rows_of(all_jobs()["estate_load"](spark, folder)) == [
+        ("inquiries", "accepted", 4, 1),
+        ("listings", "accepted", 3, 5),
+        ("listings", "duplicate", 1, 8),
+    ]
+    assert set(joined_without_id) == {0}
