@@ -69,7 +69,8 @@ def assign_object_ids(rows: DataFrame, serial: str, stored: DataFrame | None = N
         attempt.alias("_taken"),
         F.explode(F.array(F.lit(0), attempt, attempt + 1)).alias("_attempt"),
     )
-    lowest_free = (
+    # As a table it is known to be small, which spares the documents a shuffle.
+    lowest_free = materialize(
         options.groupBy("_serial", "_attempt")
         .agg(F.expr("bool_or(_attempt = _taken) AS _is_taken"))
         .where("NOT _is_taken")

@@ -50,3 +50,9 @@ def test_a_load_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_withou
         ("listings", "duplicate", 1, 8),
     ]
     assert set(joined_without_id) == {0}
+
+
+def test_a_layout_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_without_id):
+    latest = all_jobs()["latest_inquiries"](spark, make_input(tmp_path, app_requests=INQUIRIES))
+    assert rows_of(latest, "position", "request_id") == [(1, 1), (2, 2), (3, 3)]
+    assert set(joined_without_id) == {0}
