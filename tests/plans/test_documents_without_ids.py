@@ -56,3 +56,9 @@ def test_a_layout_joins_only_the_ids_that_were_sent(spark, tmp_path, joined_with
     latest = all_jobs()["latest_inquiries"](spark, make_input(tmp_path, app_requests=INQUIRIES))
     assert rows_of(latest, "position", "request_id") == [(1, 1), (2, 2), (3, 3)]
     assert set(joined_without_id) == {0}
+
+
+def test_an_ingest_joins_only_the_ids_that_were_sent(spark, store, tmp_path, joined_without_id):
+    all_jobs()["ingest_inquiries"](spark, make_input(tmp_path, app_requests=INQUIRIES), store.root)
+    assert rows_of(store.read("inquiries"), "_id") == INQUIRY_IDS
+    assert set(joined_without_id) == {0}
