@@ -33,14 +33,15 @@ def lookup(
     return _hide_partitioning(rows.join(_hide_partitioning(per_key, keys), keys, how), keys)
 
 
-def lookup_optional(rows: DataFrame, per_key: DataFrame, column: str) -> DataFrame:
-    """Like a left :func:`lookup`, for a ``column`` that many rows leave null.
+def lookup_optional(rows: DataFrame, per_key: DataFrame, column: str, *more: str) -> DataFrame:
+    """Like a left :func:`lookup`, on a ``column`` that many rows leave null and any ``more``.
 
     A shuffle would send all those rows to one task, where they match nothing, so they go around the
     join. ``rows`` is read twice, and should be cheap to read.
     """
     absent = F.isnull(column)
-    return union_all([lookup(rows.where(~absent), per_key, column, "left"), rows.where(absent)])
+    joined = lookup(rows.where(~absent), per_key, [column, *more], "left")
+    return union_all([joined, rows.where(absent)])
 
 
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mortise.operators import admission
 from mortise.operators.documents import MALFORMED, sound_documents, with_unknown_fields
-from mortise.operators.joins import lookup_optional
+from mortise.operators.joins import lookup, lookup_optional
 from mortise.operators.keys import assign_object_ids
 from mortise.plans.writing import append_rows, quarantine_of, refused_requests
 from mortise.schemas.documents import Collection, Field, Kind
@@ -32,15 +32,29 @@ def screen_documents(requests: DataFrame, collection: Collection) -> DataFrame:
     return admission.judge_payloads(requests, fields, malformed=MALFORMED).drop("sent")
 
 
+def _late_claims(accepted: DataFrame) -> DataFrame:
+    """Return ``_id, request_id, _first`` for the requests whose ``_id`` an earlier one sent."""
+    claims = accepted.select("_id", "request_id").dropna()
+    senders = claims.groupBy("_id").agg(
+        F.min("request_id").alias("_first"), F.count("*").alias("_claims")
+    )
+    # As a table its size is known before any shuffle. A join that Spark turns into a broadcast
+    # only afterwards is never split, and can leave all claims to one _id in a single task.
+    contested = materialize(senders.where("_claims > 1").drop("_claims"))
+    late = lookup(claims, contested, "_id", "left").where("request_id > _first")
+    return materialize(late.distinct())
+
+
 def with_ids(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Give each accepted request its ``_id``: the one it sent, unless an earlier one sent it too.
 
     The others get one that is made from the request's number, and so is the same on a rerun.
     """
-    senders = accepted.dropna(subset="_id").groupBy("_id").agg(F.min("request_id").alias("_first"))
-    claimed = lookup_optional(accepted, senders, "_id")
-    own = claimed.withColumn("_id", F.expr("IF(request_id = _first, _id, NULL)")).drop("_first")
-    return assign_object_ids(own, "request_id", stored)
+    # Late claims are usually few, which spares the documents a shuffle. If they are many, joining
+    # on the request as well keeps the documents that repeat one _id from meeting in one task.
+    claimed = lookup_optional(accepted, _late_claims(accepted), "_id", "request_id")
+    kept = F.expr("IF(request_id = coalesce(_first, request_id), _id, NULL)")
+    return assign_object_ids(claimed.withColumn("_id", kept).drop("_first"), "request_id", stored)
 
 
 def as_stored(requests: DataFrame, collection: Collection, *extra: str) -> DataFrame:
